@@ -1,0 +1,143 @@
+"""Tree growth on rows that are spread over the cluster, after PLANET (Panda et al., VLDB 2009).
+
+One pass over the rows serves one level of many trees. Tasks reduce their rows to histograms, Spark adds them
+up by node, feature and bin, and each node's split is chosen where its histogram lands. The rows stay where
+they are, and a node that holds most of them is still spread over thousands of keys.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from callgram.errors import TooLargeError
+from callgram.execution import Batches, map_batches, map_groups, materialize, spread
+from callgram.functions.expressions import constant
+from callgram.models.bundle import BROADCAST_NODES
+from callgram.models.counts import COUNT_COLUMNS, CountMatrix, from_lists, to_lists
+from callgram.models.trees import NODE_COLUMNS, TreeEnsemble
+from callgram.training import histograms as h
+from callgram.training.learner import as_columns
+
+# The code under which a histogram table keeps a node's totals.
+_TOTALS = -1
+
+
+@dataclass(frozen=True)
+class ClusterGrowth:
+    """Grows ``trees`` together. ``roots`` tells which rows of a batch each tree takes, with ``n_stats`` sums."""
+
+    rule: h.TreeRule
+    trees: range
+    roots: Callable[[pa.RecordBatch], h.Members]
+    n_stats: int
+
+    def crown(self, rows: DataFrame, small_cover: float = 0) -> tuple[pa.Table, h.Level]:
+        """Split every node whose cover exceeds ``small_cover``.
+
+        Returns the trees so far, and those of their leaves that were only left for being small.
+        """
+        level = h.Level(np.array(self.trees), np.zeros(len(self.trees), np.int64), np.zeros((len(self.trees), self.n_stats), np.int64))
+        observed = self._count(rows, h.node_table([h.as_leaves(level)], self.rule), level)
+        is_open = np.ones(len(self.trees), bool)
+        steps, small = [], []
+        while True:
+            observed = materialize(observed.where(constant(is_open.tolist(), "ARRAY<BOOLEAN>")[F.col("slot")]))
+            level, splits = self._split(observed, level)
+            steps.append((level, splits))
+            level = h.children(level, splits)
+            nodes = h.node_table([*steps, h.as_leaves(level)], self.rule)
+            if nodes.num_rows > BROADCAST_NODES:
+                raise TooLargeError(f"More than {BROADCAST_NODES:,} nodes would be broadcast; lower the depth.")
+            may_split, is_large = level.above(self.rule.max_depth), self.rule.cover(level.totals) > small_cover
+            small.append(h.select(level, may_split & ~is_large))
+            is_open = may_split & is_large
+            if not is_open.any():
+                return nodes, h.stack(small)
+            high_children = h.select(level, np.arange(len(level.node)) < len(splits.slot))
+            observed = self._with_low_children(self._count(rows, nodes, high_children), observed, splits)
+
+    def subtrees(self, rows: DataFrame, crown: pa.Table, small: h.Level) -> DataFrame:
+        """Send the rows of each small node to one task, and grow the node to its leaves there."""
+        router = TreeEnsemble.from_nodes(crown)
+
+        def route(batches: Batches) -> Iterator[dict]:
+            for batch in batches:
+                for members in self._members(batch, router, small):
+                    taken = batch.select(["features", "counts"]).take(members.row)
+                    yield {"slot": members.slot, "stats": to_lists(members.stats), **as_columns(taken)}
+
+        def finish(group: pa.Table) -> dict:
+            node = h.Level(*(column[[group["slot"][0].as_py()]] for column in small))
+            bins = h.binned(CountMatrix.of(group, self.rule.width))
+            members = h.Members(np.arange(len(bins)), np.zeros(len(bins), np.int64), from_lists(group["stats"]))
+            return as_columns(h.grow(bins, bins.dense(dtype=np.uint8), members, node, self.rule))
+
+        routed = map_batches(rows, route, f"slot INT, stats ARRAY<INT>, {COUNT_COLUMNS}")
+        return map_groups(spread(routed, "slot"), ["slot"], finish, NODE_COLUMNS)
+
+    def _members(self, batch: pa.RecordBatch, router: TreeEnsemble, level: h.Level) -> Iterator[h.Members]:
+        """Tree by tree, the rows of a batch that reach the nodes of ``level``."""
+        slot_of = np.full(len(router.addresses), -1)
+        slot_of[router.position(level.tree - self.trees.start, level.node)] = np.arange(len(level.node))
+        reached = np.hstack([router.leaves(values) for _, values in CountMatrix.of(batch, self.rule.width).blocks()])
+        at_root = self.roots(batch)
+        members = at_root._replace(slot=slot_of[reached[at_root.slot, at_root.row]])
+        for tree in range(len(self.trees)):
+            yield h.select(members, (at_root.slot == tree) & (members.slot >= 0))
+
+    def _count(self, rows: DataFrame, crown: pa.Table, level: h.Level) -> DataFrame:
+        """The histograms of a level's nodes, as ``(slot, code, sums)``."""
+        router, span = TreeEnsemble.from_nodes(crown), self.rule.width << h.BIN_BITS
+
+        def count(batches: Batches) -> Iterator[dict]:
+            usable = self.rule.usable(level)
+            for batch in batches:
+                bins = h.binned(CountMatrix.of(batch, self.rule.width))
+                for members in self._members(batch, router, level):
+                    keys, sums = h.histogram(bins, members, usable)
+                    yield {"slot": keys // span, "code": keys % span, "sums": to_lists(sums)}
+                    slots, local = np.unique(members.slot, return_inverse=True)
+                    totals = members._replace(slot=local).totals(len(slots))
+                    yield {"slot": slots, "code": np.full(len(slots), _TOTALS), "sums": to_lists(totals)}
+
+        added = ", ".join(f"sum(sums[{i}])" for i in range(self.n_stats))
+        partial = map_batches(rows, count, "slot INT, code INT, sums ARRAY<BIGINT>")
+        return partial.groupBy("slot", "code").agg(F.expr(f"array({added}) AS sums"))
+
+    @staticmethod
+    def _with_low_children(high: DataFrame, parents: DataFrame, splits: h.Splits) -> DataFrame:
+        """Add each low child's histogram, which is its parent's minus its sibling's."""
+        split_of = np.full(splits.slot.max() + 1, -1)
+        split_of[splits.slot] = np.arange(len(splits.slot))
+        slot = F.get(constant(split_of.tolist(), "ARRAY<INT>"), "slot")
+        rest = "coalesce(zip_with(parent, sums, (a, b) -> a - b), parent)"
+        return (
+            parents.select(slot.alias("slot"), "code", F.col("sums").alias("parent"))
+            .where("slot >= 0")
+            .join(high, ["slot", "code"], "left")
+            .selectExpr("code", f"stack(2, slot, sums, slot + {len(splits.slot)}, {rest}) AS (slot, sums)")
+            .where("exists(sums, total -> total <> 0)")
+        )
+
+    def _split(self, observed: DataFrame, level: h.Level) -> tuple[h.Level, h.Splits]:
+        """Choose the splits, and fill in the totals. A group has at most one row per feature and bin."""
+
+        def choose(group: pa.Table) -> dict:
+            group = group.sort_by("code")
+            slot, sums = group["slot"].to_numpy()[:1], from_lists(group["sums"])
+            node = h.Level(level.tree[slot], level.node[slot], sums[:1])
+            best = h.best_splits(node, h.Histogram(group["code"].to_numpy()[1:], sums[1:]), self.rule)
+            split = np.hstack([best.feature, best.bin, best.high.ravel()]) if len(best.slot) else None
+            return {"slot": slot, "totals": to_lists(node.totals), "split": [split]}
+
+        ddl = "slot INT, totals ARRAY<BIGINT>, split ARRAY<BIGINT>"
+        chosen = map_groups(observed, ["slot"], choose, ddl).toArrow().sort_by("slot")
+        totals = level.totals.copy()
+        totals[chosen["slot"].to_numpy()] = from_lists(chosen["totals"], self.n_stats)
+        made = chosen.drop_null()
+        split = from_lists(made["split"], 2 + self.n_stats)
+        return level._replace(totals=totals), h.Splits(made["slot"].to_numpy(), split[:, 0], split[:, 1], split[:, 2:])
