@@ -66,10 +66,13 @@ def local_table(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over all cores ahead of a step that costs much more than their bytes suggest."""
+def spread(rows: DataFrame, *keys: str, waves: int = 1) -> DataFrame:
+    """Hash rows over all cores ahead of a step that costs much more than their bytes suggest.
+
+    More ``waves`` of smaller tasks even out rows of very different cost.
+    """
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(waves * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(tasks, *keys)
 
 

@@ -74,10 +74,10 @@ class _Search:
     label: int
 
     def run(self, prototypes: np.ndarray) -> np.ndarray:
-        """The sparsest, then nearest, of the results of climbing and of thinning out each prototype."""
+        """The sparser, then nearer, of the results of climbing and of thinning out the nearest prototype."""
         results = [self._thin(start) for start in self._climb(prototypes)]
         if not results or np.count_nonzero(results[0] != self.original) > 1:
-            results += map(self._thin, prototypes)
+            results.append(self._thin(prototypes[np.linalg.norm(prototypes - self.original, axis=1).argmin()]))
         best = min(results, key=lambda row: (np.count_nonzero(row != self.original), np.abs(row - self.original).sum()))
         return self._thin(self._shrink(best))
 
@@ -162,7 +162,7 @@ def _search(picks: DataFrame, training: DataFrame, models: Sequence[Classifier])
             yield {name: [found.get(name)] for name in names}
 
     prepared = picks.join(prototypes, ["model", "sample_id"], "left")
-    return map_batches(spread(prepared, "sample_id", "model", "class"), search, _SEARCH_COLUMNS)
+    return map_batches(spread(prepared, "model", "sample_id", waves=4), search, _SEARCH_COLUMNS)
 
 
 def find_counterfactuals(picks: DataFrame, training: DataFrame, models: Sequence[Classifier]) -> DataFrame:
@@ -171,7 +171,7 @@ def find_counterfactuals(picks: DataFrame, training: DataFrame, models: Sequence
     Every change is needed: undoing any one restores the prediction. ``status`` is ``found``, ``not_found``
     if the model predicts no training row as another class, or ``failed``.
     """
-    searched = materialize(_search(picks, training, models))
+    searched = materialize(_search(picks, training, models).hint("rebalance"))
     scored = reduce(DataFrame.union, (score_counts(searched.where(F.col("model") == one.kind), one) for one in models))
     judged = scored.selectExpr(
         "*",

@@ -12,8 +12,10 @@ from callgram.operators.ranking import latest_per_key
 
 ANCHOR_DOCUMENT = "data STRUCT<anchor ARRAY<STRING>, precision DOUBLE, coverage DOUBLE>"
 
-# A term, an operator and an unsigned decimal number, with optional white space around the operator.
-_PREDICATE = rf"(?s)\A(.*?)[{text.WHITE_SPACE}]*(<=|>=|==|<|>|=)[{text.WHITE_SPACE}]*([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+# The end of a predicate, written backwards: an unsigned decimal number, then an operator within optional white
+# space. Matching from the end finds the shortest term at once, however long the text is.
+_SPACES = f"[{text.WHITE_SPACE}]*"
+_REVERSED_ENDING = rf"\A(?:[0-9]+\.?[0-9]*|\.[0-9]+){_SPACES}=?[<>=]{_SPACES}"
 
 
 def _anchor_files(files: DataFrame) -> DataFrame:
@@ -27,11 +29,18 @@ def _with_data(files: DataFrame) -> DataFrame:
 
 def _with_parts(entries: DataFrame) -> DataFrame:
     """Split ``predicate`` into ``term``, ``op`` and the text of its ``number``, all null unless ``parsed``."""
-    parts = {
-        name: F.when(F.col("parsed"), F.regexp_extract("predicate", _PREDICATE, group))
-        for group, name in enumerate(("term", "op", "number"), 1)
-    }
-    return entries.withColumn("parsed", F.coalesce(F.rlike("predicate", F.lit(_PREDICATE)), F.lit(False))).withColumns(parts)
+    ending = F.reverse(F.regexp_extract(F.reverse("predicate"), _REVERSED_ENDING, 0))
+    return (
+        entries.select("*", once(ending).alias("ending"))
+        .withColumn("ending", F.expr("nullif(ending, '')"))
+        .selectExpr(
+            "* EXCEPT (ending)",
+            "ending IS NOT NULL AS parsed",
+            "left(predicate, length(predicate) - length(ending)) AS term",
+            "regexp_extract(ending, '[<>=]+', 0) AS op",
+            "regexp_extract(ending, '[0-9.]+', 0) AS number",
+        )
+    )
 
 
 def parse_predicates(files: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from callgram.functions.documents import parse_document
 from callgram.functions.expressions import constant, fields_once, once
 from callgram.models.classifier import Classifier
 from callgram.models.counts import CountMatrix, from_lists, to_lists
+from callgram.operators.joins import salted_join
 from callgram.operators.ranking import latest_per_key
 
 COUNTERFACTUAL_DOCUMENT = "data STRUCT<cf STRUCT<X ARRAY<ARRAY<DOUBLE>>, class BIGINT, proba ARRAY<ARRAY<DOUBLE>>>>"
@@ -64,10 +65,9 @@ def _proposals(files: DataFrame, samples: DataFrame, models: Sequence[Classifier
         .when(~has_input, "no_input")
         .when(~(F.col("has_vector") & has_claims), "bad_shape")
     )
+    wanted = files.where("kind = 'counterfactual'")
     return (
-        files.where("kind = 'counterfactual'")
-        .join(samples.select("sample_id", "api"), "sample_id", "left")
-        .transform(spread, "file_id")
+        spread(salted_join(wanted, samples.select("sample_id", "api"), ["sample_id"], "file_id", "left"), "file_id")
         .select("*", once(parse_document("content", COUNTERFACTUAL_DOCUMENT)["data"]["cf"]).alias("cf"))
         .withColumn("has_vector", has_input & is_one_list("X", {model.kind: model.width for model in models}))
         .withColumn("flaw", flaw)

@@ -53,33 +53,38 @@ class _Study:
         return sorted(self.trials[:first], key=lambda trial: (trial.state != "COMPLETE", -trial.value))
 
     def run_wave(self, data: TrainingData, seed: int) -> None:
-        """Finish the current wave of trials.
+        """Finish the current wave of trials, deciding them strictly in order.
 
-        The folds that no pruning can spare are fitted for the whole wave at once. The trials are then
-        decided in order, and a later fold is fitted only for a trial that is still alive.
+        Whenever a trial needs a score, the later trials of the wave fit their next folds alongside it. That
+        keeps the cluster busy with small data, and still spares the folds of trials that are already hopeless.
         """
-        start, rule = len(self.trials) // TRIALS_PER_WAVE * TRIALS_PER_WAVE, self.pruner.rule
+        start = len(self.trials) // TRIALS_PER_WAVE * TRIALS_PER_WAVE
         numbers = range(len(self.trials), min(start + TRIALS_PER_WAVE, self.search.n_trials))
         earlier = [json.loads(trial.params) for trial in self.ranked(start)]
-        points = {number: self.search.propose(number, earlier, seed) for number in numbers}
+        points = self.search.propose(range(start, numbers.stop), earlier, seed)
         learners = {number: replace(self.search.learner, **point) for number, point in points.items()}
-        certain = [
-            (number, fold)
-            for number in numbers
-            for step, fold in enumerate(data.folds)
-            if step <= rule.warmup_steps or number < rule.min_peers
-        ]
-        known = dict(zip(certain, _score(data, [(learners[number], fold) for number, fold in certain])))
-        for number, learner in learners.items():
-            scores, state = [], "COMPLETE"
-            for fold in data.folds:
-                scores.append(known.get((number, fold)) or _score(data, [(learner, fold)])[0])
-                fold_f1 = [score.f1_macro for score in scores]
-                if self.pruner.pruned_step(running_means(fold_f1)) is not None:
-                    state = "PRUNED"
-                    break
+        scores: dict[int, list[Row]] = {number: [] for number in numbers}
+        for number in numbers:
+            while self._next_folds(number, scores[number], data.folds):
+                racing = range(number, numbers.stop if data.is_one_partition else number + 1)
+                fits = [(one, fold) for one in racing for fold in self._next_folds(one, scores[one], data.folds)]
+                for (one, _), score in zip(fits, _score(data, [(learners[one], fold) for one, fold in fits])):
+                    scores[one].append(score)
+            step = self._pruned_step(scores[number])
+            kept = scores[number] if step is None else scores[number][: step + 1]
+            fold_f1, state = [score.f1_macro for score in kept], "COMPLETE" if step is None else "PRUNED"
             trial = Trial(number, json.dumps(points[number]), fold_f1, running_means(fold_f1)[-1], state)
-            self._record(trial, learner, scores)
+            self._record(trial, learners[number], kept)
+
+    def _pruned_step(self, scores: list[Row]) -> int | None:
+        return self.pruner.pruned_step(running_means([score.f1_macro for score in scores]))
+
+    def _next_folds(self, number: int, scores: list[Row], folds: list[int]) -> list[int]:
+        """The folds that a trial has to fit before it can be pruned next; none if it is over."""
+        rule = self.pruner.rule
+        if self._pruned_step(scores) is not None:
+            return []
+        return folds[len(scores) : None if number < rule.min_peers else max(len(scores), rule.warmup_steps) + 1]
 
     def _record(self, trial: Trial, learner: Learner, scores: list[Row]) -> None:
         spark = self.store.spark

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from callgram.errors import TooLargeError
 from callgram.execution import collect_bounded, together
-from callgram.functions import scores
+from callgram.functions import scores, text
 from callgram.models.classifier import LAYERS_TYPE, Classifier, with_defaults
 from callgram.models.counts import COUNT_COLUMNS
 from callgram.models.scoring import score_counts, sum_leaves_by_join
 from callgram.models.trees import NODE_COLUMNS
 from callgram.operators.features import decode_label
+from callgram.operators.vocabulary import Tokenizer, Vocabulary, with_counts
 from callgram.sources.outputs import Existing, publish, require_version, write_tables
 
 MODEL_COLUMNS = f"""
@@ -53,6 +54,11 @@ class ModelTables:
         record = collect_bounded(self.description, 1, "model description").to_struct_array()[0]
         return Classifier.from_record(record, self.nodes.toArrow())
 
+    def score_sequences(self, samples: DataFrame, tokenizer: Tokenizer = text.split_calls) -> DataFrame:
+        """Like ``score``, for rows with a non-null sequence ``api``."""
+        terms, ngram_range = self.description.select("terms", "ngram_range").first()
+        return self.score(with_counts(samples, Vocabulary(tuple(terms), tuple(ngram_range)), tokenizer))
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Like ``score_counts``. Trees beyond the broadcast bound are joined with the rows instead."""
         if self.can_broadcast:

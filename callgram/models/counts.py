@@ -36,7 +36,9 @@ def from_lists(column: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarra
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The index ranges with these starts and lengths, one after the other."""
-    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+    indices = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+    indices += np.arange(len(indices))
+    return indices
 
 
 def run_starts(keys: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from callgram.execution import arrow_function, materialize
 from callgram.functions.expressions import fields_once
 from callgram.models.classifier import Classifier
 from callgram.models.counts import CountMatrix, to_lists
+from callgram.operators.joins import salted_join
 from callgram.operators.vocabulary import with_counts
 
 
@@ -85,7 +86,7 @@ def sum_leaves_by_join(rows: DataFrame, nodes: DataFrame, n_classes: int) -> Dat
     leaves = []
     while not leaves or not walking.isEmpty():
         stepped = materialize(
-            walking.join(nodes, ["tree", "node"]).selectExpr(
+            salted_join(walking, nodes, ["tree", "node"], "sample_id").selectExpr(
                 *walking.drop("node").columns, f"if({count} > threshold, high, low) AS node", "scores"
             )
         )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callgram.functions import text
+from callgram.operators.joins import salted_join
 
 # What the main feed puts before the hash in a file name, in lower case.
 SHARE_PREFIX = "virusshare_"
@@ -27,11 +28,9 @@ def subset_containment(import_lists: DataFrame) -> DataFrame:
         .groupBy(F.replace(key, F.lit(SHARE_PREFIX)).alias("file_key"))
         .agg(F.expr("count(*) AS n"))
     )
-    return (
-        import_lists.where("feed = 'sample'")
-        .select("row_id", key.alias("file_key"))
-        .join(shared, "file_key", "left")
-        .selectExpr("row_id", "file_key", "coalesce(n, 0) AS share_rows", "n IS NOT NULL AS contained")
+    sampled = import_lists.where("feed = 'sample'").select("row_id", key.alias("file_key"))
+    return salted_join(sampled, shared, ["file_key"], "row_id", "left").selectExpr(
+        "row_id", "file_key", "coalesce(n, 0) AS share_rows", "n IS NOT NULL AS contained"
     )
 
 

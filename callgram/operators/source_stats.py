@@ -44,11 +44,14 @@ def source_report(sources: Mapping[str, DataFrame]) -> DataFrame:
 def approx_distinct_calls(sources: Mapping[str, DataFrame], relative_error: float = 0.013) -> DataFrame:
     """Estimate the distinct normalised calls of each source, and of ``all``, with HyperLogLog sketches."""
     rows = _stacked(sources, "api")
-    calls = rows.select("source", F.explode(text.split_calls(F.lower("api"))).alias("call"))
+    spellings = rows.select("source", text.split_calls(F.lower("api")).alias("calls")).selectExpr(
+        "source", "size(calls) AS n_calls", "calls"
+    )
     estimates = (
-        calls.select("source", text.strip("call").alias("call"))
+        spellings.selectExpr("source", "n_calls", "posexplode(array_distinct(calls)) AS (position, call)")
+        .select("source", F.expr("if(position = 0, n_calls, 0) AS n_calls"), text.strip("call").alias("call"))
         .rollup("source")
-        .agg(F.count("*").alias("n_tokens"), F.approx_count_distinct("call", relative_error).alias("calls"))
+        .agg(F.sum("n_calls").alias("n_tokens"), F.approx_count_distinct("call", relative_error).alias("calls"))
         .selectExpr("coalesce(source, 'all') AS source", "n_tokens", "calls AS distinct_calls")
     )
     names = local_table(rows.sparkSession, [(name,) for name in (*sources, "all")], "source STRING")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from callgram.execution import Batches, arrow_schema, map_batches
 from callgram.functions import scores
+from callgram.operators.joins import salted_join
 
 # Scores closer than this count as equal.
 TOLERANCE = 1e-12
@@ -143,11 +144,10 @@ def best_trials(trials: DataFrame) -> DataFrame:
     studies = valued.groupBy("study_id").agg(
         F.expr("count(*) AS n_trials"), F.expr("count(value) AS n_scored"), F.expr("max(value) AS highest")
     )
-    earliest = valued.groupBy("study_id", "value").agg(F.expr("min(struct(trial_id, value, params)) AS trial"))
     return (
-        studies.join(earliest, "study_id")
+        salted_join(valued.select("study_id", "trial_id", "value", "params"), studies, ["study_id"], "trial_id")
         .groupBy("study_id", "n_trials", "n_scored")
-        .agg(F.expr(f"min(trial) FILTER (WHERE highest - value <= {TOLERANCE}) AS best"))
+        .agg(F.expr(f"min(struct(trial_id, value, params)) FILTER (WHERE highest - value <= {TOLERANCE}) AS best"))
         .selectExpr(
             "* EXCEPT (best)", "best.trial_id AS best_trial_id", "best.value AS best_value", "best.params AS best_params"
         )

@@ -124,5 +124,6 @@ def approx_most_frequent(
         .groupBy("relay")
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"))
     )
-    leading = sketches.selectExpr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {size}) AS top")
-    return most_frequent(leading.selectExpr("inline(top) AS (term, n)"), size)
+    # Grouped by a constant, an empty input gives no row, where a global merge would fail.
+    merged = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+    return most_frequent(merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {size})) AS (term, n)"), size)

@@ -4,18 +4,23 @@ _WHITE_SPACE_POINTS = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x20
 WHITE_SPACE = f"({' || '.join(f'chr({point})' for point in _WHITE_SPACE_POINTS)})"
 
 
+def lower(text: str) -> str:
+    """Lower case. DuckDB maps letter by letter, which would lose the dot that Unicode keeps for a capital İ."""
+    return f"lower(replace({text}, 'İ', 'i' || chr(775)))"
+
+
 def occurrences(rows: str) -> str:
     """``(id, term)`` for every call and call pair of ``rows(id, api)``."""
     return f"""
     SELECT id, unnest(calls || list_transform(list_zip(calls[:-2], calls[2:]), lambda p: p[1] || ' ' || p[2])) AS term
-    FROM (SELECT id, string_split(lower(api), ',') AS calls FROM {rows})"""
+    FROM (SELECT id, string_split({lower("api")}, ',') AS calls FROM {rows})"""
 
 
 def without_mangled(rows: str) -> str:
     """``rows`` with a cleaned ``api``, ``removed`` and ``api_count``."""
     return f"""
     SELECT * EXCLUDE (api, kept, joined),
-           CASE WHEN trim(joined, {WHITE_SPACE}) <> '' THEN lower(joined) END AS api,
+           CASE WHEN trim(joined, {WHITE_SPACE}) <> '' THEN {lower("joined")} END AS api,
            coalesce(len(string_split(raw.api, ',')) - len(kept), 0)::INT AS removed,
            CASE WHEN trim(joined, {WHITE_SPACE}) <> '' THEN len(kept) ELSE 0 END::INT AS api_count
     FROM (SELECT *, array_to_string(kept, ',') AS joined

@@ -1,6 +1,6 @@
 """The results of the preparation queries, in DuckDB SQL."""
 
-from callgram.plans.common_sql import WHITE_SPACE, truncated_quantile, without_mangled
+from callgram.plans.common_sql import WHITE_SPACE, lower, truncated_quantile, without_mangled
 
 IMPORT_LISTS = "SELECT row_id, feed, file, api, class FROM import_lists"
 
@@ -117,12 +117,16 @@ WITH {_STAGES}
 SELECT * EXCLUDE (kept), row_number() OVER (ORDER BY n_rows DESC, class)::INT AS position, kept FROM sizes
 """
 
-_DISTINCT_CALLS = f"count(DISTINCT lower(trim(call, {WHITE_SPACE}))) FROM (SELECT unnest(string_split(api, ',')) AS call"
+
+def _distinct_calls(rows: str) -> str:
+    calls = f"SELECT unnest(string_split({lower('api')}, ',')) AS call FROM {rows}"
+    return f"(SELECT count(DISTINCT trim(call, {WHITE_SPACE})) FROM ({calls}))"
+
 
 AUDIT_LOG = f"""
 WITH {_STAGES}
 SELECT 'rows_before' AS metric, '' AS class, count(*) AS value FROM united
-UNION ALL SELECT 'calls_before', '', {_DISTINCT_CALLS} FROM united)
+UNION ALL SELECT 'calls_before', '', {_distinct_calls("united")}
 UNION ALL SELECT 'class_rows_before', class, n_rows FROM sizes
 UNION ALL SELECT 'rows_after_class_filter', '', count(*) FROM frequent
 UNION ALL SELECT 'mangled_removed', '', coalesce(sum(removed), 0)::BIGINT FROM cleaned
@@ -132,7 +136,7 @@ UNION ALL SELECT 'max_count', '', max(api_count) FROM complete
 UNION ALL SELECT 'lower_limit', class, lower_limit FROM limits
 UNION ALL SELECT 'upper_limit', class, upper_limit FROM limits
 UNION ALL SELECT 'rows_after', '', count(*) FROM trimmed
-UNION ALL SELECT 'calls_after', '', {_DISTINCT_CALLS} FROM trimmed)
+UNION ALL SELECT 'calls_after', '', {_distinct_calls("trimmed")}
 UNION ALL SELECT 'class_rows_after', class, count(*) FROM trimmed GROUP BY class
 """
 

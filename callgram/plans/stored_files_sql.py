@@ -124,17 +124,23 @@ RULE_MEASURES = f"""
 WITH {predictions(corpus_rows("NOT held_out"))}, {_FILES}, {_ANCHORS},
 rules AS (SELECT model, rule, class, count(*) AS n_files, min(file_id) AS file_id FROM anchors WHERE status = 'ok' GROUP BY ALL),
 tested AS (
-    SELECT model, rule, n_files, id, class = predicted AS agrees,
+    SELECT file_id, id, class = predicted AS agrees,
            bool_and(CASE op WHEN '<' THEN coalesce(n, 0) < bound WHEN '<=' THEN coalesce(n, 0) <= bound
                             WHEN '>' THEN coalesce(n, 0) > bound WHEN '>=' THEN coalesce(n, 0) >= bound
                             ELSE coalesce(n, 0) = bound END) AS covered
     FROM rules JOIN conditions USING (model, file_id)
-    LEFT JOIN (SELECT model, id, predicted FROM predictions) USING (model) LEFT JOIN cells USING (model, id, feature)
+    LEFT JOIN (SELECT model, id, predicted FROM predictions) USING (model)
+    LEFT JOIN cells USING (model, id, feature)
     GROUP BY ALL
+),
+tallies AS (
+    SELECT file_id, count(id) AS n_rows, count(id) FILTER (covered) AS n_covered,
+           count(id) FILTER (covered AND agrees) AS n_hits
+    FROM tested GROUP BY file_id
 )
-SELECT model, rule, n_files, count(id) FILTER (covered) AS n_covered, count(id) FILTER (covered AND agrees) AS n_hits,
-       n_covered / nullif(count(id), 0) AS coverage, n_hits / nullif(n_covered, 0) AS precision
-FROM tested GROUP BY model, rule, n_files
+SELECT model, rule, n_files, n_covered, n_hits, n_covered / nullif(n_rows, 0) AS coverage,
+       n_hits / nullif(n_covered, 0) AS precision
+FROM rules JOIN tallies USING (file_id)
 """
 
 COUNTERFACTUAL_CHANGES = f"WITH {MODEL_TERMS}, {_FILES}, {_COUNTERFACTUALS} SELECT * FROM changes"
@@ -184,6 +190,13 @@ SELECT model, class, term, count(DISTINCT file_id) FILTER (op IS NOT NULL) AS n_
 FROM uses GROUP BY model, class, term
 """
 
+FILE_ERRORS = f"""
+WITH {MODEL_TERMS}, {_FILES}, {_ANCHORS}, {_COUNTERFACTUALS}
+SELECT file_id, model, kind, class, sample_id, status AS error FROM anchors WHERE status <> 'ok'
+UNION ALL
+SELECT file_id, model, kind, class, sample_id, status FROM validated WHERE is_latest AND status <> 'ok'
+"""
+
 PENDING_EXPLANATIONS = f"""
 WITH {predictions(corpus_rows("held_out"))}
 SELECT * FROM (SELECT model, unnest(['strict', 'general', 'counterfactual']) AS kind, sample_id, class

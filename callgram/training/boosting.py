@@ -88,18 +88,18 @@ class BoostedTrees:
         return [vote]
 
     def _boost_in_task(self, block: Block, n_classes: int) -> Steps:
-        bins = h.binned(block.rows)
-        dense = bins.dense(dtype=np.uint8)
+        rows, bins = h.BinnedRows.of(block.rows), h.dense_bins(block.rows)
         training = np.flatnonzero(~block.left_out)
         sample_id, label = block.sample_id[training], block.label[training]
-        margins, trees = np.zeros((len(bins), n_classes)), []
+        margins, trees = np.zeros((len(block.rows), n_classes)), []
         for step in range(self.n_estimators):
-            rule = _NewtonRule(self, bins.width, range(step * n_classes, (step + 1) * n_classes))
+            rule = _NewtonRule(self, block.rows.width, range(step * n_classes, (step + 1) * n_classes))
             members = rule.members(sample_id, label, margins[training])
-            roots = h.Level(np.array(rule.trees), np.zeros(n_classes, np.int64), members.totals(n_classes))
-            trees = [*trees, h.grow(bins, dense, members._replace(row=training[members.row]), roots, rule)]
+            members = members._replace(row=training[members.row])
+            roots = h.Level.of_roots(rule.trees, members.totals(n_classes, rule.n_stats))
+            trees = [*trees, h.grow(rows, bins, members, roots, rule)]
             added = TreeEnsemble.from_nodes(trees[-1])
-            margins += replace(added, threshold=h.bin_of(added.threshold)).outputs(dense)
+            margins += replace(added, threshold=h.bin_of(added.threshold)).outputs(bins)
             likelihood = softmax(margins)[training, label].clip(_LEAST_PROBABILITY)
             pairs = confusion(block.label[block.left_out], margins[block.left_out].argmax(axis=1), n_classes)
             yield trees, Progress(float(-np.log(likelihood).sum() / max(len(label), 1)), macro_f1(pairs))
@@ -110,7 +110,7 @@ class BoostedTrees:
         try:
             for step in range(self.n_estimators):
                 rule = _NewtonRule(self, data.width, range(step * data.n_classes, (step + 1) * data.n_classes))
-                nodes, _ = ClusterGrowth(rule, rule.trees, rule.roots, 2).crown(rows.where(f"fold <> {fold}"))
+                nodes, _ = ClusterGrowth(rule, rule.trees, rule.roots).crown(rows.where(f"fold <> {fold}"))
                 trees = [*trees, nodes]
                 stale, rows = rows, _add_margins(rows, TreeEnsemble.from_nodes(nodes), data.width)
                 rows = (rows if (step + 1) % CHECKPOINT_INTERVAL else materialize(rows)).persist()
@@ -145,6 +145,7 @@ class _NewtonRule:
     settings: BoostedTrees
     width: int
     trees: range
+    n_stats: int = 2
 
     @property
     def max_depth(self) -> int:
@@ -162,16 +163,17 @@ class _NewtonRule:
         tree, row = np.nonzero(draw < self.settings.subsample)
         p = softmax(margins)[row, tree]
         stats = np.stack([p - (label[row] == tree), np.maximum(2 * p * (1 - p), _UNIT)], axis=1)
-        return h.Members(row, tree, np.rint(stats / _UNIT).astype(np.int64))
+        return h.Members(row, tree, np.zeros_like(row), np.rint(stats / _UNIT).astype(np.int64))
 
     def roots(self, batch: pa.RecordBatch) -> h.Members:
         return self.members(batch["sample_id"].to_numpy(), batch["label"].to_numpy(), from_lists(batch["margins"]))
 
-    def usable(self, level: h.Level) -> np.ndarray:
-        return self._subsets[level.tree - self.trees.start]
+    def usable(self, trees: np.ndarray) -> np.ndarray:
+        return self._subsets[trees - self.trees.start]
 
     def tried(self, level: h.Level) -> np.ndarray:
-        return self.usable(level) & (self.cover(level.totals) >= 2 * self.settings.min_child_weight)[:, None]
+        divisible = self.cover(level.totals) >= 2 * self.settings.min_child_weight
+        return self.usable(level.tree) & divisible[:, None]
 
     def gain(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         def worth(totals: np.ndarray) -> np.ndarray:

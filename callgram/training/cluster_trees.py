@@ -28,19 +28,18 @@ _TOTALS = -1
 
 @dataclass(frozen=True)
 class ClusterGrowth:
-    """Grows ``trees`` together. ``roots`` tells which rows of a batch each tree takes, with ``n_stats`` sums."""
+    """Grows ``trees`` together. ``roots`` tells which rows of a batch each tree takes."""
 
     rule: h.TreeRule
     trees: range
     roots: Callable[[pa.RecordBatch], h.Members]
-    n_stats: int
 
     def crown(self, rows: DataFrame, small_cover: float = 0) -> tuple[pa.Table, h.Level]:
         """Split every node whose cover exceeds ``small_cover``.
 
         Returns the trees so far, and those of their leaves that were only left for being small.
         """
-        level = h.Level(np.array(self.trees), np.zeros(len(self.trees), np.int64), np.zeros((len(self.trees), self.n_stats), np.int64))
+        level = h.Level.of_roots(self.trees, np.zeros((len(self.trees), self.rule.n_stats), np.int64))
         observed = self._count(rows, h.node_table([h.as_leaves(level)], self.rule), level)
         is_open = np.ones(len(self.trees), bool)
         steps, small = [], []
@@ -67,16 +66,16 @@ class ClusterGrowth:
         def route(batches: Batches) -> Iterator[dict]:
             for batch in batches:
                 for members in self._members(batch, router, small):
-                    taken = batch.select(["features", "counts"]).take(members.row)
-                    yield {"slot": members.slot, "stats": to_lists(members.stats), **as_columns(taken)}
+                    taken = as_columns(batch.select(["features", "counts"]).take(members.row))
+                    yield {"slot": members.slot, "column": members.column, "values": to_lists(members.values), **taken}
 
         def finish(group: pa.Table) -> dict:
             node = h.Level(*(column[[group["slot"][0].as_py()]] for column in small))
-            bins = h.binned(CountMatrix.of(group, self.rule.width))
-            members = h.Members(np.arange(len(bins)), np.zeros(len(bins), np.int64), from_lists(group["stats"]))
-            return as_columns(h.grow(bins, bins.dense(dtype=np.uint8), members, node, self.rule))
+            counts, row = CountMatrix.of(group, self.rule.width), np.arange(group.num_rows)
+            members = h.Members(row, 0 * row, group["column"].to_numpy(), from_lists(group["values"]))
+            return as_columns(h.grow(h.BinnedRows.of(counts), h.dense_bins(counts), members, node, self.rule))
 
-        routed = map_batches(rows, route, f"slot INT, stats ARRAY<INT>, {COUNT_COLUMNS}")
+        routed = map_batches(rows, route, f"slot INT, column INT, values ARRAY<INT>, {COUNT_COLUMNS}")
         return map_groups(spread(routed, "slot"), ["slot"], finish, NODE_COLUMNS)
 
     def _members(self, batch: pa.RecordBatch, router: TreeEnsemble, level: h.Level) -> Iterator[h.Members]:
@@ -94,26 +93,25 @@ class ClusterGrowth:
         router, span = TreeEnsemble.from_nodes(crown), self.rule.width << h.BIN_BITS
 
         def count(batches: Batches) -> Iterator[dict]:
-            usable = self.rule.usable(level)
             for batch in batches:
-                bins = h.binned(CountMatrix.of(batch, self.rule.width))
-                for members in self._members(batch, router, level):
-                    keys, sums = h.histogram(bins, members, usable)
+                binned = h.BinnedRows.of(CountMatrix.of(batch, self.rule.width))
+                for tree, members in zip(self.trees, self._members(batch, router, level)):
+                    usable = self.rule.usable(np.array([tree]))
+                    own, row = h.without_unusable(binned, members._replace(slot=0 * members.slot), usable)
+                    keys, sums = h.histogram(own, members._replace(row=row), self.rule)
                     yield {"slot": keys // span, "code": keys % span, "sums": to_lists(sums)}
                     slots, local = np.unique(members.slot, return_inverse=True)
-                    totals = members._replace(slot=local).totals(len(slots))
+                    totals = members._replace(slot=local).totals(len(slots), self.rule.n_stats)
                     yield {"slot": slots, "code": np.full(len(slots), _TOTALS), "sums": to_lists(totals)}
 
-        added = ", ".join(f"sum(sums[{i}])" for i in range(self.n_stats))
+        added = ", ".join(f"sum(sums[{i}])" for i in range(self.rule.n_stats))
         partial = map_batches(rows, count, "slot INT, code INT, sums ARRAY<BIGINT>")
         return partial.groupBy("slot", "code").agg(F.expr(f"array({added}) AS sums"))
 
     @staticmethod
     def _with_low_children(high: DataFrame, parents: DataFrame, splits: h.Splits) -> DataFrame:
         """Add each low child's histogram, which is its parent's minus its sibling's."""
-        split_of = np.full(splits.slot.max() + 1, -1)
-        split_of[splits.slot] = np.arange(len(splits.slot))
-        slot = F.get(constant(split_of.tolist(), "ARRAY<INT>"), "slot")
+        slot = F.get(constant(splits.numbers(splits.slot.max() + 1).tolist(), "ARRAY<INT>"), "slot")
         rest = "coalesce(zip_with(parent, sums, (a, b) -> a - b), parent)"
         return (
             parents.select(slot.alias("slot"), "code", F.col("sums").alias("parent"))
@@ -137,7 +135,7 @@ class ClusterGrowth:
         ddl = "slot INT, totals ARRAY<BIGINT>, split ARRAY<BIGINT>"
         chosen = map_groups(observed, ["slot"], choose, ddl).toArrow().sort_by("slot")
         totals = level.totals.copy()
-        totals[chosen["slot"].to_numpy()] = from_lists(chosen["totals"], self.n_stats)
+        totals[chosen["slot"].to_numpy()] = from_lists(chosen["totals"], self.rule.n_stats)
         made = chosen.drop_null()
-        split = from_lists(made["split"], 2 + self.n_stats)
+        split = from_lists(made["split"], 2 + self.rule.n_stats)
         return level._replace(totals=totals), h.Splits(made["slot"].to_numpy(), split[:, 0], split[:, 1], split[:, 2:])

@@ -5,18 +5,18 @@ moves weights but no rows, and a lost task is simply run again.
 """
 
 import math
+import operator
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
-from typing import ClassVar
+from typing import ClassVar, NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, StorageLevel
 
-from callgram.execution import Batches, map_batches, map_groups, materialize
 from callgram.functions.draws import SEED
-from callgram.models.counts import from_lists
 from callgram.models.network import ACTIVATIONS, Layer, Network, Scaler, softmax
 from callgram.operators.features import count_limits
 from callgram.training.data import Block, TrainingData
@@ -26,7 +26,7 @@ from callgram.training.learner import Fitted, Progress, confusion, macro_f1, mod
 MIN_SHARDS = 8
 MIN_SHARD_ROWS = 2_000
 
-# No task, and no collect, receives the weights of more shards than this.
+# The shards' weights are summed in a tree of merges with about this many inputs each.
 MERGE_FAN_IN = 16
 
 # Adam's usual decay rates and guard against division by zero.
@@ -64,7 +64,8 @@ class Perceptron:
         """Scale by and fit on all folds but one, and keep the epoch with the best macro F1 on that one."""
         limits = count_limits(data.rows.where(f"fold <> {fold}"), data.space.vocabulary)
         descent = _Descent(self, Scaler(*np.array(limits, np.float64)), data.n_classes)
-        network, history = stop_early(_epochs_on_cluster(descent, data, fold), self.patience)
+        with closing(_epochs_on_cluster(descent, data, fold)) as epochs:
+            network, history = stop_early(epochs, self.patience)
         return Fitted(model_tables(data, self.kind, network), history)
 
     def voters(self, n_classes: int) -> list[Callable[[Block], np.ndarray]]:
@@ -179,46 +180,43 @@ def _epochs_in_task(descent: _Descent, block: Block) -> Steps:
         yield descent.network(state), Progress(loss, macro_f1(descent.judge(state, block)))
 
 
-def _epochs_on_cluster(descent: _Descent, data: TrainingData, fold: int) -> Steps:
-    """Each job judges the weights that it starts from and then trains on, so one job per epoch does both."""
-    n_shards = max(math.ceil(data.n_rows / data.task_rows), min(MIN_SHARDS, data.n_rows // MIN_SHARD_ROWS))
-    shards = materialize(data.rows.repartition(n_shards, "sample_id"))
-    n_training = max(data.n_rows - int(data.sizes[fold].sum()), 1)
-    state, loss, width = descent.start(), None, data.width
-
-    def run_shard(batches: Batches) -> Iterator[dict]:
-        if batches := list(batches):
-            block, own = Block.of(pa.Table.from_batches(batches), width, fold), state.copy()
-            pairs = descent.judge(own, block)
-            own_loss = descent.run_epoch(own, block, epoch) if epoch < descent.settings.epochs else 0.0
-            own *= (~block.left_out).sum() / n_training
-            figures = np.append(pairs, own_loss / n_training)
-            yield {"shard": batches[0]["shard"][:1], "state": [own.tobytes()], "figures": [figures]}
-
-    numbered = shards.selectExpr("*", "spark_partition_id() AS shard")
-    for epoch in range(descent.settings.epochs + 1):
-        mixed, figures = _add_shards(map_batches(numbered, run_shard, _SHARD_RESULT), n_shards)
-        if epoch:
-            yield descent.network(state), Progress(loss, macro_f1(figures[:-1].reshape(descent.n_classes, -1)))
-        state, loss = mixed.reshape(state.shape), float(figures[-1])
+class _ShardResult(NamedTuple):
+    """What shards give back after an epoch. The state and loss are weighted by their share of the rows."""
 
+    state: np.ndarray
+    loss: float
+    pairs: np.ndarray
 
-_SHARD_RESULT = "shard BIGINT, state BINARY, figures ARRAY<DOUBLE>"
+    def add(self, other: Self) -> Self:
+        return _ShardResult(*map(operator.add, self, other))
 
 
-def _add_shards(results: DataFrame, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sum the shards' weighted states and their figures in a tree of merges, always in the same order."""
-
-    def add(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        group = group.sort_by("shard")
-        states = (np.frombuffer(state.as_buffer(), np.float32) for state in group["state"])
-        return sum(states), from_lists(group["figures"]).sum(axis=0)
+def _epochs_on_cluster(descent: _Descent, data: TrainingData, fold: int) -> Steps:
+    """Each job judges the weights that it starts from and then trains on, so one job per epoch does both.
 
-    def merge(group: pa.Table) -> dict:
-        state, figures = add(group)
-        return {"shard": group["relay"][:1], "state": [state.tobytes()], "figures": [figures]}
+    The shards are cached as ready arrays in an RDD, since hundreds of jobs read the very same blocks.
+    """
+    n_shards = max(math.ceil(data.n_rows / data.task_rows), min(MIN_SHARDS, data.n_rows // MIN_SHARD_ROWS))
+    merge_depth = max(1, math.ceil(math.log(n_shards, MERGE_FAN_IN)))
+    n_training = max(data.n_rows - int(data.sizes[fold].sum()), 1)
 
-    while n_shards > MERGE_FAN_IN:
-        results = map_groups(results.selectExpr("*", f"shard DIV {MERGE_FAN_IN} AS relay"), ["relay"], merge, _SHARD_RESULT)
-        n_shards = math.ceil(n_shards / MERGE_FAN_IN)
-    return add(results.toArrow())
+    def run_shard(start: Broadcast, epoch: int, block: Block) -> _ShardResult:
+        own = start.value.copy()
+        pairs = descent.judge(own, block)
+        loss = descent.run_epoch(own, block, epoch) if epoch < descent.settings.epochs else 0.0
+        own *= (~block.left_out).sum() / n_training
+        return _ShardResult(own, loss / n_training, pairs)
+
+    shards = data.shards(n_shards, fold).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        last = _ShardResult(descent.start(), 0.0, 0)
+        for epoch in range(descent.settings.epochs + 1):
+            start = shards.context.broadcast(last.state)
+            results = shards.map(partial(run_shard, start, epoch))
+            mixed = results.treeReduce(_ShardResult.add, merge_depth)
+            start.destroy()
+            if epoch:
+                yield descent.network(last.state), Progress(last.loss, macro_f1(mixed.pairs))
+            last = mixed
+    finally:
+        shards.unpersist()

@@ -17,6 +17,9 @@ RANDOM_TRIALS = 10
 GOOD_SHARE = 0.2
 CANDIDATES = 24
 
+# So often the estimator may repeat a known point before a uniform draw takes its place.
+ATTEMPTS = 8
+
 
 def steps(first: float, last: float, step: float) -> tuple:
     """The values from ``first`` to ``last``, both included."""
@@ -31,29 +34,36 @@ class Search:
     choices: Mapping[str, Sequence]
     n_trials: int
 
-    def propose(self, trial: int, ranked: Sequence[Mapping], seed: int) -> dict:
-        """The settings of a trial, given those of earlier trials from best to worst.
+    def propose(self, trials: range, ranked: Sequence[Mapping], seed: int) -> dict[int, dict]:
+        """The settings of some new trials, given those of earlier trials from best to worst.
 
         The first trials are drawn uniformly. Later ones follow a tree-structured Parzen estimator
         (Bergstra et al., NIPS 2011): among values drawn near the good trials, take the one that is most
-        typical of them rather than of the others.
+        typical of them rather than of the others. Points that are proposed but not yet scored count among
+        the others, which spreads the new trials out.
         """
-        random = np.random.default_rng([seed, trial])
-        n_good = math.ceil(GOOD_SHARE * len(ranked))
-
+        n_good, points = math.ceil(GOOD_SHARE * len(ranked)), {}
+        good = ranked[:n_good] if len(ranked) >= RANDOM_TRIALS else []
+        for trial in trials:
+            random, tried = np.random.default_rng([seed, trial]), [*ranked, *points.values()]
+            draws = [self._draw(good, tried[n_good:], random) for _ in range(ATTEMPTS)]
+            points[trial] = next((point for point in draws if point not in tried), self._draw([], [], random))
+        return points
+
+    def _draw(self, good: Sequence[Mapping], others: Sequence[Mapping], random: np.random.Generator) -> dict:
         def choose(name: str, values: Sequence) -> int:
-            if len(ranked) < RANDOM_TRIALS:
+            if not good:
                 return random.integers(len(values))
-            tried = [values.index(settings[name]) for settings in ranked if settings.get(name) in values]
-            good, others = _density(values, tried[:n_good]), _density(values, tried[n_good:])
-            candidates = random.choice(len(values), CANDIDATES, p=good)
-            return candidates[np.argmax((good / others)[candidates])]
+            liked, disliked = (_density(values, [point.get(name) for point in side]) for side in (good, others))
+            candidates = random.choice(len(values), CANDIDATES, p=liked)
+            return candidates[np.argmax((liked / disliked)[candidates])]
 
         return {name: values[choose(name, values)] for name, values in self.choices.items()}
 
 
-def _density(values: Sequence, tried: Sequence[int]) -> np.ndarray:
-    """A uniform prior plus a kernel at each tried index. Only numbers lend weight to their neighbours."""
+def _density(values: Sequence, tried: Sequence) -> np.ndarray:
+    """A uniform prior plus a kernel at each tried value. Only numbers lend weight to their neighbours."""
+    tried = [values.index(value) for value in tried if value in values]
     distance = np.arange(len(values)) - np.array(tried)[:, None]
     bandwidth = len(values) / (len(tried) + 2)
     kernels = distance == 0 if isinstance(values[0], str) else np.exp(-0.5 * (distance / bandwidth) ** 2)

@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's and with expected rows."""
 
 import math
+import tempfile
 from datetime import datetime
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each Parquet table of a folder."""
-    connection = duckdb.connect(config={"temp_directory": ""})
+    connection = duckdb.connect(config={"memory_limit": "8GB", "temp_directory": tempfile.mkdtemp()})
     for path in Path(data_dir).glob("*.parquet"):
         connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
