@@ -28,7 +28,17 @@ log = logging.getLogger(__package__)
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of ``callgram.plans`` by name."""
-    modules = (preparation_queries, features, training_queries, scoring, evaluation, attributions, explanations, stored_files, streams)
+    modules = (
+        preparation_queries,
+        features,
+        training_queries,
+        scoring,
+        evaluation,
+        attributions,
+        explanations,
+        stored_files,
+        streams,
+    )
     return {
         name: function
         for module in modules
@@ -73,7 +83,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _tune(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     search = SEARCHES[options.model]
-    search = replace(search, learner=_configured(search.learner, options.settings), n_trials=options.trials or search.n_trials)
+    search = replace(
+        search, learner=_configured(search.learner, options.settings), n_trials=options.trials or search.n_trials
+    )
     return tuning.tune(_samples(spark, options), search, f"{options.work}/{options.model}").orderBy("trial")
 
 

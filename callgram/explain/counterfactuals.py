@@ -127,7 +127,10 @@ class _Search:
 def _search(picks: DataFrame, training: DataFrame, models: Sequence[Classifier]) -> DataFrame:
     """Give each pick its nearest row of every other class and the training ranges, and search from there."""
     counted = (partial(count_limits, training.where(F.col("model") == one.kind), one.vocabulary) for one in models)
-    settings = {one.kind: (one, *np.array(limits, np.float64)) for one, limits in zip(models, together(picks.sparkSession, *counted))}
+    settings = {
+        one.kind: (one, *np.array(limits, np.float64))
+        for one, limits in zip(models, together(picks.sparkSession, *counted))
+    }
     vectors = training.selectExpr("model", "sample_id AS prototype_id", "features", "counts")
     # A pick has one prototype per class at most, and ``neighbours`` has checked the number of picks.
     prototypes = (

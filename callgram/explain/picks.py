@@ -22,7 +22,9 @@ def pick_instances(predictions: DataFrame, per_class: int = PICKS_PER_CLASS, see
     """Draw correctly predicted held-out rows for each model and class; add their ``slot`` and ``n_correct``."""
     correct = predictions.where("held_out AND predicted = class")
     sizes = correct.groupBy("model", "class").agg(F.expr("count(*) AS n_correct"))
-    return top_per_group(correct, ["model", "class"], shuffled("picks", seed), per_class, "slot").join(sizes, ["model", "class"])
+    return top_per_group(
+        correct, ["model", "class"], shuffled("picks", seed), per_class, "slot"
+    ).join(sizes, ["model", "class"])
 
 
 def named_instances(predictions: DataFrame, sample_ids: Sequence[int]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Reading, rendering and summarising the raw anchor files that earlier solver runs left behind."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +52,9 @@ def parse_predicates(files: DataFrame) -> DataFrame:
 
 
 def _model_terms(model_table: DataFrame) -> DataFrame:
-    return model_table.selectExpr("model", "posexplode(arrays_zip(terms, scale_min, scale_max)) AS (feature, entry)").selectExpr(
+    return model_table.selectExpr(
+        "model", "posexplode(arrays_zip(terms, scale_min, scale_max)) AS (feature, entry)"
+    ).selectExpr(
         "model",
         "feature",
         "entry.terms AS term",
@@ -61,19 +65,25 @@ def _model_terms(model_table: DataFrame) -> DataFrame:
 
 def _unscaled_count() -> Column:
     """The network's threshold as a call count. Decimals keep ``0.29 * 100`` from becoming 28."""
-    exact = "try_cast(number AS DECIMAL(24, 18)) * try_cast(span AS DECIMAL(12, 3)) + try_cast(lowest AS DECIMAL(12, 3))"
+    exact = """try_cast(number AS DECIMAL(24, 18)) * try_cast(span AS DECIMAL(12, 3))
+               + try_cast(lowest AS DECIMAL(12, 3))"""
     return F.expr(f"coalesce(try_cast({exact} AS BIGINT), floor(double(number) * span + lowest))")
 
 
-def render_anchors(files: DataFrame, model_table: DataFrame) -> DataFrame:
+def render_anchors(
+    files: DataFrame, model_table: DataFrame, formatter: Callable[[Column, Column], Column] = rule_text
+) -> DataFrame:
     """The latest anchor file of each model, kind and sample, with its ``status`` and, if ``ok``, its ``rule``.
 
     The rows also carry the file's ``class``, its claimed ``precision`` and ``coverage``, and its
     ``predicates``, each with ``term``, ``op`` and the ``condition`` that it puts on a count.
+    ``formatter`` makes the rule's text from the list of predicate texts and the class.
     """
     keys = ["model", "kind", "sample_id"]
     latest = latest_per_key(_anchor_files(files).select(*keys, "file_id", "class", "content"), keys, "file_id")
-    entries = _with_data(latest).selectExpr("* EXCEPT (anchor)", "anchor IS NULL AS unreadable", "posexplode_outer(anchor) AS (position, predicate)")
+    entries = _with_data(latest).selectExpr(
+        "* EXCEPT (anchor)", "anchor IS NULL AS unreadable", "posexplode_outer(anchor) AS (position, predicate)"
+    )
     predicates = (
         _with_parts(entries)
         .join(lookup(_model_terms(model_table)), ["model", "term"], "left")
@@ -96,7 +106,7 @@ def render_anchors(files: DataFrame, model_table: DataFrame) -> DataFrame:
             F.expr("first(coverage) AS coverage"),
             F.expr("sort_array(collect_list(struct(position, shown, term, op, condition))) AS predicates"),
         )
-        .withColumn("rule", F.when(F.col("status") == "ok", rule_text("predicates.shown", "class")))
+        .withColumn("rule", F.when(F.col("status") == "ok", formatter(F.col("predicates.shown"), F.col("class"))))
     )
 
 

@@ -133,7 +133,9 @@ def validate_counterfactuals(files: DataFrame, samples: DataFrame, models: Seque
         .when(F.size("changes") == 0, "no_change")
         .otherwise("ok"),
     )
-    judged = _replay(_proposals(files, samples, models), models).withColumns({"status": status, "well_formed": F.isnull("flaw")})
+    judged = _replay(_proposals(files, samples, models), models).withColumns(
+        {"status": status, "well_formed": F.isnull("flaw")}
+    )
     return judged.drop("flaw", "has_vector", "claimed_label", "claimed_scores")
 
 

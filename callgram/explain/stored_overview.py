@@ -47,7 +47,9 @@ def term_usage(anchors: DataFrame, counterfactuals: DataFrame) -> DataFrame:
     in_rules = (
         anchors.where("status = 'ok'")
         .selectExpr("model", "class", "predicates", "explode(array_distinct(predicates.term)) AS term")
-        .selectExpr("* EXCEPT (predicates)", "exists(predicates, p -> p.term = term AND p.op IN ('>', '>=')) AS required")
+        .selectExpr(
+            "* EXCEPT (predicates)", "exists(predicates, p -> p.term = term AND p.op IN ('>', '>=')) AS required"
+        )
     )
     in_changes = (
         counterfactuals.where("status = 'ok'")

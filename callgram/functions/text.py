@@ -50,22 +50,6 @@ def prefix_pattern(prefixes: Sequence[str]) -> str:
     return f"(?:{'|'.join(map(re.escape, prefixes))})" if prefixes else "(?!)"
 
 
-def ngrams(tokens: Column | str, ngram_range: tuple[int, int]) -> Column:
-    """Every run of adjacent tokens with a length in ``ngram_range``, joined by blanks."""
-
-    def runs(length: int) -> Column:
-        n_runs = F.greatest(F.size(tokens) - (length - 1), F.lit(0))
-        joined = F.slice(tokens, 1, n_runs)
-        for start in range(2, length + 1):
-            joined = F.zip_with(joined, F.slice(tokens, start, n_runs), lambda a, b: F.concat_ws(" ", a, b))
-        return joined
-
-    shortest, longest = ngram_range
-    if not 1 <= shortest <= longest:
-        raise ValueError(f"{ngram_range} is not a range of n-gram lengths.")
-    return F.concat(*(runs(length) for length in range(shortest, longest + 1)))
-
-
 def shorten(value: Column, width: int = 50) -> Column:
     """Cut a label to ``width`` code points for display, marking the cut with an ellipsis."""
     return F.when(F.length(value) > width, F.concat(F.substring(value, 1, width), F.lit("…"))).otherwise(value)

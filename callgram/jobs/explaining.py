@@ -36,7 +36,9 @@ def choose_picks(
 
 def _network_method(predictions: DataFrame, model: Classifier, folder: str) -> NetworkShapley:
     """Draw the background rows, and write their ids."""
-    eligible = materialize(predictions.where("NOT held_out AND class IS NOT NULL").select("sample_id", "class", "features", "counts"))
+    eligible = materialize(
+        predictions.where("NOT held_out AND class IS NOT NULL").select("sample_id", "class", "features", "counts")
+    )
     drawn = lookup(stratified_sample(eligible, BACKGROUND_ROWS))
     rows, _ = together(
         predictions.sparkSession,
@@ -48,7 +50,9 @@ def _network_method(predictions: DataFrame, model: Classifier, folder: str) -> N
     return NetworkShapley(model.estimator, CountMatrix.of(rows, model.width).dense())
 
 
-def explain_shapley(predictions: DataFrame, model: Classifier, work_dir: str, existing: Existing = Existing.KEEP) -> DataFrame:
+def explain_shapley(
+    predictions: DataFrame, model: Classifier, work_dir: str, existing: Existing = Existing.KEEP
+) -> DataFrame:
     """Attribute every held-out prediction of one model, and return the summary per class and term.
 
     The output ``attributions`` is the cache, with the ``values`` and a network's ``background``. The output
@@ -75,11 +79,15 @@ def explain_shapley(predictions: DataFrame, model: Classifier, work_dir: str, ex
         lambda: materialize(decision_paths(picked, ["sample_id", "class"])),
     )
     reports = {"summary": summary, "top_terms": shapley.leading_terms(summary), "decision_paths": paths}
-    publish(spark, f"{work_dir}/attribution_reports", lambda folder: write_tables(folder, **reports), Existing.OVERWRITE)
+    publish(
+        spark, f"{work_dir}/attribution_reports", lambda folder: write_tables(folder, **reports), Existing.OVERWRITE
+    )
     return summary
 
 
-def _complete_store(store: KeyedTable, wanted: DataFrame, explain: Callable[[DataFrame], DataFrame], errors_path: str) -> DataFrame:
+def _complete_store(
+    store: KeyedTable, wanted: DataFrame, explain: Callable[[DataFrame], DataFrame], errors_path: str
+) -> DataFrame:
     """Explain the wanted rows that ``store`` lacks, and return all wanted results with their ``slot``.
 
     A result with a ``message`` is logged as an error. A ``failed`` one is not stored, so a rerun tries again.
@@ -88,7 +96,11 @@ def _complete_store(store: KeyedTable, wanted: DataFrame, explain: Callable[[Dat
     if not missing.isEmpty():
         results = materialize(explain(missing))
         errors = results.where("message IS NOT NULL").select(*store.keys, "class", "status", "message")
-        together(store.spark, lambda: store.upsert(results.where("status <> 'failed'")), lambda: append_log(errors, errors_path))
+        together(
+            store.spark,
+            lambda: store.upsert(results.where("status <> 'failed'")),
+            lambda: append_log(errors, errors_path),
+        )
     return wanted.select(*store.keys, "slot").join(store.read(), list(store.keys))
 
 
@@ -115,14 +127,22 @@ def explain_anchors(
     name, columns, mine = ("anchors", ANCHOR_COLUMNS, mine_anchors)
     if perturbed:
         name, columns, mine = ("perturbed_anchors", PERTURBED_ANCHOR_COLUMNS, mine_perturbed_anchors)
-    store = KeyedTable(predictions.sparkSession, f"{work_dir}/{name}", f"{columns}, rule STRING", ["model", "sample_id", "mode"], ["model", "class"])
+    store = KeyedTable(
+        predictions.sparkSession,
+        f"{work_dir}/{name}",
+        f"{columns}, rule STRING",
+        ["model", "sample_id", "mode"],
+        ["model", "class"],
+    )
     predictions = materialize(predictions)
 
     def explain(missing: DataFrame) -> DataFrame:
         anchors = mine(missing.drop("mode").distinct(), predictions.where("NOT held_out"), models)
         is_empty = F.col("status") == "not_found"
         message = F.lit("No predicate was needed, or none could narrow down the training rows.")
-        return anchors.withColumns({"rule": F.when(~is_empty, rule_text("predicates", "class")), "message": F.when(is_empty, message)})
+        return anchors.withColumns(
+            {"rule": F.when(~is_empty, rule_text("predicates", "class")), "message": F.when(is_empty, message)}
+        )
 
     picks = _picks_or_named(predictions, models, work_dir, sample_ids)
     wanted = picks.select("*", F.explode(F.lit(list(THRESHOLDS))).alias("mode"))
@@ -137,7 +157,13 @@ def explain_counterfactuals(
     Results are stored with their text report in ``counterfactuals``; picks without one are logged in
     ``counterfactual_errors``.
     """
-    store = KeyedTable(predictions.sparkSession, f"{work_dir}/counterfactuals", COUNTERFACTUAL_COLUMNS, ["model", "sample_id"], ["model", "class"])
+    store = KeyedTable(
+        predictions.sparkSession,
+        f"{work_dir}/counterfactuals",
+        COUNTERFACTUAL_COLUMNS,
+        ["model", "sample_id"],
+        ["model", "class"],
+    )
     predictions = materialize(predictions)
     return _complete_store(
         store,

@@ -54,7 +54,9 @@ def in_folds(samples: DataFrame, n_folds: int, space: FeatureSpace | None = None
     return TrainingData.build(samples, space, folds)
 
 
-def in_holdout(samples: DataFrame, test_share: float, space: FeatureSpace | None = None, seed: int = SEED) -> TrainingData:
+def in_holdout(
+    samples: DataFrame, test_share: float, space: FeatureSpace | None = None, seed: int = SEED
+) -> TrainingData:
     """Like ``in_folds``, with the test rows as fold 0 and the training rows as fold 1."""
     samples = labelled(samples)
     space, holdout = together(

@@ -14,7 +14,7 @@ from callgram.functions.draws import SEED
 from callgram.jobs.training import in_folds, log_scores
 from callgram.operators import metrics
 from callgram.operators.features import FeatureSpace
-from callgram.operators.trials import MedianPruner, PruningRule, running_means
+from callgram.operators.pruning import MedianPruner, PruningRule, running_means
 from callgram.sources.keyed_table import KeyedTable
 from callgram.training.data import TrainingData
 from callgram.training.learner import Learner, predict_left_out
@@ -131,6 +131,8 @@ def tune(
     best = study.ranked()[0]
     log.info("Trial %d is the best, with macro F1 %.4f at %s.", best.trial, best.value, best.params)
     folds = local_table(spark, [(score,) for score in best.fold_f1], "score DOUBLE")
-    summary = folds.selectExpr("'f1_macro' AS metric", "int(count(*)) AS n_folds", "avg(score) AS mean", "stddev(score) AS sd")
+    summary = folds.selectExpr(
+        "'f1_macro' AS metric", "int(count(*)) AS n_folds", "avg(score) AS mean", "stddev(score) AS sd"
+    )
     log_scores(summary, replace(search.learner, **json.loads(best.params)), "best trial", work_dir)
     return study.store.read().where(f"trial < {search.n_trials}").withColumn("is_best", F.col("trial") == best.trial)

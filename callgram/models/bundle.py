@@ -94,7 +94,9 @@ class Bundle:
     def read(cls, spark: SparkSession, folder: str) -> Self:
         """Read what ``write`` wrote."""
         tables = {"model": MODEL_COLUMNS, "nodes": NODE_COLUMNS, "samples": SAMPLE_COLUMNS}
-        description, nodes, samples = (spark.read.schema(ddl).parquet(f"{folder}/{name}") for name, ddl in tables.items())
+        description, nodes, samples = (
+            spark.read.schema(ddl).parquet(f"{folder}/{name}") for name, ddl in tables.items()
+        )
         return cls(ModelTables(description, nodes), samples)
 
     def predictions(self) -> DataFrame:

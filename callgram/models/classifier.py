@@ -39,7 +39,9 @@ class Classifier:
         kind = record["model"].as_py()
         if kind == "net":
             scaler = Scaler(record["scale_min"].values.to_numpy(), record["scale_max"].values.to_numpy())
-            layers = (Layer(from_lists(one["weights"].values), one["bias"].values.to_numpy()) for one in record["layers"])
+            layers = (
+                Layer(from_lists(one["weights"].values), one["bias"].values.to_numpy()) for one in record["layers"]
+            )
             estimator = Network(scaler, tuple(layers), record["activation"].as_py())
         else:
             estimator = TreeEnsemble.from_nodes(nodes, averaged=kind == "forest")

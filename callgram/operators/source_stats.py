@@ -44,11 +44,10 @@ def source_report(sources: Mapping[str, DataFrame]) -> DataFrame:
 def approx_distinct_calls(sources: Mapping[str, DataFrame], relative_error: float = 0.013) -> DataFrame:
     """Estimate the distinct normalised calls of each source, and of ``all``, with HyperLogLog sketches."""
     rows = _stacked(sources, "api")
-    spellings = rows.select("source", text.split_calls(F.lower("api")).alias("calls")).selectExpr(
-        "source", "size(calls) AS n_calls", "calls"
-    )
     estimates = (
-        spellings.selectExpr("source", "n_calls", "posexplode(array_distinct(calls)) AS (position, call)")
+        rows.select("source", text.split_calls(F.lower("api")).alias("calls"))
+        .selectExpr("source", "size(calls) AS n_calls", "calls")
+        .selectExpr("source", "n_calls", "posexplode(array_distinct(calls)) AS (position, call)")
         .select("source", F.expr("if(position = 0, n_calls, 0) AS n_calls"), text.strip("call").alias("call"))
         .rollup("source")
         .agg(F.sum("n_calls").alias("n_tokens"), F.approx_count_distinct("call", relative_error).alias("calls"))

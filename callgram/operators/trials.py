@@ -1,140 +1,146 @@
-"""Stored parameter searches: median pruning and the best trial of each study."""
+"""Stored parameter searches: median pruning and the best trial of each study.
 
-import heapq
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+A trial's verdict depends on all earlier trials of its study. So that no task gets a long study whole, studies
+are cut into slices. Of the reports before it a slice needs only the middle ones, because its own trials can
+move a median by no more places than it has trials.
+"""
+
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callgram.execution import Batches, arrow_schema, map_batches
+from callgram.execution import Batches, arrow_schema, map_batches, materialize
 from callgram.functions import scores
 from callgram.operators.joins import salted_join
+from callgram.operators.pruning import TOLERANCE, MedianPruner, PruningRule
+from callgram.operators.ranking import with_position
 
-# Scores closer than this count as equal.
-TOLERANCE = 1e-12
-
-
-@dataclass(frozen=True)
-class PruningRule:
-    """No trial is pruned before step ``warmup_steps``, or with fewer than ``min_peers`` complete trials."""
-
-    min_peers: int = 5
-    warmup_steps: int = 3
-
-
-class RunningMedian:
-    """The median of a growing set of numbers, kept in a heap for each half."""
-
-    def __init__(self) -> None:
-        self._negated_lower: list[float] = []
-        self._upper: list[float] = []
-
-    def add(self, number: float) -> None:
-        """Take in a number; the upper half ends up as large as the lower, or larger by one."""
-        heapq.heappush(self._negated_lower, -heapq.heappushpop(self._upper, number))
-        if len(self._negated_lower) > len(self._upper):
-            heapq.heappush(self._upper, -heapq.heappop(self._negated_lower))
-
-    def value(self) -> float | None:
-        """The middle number or the mean of the middle two; ``None`` without numbers."""
-        if len(self._upper) > len(self._negated_lower):
-            return self._upper[0]
-        return (self._upper[0] - self._negated_lower[0]) / 2 if self._upper else None
-
-
-def running_means(fold_scores: Sequence[float]) -> list[float]:
-    """What a trial reports at each step: the mean of its scores so far."""
-    return [total / (step + 1) for step, total in enumerate(accumulate(fold_scores))]
-
-
-class MedianPruner:
-    """The complete trials of one study so far, against which the next trial is judged."""
-
-    def __init__(self, rule: PruningRule = PruningRule()) -> None:
-        self.rule = rule
-        self.n_peers = 0
-        self._medians: dict[int, RunningMedian] = defaultdict(RunningMedian)
-
-    def add_peer(self, reports: Sequence[float]) -> None:
-        """Take in the reports of a complete trial."""
-        self.n_peers += 1
-        for step, report in enumerate(reports):
-            self._medians[step].add(report)
+SLICE_TRIALS = 100_000
 
-    def median(self, step: int) -> float | None:
-        """The median report of the peers that reached ``step``."""
-        return self._medians[step].value()
+Judge = Callable[[MedianPruner, dict], Iterator[tuple]]
 
-    def prunes(self, step: int, best: float) -> bool:
-        """Whether a trial whose best report so far is ``best`` ends at ``step``."""
-        if step < self.rule.warmup_steps or self.n_peers < self.rule.min_peers:
-            return False
-        median = self.median(step)
-        return median is not None and median - best > TOLERANCE
 
-    def pruned_step(self, reports: Sequence[float]) -> int | None:
-        """The first step at which a trial with these reports ends, if any."""
-        return next((step for step, best in enumerate(accumulate(reports, max)) if self.prunes(step, best)), None)
+def _sliced(trials: DataFrame, size: int) -> tuple[DataFrame, bool]:
+    """Each trial's ``reports`` and ``slice``, and whether any study has more than one slice."""
+    finite = F.array_append(F.transform("fold_f1", scores.is_finite), False)
+    leading = F.slice("fold_f1", 1, (F.array_position(finite, False) - 1).cast("int"))
+    means = F.transform(leading, lambda _, step: scores.total(F.slice("fold_f1", 1, step + 1)) / (step + 1))
+    reported = trials.select("study_id", "trial_id", "state", F.coalesce(means, F.array()).alias("reports"))
+    if trials.groupBy("study_id").count().where(f"count > {size}").isEmpty():
+        return reported.selectExpr("*", "0L AS slice"), False
+    numbered = with_position(reported, ["study_id"], ["trial_id"])
+    slices = f"position DIV {size} AS slice", f"(group_size - 1) DIV {size} AS last_slice"
+    return numbered.selectExpr(*reported.columns, *slices), True
 
 
-Judge = Callable[[MedianPruner, dict, list[float]], Iterator[tuple]]
+def _inherited(peers: DataFrame, size: int) -> DataFrame:
+    """For every later slice, the ``n_peers`` before it, and each ``step``'s middle values of ``report``.
 
+    Reports are cut into bands by value. Counts per band and slice tell which bands hold the middle of what
+    precedes a slice, and only those bands are sent there.
+    """
+    peers = peers.where("slice < last_slice")
+    n_peers = (
+        peers.groupBy("study_id", "slice", "last_slice")
+        .count()
+        .selectExpr("study_id", "explode(sequence(slice + 1, last_slice)) AS slice", "count")
+        .groupBy("study_id", "slice")
+        .agg(F.expr("sum(count) AS n_peers"))
+    )
+    reports = peers.selectExpr("study_id", "trial_id", "slice", "last_slice", "posexplode(reports) AS (step, report)")
+    banded = with_position(reports, ["study_id", "step"], ["report", "trial_id"])
+    banded = banded.selectExpr("*", f"position DIV {size} AS band")
+    along_band = "OVER (PARTITION BY study_id, step, band ORDER BY slice)"
+    one_heir = "PARTITION BY study_id, step, heir"
+    needed = (
+        banded.groupBy("study_id", "step", "band", "slice", "last_slice")
+        .count()
+        .selectExpr("*", f"sum(count) {along_band} AS n", f"coalesce(lead(slice) {along_band}, last_slice) AS until")
+        .selectExpr("study_id", "step", "band", "n", "explode(sequence(slice + 1, until)) AS heir")
+        .selectExpr("*", f"sum(n) OVER ({one_heir} ORDER BY band) - n AS below", f"sum(n) OVER ({one_heir}) AS total")
+        .selectExpr("*", f"greatest(total - {size} - 2, 0) DIV 2 AS margin")
+        .where("below + n > margin AND below < total - margin")
+    )
+    middles = (
+        banded.join(needed, ["study_id", "step", "band"])
+        .where("slice < heir")
+        .selectExpr("*", f"below + row_number() OVER ({one_heir}, band ORDER BY position) AS place")
+        .where("place > margin AND place <= total - margin")
+        .selectExpr("study_id", "heir AS slice", "step", "report")
+    )
+    return n_peers.unionByName(middles, allowMissingColumns=True)
 
-def _in_study_order(trials: DataFrame, rule: PruningRule, judge: Judge, ddl: str) -> DataFrame:
-    """Call ``judge(pruner, trial, reports)`` for the trials of each study in start order.
 
-    Each verdict depends on all earlier trials, so a study is a sequence. Spark sorts it, spilling if need
-    be, and streams it through a task that keeps only one number per peer and step.
-    """
+def _judge_slices(
+    trials: DataFrame, inherited: DataFrame | None, rule: PruningRule, judge: Judge, ddl: str
+) -> DataFrame:
+    """Call ``judge`` for the trials of each slice in start order, with a pruner that knows what came before."""
     names = arrow_schema(ddl).names
 
     def run(batches: Batches) -> Iterator[dict]:
-        study, pruner = None, None
+        current, pruner = None, None
         for batch in batches:
-            rows = []
-            for trial in batch.to_pylist():
-                if trial["study_id"] != study:
-                    study, pruner = trial["study_id"], MedianPruner(rule)
-                rows.extend(judge(pruner, trial, running_means(trial["scores"] or [])))
-            if rows:
-                yield dict(zip(names, zip(*rows)))
-
-    finite = F.array_append(F.transform("fold_f1", scores.is_finite), False)
-    leading_scores = F.slice("fold_f1", 1, (F.array_position(finite, False) - 1).cast("int"))
-    steps = trials.select("study_id", "trial_id", "state", leading_scores.alias("scores"))
-    return map_batches(steps.repartition("study_id").sortWithinPartitions("study_id", "trial_id"), run, ddl)
-
-
-def median_pruning(trials: DataFrame, rule: PruningRule = PruningRule()) -> DataFrame:
+            verdicts = []
+            for row in batch.to_pylist():
+                if (row["study_id"], row["slice"]) != current:
+                    current, pruner = (row["study_id"], row["slice"]), MedianPruner(rule)
+                if row["trial_id"] is not None:
+                    verdicts.extend(judge(pruner, row))
+                elif row["step"] is not None:
+                    pruner.add_report(row["step"], row["report"])
+                else:
+                    pruner.n_peers = row["n_peers"]
+            if verdicts:
+                yield dict(zip(names, zip(*verdicts)))
+
+    rows = trials if inherited is None else trials.unionByName(inherited, allowMissingColumns=True)
+    ordered = rows.repartition("study_id", "slice").sortWithinPartitions("study_id", "slice", "trial_id")
+    return map_batches(ordered, run, ddl)
+
+
+def _judge_steps(pruner: MedianPruner, trial: dict) -> Iterator[tuple]:
+    for step, (report, best) in enumerate(zip(trial["reports"], accumulate(trial["reports"], max))):
+        yield trial["trial_id"], step, report, best, pruner.n_peers, pruner.median(step), pruner.prunes(step, best)
+    if trial["state"] == "COMPLETE":
+        pruner.add_peer(trial["reports"])
+
+
+def median_pruning(trials: DataFrame, rule: PruningRule = PruningRule(), slice_trials: int = SLICE_TRIALS) -> DataFrame:
     """For every step of every trial, whether it would be pruned against the earlier trials stored as complete."""
-
-    def judge(pruner: MedianPruner, trial: dict, reports: list[float]) -> Iterator[tuple]:
-        for step, (report, best) in enumerate(zip(reports, accumulate(reports, max))):
-            yield trial["trial_id"], step, report, best, pruner.n_peers, pruner.median(step), pruner.prunes(step, best)
-        if trial["state"] == "COMPLETE":
-            pruner.add_peer(reports)
-
+    sliced, is_cut = _sliced(trials, slice_trials)
+    inherited = _inherited(sliced.where("state = 'COMPLETE'"), slice_trials) if is_cut else None
     ddl = "trial_id BIGINT, step INT, reported DOUBLE, best DOUBLE, n_peers BIGINT, median DOUBLE, prune BOOLEAN"
-    return _in_study_order(trials, rule, judge, ddl)
+    return _judge_slices(sliced, inherited, rule, _judge_steps, ddl)
+
 
+def _judge_outcome(pruner: MedianPruner, trial: dict) -> Iterator[tuple]:
+    reports = trial["reports"]
+    step = pruner.pruned_step(reports)
+    if step is not None:
+        yield trial["trial_id"], trial["study_id"], "PRUNED", step, reports[step]
+        return
+    yield trial["trial_id"], trial["study_id"], trial["state"], None, reports[-1] if reports else None
+    if trial["state"] == "COMPLETE":
+        pruner.add_peer(reports)
 
-def pruning_replay(trials: DataFrame, rule: PruningRule = PruningRule()) -> DataFrame:
-    """Rerun each study with pruning on, so that a pruned trial is no peer of later ones."""
 
-    def judge(pruner: MedianPruner, trial: dict, reports: list[float]) -> Iterator[tuple]:
-        step = pruner.pruned_step(reports)
-        if step is not None:
-            yield trial["trial_id"], trial["study_id"], "PRUNED", step, reports[step]
-            return
-        yield trial["trial_id"], trial["study_id"], trial["state"], None, reports[-1] if reports else None
-        if trial["state"] == "COMPLETE":
-            pruner.add_peer(reports)
+def pruning_replay(trials: DataFrame, rule: PruningRule = PruningRule(), slice_trials: int = SLICE_TRIALS) -> DataFrame:
+    """Rerun each study with pruning on, so that a pruned trial is no peer of later ones.
 
+    What a slice inherits depends on the outcomes before it. All slices are therefore replayed against the
+    outcomes of the previous pass until nothing changes. Each pass settles at least one more slice for good.
+    """
+    sliced, unsettled = _sliced(trials, slice_trials)
     ddl = "trial_id BIGINT, study_id BIGINT, outcome STRING, pruned_step INT, value DOUBLE"
-    return _in_study_order(trials, rule, judge, ddl)
+    outcomes = _judge_slices(sliced, None, rule, _judge_outcome, ddl)
+    outcomes = materialize(outcomes) if unsettled else outcomes
+    while unsettled:
+        peers = sliced.join(outcomes.where("outcome = 'COMPLETE'"), "trial_id", "left_semi")
+        revised = materialize(_judge_slices(sliced, _inherited(peers, slice_trials), rule, _judge_outcome, ddl))
+        outcomes, unsettled = revised, not revised.subtract(outcomes).isEmpty()
+    return outcomes
 
 
 def best_trials(trials: DataFrame) -> DataFrame:
@@ -149,6 +155,9 @@ def best_trials(trials: DataFrame) -> DataFrame:
         .groupBy("study_id", "n_trials", "n_scored")
         .agg(F.expr(f"min(struct(trial_id, value, params)) FILTER (WHERE highest - value <= {TOLERANCE}) AS best"))
         .selectExpr(
-            "* EXCEPT (best)", "best.trial_id AS best_trial_id", "best.value AS best_value", "best.params AS best_params"
+            "* EXCEPT (best)",
+            "best.trial_id AS best_trial_id",
+            "best.value AS best_value",
+            "best.params AS best_params",
         )
     )

@@ -1,6 +1,6 @@
 """Terms are calls and runs of adjacent calls. A vocabulary numbers the most frequent ones as features."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,10 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callgram.execution import arrow_function
+from callgram.execution import Batches, arrow_function, map_batches
 from callgram.functions import text
 from callgram.functions.expressions import constant, fields_once
-from callgram.models.counts import COUNT_COLUMNS, CountMatrix
+from callgram.models.counts import COUNT_COLUMNS, CountMatrix, run_starts
 
 VOCABULARY_SIZE = 1_000
 NGRAM_RANGE = (1, 2)
@@ -20,6 +20,24 @@ NGRAM_RANGE = (1, 2)
 Tokenizer = Callable[[Column], Column]
 
 
+def _lengths(ngram_range: tuple[int, int]) -> range:
+    shortest, longest = ngram_range
+    if not 1 <= shortest <= longest:
+        raise ValueError(f"{ngram_range} is not a range of n-gram lengths.")
+    return range(shortest, longest + 1)
+
+
+def _batch_terms(token_lists: pa.Array, lengths: range) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Length by length, the terms of a batch and their rows. A run that would span two rows has row -1."""
+    tokens = token_lists.flatten()
+    row = np.repeat(np.arange(len(token_lists)), token_lists.value_lengths().fill_null(0).to_numpy())
+    for length in lengths:
+        n_runs = max(len(tokens) - length + 1, 0)
+        parts = [tokens[start : start + n_runs] for start in range(length)]
+        terms = pc.binary_join_element_wise(*parts, pa.scalar(" ", tokens.type)) if length > 1 else tokens
+        yield terms, np.where(row[:n_runs] == row[length - 1 :], row[:n_runs], -1)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Sorted terms; feature ``i`` counts ``terms[i]``."""
@@ -38,22 +56,15 @@ class Vocabulary:
         """The sequence's counts, as a struct of ``features`` and ``counts``.
 
         Arrow kernels count a whole batch at a time. That needs no shuffle, unlike a join with the
-        vocabulary, and a fraction of the processor time that ``CountVectorizerModel`` takes.
+        vocabulary, and takes less than half the time of ``CountVectorizerModel``.
         """
         return arrow_function(self._count_tokens, COUNT_COLUMNS)(tokenizer(F.lower(api)))
 
     def _count_tokens(self, token_lists: pa.Array) -> pa.Array:
-        tokens = token_lists.flatten()
-        row = np.repeat(np.arange(len(token_lists)), token_lists.value_lengths().fill_null(0).to_numpy())
-        known, blank = pa.array(self.terms, tokens.type), pa.scalar(" ", tokens.type)
-        cells = [np.empty(0, np.int64)]
-        for length in range(self.ngram_range[0], min(self.ngram_range[1], len(tokens)) + 1):
-            n_runs = len(tokens) - length + 1
-            parts = [tokens.slice(start, n_runs) for start in range(length)]
-            runs = pc.binary_join_element_wise(*parts, blank) if length > 1 else tokens
-            feature = pc.index_in(runs, known).fill_null(-1).to_numpy()
-            within_one_row = row[:n_runs] == row[length - 1 :]
-            cells.append((row[:n_runs] * len(self) + feature)[within_one_row & (feature >= 0)])
+        known, cells = pa.array(self.terms, token_lists.type.value_type), []
+        for terms, row in _batch_terms(token_lists, _lengths(self.ngram_range)):
+            feature = pc.index_in(terms, known).fill_null(-1).to_numpy()
+            cells.append((row * len(self) + feature)[(row >= 0) & (feature >= 0)])
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
         matrix = CountMatrix.from_cells(cells, counts.astype(np.int32), (len(token_lists), len(self)))
         lists = [matrix.per_row(matrix.features), matrix.per_row(matrix.counts)]
@@ -70,21 +81,39 @@ def _tokens(samples: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def _occurrences(samples: DataFrame, ngram_range: tuple[int, int], tokenizer: Tokenizer) -> DataFrame:
-    return _tokens(samples, tokenizer).select(F.explode(text.ngrams("tokens", ngram_range)).alias("term"))
+    """One ``term`` per occurrence. Zipping shifted copies avoids lambdas, which generated code cannot run."""
+    names = [f"call_{shift}" for shift in range(_lengths(ngram_range)[-1])]
+    shifted = ", ".join(f"slice(tokens, {shift + 1}, size(tokens))" for shift in range(len(names)))
+    runs = ", ".join(" || ' ' || ".join(names[:length]) for length in _lengths(ngram_range))
+    return (
+        _tokens(samples, tokenizer)
+        .selectExpr(f"inline(arrays_zip({shifted})) AS ({', '.join(names)})")
+        .selectExpr(f"explode(array({runs})) AS term")
+        .where("term IS NOT NULL")
+    )
 
 
 def term_frequencies(
     samples: DataFrame, ngram_range: tuple[int, int] = NGRAM_RANGE, tokenizer: Tokenizer = text.split_calls
 ) -> DataFrame:
-    """Every term with its occurrences ``n`` and the ``n_samples`` that hold it. Works on streams."""
-    return (
-        _tokens(samples, tokenizer)
-        .select(text.ngrams("tokens", ngram_range).alias("terms"))
-        .selectExpr("stack(2, false, terms, true, array_distinct(terms)) AS (per_sample, listed)")
-        .selectExpr("per_sample", "explode(listed) AS term")
-        .groupBy("term")
-        .agg(F.expr("count_if(NOT per_sample) AS n"), F.expr("count_if(per_sample) AS n_samples"))
-    )
+    """Every term with its occurrences ``n`` and the ``n_samples`` that hold it. Works on streams.
+
+    Each batch is reduced to one row per term first, so pairs of sample and term are never shuffled.
+    """
+    lengths = _lengths(ngram_range)
+
+    def count(batches: Batches) -> Iterator[dict]:
+        for batch in batches:
+            terms, rows = zip(*_batch_terms(batch["tokens"], lengths))
+            row = np.concatenate(rows)
+            coded = pa.concat_arrays(terms).filter(row >= 0).dictionary_encode()
+            code = coded.indices.to_numpy()
+            holdings = np.sort(row[row >= 0] << 32 | code)
+            n_samples = np.bincount(holdings[run_starts(holdings)] % 2**32)
+            yield {"term": coded.dictionary, "n": np.bincount(code), "n_samples": n_samples}
+
+    per_batch = map_batches(_tokens(samples, tokenizer), count, "term STRING, n BIGINT, n_samples BIGINT")
+    return per_batch.groupBy("term").agg(F.expr("sum(n) AS n"), F.expr("sum(n_samples) AS n_samples"))
 
 
 def most_frequent(frequencies: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:

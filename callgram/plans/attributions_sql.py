@@ -7,7 +7,9 @@ _CELLS = "cells AS (SELECT DISTINCT * REPLACE (CASE WHEN isfinite(phi) THEN phi
 MEAN_RANKING = f"""
 WITH {_CELLS},
 runs AS (SELECT run_id, count(DISTINCT instance_id) AS n FROM cells GROUP BY ALL),
-means AS (SELECT run_id, class, term, sum(abs(phi)) / max(n) AS mean_abs FROM cells JOIN runs USING (run_id) GROUP BY ALL)
+means AS (
+    SELECT run_id, class, term, sum(abs(phi)) / max(n) AS mean_abs FROM cells JOIN runs USING (run_id) GROUP BY ALL
+)
 SELECT run_id, class, row_number() OVER (PARTITION BY run_id, class ORDER BY mean_abs DESC, term)::INT AS position,
        term, mean_abs
 FROM means QUALIFY position <= 30

@@ -1,6 +1,8 @@
 """Pieces of DuckDB SQL that the statements of several queries share."""
 
-_WHITE_SPACE_POINTS = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+_WHITE_SPACE_POINTS = (
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
+)
 WHITE_SPACE = f"({' || '.join(f'chr({point})' for point in _WHITE_SPACE_POINTS)})"
 
 
@@ -47,7 +49,8 @@ model_terms AS (
 
 def model_cells(rows: str) -> str:
     """``(model, id, feature, n)``: the non-zero counts of ``rows(id, api)``. Needs ``MODEL_TERMS``."""
-    return f"SELECT model, id, feature, count(*) AS n FROM ({occurrences(rows)}) JOIN model_terms USING (term) GROUP BY ALL"
+    return f"""
+    SELECT model, id, feature, count(*) AS n FROM ({occurrences(rows)}) JOIN model_terms USING (term) GROUP BY ALL"""
 
 
 def scored(items: str, cells: str) -> str:
@@ -62,7 +65,9 @@ def scored(items: str, cells: str) -> str:
         FROM walk JOIN nodes USING (model, tree, node) LEFT JOIN {cells} USING (model, id, feature)
         WHERE low IS NOT NULL
     ),
-    leaf_scores AS (SELECT model, tree, node, generate_subscripts(scores, 1) AS unit, unnest(scores) AS score FROM nodes),
+    leaf_scores AS (
+        SELECT model, tree, node, generate_subscripts(scores, 1) AS unit, unnest(scores) AS score FROM nodes
+    ),
     layers AS (SELECT model, generate_subscripts(layers, 1) AS layer, unnest(layers) AS part FROM model_bundles),
     biases AS (SELECT model, layer, generate_subscripts(part.bias, 1) AS unit, unnest(part.bias) AS bias FROM layers),
     weights AS (

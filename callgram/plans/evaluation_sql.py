@@ -25,7 +25,9 @@ grid AS (
     SELECT run_id, (pair // 8)::INT AS label, (pair % 8)::INT AS predicted
     FROM (SELECT DISTINCT run_id, unnest(range(64)) AS pair FROM outcomes)
 ),
-counted AS (SELECT grid.*, count(instance_id) AS n FROM grid LEFT JOIN outcomes USING (run_id, label, predicted) GROUP BY ALL)
+counted AS (
+    SELECT grid.*, count(instance_id) AS n FROM grid LEFT JOIN outcomes USING (run_id, label, predicted) GROUP BY ALL
+)
 SELECT *, coalesce(n / nullif(sum(n) OVER (PARTITION BY run_id, label), 0), 0) AS share_of_true,
        coalesce(n / nullif(sum(n) OVER (PARTITION BY run_id, predicted), 0), 0) AS share_of_predicted
 FROM counted

@@ -37,7 +37,8 @@ FROM grid JOIN logs USING (class) GROUP BY class, point, g
 """
 
 TERM_FREQUENCIES = f"""
-WITH {_SAMPLES} SELECT term, count(*) AS n, count(DISTINCT id) AS n_samples FROM ({occurrences("samples")}) GROUP BY term
+WITH {_SAMPLES}
+SELECT term, count(*) AS n, count(DISTINCT id) AS n_samples FROM ({occurrences("samples")}) GROUP BY term
 """
 
 VOCABULARY = f"""
@@ -56,7 +57,9 @@ FROM samples GROUP BY class
 COUNT_TABLES = f"""
 {_SAMPLES},
 vocabulary AS ({VOCABULARY}),
-cells AS (SELECT id, feature, count(*)::INT AS n FROM ({occurrences("samples")}) JOIN vocabulary USING (term) GROUP BY ALL),
+cells AS (
+    SELECT id, feature, count(*)::INT AS n FROM ({occurrences("samples")}) JOIN vocabulary USING (term) GROUP BY ALL
+),
 dense AS (
     SELECT id, class, held_out, feature, coalesce(n, 0) AS n
     FROM (SELECT id, class, held_out, unnest(range((SELECT count(*) FROM vocabulary)))::INT AS feature FROM samples)

@@ -30,7 +30,9 @@ def stored_model(spark: SparkSession, data_dir: str, kind: str) -> Classifier:
     return stored_models(spark, data_dir, [kind])[0]
 
 
-def stored_predictions(spark: SparkSession, data_dir: str, kinds: Sequence[str] = KINDS) -> tuple[DataFrame, list[Classifier]]:
+def stored_predictions(
+    spark: SparkSession, data_dir: str, kinds: Sequence[str] = KINDS
+) -> tuple[DataFrame, list[Classifier]]:
     """The stored classifiers' predictions for the corpus, as the explainers take them, and the classifiers."""
     models = stored_models(spark, data_dir, kinds)
     return predict_per_model(sequences(spark, data_dir), models), models

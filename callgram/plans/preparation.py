@@ -11,7 +11,7 @@ from callgram.sources.tables import SCHEMAS, read_parallel, read_table
 
 
 def _trace_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "trace_lines"), read_table(spark, data_dir, "trace_labels")
+    return read_parallel(spark, data_dir, "trace_lines"), read_table(spark, data_dir, "trace_labels")
 
 
 def _count_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -105,4 +105,6 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct calls in each raw source and in both together."""
     lines = traces.trace_sequences(read_parallel(spark, data_dir, "trace_lines"))
-    return source_stats.approx_distinct_calls({"imports": read_parallel(spark, data_dir, "import_lists"), "traces": lines})
+    return source_stats.approx_distinct_calls(
+        {"imports": read_parallel(spark, data_dir, "import_lists"), "traces": lines}
+    )

@@ -57,8 +57,8 @@ FROM count_labels WHERE sha256 IN (SELECT sha256 FROM count_rows WHERE usable) G
 COUNT_SOURCE = f"""
 WITH {_COUNT_ROWS}
 SELECT sha256,
-       array_to_string(flatten(list_transform(names, lambda name, i: repeat([name], greatest(counts[i], 0)))), ',') AS api,
-       class
+       array_to_string(flatten(list_transform(names, lambda name, i: repeat([name], greatest(counts[i], 0)))), ',')
+       AS api, class
 FROM count_rows JOIN count_labels USING (sha256)
 WHERE usable AND sha256 NOT IN (SELECT sha256 FROM ({HASH_VIOLATIONS}))
 """

@@ -26,7 +26,9 @@ def _validated(spark: SparkSession, data_dir: str, latest_only: bool) -> DataFra
     files = _files(spark, data_dir)
     if latest_only:
         files = stored_counterfactuals.latest_counterfactuals(files)
-    return stored_counterfactuals.validate_counterfactuals(files, read_table(spark, data_dir, "corpus"), stored_models(spark, data_dir))
+    return stored_counterfactuals.validate_counterfactuals(
+        files, read_table(spark, data_dir, "corpus"), stored_models(spark, data_dir)
+    )
 
 
 def parse_anchor_predicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,12 +53,14 @@ def _number(value: str) -> str:
 
 def _only_list(field: str) -> str:
     return f"""CASE WHEN json_array_length(document, '$.data.cf.{field}') = 1
-                    THEN list_transform(json_extract(document, '$.data.cf.{field}[0][*]'), lambda x: {_number("x")}) END"""
+                    THEN list_transform(json_extract(document, '$.data.cf.{field}[0][*]'),
+                                        lambda x: {_number("x")}) END"""
 
 
 _COUNTERFACTUALS = f"""
 proposals AS MATERIALIZED (
-    SELECT * EXCLUDE (terms), coalesce(api IS NOT NULL AND len(vector) = len(terms) AND list_count(vector) = len(terms), false)
+    SELECT * EXCLUDE (terms),
+           coalesce(api IS NOT NULL AND len(vector) = len(terms) AND list_count(vector) = len(terms), false)
            AS has_vector
     FROM (SELECT *, {_only_list("X")} AS vector, {_only_list("proba")} AS claimed,
                  CASE WHEN json_type(document, '$.data.cf.class') LIKE '%BIGINT'
@@ -122,7 +124,10 @@ GROUP BY ALL
 
 RULE_MEASURES = f"""
 WITH {predictions(corpus_rows("NOT held_out"))}, {_FILES}, {_ANCHORS},
-rules AS (SELECT model, rule, class, count(*) AS n_files, min(file_id) AS file_id FROM anchors WHERE status = 'ok' GROUP BY ALL),
+rules AS (
+    SELECT model, rule, class, count(*) AS n_files, min(file_id) AS file_id FROM anchors WHERE status = 'ok'
+    GROUP BY ALL
+),
 tested AS (
     SELECT file_id, id, class = predicted AS agrees,
            bool_and(CASE op WHEN '<' THEN coalesce(n, 0) < bound WHEN '<=' THEN coalesce(n, 0) <= bound

@@ -7,7 +7,7 @@ from callgram.jobs.training import cross_validate, train
 from callgram.jobs.tuning import tune
 from callgram.plans.inputs import sequences
 from callgram.session import scratch_folder
-from callgram.sources.tables import read_table
+from callgram.sources.tables import read_parallel
 from callgram.training.boosting import BoostedTrees
 from callgram.training.forest import BalancedForest
 from callgram.training.perceptron import Perceptron
@@ -61,10 +61,12 @@ def tune_net(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate, train and explain the network, and sum the run up per class."""
-    return runs.class_overview(runs.run_classifier(spark, sequences(spark, data_dir), "net", scratch_folder(spark, "run")))
+    return runs.class_overview(
+        runs.run_classifier(spark, sequences(spark, data_dir), "net", scratch_folder(spark, "run"))
+    )
 
 
 def raw_to_evaluated_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the raw feeds to a saved forest, and return its confusion matrix on the test rows."""
-    feeds = (read_table(spark, data_dir, name) for name in ("import_lists", "trace_lines", "trace_labels"))
+    feeds = (read_parallel(spark, data_dir, name) for name in ("import_lists", "trace_lines", "trace_labels"))
     return runs.raw_to_model(*feeds, BalancedForest(), scratch_folder(spark, "run"))

@@ -82,7 +82,9 @@ def early_stopping(epoch_log: DataFrame, folder: str, patience: int = 50, every:
     A late line can fall anywhere in a fit, so the state holds one score per epoch. The epoch budget bounds
     that, however often lines repeat.
     """
-    fits = stopping.epoch_scores(epoch_log).groupBy("fit_id").agg(F.expr("collect_set(struct(epoch, val_f1)) AS epochs"))
+    fits = stopping.epoch_scores(epoch_log).groupBy("fit_id").agg(
+        F.expr("collect_set(struct(epoch, val_f1)) AS epochs")
+    )
 
     def decide(changed: DataFrame) -> DataFrame:
         decided = stopping.early_stopping(changed.selectExpr("fit_id", "inline(epochs)"), [patience])

@@ -54,4 +54,6 @@ def upsert_into_table(
     columns = finish(spark.createDataFrame([], aggregates.schema)).schema.toNullable().toDDL()
     table = KeyedTable(spark, f"{folder}/table", columns, keys, partition_by)
     writer = _writer(aggregates, folder, every).outputMode("update")
-    return RunningJob(writer.foreachBatch(lambda changed, batch: table.upsert(finish(changed), batch)).start(), table.read)
+    return RunningJob(
+        writer.foreachBatch(lambda changed, batch: table.upsert(finish(changed), batch)).start(), table.read
+    )

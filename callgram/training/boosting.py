@@ -1,4 +1,4 @@
-"""Gradient-boosted trees for several classes: one Newton step on the softmax loss per class and round."""
+"""Gradient-boosted trees: each step adds one tree per class, by Newton's method on the softmax loss."""
 
 from collections.abc import Callable, Iterator
 from contextlib import closing
@@ -20,7 +20,7 @@ from callgram.models.trees import MAX_DEPTH, NODE_COLUMNS, TreeEnsemble
 from callgram.training import histograms as h
 from callgram.training.cluster_trees import ClusterGrowth
 from callgram.training.data import Block, TrainingData
-from callgram.training.learner import Fitted, Progress, confusion, macro_f1, model_tables, stop_early
+from callgram.training.learner import Fitted, Progress, Step, confusion, model_tables, require_score, stop_early
 
 CHECKPOINT_INTERVAL = 10
 
@@ -30,8 +30,6 @@ _UNIT = 2.0**-20
 # Keeps the logarithm of a vanishing probability finite.
 _LEAST_PROBABILITY = 1e-300
 
-Steps = Iterator[tuple[list[pa.Table], Progress]]
-
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -52,23 +50,25 @@ class BoostedTrees:
     gamma: float = 0.0
     l2_penalty: float = 1.0
     patience: int | None = 50
+    stop_score: str = "f1_macro"
     seed: int = SEED
 
     def __post_init__(self) -> None:
+        require_score(self.stop_score)
         if not (self.n_estimators > 0 and 0 < self.max_depth <= MAX_DEPTH and self.l2_penalty > 0):
             raise ValueError(f"{self} needs trees, a depth from 1 to {MAX_DEPTH} and a positive penalty.")
 
     def fit(self, data: TrainingData, fold: int) -> Fitted:
-        """Boost on all folds but one, and keep the trees up to the best macro F1 on that one."""
+        """Boost on all folds but one, and keep the trees up to the best ``stop_score`` on that one."""
         if not data.is_one_partition:
             with closing(self._boost_on_cluster(data, fold)) as steps:
-                trees, history = stop_early(steps, self.patience)
+                trees, history = stop_early(steps, self.patience, self.stop_score)
             nodes = data.rows.sparkSession.createDataFrame(pa.concat_tables(trees))
             return Fitted(model_tables(data, self.kind, nodes), history)
         n_classes = data.n_classes
 
         def boost(block: Block) -> dict:
-            trees, history = stop_early(self._boost_in_task(block, n_classes), self.patience)
+            trees, history = stop_early(self._boost_in_task(block, n_classes), self.patience, self.stop_score)
             nodes = whole(pa.concat_tables(trees).to_struct_array())
             return {"nodes": pa.ListArray.from_arrays([0, len(nodes)], nodes), "history": [history]}
 
@@ -81,13 +81,13 @@ class BoostedTrees:
         """A single voter, since every tree depends on those before it."""
 
         def vote(block: Block) -> np.ndarray:
-            trees, _ = stop_early(self._boost_in_task(block, n_classes), self.patience)
+            trees, _ = stop_early(self._boost_in_task(block, n_classes), self.patience, self.stop_score)
             model = TreeEnsemble.from_nodes(pa.concat_tables(trees))
             return block.rows.apply(model.outputs, n_classes, block.left_out)
 
         return [vote]
 
-    def _boost_in_task(self, block: Block, n_classes: int) -> Steps:
+    def _boost_in_task(self, block: Block, n_classes: int) -> Iterator[Step]:
         rows, bins = h.BinnedRows.of(block.rows), h.dense_bins(block.rows)
         training = np.flatnonzero(~block.left_out)
         sample_id, label = block.sample_id[training], block.label[training]
@@ -102,9 +102,9 @@ class BoostedTrees:
             margins += replace(added, threshold=h.bin_of(added.threshold)).outputs(bins)
             likelihood = softmax(margins)[training, label].clip(_LEAST_PROBABILITY)
             pairs = confusion(block.label[block.left_out], margins[block.left_out].argmax(axis=1), n_classes)
-            yield trees, Progress(float(-np.log(likelihood).sum() / max(len(label), 1)), macro_f1(pairs))
+            yield Step(trees, float(-np.log(likelihood).sum() / max(len(label), 1)), pairs)
 
-    def _boost_on_cluster(self, data: TrainingData, fold: int) -> Steps:
+    def _boost_on_cluster(self, data: TrainingData, fold: int) -> Iterator[Step]:
         """Rows keep their margins between steps: cached, and checkpointed now and then to cut the lineage."""
         rows, trees = data.rows.selectExpr("*", f"array_repeat(0D, {data.n_classes}) AS margins"), []
         try:
@@ -114,9 +114,9 @@ class BoostedTrees:
                 trees = [*trees, nodes]
                 stale, rows = rows, _add_margins(rows, TreeEnsemble.from_nodes(nodes), data.width)
                 rows = (rows if (step + 1) % CHECKPOINT_INTERVAL else materialize(rows)).persist()
-                progress = _measure(rows, fold, data.n_classes)
+                loss, pairs = _measure(rows, fold, data.n_classes)
                 stale.unpersist()
-                yield trees, progress
+                yield Step(trees, loss, pairs)
         finally:
             rows.unpersist()
 
@@ -129,13 +129,14 @@ def _add_margins(rows: DataFrame, trees: TreeEnsemble, width: int) -> DataFrame:
     return rows.withColumn("margins", arrow_function(add, "ARRAY<DOUBLE>")("features", "counts", "margins"))
 
 
-def _measure(rows: DataFrame, fold: int, n_classes: int) -> Progress:
+def _measure(rows: DataFrame, fold: int, n_classes: int) -> tuple[float, np.ndarray]:
+    """The mean loss of the training rows, and the confusion matrix of the left-out ones."""
     loss = -F.log(F.greatest(scores.softmax("margins")[F.col("label")], F.lit(_LEAST_PROBABILITY)))
     groups = rows.groupBy(F.col("fold") == fold, "label", scores.argmax("margins")).agg(F.count("*"), F.sum(loss))
     left_out, label, predicted, n_rows, losses = (column.to_numpy() for column in groups.toArrow().columns)
     pairs = np.zeros((n_classes, n_classes), np.int64)
     pairs[label[left_out], predicted[left_out]] = n_rows[left_out]
-    return Progress(float(losses[~left_out].sum() / max(n_rows[~left_out].sum(), 1)), macro_f1(pairs))
+    return float(losses[~left_out].sum() / max(n_rows[~left_out].sum(), 1)), pairs
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ from callgram.functions.draws import SEED
 from callgram.models.network import ACTIVATIONS, Layer, Network, Scaler, softmax
 from callgram.operators.features import count_limits
 from callgram.training.data import Block, TrainingData
-from callgram.training.learner import Fitted, Progress, confusion, macro_f1, model_tables, stop_early
+from callgram.training.learner import Fitted, Step, confusion, model_tables, require_score, stop_early
 
 # Small data is still cut into this many shards, as long as each gets enough rows for a few dozen batches.
 MIN_SHARDS = 8
@@ -35,8 +35,6 @@ _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 # Smaller values are set to 0 before they become subnormal, which would slow the arithmetic down a hundredfold.
 _NEGLIGIBLE_ERROR, _NEGLIGIBLE_MOMENT = 1e-12, 1e-30
 
-Steps = Iterator[tuple[Network, Progress]]
-
 
 @dataclass(frozen=True)
 class Perceptron:
@@ -52,20 +50,22 @@ class Perceptron:
     learning_rate: float = 0.00259
     epochs: int = 400
     patience: int | None = 50
+    stop_score: str = "f1_macro"
     seed: int = SEED
 
     def __post_init__(self) -> None:
+        require_score(self.stop_score)
         if self.activation not in ACTIVATIONS:
             raise ValueError(f"Unknown activation '{self.activation}'; choose from {', '.join(ACTIVATIONS)}.")
         if not (self.num_layers > 0 and self.epochs > 0 and 0 <= self.dropout_rate < 1):
             raise ValueError(f"{self} needs a hidden layer, an epoch and a dropout rate below 1.")
 
     def fit(self, data: TrainingData, fold: int) -> Fitted:
-        """Scale by and fit on all folds but one, and keep the epoch with the best macro F1 on that one."""
+        """Scale by and fit on all folds but one, and keep the epoch with the best ``stop_score`` on that one."""
         limits = count_limits(data.rows.where(f"fold <> {fold}"), data.space.vocabulary)
         descent = _Descent(self, Scaler(*np.array(limits, np.float64)), data.n_classes)
         with closing(_epochs_on_cluster(descent, data, fold)) as epochs:
-            network, history = stop_early(epochs, self.patience)
+            network, history = stop_early(epochs, self.patience, self.stop_score)
         return Fitted(model_tables(data, self.kind, network), history)
 
     def voters(self, n_classes: int) -> list[Callable[[Block], np.ndarray]]:
@@ -73,7 +73,7 @@ class Perceptron:
 
         def vote(block: Block) -> np.ndarray:
             descent = _Descent(self, _training_range(block), n_classes)
-            network, _ = stop_early(_epochs_in_task(descent, block), self.patience)
+            network, _ = stop_early(_epochs_in_task(descent, block), self.patience, self.stop_score)
             return block.rows.apply(network.outputs, n_classes, block.left_out)
 
         return [vote]
@@ -131,7 +131,12 @@ class _Descent:
         return loss
 
     def _backpropagate(
-        self, layers: tuple[Layer, ...], slopes: tuple[Layer, ...], inputs: np.ndarray, label: np.ndarray, random: np.random.Generator
+        self,
+        layers: tuple[Layer, ...],
+        slopes: tuple[Layer, ...],
+        inputs: np.ndarray,
+        label: np.ndarray,
+        random: np.random.Generator,
     ) -> float:
         """Write the gradient of the batch's mean cross-entropy into ``slopes``; return its summed loss."""
         activation, dropout = ACTIVATIONS[self.settings.activation], self.settings.dropout_rate
@@ -173,11 +178,11 @@ class _Descent:
             state[1:] *= np.abs(state[1:]) > _NEGLIGIBLE_MOMENT
 
 
-def _epochs_in_task(descent: _Descent, block: Block) -> Steps:
+def _epochs_in_task(descent: _Descent, block: Block) -> Iterator[Step]:
     state = descent.start()
     for epoch in range(descent.settings.epochs):
         loss = descent.run_epoch(state, block, epoch) / max((~block.left_out).sum(), 1)
-        yield descent.network(state), Progress(loss, macro_f1(descent.judge(state, block)))
+        yield Step(descent.network(state), loss, descent.judge(state, block))
 
 
 class _ShardResult(NamedTuple):
@@ -191,7 +196,7 @@ class _ShardResult(NamedTuple):
         return _ShardResult(*map(operator.add, self, other))
 
 
-def _epochs_on_cluster(descent: _Descent, data: TrainingData, fold: int) -> Steps:
+def _epochs_on_cluster(descent: _Descent, data: TrainingData, fold: int) -> Iterator[Step]:
     """Each job judges the weights that it starts from and then trains on, so one job per epoch does both.
 
     The shards are cached as ready arrays in an RDD, since hundreds of jobs read the very same blocks.
@@ -216,7 +221,7 @@ def _epochs_on_cluster(descent: _Descent, data: TrainingData, fold: int) -> Step
             mixed = results.treeReduce(_ShardResult.add, merge_depth)
             start.destroy()
             if epoch:
-                yield descent.network(last.state), Progress(last.loss, macro_f1(mixed.pairs))
+                yield Step(descent.network(last.state), last.loss, mixed.pairs)
             last = mixed
     finally:
         shards.unpersist()

@@ -136,7 +136,9 @@ def model_bundles(draw):
 
 def anchor_documents() -> list[str | None]:
     def document(*anchor, precision=0.9, coverage=0.25):
-        return json.dumps({"meta": {"params": {}}, "data": {"precision": precision, "anchor": anchor, "coverage": coverage}})
+        return json.dumps(
+            {"meta": {"params": {}}, "data": {"precision": precision, "anchor": anchor, "coverage": coverage}}
+        )
 
     whole = document("open > 0.00", "read <= 0.29", "read>0")
     return [
@@ -275,7 +277,20 @@ def trials(draw):
     ]
 
 
-BUILDERS = (import_lists, trace_lines, trace_labels, call_counts, count_labels, corpus, model_bundles, explanation_files, attributions, fold_logits, epoch_log, trials)
+BUILDERS = (
+    import_lists,
+    trace_lines,
+    trace_labels,
+    call_counts,
+    count_labels,
+    corpus,
+    model_bundles,
+    explanation_files,
+    attributions,
+    fold_logits,
+    epoch_log,
+    trials,
+)
 COLUMNS = SCHEMAS | {"call_counts": "sha256 STRING, `open.file` INT, malware INT, `a b``c` INT, counts INT"}
 
 

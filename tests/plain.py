@@ -65,7 +65,9 @@ def predict(model: dict, row: np.ndarray) -> str:
 def shapley_values(worth, n_players: int) -> np.ndarray:
     """Shapley values by going through every coalition, as players by outputs."""
     players = range(n_players)
-    worths = {frozenset(some): worth(set(some)) for size in range(n_players + 1) for some in combinations(players, size)}
+    worths = {
+        frozenset(some): worth(set(some)) for size in range(n_players + 1) for some in combinations(players, size)
+    }
     return np.array(
         [
             sum(
@@ -90,7 +92,9 @@ class Scored:
     def __init__(self, data_dir: str, kind: str):
         self.model = next(model for model in read(data_dir, "model_bundles") if model["model"] == kind)
         rows = sorted((row for row in read(data_dir, "corpus") if row["api"] is not None), key=lambda r: r["sample_id"])
-        self.ids, self.classes, self.held_out = (np.array([row[name] for row in rows]) for name in ("sample_id", "class", "held_out"))
+        self.ids, self.classes, self.held_out = (
+            np.array([row[name] for row in rows]) for name in ("sample_id", "class", "held_out")
+        )
         self.counts = np.array([counts(row["api"], self.model["terms"]) for row in rows])
         self.predicted = np.array([predict(self.model, row) for row in self.counts])
         self.training, self.training_predicted = self.counts[~self.held_out], self.predicted[~self.held_out]

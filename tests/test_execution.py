@@ -72,6 +72,8 @@ spark = build_session("local[2]", {{"spark.checkpoint.dir": {str(tmp_path / "sha
 print(score_net(spark, {tiny_dir!r}).where("predicted IS NOT NULL").count())
 """
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    run = subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=environment, capture_output=True, timeout=300)
+    run = subprocess.run(
+        [sys.executable, "-c", program], cwd=tmp_path, env=environment, capture_output=True, timeout=300
+    )
     assert run.returncode == 0, run.stderr.decode()[-2_000:]
     assert int(run.stdout.split()[-1]) > 0

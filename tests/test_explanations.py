@@ -17,7 +17,9 @@ from callgram.sources.tables import read_table
 from tests import plain
 from tests.comparison import assert_matches_sql, assert_same_rows
 
-OPERATORS = {"<=": operator.le, "<": operator.lt, ">": operator.gt, ">=": operator.ge, "=": operator.eq, "==": operator.eq}
+OPERATORS = {
+    "<=": operator.le, "<": operator.lt, ">": operator.gt, ">=": operator.ge, "=": operator.eq, "==": operator.eq
+}
 
 scored_by = cache(plain.Scored)
 
@@ -139,7 +141,9 @@ def test_confidence_bounds_hold_as_often_as_stated():
 def test_rules_beyond_the_broadcast_bound_are_measured_in_tiles(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(rules, "ROWS_PER_TILE", 100)
     predictions, models = stored_predictions(spark, odd_dir)
-    anchors = stored_anchors.render_anchors(*(read_table(spark, odd_dir, name) for name in ("explanation_files", "model_bundles")))
+    anchors = stored_anchors.render_anchors(
+        *(read_table(spark, odd_dir, name) for name in ("explanation_files", "model_bundles"))
+    )
     measured = rules.measure_rules(stored_anchors.distinct_rules(anchors), predictions.where("NOT held_out"), models, 4)
     assert_matches_sql(measured.drop("class", "conditions"), stored_files_sql.RULE_MEASURES, odd_dir)
 
@@ -157,7 +161,9 @@ def test_nearest_prototypes(spark, data_dir):
     expected = [
         (pick["class"], pick.slot, other, pick.sample_id, prototype, distance, place == 0)
         for pick in picks
-        for place, (distance, other, prototype) in enumerate(fifth_nearest(scored_by(data_dir, "forest"), pick.sample_id))
+        for place, (distance, other, prototype) in enumerate(
+            fifth_nearest(scored_by(data_dir, "forest"), pick.sample_id)
+        )
     ]
     assert expected
     assert_same_rows(explanations.nearest_prototypes(spark, data_dir), expected)
@@ -190,7 +196,9 @@ def test_counterfactuals_flip_stay_in_range_and_need_every_change(spark, data_di
         assert plain.predict(scored.model, changed) == row.cf_class != row["class"]
         assert row.cf_probabilities == pytest.approx(plain.probabilities(scored.model, changed))
         for feature in row.features:
-            assert plain.predict(scored.model, np.where(np.arange(len(changed)) == feature, original, changed)) == row["class"]
+            assert plain.predict(
+                scored.model, np.where(np.arange(len(changed)) == feature, original, changed)
+            ) == row["class"]
 
 
 @pytest.mark.parametrize(
@@ -202,14 +210,18 @@ def test_picks_without_an_explanation_are_logged(spark, odd_dir, work_dir, job,
     only = predictions.where("held_out AND class = predicted").first()["class"]
     results = job(predictions.where(predictions.predicted == only), models, work_dir).collect()
     assert {row.status for row in results} == {"not_found"}
-    assert spark.read.parquet(f"{work_dir}/{errors}").where("message <> '' AND logged_at IS NOT NULL").count() == len(results)
+    logged = spark.read.parquet(f"{work_dir}/{errors}")
+    assert logged.where("message <> '' AND logged_at IS NOT NULL").count() == len(results)
     short = spark.read.parquet(f"{work_dir}/shortages").where("n_picks = 0").collect()
     assert {row["class"] for row in short} == set(models[0].classes) - {only}
 
 
 @pytest.mark.parametrize(
     ("job", "store", "text"),
-    [(explaining.explain_anchors, "anchors", "rule"), (explaining.explain_counterfactuals, "counterfactuals", "report")],
+    [
+        (explaining.explain_anchors, "anchors", "rule"),
+        (explaining.explain_counterfactuals, "counterfactuals", "report"),
+    ],
 )
 def test_a_rerun_explains_only_what_is_missing(spark, odd_dir, work_dir, job, store, text):
     predictions, models = stored_predictions(spark, odd_dir, ["boosted"])
@@ -219,7 +231,9 @@ def test_a_rerun_explains_only_what_is_missing(spark, odd_dir, work_dir, job, st
         both = job(predictions, models, work_dir, [0, 1])
     assert_same_rows(both.where("sample_id = 0"), first)
     stored = spark.read.parquet(f"{work_dir}/{store}")
-    assert (both.count(), stored.count(), stored.select("revision").distinct().count()) == (2 * len(first), 2 * len(first), 2)
+    assert (
+        both.count(), stored.count(), stored.select("revision").distinct().count()
+    ) == (2 * len(first), 2 * len(first), 2)
 
 
 @pytest.mark.parametrize(
@@ -251,7 +265,11 @@ def test_the_error_log_lists_the_latest_unusable_files(spark, odd_dir, work_dir)
 
 def test_rebuilt_reports_replace_older_ones(spark, odd_dir, work_dir):
     files, *others = (read_table(spark, odd_dir, name) for name in ("explanation_files", "corpus", "model_bundles"))
-    oldest = files.join(files.groupBy("model", "kind", "sample_id").min("file_id").toDF("m", "k", "s", "file_id"), "file_id", "left_semi")
+    oldest = files.join(
+        files.groupBy("model", "kind", "sample_id").min("file_id").toDF("m", "k", "s", "file_id"),
+        "file_id",
+        "left_semi",
+    )
     older = reports.rerun_counterfactual_reports(oldest, *others, work_dir, [0, 1])
     newer = reports.rerun_counterfactual_reports(files, *others, work_dir, [0])
     stored = reports.counterfactual_report_store(spark, work_dir).read()

@@ -55,7 +55,9 @@ def test_any_ngram_range_and_tokenizer(spark, ngram_range):
     assert list(vocabulary.terms) == sorted(sorted(set(everything), key=lambda t: (-everything.count(t), t))[:5])
     for row in with_counts(samples, vocabulary, tokenizer).collect():
         own = grams(sequences[row.sample_id])
-        assert list(zip(row.features, row.counts)) == [(i, own.count(t)) for i, t in enumerate(vocabulary.terms) if t in own]
+        assert list(zip(row.features, row.counts)) == [
+            (i, own.count(t)) for i, t in enumerate(vocabulary.terms) if t in own
+        ]
 
 
 def test_numbers_are_printed_half_to_even_without_grouping(spark):

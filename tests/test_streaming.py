@@ -58,10 +58,16 @@ def test_a_batch_written_but_not_committed_counts_once(spark, odd_dir, tmp_path,
 def test_every_import_list_lands_exactly_once_across_restarts(spark, odd_dir, tmp_path):
     for parts in (range(2), range(0), range(2, 4)):
         deliver(tmp_path / "inbox", "import_lists", parts)
-        table = jobs.clean_imports(read_stream(spark, f"{tmp_path}/inbox", "import_lists", 1), f"{tmp_path}/job").result()
+        table = jobs.clean_imports(
+            read_stream(spark, f"{tmp_path}/inbox", "import_lists", 1), f"{tmp_path}/job"
+        ).result()
     assert_same_rows(table.select("row_id"), odd_tables.table("import_lists").select(["row_id"]))
-    assert_same_rows(table.select("quarantined", "reason").distinct(), [(False, None), (True, "no_calls"), (True, "no_class")])
-    assert_matches_sql(table.where("NOT quarantined").drop("reason", "quarantined"), streams_sql.USABLE_IMPORT_LISTS, odd_dir)
+    assert_same_rows(
+        table.select("quarantined", "reason").distinct(), [(False, None), (True, "no_calls"), (True, "no_class")]
+    )
+    assert_matches_sql(
+        table.where("NOT quarantined").drop("reason", "quarantined"), streams_sql.USABLE_IMPORT_LISTS, odd_dir
+    )
 
 
 def test_a_running_stream_scores_new_files(spark, odd_dir, tmp_path):
@@ -82,6 +88,8 @@ def test_a_running_stream_scores_new_files(spark, odd_dir, tmp_path):
 @pytest.mark.parametrize("many_files", [False, True])
 def test_a_replay_takes_several_batches(spark, odd_dir, tmp_path, many_files):
     deliver(tmp_path / "import_lists.parquet", "import_lists", range(4))
-    job = jobs.clean_imports(replay_table(spark, str(tmp_path) if many_files else odd_dir, "import_lists"), f"{tmp_path}/job")
+    job = jobs.clean_imports(
+        replay_table(spark, str(tmp_path) if many_files else odd_dir, "import_lists"), f"{tmp_path}/job"
+    )
     assert job.result().count() == odd_tables.table("import_lists").num_rows
     assert job.query.lastProgress.batchId >= 2

@@ -11,6 +11,7 @@ from callgram.jobs.training import cross_validate, in_holdout, load_evaluation,
 from callgram.models.bundle import load_bundle
 from callgram.models.counts import CountMatrix
 from callgram.models.network import ACTIVATIONS, softmax
+from callgram.operators import metrics
 from callgram.operators.features import Featurizer, labelled
 from callgram.plans import training as queries
 from callgram.plans.inputs import sequences
@@ -19,7 +20,7 @@ from callgram.training.boosting import BoostedTrees
 from callgram.training.data import Block
 from callgram.training.forest import BalancedForest
 from callgram.training.histograms import BIN_EDGES
-from callgram.training.learner import Progress, predict_left_out, stop_early
+from callgram.training.learner import Step, confusion, predict_left_out, scores_of, stop_early
 from callgram.training.perceptron import Perceptron
 from tests import plain
 from tests.comparison import assert_same_rows, rows_of
@@ -70,7 +71,9 @@ def test_forest_trees_take_the_best_gini_split_of_their_bag(data, training_rows)
         return np.bincount(label[rows], draws[rows], data.n_classes)
 
     nodes = {node.node: node for node in learner.fit(data, 0).model.nodes.collect()}
-    purity = check_splits(nodes, values, lambda rows: tally(rows) @ tally(rows) / max(draws[rows].sum(), 1), lambda n: n < 15)
+    purity = check_splits(
+        nodes, values, lambda rows: tally(rows) @ tally(rows) / max(draws[rows].sum(), 1), lambda n: n < 15
+    )
     for leaf, rows in purity:
         assert leaf.cover == draws[rows].sum()
         assert leaf.scores == pytest.approx(tally(rows) / leaf.cover)
@@ -174,14 +177,23 @@ def test_too_many_rows_never_reach_one_task(data):
 
 
 @pytest.mark.parametrize(
-    ("scores", "patience", "kept", "n_steps"),
-    [([0.1, 0.3, 0.3, 0.2, 0.9], 2, 1, 4), ([0.1, 0.3, 0.2], 5, 1, 3), ([0.3, 0.1], None, 1, 2), ([0, 0, 0], 2, 1, 2)],
+    ("n_correct", "patience", "kept", "n_steps"),
+    [([1, 3, 3, 2, 9], 2, 1, 4), ([1, 3, 2], 5, 1, 3), ([3, 1], None, 1, 2), ([0, 0, 0], 2, 1, 2)],
 )
-def test_early_stopping_keeps_the_first_best_step(scores, patience, kept, n_steps):
-    model, history = stop_early(((step, Progress(1, score)) for step, score in enumerate(scores)), patience)
+def test_early_stopping_keeps_the_first_best_step(n_correct, patience, kept, n_steps):
+    steps = (Step(number, 1.0, np.array([[n, 10 - n], [0, 0]])) for number, n in enumerate(n_correct))
+    model, history = stop_early(steps, patience, "f1_macro")
     assert (model, len(history)) == (kept, n_steps)
 
 
+def test_any_score_can_steer_early_stopping(spark):
+    steps = [Step("majority", 1.0, np.array([[9, 0], [1, 0]])), Step("balanced", 1.0, np.array([[7, 2], [0, 1]]))]
+    assert [stop_early(steps, 5, name)[0] for name in ("accuracy", "recall_macro")] == ["majority", "balanced"]
+    pairs = [(0, 0), (0, 0), (0, 3), (1, 0), (1, 1)]
+    expected = metrics.evaluate(spark.createDataFrame(pairs, "label INT, predicted INT"), []).drop("n_rows").first()
+    assert scores_of(confusion(*np.transpose(pairs), 4)) == pytest.approx(expected.asDict())
+
+
 @each_learner
 def test_a_saved_bundle_predicts_the_same_and_is_kept(spark, odd_dir, work_dir, learner):
     samples = sequences(spark, odd_dir)

@@ -9,18 +9,20 @@ from statistics import fmean, median
 import pytest
 
 from callgram.jobs import tuning
-from callgram.plans import evaluation
+from callgram.operators import trials
+from callgram.plans import evaluation, evaluation_sql
 from callgram.plans.inputs import sequences
+from callgram.sources.tables import read_table
 from callgram.training.forest import BalancedForest
 from callgram.training.search import SEARCHES
 from tests import plain
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 
-def replay(trials):
+def replay(stored):
     """Yield each trial's id, study, outcome, pruning step and value."""
     peers = {}
-    for trial in sorted(trials, key=lambda trial: trial["trial_id"]):
+    for trial in sorted(stored, key=lambda trial: trial["trial_id"]):
         scores = list(takewhile(lambda score: score is not None and math.isfinite(score), trial["fold_f1"] or []))
         reports, earlier = [fmean(scores[: i + 1]) for i in range(len(scores))], peers.setdefault(trial["study_id"], [])
         verdict = trial["state"], None, reports[-1] if reports else None
@@ -41,6 +43,14 @@ def test_pruning_replay(spark, request, tables):
     assert_same_rows(evaluation.pruning_replay(spark, data_dir), list(replay(plain.read(data_dir, "trials"))))
 
 
+def test_a_study_longer_than_a_slice_gives_the_same_verdicts(spark, small_dir, odd_dir):
+    for data_dir, size in ((small_dir, 7), (odd_dir, 2)):
+        pruning = trials.median_pruning(read_table(spark, data_dir, "trials"), slice_trials=size)
+        assert_matches_sql(pruning, evaluation_sql.MEDIAN_PRUNING, data_dir)
+    replayed = trials.pruning_replay(read_table(spark, small_dir, "trials"), slice_trials=15)
+    assert_same_rows(replayed, list(replay(plain.read(small_dir, "trials"))))
+
+
 @pytest.mark.parametrize("kind", SEARCHES)
 def test_proposals_are_valid_and_new(kind):
     search = SEARCHES[kind]
@@ -67,9 +77,13 @@ def test_a_stopped_search_continues_to_the_same_study(spark, tiny_dir, tmp_path,
     search = replace(SEARCHES["forest"], learner=BalancedForest(n_estimators=3), n_trials=12)
     unbroken = tuning.tune(samples, search, f"{tmp_path}/unbroken").orderBy("trial").collect()
 
-    as_stored = [{"trial_id": row.trial, "study_id": 0, "state": "COMPLETE", "fold_f1": row.fold_f1} for row in unbroken]
+    as_stored = [
+        {"trial_id": row.trial, "study_id": 0, "state": "COMPLETE", "fold_f1": row.fold_f1} for row in unbroken
+    ]
     for row, (_, _, state, step, value) in zip(unbroken, replay(as_stored), strict=True):
-        assert (row.state, len(row.fold_f1), row.value) == (state, 5 if step is None else step + 1, pytest.approx(value))
+        assert (row.state, len(row.fold_f1), row.value) == (
+            state, 5 if step is None else step + 1, pytest.approx(value)
+        )
     assert {row.state for row in unbroken} == {"COMPLETE", "PRUNED"}
     best = max((row for row in unbroken if row.state == "COMPLETE"), key=lambda row: row.value)
     assert [row for row in unbroken if row.is_best] == [best]
