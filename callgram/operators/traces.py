@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callgram.execution import together
+from callgram.execution import spread, together
 from callgram.functions import text
 from callgram.operators.ranking import with_position
 
@@ -44,4 +44,5 @@ def labelled_traces(trace_lines: DataFrame, trace_labels: DataFrame) -> DataFram
         lambda: with_position(trace_labels, ["delivery_id"], ["label_id"]),
     )
     paired = lines.join(labels, ["delivery_id", "position", "group_size"]).select("line_id", "class")
-    return sequences.join(paired, "line_id").select("line_id", "api", "class")
+    # Traces compress so well that Spark would take them for the small side and broadcast them.
+    return spread(sequences, "line_id").join(paired.hint("shuffle_hash"), "line_id").select("line_id", "api", "class")

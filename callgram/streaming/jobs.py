@@ -8,6 +8,7 @@ of keys; on a cluster, use the RocksDB state store.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callgram.execution import spread
 from callgram.models.classifier import Classifier
 from callgram.models.scoring import score_sequences
 from callgram.operators import metrics, stopping, vocabulary
@@ -42,7 +43,7 @@ def clean_imports(import_lists: DataFrame, folder: str, every: str | None = None
 
 def score_traces(trace_lines: DataFrame, model: Classifier, folder: str, every: str | None = None) -> RunningJob:
     """Classify every trace line that still holds calls after cleaning."""
-    cleaned = clean_sequences(trace_sequences(trace_lines)).where("api_count > 0")
+    cleaned = clean_sequences(trace_sequences(spread(trace_lines, "line_id"))).where("api_count > 0")
     scored = score_sequences(cleaned.select("line_id", "delivery_id", "api"), model)
     verdicts = scored.selectExpr("line_id", "delivery_id", "predicted", "array_max(probabilities) AS probability")
     return append_to_table(verdicts, folder, every)
