@@ -1,6 +1,7 @@
 """Jobs that featurize labelled samples, cross-validate a learner, and train, evaluate and save a model."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,11 @@ from callgram.functions.draws import SEED
 from callgram.functions.expressions import constant
 from callgram.models.bundle import Bundle
 from callgram.operators import metrics, splits
-from callgram.operators.features import FeatureSpace, Featurizer, decode_label, encode_class, labelled
+from callgram.operators.features import FeatureSpace, Featurizer, decode_label, labelled
 from callgram.operators.vocabulary import Tokenizer, Vocabulary
 from callgram.sources.outputs import Existing, append_log, publish, require_version, write_tables
 from callgram.training.data import TrainingData
-from callgram.training.learner import Learner, predict_left_out
+from callgram.training.learner import Learner, Progress, predict_left_out
 
 _SPACE_COLUMNS = "terms ARRAY<STRING>, ngram_range ARRAY<INT>, classes ARRAY<STRING>"
 _TEST_FOLD = 0
@@ -108,6 +109,19 @@ def cross_validate(
     return spark.read.parquet(f"{publish(spark, f'{work_dir}/cross_validation', write, existing)}/predictions")
 
 
+def _evaluation(bundle: Bundle, kind: str, classes: Sequence[str], history: Sequence[Progress]) -> dict[str, DataFrame]:
+    scored = bundle.model.score(bundle.samples.where("held_out")).drop("features", "counts", "outputs")
+    tested = materialize(scored.withColumn("model", F.lit(kind)))
+    everything = tested.unionByName(bundle.samples.where("NOT held_out"), allowMissingColumns=True)
+    steps = [(step, *progress) for step, progress in enumerate(history, 1)]
+    return {
+        "predictions": everything.selectExpr("sample_id", "class", "held_out AS is_test", "predicted", "probabilities"),
+        "confusion": metrics.named_confusion(tested, ["model"], classes),
+        "report": metrics.classification_report(metrics.as_labels(tested, classes), ["model"], classes),
+        "history": local_table(tested.sparkSession, steps, "step INT, train_loss DOUBLE, val_f1 DOUBLE"),
+    }
+
+
 def train(
     samples: DataFrame,
     learner: Learner,
@@ -125,24 +139,14 @@ def train(
 
     def write(folder: str) -> None:
         data = in_holdout(samples, test_share, space)
-        classes = data.space.classes
-        model, history = learner.fit(data, _TEST_FOLD)
-        rows = data.rows.withColumns({"class": decode_label("label", classes), "held_out": F.col("fold") == _TEST_FOLD})
-        tested = materialize(model.score(rows.where("held_out")).drop("features", "counts", "outputs"))
-        outcomes = tested.select(
-            F.lit(learner.kind).alias("model"), "label", encode_class(F.col("predicted"), classes).alias("predicted")
+        fitted = learner.fit(data, _TEST_FOLD)
+        named = data.rows.withColumn("class", decode_label("label", data.space.classes))
+        bundle = Bundle(fitted.model, named.withColumn("held_out", F.col("fold") == _TEST_FOLD))
+        together(
+            spark,
+            lambda: bundle.write(folder),
+            lambda: write_tables(folder, **_evaluation(bundle, learner.kind, data.space.classes, fitted.history)),
         )
-        names = {"true_class": decode_label("label", classes), "predicted_class": decode_label("predicted", classes)}
-        steps = [(step, *progress) for step, progress in enumerate(history, 1)]
-        tables = {
-            "predictions": tested.unionByName(rows.where("NOT held_out"), allowMissingColumns=True).selectExpr(
-                "sample_id", "class", "held_out AS is_test", "predicted", "probabilities"
-            ),
-            "confusion": metrics.confusion_matrices(outcomes, ["model"], len(classes)).withColumns(names),
-            "report": metrics.classification_report(outcomes, ["model"], classes),
-            "history": local_table(spark, steps, "step INT, train_loss DOUBLE, val_f1 DOUBLE"),
-        }
-        together(spark, lambda: Bundle(model, rows).write(folder), lambda: write_tables(folder, **tables))
 
     return spark.read.parquet(f"{publish(spark, f'{work_dir}/bundle', write, existing)}/predictions")
 

@@ -5,7 +5,7 @@ Arrow stores a batch of such lists exactly like a compressed sparse row matrix,
 on its own.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -76,6 +76,21 @@ class CountMatrix:
         offsets = np.searchsorted(cells, np.arange(n_rows + 1) * width).astype(np.int32)
         return cls(offsets, (cells % width).astype(np.int32), counts, width)
 
+    @classmethod
+    def stack(cls, parts: Sequence[Self]) -> Self:
+        """The rows of several matrices, one after the other."""
+        offsets = np.cumsum(np.concatenate([[0], *(np.diff(part.offsets) for part in parts)]))
+        features, counts = map(np.concatenate, zip(*((part.features, part.counts) for part in parts)))
+        return cls(offsets, features, counts, parts[0].width)
+
+    def part(self, rows: np.ndarray, kept_features: np.ndarray) -> Self:
+        """The given rows, with only the features for which ``kept_features`` is true."""
+        kept = np.flatnonzero(kept_features[self.features])
+        offsets = np.searchsorted(kept, self.offsets)
+        lengths = np.diff(offsets)[rows]
+        cells = kept[ranges(offsets[rows], lengths)]
+        return CountMatrix(np.append(0, np.cumsum(lengths)), self.features[cells], self.counts[cells], self.width)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

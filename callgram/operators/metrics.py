@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callgram.functions import scores
-from callgram.operators.features import decode_label
+from callgram.functions import scores, text
+from callgram.operators.features import decode_label, encode_class
 
 MACRO_SCORES = ("accuracy", "precision_macro", "recall_macro", "f1_macro")
 WEIGHTED_SCORES = ("precision_weighted", "recall_weighted", "f1_weighted")
@@ -58,6 +58,28 @@ def confusion_matrices(predictions: DataFrame, keys: Sequence[str], n_classes: i
     )
 
 
+def as_labels(predictions: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """From rows with a true ``class`` and a ``predicted`` class by name, the ``label`` and prediction by number."""
+    return predictions.withColumns(
+        {"label": encode_class(F.col("class"), classes), "predicted": encode_class(F.col("predicted"), classes)}
+    )
+
+
+def named_confusion(predictions: DataFrame, keys: Sequence[str], classes: Sequence[str]) -> DataFrame:
+    """``confusion_matrices`` for classes given by name, with the names under which plots show them."""
+    true_class, predicted_class = decode_label("label", classes), decode_label("predicted", classes)
+    return confusion_matrices(as_labels(predictions, classes), keys, len(classes)).select(
+        *keys,
+        true_class.alias("true_class"),
+        predicted_class.alias("predicted_class"),
+        text.display_name(true_class).alias("true_name"),
+        text.display_name(predicted_class).alias("predicted_name"),
+        "n",
+        "share_of_true",
+        "share_of_predicted",
+    )
+
+
 def class_tallies(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``support``, ``n_predicted`` and ``n_correct`` of each class that occurs as label or as prediction."""
     roles = "stack(2, label, true, predicted, false) AS (label, as_truth)"
@@ -129,6 +151,23 @@ def summarize_folds(fold_scores: DataFrame, keys: Sequence[str], weighted: bool
     )
 
 
+def summary_texts(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each evaluation of ``summarize_folds`` as a plain ``text`` table and as a ``latex_row``."""
+    names = MACRO_SCORES + WEIGHTED_SCORES
+    line = F.concat_ws("    ", F.concat(F.rpad("metric", 25, " "), scores.fixed("mean")), scores.fixed("sd"))
+    cell = F.concat_ws(r"\pm", scores.fixed("mean", 3), scores.fixed("sd", 3))
+    entry = F.struct(F.array_position(F.lit(list(names)), F.col("metric")), line.alias("line"), cell.alias("cell"))
+    return (
+        summary.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select(
+            *keys,
+            F.array_join("entries.line", "\n").alias("text"),
+            F.concat(F.array_join("entries.cell", " & "), F.lit(r" \\")).alias("latex_row"),
+        )
+    )
+
+
 def compare_models(predictions: DataFrame, models: Sequence[str]) -> DataFrame:
     """Score models side by side, from rows with the true ``class`` and a ``<model>_class`` for each.
 

@@ -33,6 +33,12 @@ SELECT run_id, class, term, instance_id, position, phi, term_count
 FROM cells JOIN ({MEAN_RANKING}) USING (run_id, class, term)
 """
 
+PEAK_SWARM_POINTS = f"""
+WITH {_CELLS}
+SELECT run_id, class, term, cells.instance_id, position, phi, term_count
+FROM cells JOIN ({PEAK_RANKING}) USING (run_id, class, term)
+"""
+
 DECISION_PATHS = f"""
 WITH {_CELLS},
 steps AS (

@@ -148,6 +148,12 @@ def average_scores(rows: str, keys: str) -> str:
     FROM ({class_scores(rows, keys)}) GROUP BY {keys}"""
 
 
+def display_name(name: str) -> str:
+    """The name under which reports show a class."""
+    return f"""CASE {name} WHEN 'adware' THEN 'advér' WHEN 'spyware' THEN 'spajvér' WHEN 'virus' THEN 'vírus'
+                           WHEN 'worm' THEN 'červ' ELSE {name} END"""
+
+
 def four_decimals(values: str) -> str:
     """A list of numbers as text."""
     return f"array_to_string(list_transform({values}, lambda p: printf('%.4f', p)), ', ')"

@@ -39,6 +39,11 @@ def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_cv_summary(fold_scores(spark, data_dir), scratch_folder(spark, "score-log"))
 
 
+def cv_summary_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run's score summary, printed as a text table and as a row for a LaTeX table."""
+    return metrics.summary_texts(metrics.summarize_folds(fold_scores(spark, data_dir), ["run_id"]), ["run_id"])
+
+
 def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each logged fit would stop with a patience of 20 and of 50, and which epoch it would keep."""
     return stopping.early_stopping(read_table(spark, data_dir, "epoch_log"))

@@ -55,6 +55,15 @@ FROM ({FOLD_SCORES}) UNPIVOT (score FOR metric IN (accuracy, precision_macro, re
 GROUP BY ALL
 """
 
+SUMMARY_TEXTS = rf"""
+SELECT run_id,
+       string_agg(concat(printf('%-25s%.4f', metric, mean), printf('    %.4f', sd)), chr(10) ORDER BY place) AS text,
+       string_agg(concat(printf('%.3f', mean), printf('\pm%.3f', sd)), ' & ' ORDER BY place) || ' \\' AS latex_row
+FROM (SELECT *, list_position(['accuracy', 'precision_macro', 'recall_macro', 'f1_macro'], metric) AS place
+      FROM ({FOLD_SUMMARY}))
+GROUP BY run_id
+"""
+
 EARLY_STOPPING = """
 WITH RECURSIVE
 lines AS (

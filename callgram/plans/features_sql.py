@@ -1,6 +1,13 @@
 """The results of the corpus queries, in DuckDB SQL."""
 
-from callgram.plans.common_sql import MODEL_TERMS, corpus_rows, model_cells, occurrences, truncated_quantile
+from callgram.plans.common_sql import (
+    MODEL_TERMS,
+    corpus_rows,
+    display_name,
+    model_cells,
+    occurrences,
+    truncated_quantile,
+)
 
 _SAMPLES = f"samples AS ({corpus_rows('class IS NOT NULL')})"
 _LENGTHS = f"{_SAMPLES}, sized AS (SELECT class, len(string_split(api, ','))::INT AS n_calls FROM samples)"
@@ -49,8 +56,7 @@ FROM (SELECT * FROM ({TERM_FREQUENCIES}) ORDER BY n DESC, term LIMIT 1000)
 LABEL_INDEX = f"""
 WITH {_SAMPLES}
 SELECT class, (row_number() OVER (ORDER BY class) - 1)::INT AS label, count(*) AS n_rows,
-       CASE class WHEN 'adware' THEN 'advér' WHEN 'spyware' THEN 'spajvér' WHEN 'virus' THEN 'vírus'
-                  WHEN 'worm' THEN 'červ' ELSE class END AS display_name
+       {display_name("class")} AS display_name
 FROM samples GROUP BY class
 """
 

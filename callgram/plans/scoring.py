@@ -3,6 +3,7 @@
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callgram.execution import materialize, spread, together
 from callgram.models.bundle import Bundle, ModelTables, load_bundle, save_bundle
@@ -11,9 +12,9 @@ from callgram.models.scoring import predict_side_by_side, score_sequences
 from callgram.operators.cleaning import clean_sequences
 from callgram.operators.features import labelled
 from callgram.operators.imports import first_submissions
-from callgram.operators.metrics import compare_models
+from callgram.operators.metrics import compare_models, named_confusion
 from callgram.operators.vocabulary import with_counts
-from callgram.plans.inputs import sequences, stored_model, stored_models
+from callgram.plans.inputs import sequences, stored_model, stored_models, stored_predictions
 from callgram.session import scratch_folder
 from callgram.sources.tables import read_table
 
@@ -54,6 +55,13 @@ def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(predicted, [model.kind for model in models])
 
 
+def stored_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored model's confusion matrix on the held-out samples of its classes, with display names."""
+    predictions, models = stored_predictions(spark, data_dir)
+    classes = sorted({name for model in models for name in model.classes})
+    return named_confusion(predictions.where(F.col("held_out") & F.col("class").isin(classes)), ["model"], classes)
+
+
 def bundle_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each stored model with both splits of the corpus, and describe each bundle from its files alone."""
     models, model_table = stored_models(spark, data_dir), read_table(spark, data_dir, "model_bundles")

@@ -1,6 +1,6 @@
 """The results of the scoring queries, in DuckDB SQL."""
 
-from callgram.plans.common_sql import average_scores, corpus_rows, predictions, without_mangled
+from callgram.plans.common_sql import average_scores, corpus_rows, display_name, predictions, without_mangled
 from callgram.plans.preparation_sql import IMPORT_SOURCE
 
 FOREST_SCORES = f"""
@@ -37,6 +37,24 @@ JOIN (SELECT model, count(*) FILTER (label = predicted AND n_right = 1) AS n_onl
 USING (model)
 """
 
+MODEL_CONFUSION = f"""
+WITH {predictions(corpus_rows("held_out"))},
+grid AS (
+    SELECT model, true_class, unnest(classes) AS predicted_class
+    FROM (SELECT model, classes, unnest(classes) AS true_class FROM model_bundles)
+),
+counted AS (
+    SELECT grid.*, count(id) AS n
+    FROM grid LEFT JOIN predictions p ON p.model = grid.model AND class = true_class AND predicted = predicted_class
+    GROUP BY ALL
+)
+SELECT model, true_class, predicted_class, {display_name("true_class")} AS true_name,
+       {display_name("predicted_class")} AS predicted_name, n,
+       coalesce(n / nullif(sum(n) OVER (PARTITION BY model, true_class), 0), 0) AS share_of_true,
+       coalesce(n / nullif(sum(n) OVER (PARTITION BY model, predicted_class), 0), 0) AS share_of_predicted
+FROM counted QUALIFY sum(n) OVER (PARTITION BY model) > 0
+"""
+
 BUNDLE_SUMMARY = f"""
 WITH {predictions(corpus_rows("class IS NOT NULL"))}
 SELECT model, held_out, count(*) AS n_rows, max(n_terms)::INT AS n_terms, coalesce(sum(width), 0)::BIGINT AS n_cells,

@@ -1,81 +1,51 @@
-"""Gradient-boosted trees: each step adds one tree per class, by Newton's method on the softmax loss."""
+"""Gradient-boosted trees: each step adds one tree per class.
 
-from collections.abc import Callable, Iterator
+Spark divides the work by whatever the data's size allows: by fit, by tree, or by rows within each level of a
+tree. All three ways grow exactly the same trees.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callgram.execution import arrow_function, materialize
 from callgram.functions import scores
-from callgram.functions.draws import SEED
-from callgram.models.counts import CountMatrix, from_lists, to_lists, whole
-from callgram.models.network import softmax
-from callgram.models.trees import MAX_DEPTH, NODE_COLUMNS, TreeEnsemble
+from callgram.models.counts import CountMatrix, from_lists, to_lists
+from callgram.models.trees import TreeEnsemble
 from callgram.training import histograms as h
 from callgram.training.cluster_trees import ClusterGrowth
 from callgram.training.data import Block, TrainingData
-from callgram.training.learner import Fitted, Progress, Step, confusion, model_tables, require_score, stop_early
+from callgram.training.gradients import LEAST_PROBABILITY, BoostingSettings, Margins, NewtonRule, Sample
+from callgram.training.learner import Fitted, Step, model_tables, stop_early
 
+# Margins are cached between steps, and checkpointed this often to cut their lineage.
 CHECKPOINT_INTERVAL = 10
 
-# Gradients are summed as whole multiples of this.
-_UNIT = 2.0**-20
-
-# Keeps the logarithm of a vanishing probability finite.
-_LEAST_PROBABILITY = 1e-300
+# The key under which the shards' measures travel along with the trees' samples.
+_MEASURES = -1
 
 
 @dataclass(frozen=True)
-class BoostedTrees:
-    """Settings of boosted trees.
-
-    Each tree sees the share ``subsample`` of the rows and ``colsample_bytree`` of the features. A split has
-    to gain more than ``gamma``, and leave a curvature of ``min_child_weight`` on both sides.
-    """
+class BoostedTrees(BoostingSettings):
+    """The learner of boosted trees."""
 
     kind: ClassVar[str] = "boosted"
 
-    n_estimators: int = 350
-    max_depth: int = 8
-    learning_rate: float = 0.11
-    subsample: float = 0.7
-    colsample_bytree: float = 0.45
-    min_child_weight: float = 1.0
-    gamma: float = 0.0
-    l2_penalty: float = 1.0
-    patience: int | None = 50
-    stop_score: str = "f1_macro"
-    seed: int = SEED
-
-    def __post_init__(self) -> None:
-        require_score(self.stop_score)
-        if not (self.n_estimators > 0 and 0 < self.max_depth <= MAX_DEPTH and self.l2_penalty > 0):
-            raise ValueError(f"{self} needs trees, a depth from 1 to {MAX_DEPTH} and a positive penalty.")
-
     def fit(self, data: TrainingData, fold: int) -> Fitted:
         """Boost on all folds but one, and keep the trees up to the best ``stop_score`` on that one."""
-        if not data.is_one_partition:
-            with closing(self._boost_on_cluster(data, fold)) as steps:
-                trees, history = stop_early(steps, self.patience, self.stop_score)
-            nodes = data.rows.sparkSession.createDataFrame(pa.concat_tables(trees))
-            return Fitted(model_tables(data, self.kind, nodes), history)
-        n_classes = data.n_classes
-
-        def boost(block: Block) -> dict:
-            trees, history = stop_early(self._boost_in_task(block, n_classes), self.patience, self.stop_score)
-            nodes = whole(pa.concat_tables(trees).to_struct_array())
-            return {"nodes": pa.ListArray.from_arrays([0, len(nodes)], nodes), "history": [history]}
-
-        ddl = f"nodes ARRAY<STRUCT<{NODE_COLUMNS}>>, history ARRAY<STRUCT<train_loss DOUBLE, val_f1 DOUBLE>>"
-        result = materialize(data.run_side_by_side([(fold, boost)], ddl))
-        history = [Progress(*step) for step in result.select("history").first().history]
-        return Fitted(model_tables(data, self.kind, result.selectExpr("inline(nodes)")), history)
+        boost = self._boost_by_tree if data.is_one_partition else self._boost_by_level
+        with closing(boost(data, fold)) as steps:
+            trees, history = stop_early(steps, self.patience, self.stop_score)
+        nodes = data.rows.sparkSession.createDataFrame(pa.concat_tables(trees))
+        return Fitted(model_tables(data, self.kind, nodes), history)
 
     def voters(self, n_classes: int) -> list[Callable[[Block], np.ndarray]]:
         """A single voter, since every tree depends on those before it."""
@@ -87,33 +57,51 @@ class BoostedTrees:
 
         return [vote]
 
+    def _rules(self, width: int, n_classes: int) -> Iterator[NewtonRule]:
+        for first in range(0, self.n_estimators * n_classes, n_classes):
+            yield NewtonRule(self, width, range(first, first + n_classes))
+
     def _boost_in_task(self, block: Block, n_classes: int) -> Iterator[Step]:
-        rows, bins = h.BinnedRows.of(block.rows), h.dense_bins(block.rows)
-        training = np.flatnonzero(~block.left_out)
-        sample_id, label = block.sample_id[training], block.label[training]
-        margins, trees = np.zeros((len(block.rows), n_classes)), []
-        for step in range(self.n_estimators):
-            rule = _NewtonRule(self, block.rows.width, range(step * n_classes, (step + 1) * n_classes))
-            members = rule.members(sample_id, label, margins[training])
-            members = members._replace(row=training[members.row])
-            roots = h.Level.of_roots(rule.trees, members.totals(n_classes, rule.n_stats))
-            trees = [*trees, h.grow(rows, bins, members, roots, rule)]
+        """For one of many small fits that run side by side."""
+        binned, bins = h.BinnedRows.of(block.rows), h.dense_bins(block.rows)
+        margins, trees = Margins.start(block, n_classes), []
+        for rule in self._rules(block.rows.width, n_classes):
+            trees = [*trees, h.grow_trees(binned, bins, margins.members(rule), rule.trees, rule)]
             added = TreeEnsemble.from_nodes(trees[-1])
-            margins += replace(added, threshold=h.bin_of(added.threshold)).outputs(bins)
-            likelihood = softmax(margins)[training, label].clip(_LEAST_PROBABILITY)
-            pairs = confusion(block.label[block.left_out], margins[block.left_out].argmax(axis=1), n_classes)
-            yield Step(trees, float(-np.log(likelihood).sum() / max(len(label), 1)), pairs)
+            margins = margins.plus(replace(added, threshold=h.bin_of(added.threshold)).outputs(bins))
+            loss, pairs = margins.measure()
+            yield Step(trees, loss / max((~block.left_out).sum(), 1), pairs)
+
+    def _boost_by_tree(self, data: TrainingData, fold: int) -> Iterator[Step]:
+        """For trees whose sample fits a task. A step is judged by the job that grows the next one."""
+        start = partial(Margins.start, n_classes=data.n_classes)
+        cached, trees = [data.shards(fold).map(start).persist(StorageLevel.MEMORY_AND_DISK)], []
+        try:
+            for step, rule in enumerate(self._rules(data.width, data.n_classes), 1):
+                nodes, (loss, pairs) = _grow_and_measure(cached[-1], rule)
+                if trees:
+                    cached.pop(0).unpersist()
+                    yield Step(trees, loss / data.n_training(fold), pairs)
+                trees = [*trees, nodes]
+                advance = partial(Margins.after, trees=TreeEnsemble.from_nodes(nodes))
+                cached.append(cached[-1].map(advance).persist(StorageLevel.MEMORY_AND_DISK))
+                if step % CHECKPOINT_INTERVAL == 0:
+                    cached[-1].checkpoint()
+            loss, pairs = _add_measures(cached[-1].map(Margins.measure).collect())
+            yield Step(trees, loss / data.n_training(fold), pairs)
+        finally:
+            for shards in cached:
+                shards.unpersist()
 
-    def _boost_on_cluster(self, data: TrainingData, fold: int) -> Iterator[Step]:
-        """Rows keep their margins between steps: cached, and checkpointed now and then to cut the lineage."""
+    def _boost_by_level(self, data: TrainingData, fold: int) -> Iterator[Step]:
+        """For rows of any number, which stay where they are."""
         rows, trees = data.rows.selectExpr("*", f"array_repeat(0D, {data.n_classes}) AS margins"), []
         try:
-            for step in range(self.n_estimators):
-                rule = _NewtonRule(self, data.width, range(step * data.n_classes, (step + 1) * data.n_classes))
+            for step, rule in enumerate(self._rules(data.width, data.n_classes), 1):
                 nodes, _ = ClusterGrowth(rule, rule.trees, rule.roots).crown(rows.where(f"fold <> {fold}"))
                 trees = [*trees, nodes]
                 stale, rows = rows, _add_margins(rows, TreeEnsemble.from_nodes(nodes), data.width)
-                rows = (rows if (step + 1) % CHECKPOINT_INTERVAL else materialize(rows)).persist()
+                rows = (rows if step % CHECKPOINT_INTERVAL else materialize(rows)).persist()
                 loss, pairs = _measure(rows, fold, data.n_classes)
                 stale.unpersist()
                 yield Step(trees, loss, pairs)
@@ -121,6 +109,31 @@ class BoostedTrees:
             rows.unpersist()
 
 
+def _add_measures(measures: Iterable[tuple[float, np.ndarray]]) -> tuple[float, np.ndarray]:
+    losses, pairs = zip(*measures)
+    return sum(losses), sum(pairs)
+
+
+def _grow_and_measure(shards: RDD, rule: NewtonRule) -> tuple[pa.Table, tuple[float, np.ndarray]]:
+    """One job: the shards cut out each tree's sample, and a shuffle takes it to the task that grows the tree."""
+
+    def cut(margins: Margins) -> list[tuple]:
+        return [*margins.samples(rule), (_MEASURES, margins.measure())]
+
+    def grow(tree: int, samples: Iterable[Sample]) -> pa.Table:
+        parts, values = zip(*samples)
+        rows = CountMatrix.stack(parts)
+        members = h.Members.of_one_node(np.zeros(len(rows), np.int64), np.vstack(values))
+        return h.grow_trees(h.BinnedRows.of(rows), h.dense_bins(rows), members, range(tree, tree + 1), rule)
+
+    def finish(group: tuple[int, Iterable]) -> tuple:
+        key, parts = group
+        return key, _add_measures(parts) if key == _MEASURES else grow(key, parts)
+
+    results = shards.flatMap(cut).groupByKey(len(rule.trees)).map(finish).collectAsMap()
+    return pa.concat_tables(results[tree] for tree in rule.trees), results[_MEASURES]
+
+
 def _add_margins(rows: DataFrame, trees: TreeEnsemble, width: int) -> DataFrame:
     def add(features: pa.Array, counts: pa.Array, margins: pa.Array) -> pa.Array:
         so_far = from_lists(margins)
@@ -131,62 +144,9 @@ def _add_margins(rows: DataFrame, trees: TreeEnsemble, width: int) -> DataFrame:
 
 def _measure(rows: DataFrame, fold: int, n_classes: int) -> tuple[float, np.ndarray]:
     """The mean loss of the training rows, and the confusion matrix of the left-out ones."""
-    loss = -F.log(F.greatest(scores.softmax("margins")[F.col("label")], F.lit(_LEAST_PROBABILITY)))
+    loss = -F.log(F.greatest(scores.softmax("margins")[F.col("label")], F.lit(LEAST_PROBABILITY)))
     groups = rows.groupBy(F.col("fold") == fold, "label", scores.argmax("margins")).agg(F.count("*"), F.sum(loss))
     left_out, label, predicted, n_rows, losses = (column.to_numpy() for column in groups.toArrow().columns)
     pairs = np.zeros((n_classes, n_classes), np.int64)
     pairs[label[left_out], predicted[left_out]] = n_rows[left_out]
     return float(losses[~left_out].sum() / max(n_rows[~left_out].sum(), 1)), pairs
-
-
-@dataclass(frozen=True)
-class _NewtonRule:
-    """The ``TreeRule`` of one step's ``trees``, one per class. Statistics are gradient and curvature."""
-
-    settings: BoostedTrees
-    width: int
-    trees: range
-    n_stats: int = 2
-
-    @property
-    def max_depth(self) -> int:
-        return self.settings.max_depth
-
-    @cached_property
-    def _subsets(self) -> np.ndarray:
-        subset = np.arange(self.width) < max(1, round(self.settings.colsample_bytree * self.width))
-        random = np.random.default_rng([self.settings.seed, self.trees.start])
-        return random.permuted(np.tile(subset, (len(self.trees), 1)), axis=1)
-
-    def members(self, sample_id: np.ndarray, label: np.ndarray, margins: np.ndarray) -> h.Members:
-        """Each tree's sample of the rows. The curvature is doubled, as all classes move at once."""
-        draw = h.mix(self.settings.seed, np.array(self.trees)[:, None], sample_id) / 2**53
-        tree, row = np.nonzero(draw < self.settings.subsample)
-        p = softmax(margins)[row, tree]
-        stats = np.stack([p - (label[row] == tree), np.maximum(2 * p * (1 - p), _UNIT)], axis=1)
-        return h.Members(row, tree, np.zeros_like(row), np.rint(stats / _UNIT).astype(np.int64))
-
-    def roots(self, batch: pa.RecordBatch) -> h.Members:
-        return self.members(batch["sample_id"].to_numpy(), batch["label"].to_numpy(), from_lists(batch["margins"]))
-
-    def usable(self, trees: np.ndarray) -> np.ndarray:
-        return self._subsets[trees - self.trees.start]
-
-    def tried(self, level: h.Level) -> np.ndarray:
-        divisible = self.cover(level.totals) >= 2 * self.settings.min_child_weight
-        return self.usable(level.tree) & divisible[:, None]
-
-    def gain(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        def worth(totals: np.ndarray) -> np.ndarray:
-            return (totals[:, 0] * _UNIT) ** 2 / (self.cover(totals) + self.settings.l2_penalty)
-
-        allowed = np.minimum(low[:, 1], high[:, 1]) >= max(self.settings.min_child_weight / _UNIT, 1)
-        return allowed * (worth(low) + worth(high) - worth(low + high) - max(self.settings.gamma, _UNIT))
-
-    def cover(self, totals: np.ndarray) -> np.ndarray:
-        return totals[:, 1] * _UNIT
-
-    def leaf_scores(self, level: h.Level) -> np.ndarray:
-        newton_step = -level.totals[:, 0] * _UNIT / (self.cover(level.totals) + self.settings.l2_penalty)
-        own_class = level.tree[:, None] == self.trees
-        return np.where(own_class, self.settings.learning_rate * newton_step[:, None], 0.0)

@@ -71,8 +71,8 @@ class ClusterGrowth:
 
         def finish(group: pa.Table) -> dict:
             node = h.Level(*(column[[group["slot"][0].as_py()]] for column in small))
-            counts, row = CountMatrix.of(group, self.rule.width), np.arange(group.num_rows)
-            members = h.Members(row, 0 * row, group["column"].to_numpy(), from_lists(group["values"]))
+            counts = CountMatrix.of(group, self.rule.width)
+            members = h.Members.of_one_node(group["column"].to_numpy(), from_lists(group["values"]))
             return as_columns(h.grow(h.BinnedRows.of(counts), h.dense_bins(counts), members, node, self.rule))
 
         routed = map_batches(rows, route, f"slot INT, column INT, values ARRAY<INT>, {COUNT_COLUMNS}")

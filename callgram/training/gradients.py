@@ -1,0 +1,148 @@
+"""What one step of boosting asks of its trees: Newton's method on the softmax loss (Chen and Guestrin, 2016)."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+
+from callgram.functions.draws import SEED
+from callgram.models.counts import CountMatrix, from_lists
+from callgram.models.network import softmax
+from callgram.models.trees import MAX_DEPTH, TreeEnsemble
+from callgram.training import histograms as h
+from callgram.training.data import Block
+from callgram.training.learner import confusion, require_score
+
+# Keeps the logarithm of a vanishing probability finite.
+LEAST_PROBABILITY = 1e-300
+
+# Gradients are summed as whole multiples of this.
+_UNIT = 2.0**-20
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """Settings of boosted trees.
+
+    Each tree sees the share ``subsample`` of the rows and ``colsample_bytree`` of the features. A split has
+    to gain more than ``gamma``, and leave a curvature of ``min_child_weight`` on both sides.
+    """
+
+    n_estimators: int = 350
+    max_depth: int = 8
+    learning_rate: float = 0.11
+    subsample: float = 0.7
+    colsample_bytree: float = 0.45
+    min_child_weight: float = 1.0
+    gamma: float = 0.0
+    l2_penalty: float = 1.0
+    patience: int | None = 50
+    stop_score: str = "f1_macro"
+    seed: int = SEED
+
+    def __post_init__(self) -> None:
+        require_score(self.stop_score)
+        if not (self.n_estimators > 0 and 0 < self.max_depth <= MAX_DEPTH and self.l2_penalty > 0):
+            raise ValueError(f"{self} needs trees, a depth from 1 to {MAX_DEPTH} and a positive penalty.")
+
+
+@dataclass(frozen=True)
+class NewtonRule:
+    """The ``TreeRule`` of one step's ``trees``, one per class. Statistics are gradient and curvature."""
+
+    settings: BoostingSettings
+    width: int
+    trees: range
+    n_stats: int = 2
+
+    @property
+    def max_depth(self) -> int:
+        return self.settings.max_depth
+
+    @cached_property
+    def _subsets(self) -> np.ndarray:
+        subset = np.arange(self.width) < max(1, round(self.settings.colsample_bytree * self.width))
+        random = np.random.default_rng([self.settings.seed, self.trees.start])
+        return random.permuted(np.tile(subset, (len(self.trees), 1)), axis=1)
+
+    def members(self, sample_id: np.ndarray, label: np.ndarray, margins: np.ndarray) -> h.Members:
+        """Each tree's sample of the rows. The curvature is doubled, as all classes move at once."""
+        draw = h.mix(self.settings.seed, np.array(self.trees)[:, None], sample_id) / 2**53
+        tree, row = np.nonzero(draw < self.settings.subsample)
+        p = softmax(margins)[row, tree]
+        stats = np.stack([p - (label[row] == tree), np.maximum(2 * p * (1 - p), _UNIT)], axis=1)
+        return h.Members(row, tree, np.zeros_like(row), np.rint(stats / _UNIT).astype(np.int64))
+
+    def roots(self, batch: pa.RecordBatch) -> h.Members:
+        """Like ``members``, for a batch of training rows."""
+        return self.members(batch["sample_id"].to_numpy(), batch["label"].to_numpy(), from_lists(batch["margins"]))
+
+    def usable(self, trees: np.ndarray) -> np.ndarray:
+        return self._subsets[trees - self.trees.start]
+
+    def tried(self, level: h.Level) -> np.ndarray:
+        divisible = self.cover(level.totals) >= 2 * self.settings.min_child_weight
+        return self.usable(level.tree) & divisible[:, None]
+
+    def gain(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        def worth(totals: np.ndarray) -> np.ndarray:
+            return (totals[:, 0] * _UNIT) ** 2 / (self.cover(totals) + self.settings.l2_penalty)
+
+        allowed = np.minimum(low[:, 1], high[:, 1]) >= max(self.settings.min_child_weight / _UNIT, 1)
+        return allowed * (worth(low) + worth(high) - worth(low + high) - max(self.settings.gamma, _UNIT))
+
+    def cover(self, totals: np.ndarray) -> np.ndarray:
+        return totals[:, 1] * _UNIT
+
+    def leaf_scores(self, level: h.Level) -> np.ndarray:
+        newton_step = -level.totals[:, 0] * _UNIT / (self.cover(level.totals) + self.settings.l2_penalty)
+        own_class = level.tree[:, None] == self.trees
+        return np.where(own_class, self.settings.learning_rate * newton_step[:, None], 0.0)
+
+
+class Sample(NamedTuple):
+    """The counts and statistics that one tree is grown on."""
+
+    rows: CountMatrix
+    values: np.ndarray
+
+
+class Margins(NamedTuple):
+    """A block of rows with their ``logits`` under the trees so far."""
+
+    block: Block
+    logits: np.ndarray
+
+    @classmethod
+    def start(cls, block: Block, n_classes: int) -> Self:
+        """The margins before the first tree."""
+        return cls(block, np.zeros((len(block.rows), n_classes)))
+
+    def plus(self, outputs: np.ndarray) -> Self:
+        """The margins after further trees with these outputs."""
+        return Margins(self.block, self.logits + outputs)
+
+    def after(self, trees: TreeEnsemble) -> Self:
+        """The margins after further trees."""
+        return self.plus(self.block.rows.apply(trees.outputs, self.logits.shape[1]))
+
+    def measure(self) -> tuple[float, np.ndarray]:
+        """The summed loss of the training rows, and the confusion matrix of the left-out ones."""
+        label, left_out = self.block.label, self.block.left_out
+        loss = -np.log(softmax(self.logits)[~left_out, label[~left_out]].clip(LEAST_PROBABILITY)).sum()
+        return float(loss), confusion(label[left_out], self.logits[left_out].argmax(axis=1), self.logits.shape[1])
+
+    def members(self, rule: NewtonRule) -> h.Members:
+        """The training rows that each of the rule's trees takes."""
+        members = rule.members(self.block.sample_id, self.block.label, self.logits)
+        return h.select(members, ~self.block.left_out[members.row])
+
+    def samples(self, rule: NewtonRule) -> Iterator[tuple[int, Sample]]:
+        """For each of the rule's trees, its rows of this block with only its features."""
+        members = self.members(rule)
+        for slot, tree in enumerate(rule.trees):
+            own = h.select(members, members.slot == slot)
+            yield tree, Sample(self.block.rows.part(own.row, rule.usable(tree)), own.values)

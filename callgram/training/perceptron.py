@@ -22,10 +22,6 @@ from callgram.operators.features import count_limits
 from callgram.training.data import Block, TrainingData
 from callgram.training.learner import Fitted, Step, confusion, model_tables, require_score, stop_early
 
-# Small data is still cut into this many shards, as long as each gets enough rows for a few dozen batches.
-MIN_SHARDS = 8
-MIN_SHARD_ROWS = 2_000
-
 # The shards' weights are summed in a tree of merges with about this many inputs each.
 MERGE_FAN_IN = 16
 
@@ -197,13 +193,9 @@ class _ShardResult(NamedTuple):
 
 
 def _epochs_on_cluster(descent: _Descent, data: TrainingData, fold: int) -> Iterator[Step]:
-    """Each job judges the weights that it starts from and then trains on, so one job per epoch does both.
-
-    The shards are cached as ready arrays in an RDD, since hundreds of jobs read the very same blocks.
-    """
-    n_shards = max(math.ceil(data.n_rows / data.task_rows), min(MIN_SHARDS, data.n_rows // MIN_SHARD_ROWS))
-    merge_depth = max(1, math.ceil(math.log(n_shards, MERGE_FAN_IN)))
-    n_training = max(data.n_rows - int(data.sizes[fold].sum()), 1)
+    """Each job judges the weights that it starts from and then trains on, so one job per epoch does both."""
+    shards, n_training = data.shards(fold).persist(StorageLevel.MEMORY_AND_DISK), data.n_training(fold)
+    merge_depth = max(1, math.ceil(math.log(shards.getNumPartitions(), MERGE_FAN_IN)))
 
     def run_shard(start: Broadcast, epoch: int, block: Block) -> _ShardResult:
         own = start.value.copy()
@@ -212,7 +204,6 @@ def _epochs_on_cluster(descent: _Descent, data: TrainingData, fold: int) -> Iter
         own *= (~block.left_out).sum() / n_training
         return _ShardResult(own, loss / n_training, pairs)
 
-    shards = data.shards(n_shards, fold).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         last = _ShardResult(descent.start(), 0.0, 0)
         for epoch in range(descent.settings.epochs + 1):

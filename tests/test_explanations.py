@@ -7,7 +7,8 @@ from functools import cache
 import numpy as np
 import pytest
 
-from callgram.explain import rules, stored_anchors
+from callgram.errors import DataQualityError
+from callgram.explain import bulk_prototypes, rules, stored_anchors
 from callgram.explain.perturbed_anchors import lower_bound
 from callgram.jobs import explaining, reports
 from callgram.models.classifier import KINDS
@@ -182,6 +183,15 @@ def test_approximate_prototypes_are_near_enough(spark, request, tables):
     assert np.mean([row.distance <= 1.1 * fifth_nearest(scored, row.sample_id)[0][0] for row in found]) >= 0.95
 
 
+def test_a_search_that_fails_its_audit_is_repeated_more_thoroughly(spark, small_dir, monkeypatch):
+    predictions, (forest,) = stored_predictions(spark, small_dir, ["forest"])
+    monkeypatch.setattr(bulk_prototypes, "EFFORTS", [(1, 1)])
+    with pytest.raises(DataQualityError, match="too far"):
+        bulk_prototypes.approx_prototypes(predictions, forest)
+    monkeypatch.setattr(bulk_prototypes, "EFFORTS", [(1, 1), (4, 256)])
+    assert bulk_prototypes.approx_prototypes(predictions, forest).count() == predictions.where("held_out").count()
+
+
 def test_counterfactuals_flip_stay_in_range_and_need_every_change(spark, data_dir):
     found = explanations.explain_counterfactuals(spark, data_dir).collect()
     assert_are_picks(data_dir, found)

@@ -126,9 +126,10 @@ def test_a_forest_is_the_same_in_one_task_and_across_the_cluster(data, configure
     assert rows_of(across.nodes) == rows_of(learner.fit(data, 0).model.nodes)
 
 
-def test_boosting_is_the_same_in_one_task_and_across_the_cluster(data, configure, monkeypatch):
+def test_boosting_is_the_same_by_tree_and_by_level(data, configure, monkeypatch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
     monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 2)
+    monkeypatch.setattr("callgram.training.data.MIN_SHARD_ROWS", 50)
     learner = BoostedTrees(n_estimators=3, max_depth=3, patience=None)
     alone, across = learner.fit(data, 0), learner.fit(replace(data, task_rows=30), 0)
     assert rows_of(across.model.nodes) == rows_of(alone.model.nodes)
