@@ -1,5 +1,8 @@
 """Errors that the jobs raise on purpose."""
 
+# What the search for one explanation may run into. It is logged for that sample, and the others go on.
+SEARCH_FAILURES = (ArithmeticError, LookupError, ValueError)
+
 
 class MissingInputError(FileNotFoundError):
     """A table, data set or bundle that a job needs does not exist."""

@@ -50,9 +50,12 @@ def collect_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> pa.Table |
 
 
 def lookup(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Prepare the small side of a join: broadcast if measured small, else left to a skew-aware shuffle."""
+    """Prepare the small side of a join: broadcast if measured small, else left to adaptive skew handling."""
     table = collect_if_small(rows, limit)
-    return rows if table is None else F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
+    if table is None:
+        # Spark splits a skewed join only if both sides come straight from a shuffle of their own.
+        return rows.hint("rebalance")
+    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
 
 
 def arrow_schema(ddl: str) -> pa.Schema:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callgram.errors import SEARCH_FAILURES
 from callgram.execution import Batches, arrow_schema, map_batches, materialize, spread, together
 from callgram.explain.prototypes import neighbours
 from callgram.functions.scores import format_scores
@@ -159,7 +160,7 @@ def _search(picks: DataFrame, training: DataFrame, models: Sequence[Classifier])
         for pick in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
             try:
                 found = explain(pick)
-            except (ArithmeticError, LookupError, ValueError) as error:
+            except SEARCH_FAILURES as error:
                 found = {"failure": repr(error)}
             found = {"features": [], "counts": [], **pick.select(names[:3]).to_pylist()[0], **found}
             yield {name: [found.get(name)] for name in names}

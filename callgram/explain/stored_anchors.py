@@ -52,9 +52,8 @@ def parse_predicates(files: DataFrame) -> DataFrame:
 
 
 def _model_terms(model_table: DataFrame) -> DataFrame:
-    return model_table.selectExpr(
-        "model", "posexplode(arrays_zip(terms, scale_min, scale_max)) AS (feature, entry)"
-    ).selectExpr(
+    entries = model_table.selectExpr("model", "posexplode(arrays_zip(terms, scale_min, scale_max)) AS (feature, entry)")
+    return entries.selectExpr(
         "model",
         "feature",
         "entry.terms AS term",

@@ -1,5 +1,7 @@
 """Seeded pseudo-random order that depends on a row's id alone, never on partitions or retries."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,12 @@ SEED = 69
 def shuffled(purpose: str, seed: int = SEED, key: str = "sample_id") -> list[Column]:
     """Sort keys that shuffle rows. Draws for different purposes are independent of each other."""
     return [F.xxhash64(F.lit(purpose), F.lit(seed), key), F.col(key)]
+
+
+def reach(n_wanted: int, n_rows: int) -> int:
+    """A bound on the first sort key of the leading ``n_wanted`` shuffled rows; it fails with odds below 1e-20.
+
+    Without it, every one of perhaps a million input splits would send its own leading rows to a single task.
+    """
+    expected_within = n_wanted + 10 * math.isqrt(n_wanted) + 100
+    return min(2**64 * expected_within // max(n_rows, 1), 2**64 - 1) - 2**63

@@ -122,7 +122,7 @@ def explain_anchors(
     """Mine a strict and a general rule for each pick, or for the given samples, on real or perturbed rows.
 
     Rules are stored with their IF-THEN text in ``anchors`` or ``perturbed_anchors``, even if they miss their
-    threshold. Empty rules are also logged, in ``anchor_errors``.
+    threshold. Empty rules and failures are logged in ``anchor_errors``.
     """
     name, columns, mine = ("anchors", ANCHOR_COLUMNS, mine_anchors)
     if perturbed:
@@ -138,11 +138,7 @@ def explain_anchors(
 
     def explain(missing: DataFrame) -> DataFrame:
         anchors = mine(missing.drop("mode").distinct(), predictions.where("NOT held_out"), models)
-        is_empty = F.col("status") == "not_found"
-        message = F.lit("No predicate was needed, or none could narrow down the training rows.")
-        return anchors.withColumns(
-            {"rule": F.when(~is_empty, rule_text("predicates", "class")), "message": F.when(is_empty, message)}
-        )
+        return anchors.withColumn("rule", F.when(F.size("predicates") > 0, rule_text("predicates", "class")))
 
     picks = _picks_or_named(predictions, models, work_dir, sample_ids)
     wanted = picks.select("*", F.explode(F.lit(list(THRESHOLDS))).alias("mode"))

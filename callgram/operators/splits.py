@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callgram.execution import Batches, map_batches
-from callgram.functions.draws import SEED, shuffled
+from callgram.functions.draws import SEED, reach, shuffled
 from callgram.functions.expressions import constant
 from callgram.models.counts import to_lists
 from callgram.operators.features import class_sizes, encode_class
@@ -62,16 +62,18 @@ def stratified_holdout(samples: DataFrame, test_share: float = 0.2, seed: int =
 
 def stratified_sample(samples: DataFrame, size: int = 1_000, seed: int = SEED) -> DataFrame:
     """Draw ``size`` samples, or all if there are fewer, in class proportion, as ``(class, slot, sample_id)``."""
-    sizes = class_sizes(samples)
+    sizes, order = class_sizes(samples), shuffled("sample", seed)
     quotas = apportion(sizes, min(size, sum(sizes.values())))
-    largest = max(quotas.values(), default=1)
-    leading = top_per_group(samples.select("class", "sample_id"), ["class"], shuffled("sample", seed), largest, "slot")
+    near_front = order[0] <= _per_class({name: reach(quotas[name], n) for name, n in sizes.items()})
+    candidates = samples.select("class", "sample_id").where(near_front)
+    leading = top_per_group(candidates, ["class"], order, max(quotas.values(), default=1), "slot")
     return leading.where(F.col("slot") <= _per_class(quotas)).select("class", "slot", "sample_id")
 
 
 def uniform_sample(samples: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     """Draw ``size`` rows without replacement, or all if there are fewer, in random order."""
-    return samples.orderBy(*shuffled("uniform", seed)).limit(size)
+    order = shuffled("uniform", seed)
+    return samples.where(order[0] <= reach(size, samples.count())).orderBy(*order).limit(size)
 
 
 def _block_draws(n_rows: int, n_draws: np.ndarray, block: int, key: tuple[int, ...]) -> np.ndarray:
@@ -112,9 +114,14 @@ def bag_draws(labels: np.ndarray, positions: np.ndarray, sizes: np.ndarray, bags
     return draws
 
 
+def in_bag_order(samples: DataFrame, class_column: str) -> DataFrame:
+    """Add the ``position`` that ``bag_draws`` needs, keeping neighbours together so a batch spans few blocks."""
+    return with_position(samples, [class_column], ["sample_id"]).sortWithinPartitions(class_column, "position")
+
+
 def balanced_bags(samples: DataFrame, n_bags: int = 200, seed: int = SEED) -> DataFrame:
     """List in ``draws`` how often each bag holds each sample. No row is made per bag or per draw."""
-    ranked = with_position(samples.select("sample_id", "class"), ["class"], ["sample_id"])
+    ranked = in_bag_order(samples.select("sample_id", "class"), "class")
     sizes = class_sizes(ranked)
     by_label = np.array(list(sizes.values()))
 

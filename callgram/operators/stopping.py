@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+STRETCH_EPOCHS = 65_536
+
 
 def epoch_scores(epoch_log: DataFrame) -> DataFrame:
     """``(fit_id, epoch, val_f1)`` with 0, which never improves, for null and NaN. Works on streams."""
@@ -15,31 +17,60 @@ def early_stopping(epoch_log: DataFrame, patiences: Sequence[int] = (20, 50)) ->
     """Where each fit stops under each patience, and which epoch it keeps.
 
     An epoch improves if its score is above 0 and above all earlier ones. A fit stops at the first epoch
-    that makes ``patience`` logged epochs in a row without improvement. Repeated lines are merged before the
-    windows, so a window holds one row per epoch of a fit.
+    that makes ``patience`` logged epochs in a row without improvement.
     """
-    in_order = "PARTITION BY fit_id ORDER BY epoch"
-    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    judged = (
-        epoch_scores(epoch_log)
-        .distinct()
+    standing = "struct(line, epoch, best_epoch, best_f1)"
+    return (
+        _standings(epoch_log)
+        .select("*", F.explode(F.lit(list(patiences))).alias("patience"))
+        .groupBy("fit_id", "patience")
+        .agg(
+            F.expr(f"min({standing}) FILTER (WHERE line - best_line >= patience) AS stop"),
+            F.expr(f"max({standing}) AS final"),
+        )
+        .selectExpr("*", "coalesce(stop, final) AS last")
         .selectExpr(
-            "*",
-            f"row_number() OVER ({in_order}) AS line",
-            f"val_f1 > greatest(max(val_f1) OVER ({earlier}), 0) AS improves",
+            "fit_id",
+            "patience",
+            "stop IS NOT NULL AS stopped",
+            "last.epoch AS last_epoch",
+            "last.best_epoch",
+            "last.best_f1",
+            "int(final.line - last.line) AS epochs_saved",
         )
-        .selectExpr("*", f"line - max(if(improves, line, 0)) OVER ({in_order}) AS waited")
-        .selectExpr("*", f"coalesce(max(waited) OVER ({earlier}), 0) AS longest_wait")
+    )
+
+
+def _standings(epoch_log: DataFrame) -> DataFrame:
+    """Each distinct epoch with its ``line`` number in its fit, and the best epoch up to it.
+
+    Windows run over stretches of epochs, and a second, small window carries each stretch's line count and
+    best epoch on to the next. So no task gets a long fit whole. Epochs are negated within ``best``, to let
+    the earliest of equal scores win.
+    """
+    in_stretch = "OVER (PARTITION BY fit_id, stretch ORDER BY epoch ROWS UNBOUNDED PRECEDING)"
+    before = "OVER (PARTITION BY fit_id ORDER BY stretch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    in_fit = "struct(best.val_f1, best.negated_epoch, best.line + lines_before AS line)"
+    epochs = (
+        epoch_scores(epoch_log.where("fit_id IS NOT NULL AND epoch IS NOT NULL"))
+        .distinct()
+        .selectExpr("*", f"epoch DIV {STRETCH_EPOCHS} AS stretch")
+        .selectExpr("*", f"row_number() {in_stretch} AS line")
+        .selectExpr("*", f"max(struct(val_f1, -epoch AS negated_epoch, line)) {in_stretch} AS best")
+    )
+    carried = (
+        epochs.groupBy("fit_id", "stretch")
+        .agg(F.expr("count(*) AS n"), F.expr("max(best) AS best"))
+        .selectExpr("*", f"coalesce(sum(n) {before}, 0) AS lines_before")
+        .selectExpr("fit_id", "stretch", "lines_before", f"max({in_fit}) {before} AS best_before")
     )
     return (
-        judged.select("*", F.explode(F.lit(list(patiences))).alias("patience"))
-        .selectExpr("*", "longest_wait < patience AS runs")
-        .groupBy("fit_id", "patience")
-        .agg(
-            F.expr("bool_or(waited >= patience) AS stopped"),
-            F.expr("max(epoch) FILTER (WHERE runs) AS last_epoch"),
-            F.expr("max(epoch) FILTER (WHERE runs AND improves) AS best_epoch"),
-            F.expr("max(val_f1) FILTER (WHERE runs AND improves) AS best_f1"),
-            F.expr("int(count_if(NOT runs)) AS epochs_saved"),
+        epochs.join(carried, ["fit_id", "stretch"])
+        .selectExpr("fit_id", "epoch", "line + lines_before AS line", f"greatest({in_fit}, best_before) AS best")
+        .selectExpr(
+            "* EXCEPT (best)",
+            "if(best.val_f1 > 0, best.line, 0) AS best_line",
+            "if(best.val_f1 > 0, -best.negated_epoch, NULL) AS best_epoch",
+            "if(best.val_f1 > 0, best.val_f1, NULL) AS best_f1",
         )
     )

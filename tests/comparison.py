@@ -38,12 +38,18 @@ def _close(a, b) -> bool:
     return a == b
 
 
+def _sort_key(row: tuple) -> tuple:
+    """Floats may differ by rounding, so they only order rows that are otherwise equal."""
+    exact = [value for value in row if not _has_float(value)]
+    return repr(exact), [value for value in row if isinstance(value, float)]
+
+
 def rows_of(result: DataFrame | pa.Table | list) -> list[tuple]:
-    """Rows as tuples, sorted by the columns that hold no floats."""
+    """Rows as sorted tuples."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
     rows = map(_plain, result.to_pylist() if isinstance(result, pa.Table) else result)
-    return sorted(rows, key=lambda row: repr([value for value in row if not _has_float(value)]))
+    return sorted(rows, key=_sort_key)
 
 
 def assert_same_rows(actual: DataFrame | pa.Table | list, expected: DataFrame | pa.Table | list) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import callgram
 from callgram.errors import TooLargeError
 from callgram.execution import collect_bounded, local_table, lookup
+from callgram.operators.joins import salted_join
 from callgram.operators.ranking import top_per_group, with_position
 from callgram.session import scratch_folder
 from tests.comparison import assert_same_rows
@@ -62,6 +63,16 @@ def test_top_lists_never_sort_a_whole_group_in_one_task(spark, capsys, k):
     assert_same_rows(top, [(i % 2, i, i // 2 + 1) for i in range(2 * k)])
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_is_exact_and_spreads_a_hot_key(spark, how):
+    rows = spark.range(900).selectExpr("id", "CASE WHEN id % 3 > 0 THEN 1 WHEN id % 2 > 0 THEN id END AS key")
+    partners = spark.range(400).selectExpr("id AS key", "-id AS value")
+    joined = salted_join(rows, partners, ["key"], "id", how)
+    assert_same_rows(joined, rows.join(partners, "key", how))
+    assert max(joined.rdd.glom().map(len).collect()) < 300
+
+
 def test_workers_need_no_installed_package(tiny_dir, tmp_path):
     program = f"""
 import sys

@@ -2,6 +2,7 @@
 
 import operator
 from collections import Counter
+from dataclasses import replace
 from functools import cache
 
 import numpy as np
@@ -226,6 +227,31 @@ def test_picks_without_an_explanation_are_logged(spark, odd_dir, work_dir, job,
     assert {row["class"] for row in short} == set(models[0].classes) - {only}
 
 
+def test_a_failing_pick_is_logged_and_tried_again_on_a_rerun(spark, odd_dir, work_dir):
+    predictions, models = stored_predictions(spark, odd_dir, ["net"])
+    network, poison = models[0].estimator, scored_by(odd_dir, "net").row(0)
+
+    class Brittle:
+        def outputs(self, values):
+            if len(values) == 1 and (values == poison).all():
+                raise ArithmeticError("made up for the test")
+            return network.outputs(values)
+
+    partly = explaining.explain_counterfactuals(
+        predictions, [replace(models[0], estimator=Brittle())], work_dir, [0, 3]
+    )
+    assert_same_rows(partly.select("sample_id"), [(3,)])
+    logged = spark.read.parquet(f"{work_dir}/counterfactual_errors")
+    assert_same_rows(logged.select("sample_id", "status"), [(0, "failed")])
+    assert explaining.explain_counterfactuals(predictions, models, work_dir, [0, 3]).count() == 2
+
+
+def test_perturbed_anchors_without_training_rows_are_logged_as_failed(spark, odd_dir, work_dir):
+    predictions, models = stored_predictions(spark, odd_dir, ["net"])
+    assert explaining.explain_anchors(predictions.where("held_out"), models, work_dir, [0], perturbed=True).isEmpty()
+    assert spark.read.parquet(f"{work_dir}/anchor_errors").where("message LIKE '%no training rows%'").count() == 2
+
+
 @pytest.mark.parametrize(
     ("job", "store", "text"),
     [

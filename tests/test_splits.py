@@ -7,6 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from callgram.functions.draws import shuffled
 from callgram.operators import splits
 from callgram.plans import features
 from callgram.plans.inputs import labelled_corpus
@@ -93,6 +94,13 @@ def test_draws_depend_on_the_seed_but_not_on_the_layout(spark, tiny_dir, empty_d
     assert draw(labelled_corpus(spark, empty_dir)).isEmpty()
 
 
+def test_a_small_sample_of_many_rows_is_the_front_of_the_full_shuffle(spark):
+    rows = spark.range(60_000).selectExpr("id AS sample_id", "if(id % 4 = 0, 'worm', 'trojan') AS class")
+    assert splits.uniform_sample(rows, 50).collect() == rows.orderBy(*shuffled("uniform")).take(50)
+    worms = splits.stratified_sample(rows, 40).where("class = 'worm'").orderBy("slot").select(rows.columns)
+    assert worms.collect() == rows.where("class = 'worm'").orderBy(*shuffled("sample")).take(10)
+
+
 def test_quotas_stay_exact_beyond_64_bits():
     sizes = {"b": 10**12 + 1, "a": 10**12 + 1, "c": 1}
     assert splits.apportion(sizes, 10**11 + 1) == {"a": 5 * 10**10 + 1, "b": 5 * 10**10, "c": 0}

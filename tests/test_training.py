@@ -136,6 +136,19 @@ def test_boosting_is_the_same_by_tree_and_by_level(data, configure, monkeypatch)
     assert np.allclose(across.history, alone.history)
 
 
+@pytest.mark.parametrize("learner", QUICK[1:], ids=lambda learner: learner.kind)
+def test_losing_every_cached_block_between_steps_changes_nothing(spark, data, monkeypatch, learner):
+    def lose_cache_then_score(pairs):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return scores_of(pairs)
+
+    undisturbed = learner.fit(data, 0).history
+    monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 2)
+    monkeypatch.setattr("callgram.training.learner.scores_of", lose_cache_then_score)
+    assert learner.fit(data, 0).history == undisturbed
+
+
 def test_averaging_many_shards_still_lowers_the_loss(data):
     history = Perceptron(epochs=4, batch_size=2, learning_rate=0.01).fit(replace(data, task_rows=11), 0).history
     losses = [step.train_loss for step in history]

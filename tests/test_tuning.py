@@ -1,4 +1,4 @@
-"""Median pruning and the resumable search."""
+"""Median pruning, early stopping and the resumable search."""
 
 import json
 import math
@@ -51,6 +51,12 @@ def test_a_study_longer_than_a_slice_gives_the_same_verdicts(spark, small_dir, o
     assert_same_rows(replayed, list(replay(plain.read(small_dir, "trials"))))
 
 
+def test_a_fit_longer_than_a_stretch_stops_at_the_same_epoch(spark, small_dir, odd_dir, monkeypatch):
+    monkeypatch.setattr("callgram.operators.stopping.STRETCH_EPOCHS", 7)
+    for data_dir in (small_dir, odd_dir):
+        assert_matches_sql(evaluation.early_stopping(spark, data_dir), evaluation_sql.EARLY_STOPPING, data_dir)
+
+
 @pytest.mark.parametrize("kind", SEARCHES)
 def test_proposals_are_valid_and_new(kind):
     search = SEARCHES[kind]
