@@ -5,7 +5,7 @@ for every rule that it fails. Policies, their comparison and ablations are then
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -59,43 +59,44 @@ CURRENT_POLICY = Policy(
 POLICIES = (BASE_POLICY, CURRENT_POLICY)
 
 
-def measurements(text: Column) -> Column:
-    """A struct of the counts that the rules look at, for a text that is not null.
+def measure(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Per input row: its ``key`` and the counts that the rules look at.
 
     ``word_chars`` are the code points in words. ``n_lines`` counts lines that hold a word, ``n_dup_lines`` those
     of them that equal an earlier one, and ``n_repeat_words`` the words in three-word phrases that occur twice
-    or more. The work grows as n log n with the length of the text.
+    or more. The work grows as n log n with the length of a text.
     """
+    text, tokens, lines = F.col("text"), F.col("tokens"), F.col("lines")
 
     def n_chars(members: str) -> Column:
         return F.length(F.regexp_replace(text, f"[^{members}]+", ""))
 
-    def count(tokens: Column, lines: Column) -> Column:
-        counts = {
-            "n_words": F.size(tokens),
-            "word_chars": F.length(F.concat_ws("", tokens)),
-            "n_symbols": n_chars("#*$%&|<>"),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": F.when(F.size(tokens) > 3, _count_repeat_words(tokens)).otherwise(0),
-            "n_lines": F.size(lines),
-            "n_letters": n_chars(r"\p{L}"),
-            "n_capitals": n_chars(r"\p{Lu}"),
-        }
-        return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
-
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(words(text), lambda tokens: let(worded_lines, lambda lines: count(tokens, lines)))
+    counts = {
+        "n_words": F.size(tokens),
+        "word_chars": F.length(F.concat_ws("", tokens)),
+        "n_symbols": n_chars("#*$%&|<>"),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": _count_repeat_words(tokens, F.col("phrase_keys")),
+        "n_lines": F.size(lines),
+        "n_letters": n_chars(r"\p{L}"),
+        "n_capitals": n_chars(r"\p{Lu}"),
+    }
+    return (
+        docs.select(key, text_or_empty().alias("text"))
+        .withColumns({"tokens": words(text), "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))})
+        .withColumn("phrase_keys", _sorted_phrase_keys(tokens))
+        .select(key, fields_once(F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))))
+    )
 
 
 def build_ledger(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One row per input row: its ``key``, the ``measurements`` and the bit mask ``failures``. No shuffle.
+    """One row per input row: its ``key``, the counts of ``measure`` and the bit mask ``failures``. No shuffle.
 
     A null text counts as empty: all its counts are 0 and it fails ``too_short`` alone. Null keys and repeated
     rows are measured like any other, further columns are ignored, and an empty table gives an empty ledger.
     """
     bits = (F.when(F.expr(fails), mask_of([name])).otherwise(0).cast("long") for name, fails in RULES.items())
-    measured = docs.select(key, fields_once(measurements(text_or_empty())))
-    return measured.withColumn("failures", reduce(operator.add, bits))
+    return measure(docs, key).withColumn("failures", reduce(operator.add, bits))
 
 
 def write_ledger(docs: DataFrame, path: str) -> DataFrame:
@@ -144,20 +145,31 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
     )
 
 
-def _count_repeat_words(tokens: Column) -> Column:
-    """Sort the three-word phrases, so that repeats are neighbours, and count the words that those cover."""
-    n_phrases = F.size(tokens) - 2
-    starts = F.sequence(F.lit(0), n_phrases - 1)
-    phrases = F.transform(
-        starts,
-        lambda at: F.struct(F.concat_ws(" ", tokens[at], tokens[at + 1], tokens[at + 2]).alias("text"), at.alias("at")),
-    )
+def _sorted_phrase_keys(tokens: Column) -> Column:
+    """One integer per three-word phrase: a hash of it in the high half, and where it starts in the low half."""
 
-    def repeated(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda phrase, i: (phrase.text == F.get(ordered, i - 1).text) | (phrase.text == F.get(ordered, i + 1).text),
-        )
+    def phrase_key(third: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(tokens[at], tokens[at + 1], third), 32) + at
+
+    return F.sort_array(F.transform(F.slice(tokens, 3, F.size(tokens)), phrase_key))
+
+
+def _like_a_neighbour(ordered: Column, feature: Callable[[Column], Column]) -> Column:
+    def is_like(element: Column, i: Column) -> Column:
+        own, before, after = map(feature, (element, F.get(ordered, i - 1), F.get(ordered, i + 1)))
+        return (own == before) | (own == after)
+
+    return F.filter(ordered, is_like)
+
+
+def _count_repeat_words(tokens: Column, phrase_keys: Column) -> Column:
+    """Count the words that repeated phrases cover. Only phrases whose hash recurs are spelt out and compared."""
+
+    def spelt_out(key: Column) -> Column:
+        at = key.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", tokens[at], tokens[at + 1], tokens[at + 2]).alias("text"), at.alias("at"))
 
-    covered = F.transform(let(F.sort_array(phrases), repeated), lambda phrase: F.sequence(phrase.at, phrase.at + 2))
+    phrases = F.transform(_like_a_neighbour(phrase_keys, lambda key: F.shiftright(key, 32)), spelt_out)
+    repeated = let(F.sort_array(phrases), lambda ordered: _like_a_neighbour(ordered, lambda phrase: phrase.text))
+    covered = F.transform(repeated, lambda phrase: F.array(phrase.at, phrase.at + 1, phrase.at + 2))
     return F.size(F.array_distinct(F.flatten(covered)))

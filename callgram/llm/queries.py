@@ -1,13 +1,18 @@
 """Ready-made queries of ``(spark, data_dir)``: each applies one operator to its whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgram.llm import exact_dedup, quality_rules, substring_dedup, url_filter
+from callgram.llm import exact_dedup, quality_rules, substring_dedup, tokenization, url_filter, warc
 from callgram.llm.columns import document_key, text_or_empty
 from callgram.llm.mixing import Mixture
 from callgram.llm.near_dedup import NearDuplicates
-from callgram.llm.tables import read_documents, read_pages
+from callgram.llm.piece_model import PieceModel
+from callgram.llm.quality_classifier import fit_quality
+from callgram.llm.tables import read_documents, read_labels, read_pages
+from callgram.llm.toxicity import ToxicityModel, fit_toxicity
 from callgram.llm.url_filter import UrlRule
 from callgram.session import scratch_folder
 
@@ -19,6 +24,30 @@ URL_RULES = (
     UrlRule("block", "net", "/fr/"),
 )
 
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+
+
+def is_held_out() -> Column:
+    """Marks the fifth of the documents whose labels are kept for evaluation and never learnt from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A toxicity model fitted on those of ``docs`` that have a label in the folder and are not held out."""
+    return fit_toxicity(docs, read_labels(spark, data_dir).where(~is_held_out()))
+
+
+def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
+    """The 32,000-piece vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return PieceModel.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and prediction, and whether it was held out from training."""
+    docs = read_documents(spark, data_dir)
+    scored = toxicity_model(spark, docs, data_dir).classify(docs)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
 
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements and failure bits, with the verdicts of the base and the current policy."""
@@ -43,6 +72,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(pages, url_filter.content_outcomes(pages), URL_RULES)
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count, with digests of its SentencePiece ids and of the text that they decode to."""
+    return tokenization.encode(read_documents(spark, data_dir), piece_model(), round_trip=True).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(concat_ws(' ', CAST(ids AS ARRAY<STRING>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that share 85% of their three-word shingles."""
     return NearDuplicates(shingle_words=3, percent=85).groups(read_documents(spark, data_dir)).drop("doc")
@@ -64,8 +103,21 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return Mixture().decide(read_documents(spark, data_dir))
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, storing equal payloads once, and describe the records that are read back."""
+    folder = scratch_folder(spark, "archives")
+    warc.write_archives(warc.page_chunks(read_pages(spark, data_dir)), folder)
+    return warc.page_records(warc.read_archives(spark, folder))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest id stays, and the digest of its text."""
     docs = read_documents(spark, data_dir)
     digests = docs.select(document_key().alias("doc"), F.sha2(text_or_empty(), 256).alias("text_sha256"))
     return exact_dedup.exact_duplicates(docs).join(digests, "doc").drop("doc")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score from a classifier that learns from heuristics, and whether it stays."""
+    docs = read_documents(spark, data_dir)
+    return fit_quality(docs).classify(docs)
