@@ -129,16 +129,16 @@ def judge_urls(
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     """The value that a beta variable exceeds with ``confidence``, by Paulson's cube-root normal approximation.
 
-    Where a shape is too small for the approximation, the bound errs towards 0.
+    For small shapes it errs towards 0: a ``beta`` up to 1 gets the exact quantile for 1, and a tiny ``alpha`` 0.
     """
     z = NormalDist().inv_cdf(confidence)
-    beta = F.greatest(beta, F.lit(1.0))
     var_a, var_b = 1 / (9 * alpha), 1 / (9 * beta)
     mean_a, mean_b = 1 - var_a, 1 - var_b
     slack = mean_a * mean_a - z * z * var_a
     root = slack / (mean_a * mean_b + z * F.sqrt(var_b * slack + mean_b * mean_b * var_a))
     odds = alpha / beta * F.pow(root, 3)
-    return F.when(mean_a > z * F.sqrt(var_a), odds / (1 + odds)).otherwise(0.0)
+    approximate = F.when(mean_a > z * F.sqrt(var_a), odds / (1 + odds)).otherwise(0.0)
+    return F.when(beta > 1, approximate).otherwise(F.pow(1 - confidence, 1 / alpha))
 
 
 def _ancestors(host: Column, suffixes: Sequence[str]) -> dict[str, Column]:
