@@ -56,7 +56,7 @@ class _Study:
         """Finish the current wave of trials, deciding them strictly in order.
 
         Whenever a trial needs a score, the later trials of the wave fit their next folds alongside it. That
-        keeps the cluster busy with small data, and still spares the folds of trials that are already hopeless.
+        keeps the cluster busy, and still spares the folds of trials that are already hopeless.
         """
         start = len(self.trials) // TRIALS_PER_WAVE * TRIALS_PER_WAVE
         numbers = range(len(self.trials), min(start + TRIALS_PER_WAVE, self.search.n_trials))
@@ -66,7 +66,7 @@ class _Study:
         scores: dict[int, list[Row]] = {number: [] for number in numbers}
         for number in numbers:
             while self._next_folds(number, scores[number], data.folds):
-                racing = range(number, numbers.stop if data.is_one_partition else number + 1)
+                racing = range(number, numbers.stop)
                 fits = [(one, fold) for one in racing for fold in self._next_folds(one, scores[one], data.folds)]
                 for (one, _), score in zip(fits, _score(data, [(learners[one], fold) for one, fold in fits])):
                     scores[one].append(score)

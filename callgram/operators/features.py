@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -126,6 +127,19 @@ def count_limits(rows: DataFrame, vocabulary: Vocabulary) -> tuple[list[int], li
     return limits["min_count"].to_pylist(), limits["max_count"].to_pylist()
 
 
+def count_limits_by(rows: DataFrame, group: str, width: int) -> dict[object, np.ndarray]:
+    """For each of a few groups, such as folds, a row of its least and a row of its greatest counts. One pass."""
+    cells = rows.selectExpr(group, f"inline(arrays_zip(features || array({width}), counts || array(0))) AS (feature, n)")
+    observed = cells.groupBy(group, "feature").agg(F.min("n"), F.max("n"), F.count("*")).toArrow()
+    key, feature, *figures = (column.to_numpy() for column in observed.columns)
+    keys, owner = np.unique(key, return_inverse=True)
+    least, greatest, n_rows = table = np.zeros((3, len(keys), width + 1))
+    table[:, owner, feature] = figures
+    # The marker feature counts all rows of its group; a feature that some of them lack goes down to 0.
+    least *= n_rows == n_rows[:, -1:]
+    return dict(zip(keys.tolist(), np.stack([least, greatest], axis=1)[..., :-1]))
+
+
 def minmax_scale(rows: DataFrame, lowest: Sequence[int], highest: Sequence[int]) -> DataFrame:
     """Replace ``counts`` by the non-zero ``scaled`` values; nothing is clipped.
 

@@ -6,6 +6,7 @@ is stored or partitioned, and a retried task repeats it exactly.
 
 import math
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -21,6 +22,8 @@ from callgram.operators.ranking import top_per_group, with_position
 
 BAG_BLOCK_ROWS = 4_096
 
+SAMPLING_STRATEGIES = ("not majority", "not minority", "majority", "all")
+
 
 def apportion(sizes: Mapping[str, int], places: int) -> dict[str, int]:
     """Share places out in proportion to size, by largest remainder; ties go to the lower name."""
@@ -76,50 +79,78 @@ def uniform_sample(samples: DataFrame, size: int, seed: int = SEED) -> DataFrame
     return samples.where(order[0] <= reach(size, samples.count())).orderBy(*order).limit(size)
 
 
-def _block_draws(n_rows: int, n_draws: np.ndarray, block: int, key: tuple[int, ...]) -> np.ndarray:
-    """How often each bag draws each row of one block, when it draws ``n_draws`` times from ``n_rows`` rows.
+@dataclass(frozen=True)
+class Bagging:
+    """How the class-rebalanced bag of a tree is drawn.
 
-    The draws are divided between the two halves of the rows by a binomial, again and again down to the block.
-    Each division has its own seed, so tasks that hold different blocks agree without exchanging anything.
+    ``sampling_strategy`` names the classes from which as many rows are drawn as the smallest class has, with or
+    without ``replacement``; the others stay whole. With ``bootstrap`` the result is then resampled to its own size.
     """
-    first, stop = 0, math.ceil(n_rows / BAG_BLOCK_ROWS)
-
-    def rows_up_to(end: int) -> int:
-        return min(end * BAG_BLOCK_ROWS, n_rows) - first * BAG_BLOCK_ROWS
-
-    while stop - first > 1:
-        middle = (first + stop) // 2
-        lower = np.random.default_rng([*key, first, stop]).binomial(n_draws, rows_up_to(middle) / rows_up_to(stop))
-        first, stop, n_draws = (first, middle, lower) if block < middle else (middle, stop, n_draws - lower)
-    size, n_bags = rows_up_to(stop), len(n_draws)
-    row = np.random.default_rng([*key, first, stop]).integers(size, size=n_draws.sum())
-    bag = np.repeat(np.arange(n_bags), n_draws)
-    return np.bincount(row * n_bags + bag, minlength=size * n_bags).reshape(size, n_bags)
 
-
-def bag_draws(labels: np.ndarray, positions: np.ndarray, sizes: np.ndarray, bags: range, seed: int) -> np.ndarray:
-    """How often each of the balanced ``bags`` holds each row, given its label and position in its class.
-
-    A bag holds the largest class whole. From every other class it draws, with replacement, as many rows
-    as the smallest class has. ``sizes`` lists the rows per label.
-    """
-    draws = np.ones((len(labels), len(bags)), np.int32)
-    n_draws = np.full(len(bags), min(sizes[sizes > 0], default=0))
-    blocks = positions // BAG_BLOCK_ROWS
-    for group in np.unique((blocks * len(sizes) + labels)[labels != sizes.argmax()]):
-        block, label = divmod(int(group), len(sizes))
-        rows = (labels == label) & (blocks == block)
-        drawn = _block_draws(sizes[label], n_draws, block, (seed, bags.start, label))
-        draws[rows] = drawn[positions[rows] % BAG_BLOCK_ROWS]
-    return draws
+    sampling_strategy: str = "not majority"
+    replacement: bool = True
+    bootstrap: bool = False
+
+    def __post_init__(self) -> None:
+        if self.sampling_strategy not in SAMPLING_STRATEGIES:
+            raise ValueError(f"Unknown sampling strategy '{self.sampling_strategy}'; choose from {SAMPLING_STRATEGIES}.")
+
+    def draws(self, labels: np.ndarray, positions: np.ndarray, sizes: np.ndarray, bags: range, seed: int) -> np.ndarray:
+        """How often each of the ``bags`` holds each row, given its label and its position among ``sizes[label]``."""
+        draws = np.ones((len(labels), len(bags)), np.int32)
+        if not len(labels):
+            return draws
+        smallest = sizes[sizes > 0].min()
+        majority, minority = (np.arange(len(sizes)) == np.argmax(sizes == size) for size in (sizes.max(), smallest))
+        chosen = (~majority, ~minority, majority, sizes > 0)[SAMPLING_STRATEGIES.index(self.sampling_strategy)]
+        quotas = np.where(chosen, np.minimum(sizes, smallest), sizes)
+        resampled = np.random.default_rng([seed, bags.start]).multinomial(quotas.sum(), quotas / quotas.sum(), len(bags))
+        blocks = positions // BAG_BLOCK_ROWS
+        for group in np.unique((blocks * len(sizes) + labels)[chosen[labels] | self.bootstrap]):
+            block, label = divmod(int(group), len(sizes))
+            rows, key = (labels == label) & (blocks == block), (seed, bags.start, label)
+            drawn = self._block_draws(sizes[label], quotas[label], chosen[label], resampled[:, label], block, key)
+            draws[rows] = drawn[positions[rows] % BAG_BLOCK_ROWS]
+        return draws
+
+    def _block_draws(
+        self, n_rows: int, quota: int, is_chosen: bool, n_resampled: np.ndarray, block: int, key: tuple[int, ...]
+    ) -> np.ndarray:
+        """How often each bag holds each row of one block, when it takes ``quota`` of a class's ``n_rows`` rows.
+
+        The draws are divided between the two halves of the rows, again and again down to the block. Each
+        division has its own seed, so tasks that hold different blocks agree without exchanging anything.
+        """
+        replaces, n_bags = self.replacement and is_chosen, len(n_resampled)
+        first, stop, n_draws = 0, math.ceil(n_rows / BAG_BLOCK_ROWS), np.full(n_bags, quota)
+        while True:
+            random = np.random.default_rng([*key, first, stop])
+            size = min(stop * BAG_BLOCK_ROWS, n_rows) - first * BAG_BLOCK_ROWS
+            if stop - first == 1:
+                break
+            middle = (first + stop) // 2
+            half = (middle - first) * BAG_BLOCK_ROWS
+            low = random.binomial(n_draws, half / size) if replaces else random.hypergeometric(half, size - half, n_draws)
+            low_resampled = random.binomial(n_resampled, low / np.maximum(n_draws, 1))
+            if block < middle:
+                stop, n_draws, n_resampled = middle, low, low_resampled
+            else:
+                first, n_draws, n_resampled = middle, n_draws - low, n_resampled - low_resampled
+
+        if replaces:
+            cells = random.integers(size, size=n_draws.sum()) * n_bags + np.repeat(np.arange(n_bags), n_draws)
+            drawn = np.bincount(cells, minlength=size * n_bags).reshape(size, n_bags)
+        else:
+            drawn = random.permuted(np.arange(size)[:, None] < n_draws, axis=0)
+        return random.multinomial(n_resampled, (drawn / np.maximum(n_draws, 1)).T).T if self.bootstrap else drawn
 
 
 def in_bag_order(samples: DataFrame, class_column: str) -> DataFrame:
-    """Add the ``position`` that ``bag_draws`` needs, keeping neighbours together so a batch spans few blocks."""
+    """Add the ``position`` that ``Bagging`` needs, keeping neighbours together so a batch spans few blocks."""
     return with_position(samples, [class_column], ["sample_id"]).sortWithinPartitions(class_column, "position")
 
 
-def balanced_bags(samples: DataFrame, n_bags: int = 200, seed: int = SEED) -> DataFrame:
+def balanced_bags(samples: DataFrame, n_bags: int = 200, seed: int = SEED, bagging: Bagging = Bagging()) -> DataFrame:
     """List in ``draws`` how often each bag holds each sample. No row is made per bag or per draw."""
     ranked = in_bag_order(samples.select("sample_id", "class"), "class")
     sizes = class_sizes(ranked)
@@ -127,7 +158,8 @@ def balanced_bags(samples: DataFrame, n_bags: int = 200, seed: int = SEED) -> Da
 
     def draw(batches: Batches) -> Iterator[dict]:
         for batch in batches:
-            draws = bag_draws(batch["label"].to_numpy(), batch["position"].to_numpy(), by_label, range(n_bags), seed)
+            labels, positions = batch["label"].to_numpy(), batch["position"].to_numpy()
+            draws = bagging.draws(labels, positions, by_label, range(n_bags), seed)
             yield {"sample_id": batch["sample_id"], "class": batch["class"], "draws": to_lists(draws)}
 
     numbered = ranked.withColumn("label", encode_class(F.col("class"), list(sizes)))

@@ -1,152 +1,155 @@
-"""Gradient-boosted trees: each step adds one tree per class.
+"""Gradient-boosted trees: Newton's method on the softmax loss (Chen and Guestrin, 2016).
 
-Spark divides the work by whatever the data's size allows: by fit, by tree, or by rows within each level of a
-tree. All three ways grow exactly the same trees.
+Each step adds one tree per class. A step is one Spark job that grows those trees for all fits that are still
+running, so a lost executor costs one step at most.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import closing
-from dataclasses import dataclass, replace
-from functools import partial
-from typing import ClassVar
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import batched
+from typing import ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from callgram.execution import arrow_function, materialize
-from callgram.functions import scores
-from callgram.models.counts import CountMatrix, from_lists, to_lists
-from callgram.models.trees import TreeEnsemble
+from pyspark import Broadcast
+
+from callgram.models.network import softmax
+from callgram.models.trees import MAX_DEPTH, TreeEnsemble
 from callgram.training import histograms as h
-from callgram.training.cluster_trees import ClusterGrowth
-from callgram.training.data import Block, TrainingData
-from callgram.training.gradients import LEAST_PROBABILITY, BoostingSettings, Margins, NewtonRule, Sample
-from callgram.training.learner import Fitted, Step, model_tables, stop_early
+from callgram.training.data import FitSample, TrainingData
+from callgram.training.learner import (
+    EarlyStopping,
+    Fitted,
+    Learner,
+    Step,
+    confusion,
+    model_tables,
+    require_score,
+    run_tasks,
+)
 
-# Margins are cached between steps, and checkpointed this often to cut their lineage.
-CHECKPOINT_INTERVAL = 10
+# Keeps the logarithm of a vanishing probability finite.
+_LEAST_PROBABILITY = 1e-300
 
-# The key under which the shards' measures travel along with the trees' samples.
-_MEASURES = -1
+# Gradients are summed as whole multiples of this.
+_UNIT = 2.0**-20
 
 
 @dataclass(frozen=True)
-class BoostedTrees(BoostingSettings):
-    """The learner of boosted trees."""
+class BoostedTrees(Learner):
+    """Settings of boosted trees.
+
+    Each tree sees the share ``subsample`` of the rows and ``colsample_bytree`` of the features. A split has
+    to gain more than ``gamma``, and leave a curvature of ``min_child_weight`` on both sides.
+    """
 
     kind: ClassVar[str] = "boosted"
 
-    def fit(self, data: TrainingData, fold: int) -> Fitted:
-        """Boost on all folds but one, and keep the trees up to the best ``stop_score`` on that one."""
-        boost = self._boost_by_tree if data.is_one_partition else self._boost_by_level
-        with closing(boost(data, fold)) as steps:
-            trees, history = stop_early(steps, self.patience, self.stop_score)
-        nodes = data.rows.sparkSession.createDataFrame(pa.concat_tables(trees))
-        return Fitted(model_tables(data, self.kind, nodes), history)
-
-    def voters(self, n_classes: int) -> list[Callable[[Block], np.ndarray]]:
-        """A single voter, since every tree depends on those before it."""
-
-        def vote(block: Block) -> np.ndarray:
-            trees, _ = stop_early(self._boost_in_task(block, n_classes), self.patience, self.stop_score)
-            model = TreeEnsemble.from_nodes(pa.concat_tables(trees))
-            return block.rows.apply(model.outputs, n_classes, block.left_out)
-
-        return [vote]
-
-    def _rules(self, width: int, n_classes: int) -> Iterator[NewtonRule]:
-        for first in range(0, self.n_estimators * n_classes, n_classes):
-            yield NewtonRule(self, width, range(first, first + n_classes))
-
-    def _boost_in_task(self, block: Block, n_classes: int) -> Iterator[Step]:
-        """For one of many small fits that run side by side."""
-        binned, bins = h.BinnedRows.of(block.rows), h.dense_bins(block.rows)
-        margins, trees = Margins.start(block, n_classes), []
-        for rule in self._rules(block.rows.width, n_classes):
-            trees = [*trees, h.grow_trees(binned, bins, margins.members(rule), rule.trees, rule)]
-            added = TreeEnsemble.from_nodes(trees[-1])
-            margins = margins.plus(replace(added, threshold=h.bin_of(added.threshold)).outputs(bins))
-            loss, pairs = margins.measure()
-            yield Step(trees, loss / max((~block.left_out).sum(), 1), pairs)
-
-    def _boost_by_tree(self, data: TrainingData, fold: int) -> Iterator[Step]:
-        """For trees whose sample fits a task. A step is judged by the job that grows the next one."""
-        start = partial(Margins.start, n_classes=data.n_classes)
-        cached, trees = [data.shards(fold).map(start).persist(StorageLevel.MEMORY_AND_DISK)], []
-        try:
-            for step, rule in enumerate(self._rules(data.width, data.n_classes), 1):
-                nodes, (loss, pairs) = _grow_and_measure(cached[-1], rule)
-                if trees:
-                    cached.pop(0).unpersist()
-                    yield Step(trees, loss / data.n_training(fold), pairs)
-                trees = [*trees, nodes]
-                advance = partial(Margins.after, trees=TreeEnsemble.from_nodes(nodes))
-                cached.append(cached[-1].map(advance).persist(StorageLevel.MEMORY_AND_DISK))
-                if step % CHECKPOINT_INTERVAL == 0:
-                    cached[-1].checkpoint()
-            loss, pairs = _add_measures(cached[-1].map(Margins.measure).collect())
-            yield Step(trees, loss / data.n_training(fold), pairs)
-        finally:
-            for shards in cached:
-                shards.unpersist()
-
-    def _boost_by_level(self, data: TrainingData, fold: int) -> Iterator[Step]:
-        """For rows of any number, which stay where they are."""
-        rows, trees = data.rows.selectExpr("*", f"array_repeat(0D, {data.n_classes}) AS margins"), []
-        try:
-            for step, rule in enumerate(self._rules(data.width, data.n_classes), 1):
-                nodes, _ = ClusterGrowth(rule, rule.trees, rule.roots).crown(rows.where(f"fold <> {fold}"))
-                trees = [*trees, nodes]
-                stale, rows = rows, _add_margins(rows, TreeEnsemble.from_nodes(nodes), data.width)
-                rows = (rows if step % CHECKPOINT_INTERVAL else materialize(rows)).persist()
-                loss, pairs = _measure(rows, fold, data.n_classes)
-                stale.unpersist()
-                yield Step(trees, loss, pairs)
-        finally:
-            rows.unpersist()
-
-
-def _add_measures(measures: Iterable[tuple[float, np.ndarray]]) -> tuple[float, np.ndarray]:
-    losses, pairs = zip(*measures)
-    return sum(losses), sum(pairs)
-
-
-def _grow_and_measure(shards: RDD, rule: NewtonRule) -> tuple[pa.Table, tuple[float, np.ndarray]]:
-    """One job: the shards cut out each tree's sample, and a shuffle takes it to the task that grows the tree."""
-
-    def cut(margins: Margins) -> list[tuple]:
-        return [*margins.samples(rule), (_MEASURES, margins.measure())]
-
-    def grow(tree: int, samples: Iterable[Sample]) -> pa.Table:
-        parts, values = zip(*samples)
-        rows = CountMatrix.stack(parts)
-        members = h.Members.of_one_node(np.zeros(len(rows), np.int64), np.vstack(values))
-        return h.grow_trees(h.BinnedRows.of(rows), h.dense_bins(rows), members, range(tree, tree + 1), rule)
-
-    def finish(group: tuple[int, Iterable]) -> tuple:
-        key, parts = group
-        return key, _add_measures(parts) if key == _MEASURES else grow(key, parts)
-
-    results = shards.flatMap(cut).groupByKey(len(rule.trees)).map(finish).collectAsMap()
-    return pa.concat_tables(results[tree] for tree in rule.trees), results[_MEASURES]
-
-
-def _add_margins(rows: DataFrame, trees: TreeEnsemble, width: int) -> DataFrame:
-    def add(features: pa.Array, counts: pa.Array, margins: pa.Array) -> pa.Array:
-        so_far = from_lists(margins)
-        return to_lists(so_far + CountMatrix.from_arrow(features, counts, width).apply(trees.outputs, so_far.shape[1]))
-
-    return rows.withColumn("margins", arrow_function(add, "ARRAY<DOUBLE>")("features", "counts", "margins"))
-
-
-def _measure(rows: DataFrame, fold: int, n_classes: int) -> tuple[float, np.ndarray]:
-    """The mean loss of the training rows, and the confusion matrix of the left-out ones."""
-    loss = -F.log(F.greatest(scores.softmax("margins")[F.col("label")], F.lit(LEAST_PROBABILITY)))
-    groups = rows.groupBy(F.col("fold") == fold, "label", scores.argmax("margins")).agg(F.count("*"), F.sum(loss))
-    left_out, label, predicted, n_rows, losses = (column.to_numpy() for column in groups.toArrow().columns)
-    pairs = np.zeros((n_classes, n_classes), np.int64)
-    pairs[label[left_out], predicted[left_out]] = n_rows[left_out]
-    return float(losses[~left_out].sum() / max(n_rows[~left_out].sum(), 1)), pairs
+    n_estimators: int = 350
+    max_depth: int = 8
+    learning_rate: float = 0.11
+    subsample: float = 0.7
+    colsample_bytree: float = 0.45
+    min_child_weight: float = 1.0
+    gamma: float = 0.0
+    l2_penalty: float = 1.0
+    patience: int | None = 50
+    stop_score: str = "f1_macro"
+
+    def __post_init__(self) -> None:
+        require_score(self.stop_score)
+        if not (self.n_estimators > 0 and 0 < self.max_depth <= MAX_DEPTH and self.l2_penalty > 0):
+            raise ValueError(f"{self} needs trees, a depth from 1 to {MAX_DEPTH} and a positive penalty.")
+
+    @classmethod
+    def fit_all(cls, data: TrainingData, fits: Sequence[tuple[Self, int]]) -> list[Fitted]:
+        """Boost all fits in step, and keep each one's trees up to its best ``stop_score``."""
+        running = boosters = [_Booster(settings, data, fold) for settings, fold in fits]
+        while running:
+            grown = run_tasks(data, [task for booster in running for task in booster.next_trees()])
+            running = [one for one, trees in zip(running, batched(grown, data.n_classes)) if one.goes_on_after(trees)]
+        tables = (data.rows.sparkSession.createDataFrame(pa.concat_tables(one.stopping.model)) for one in boosters)
+        return [Fitted(model_tables(data, cls.kind, own), one.stopping.history) for own, one in zip(tables, boosters)]
+
+
+class _Booster:
+    """One fit between its steps: the trees so far, and the logits that they give the rows of the sample."""
+
+    def __init__(self, settings: BoostedTrees, data: TrainingData, fold: int):
+        self._settings, self._fold, self._sample = settings, fold, data.sample(settings.max_fit_rows)
+        self._logits, self._steps = np.zeros((len(self._sample.value.label), data.n_classes)), []
+        self._probabilities = softmax(self._logits)
+        self.stopping = EarlyStopping(settings.patience, settings.stop_score)
+
+    def next_trees(self) -> list[Callable[[], tuple[pa.Table, np.ndarray]]]:
+        """One task per class, which gives the tree's nodes and what it adds to each row's logit."""
+        n_classes, width = self._logits.shape[1], self._sample.value.rows.width
+        first = len(self._steps) * n_classes
+        rules = (_NewtonRule(self._settings, width, n_classes, first + label) for label in range(n_classes))
+        return [partial(rule.grow, self._sample, self._fold, p) for rule, p in zip(rules, self._probabilities.T)]
+
+    def goes_on_after(self, trees: Sequence[tuple[pa.Table, np.ndarray]]) -> bool:
+        """Add the results of ``next_trees``, and tell whether another step is wanted."""
+        nodes, added = zip(*trees)
+        self._steps = [*self._steps, pa.concat_tables(nodes).combine_chunks()]
+        self._logits += np.transpose(added)
+        self._probabilities = softmax(self._logits)
+        label, left_out = self._sample.value.label, self._sample.value.fold == self._fold
+        losses = -np.log(self._probabilities[~left_out, label[~left_out]].clip(_LEAST_PROBABILITY))
+        pairs = confusion(label[left_out], self._logits[left_out].argmax(axis=1), len(trees))
+        step = Step(self._steps, float(losses.sum() / max(len(losses), 1)), pairs)
+        return self.stopping.goes_on_after(step) and len(self._steps) < self._settings.n_estimators
+
+
+@dataclass(frozen=True)
+class _NewtonRule:
+    """The ``TreeRule`` of one boosted ``tree``. Statistics are gradient and curvature."""
+
+    settings: BoostedTrees
+    width: int
+    n_classes: int
+    tree: int
+    n_stats: int = 2
+
+    @property
+    def max_depth(self) -> int:
+        return self.settings.max_depth
+
+    @cached_property
+    def _subset(self) -> np.ndarray:
+        subset = np.arange(self.width) < max(1, round(self.settings.colsample_bytree * self.width))
+        return np.random.default_rng([self.settings.seed, self.tree]).permutation(subset)
+
+    def grow(self, shared: Broadcast[FitSample], fold: int, probability: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+        """Fit the tree to its share of the training rows. The curvature is doubled, as all classes move at once."""
+        sample, label = shared.value, self.tree % self.n_classes
+        is_drawn = h.mix(self.settings.seed, self.tree, sample.sample_id) / 2**53 < self.settings.subsample
+        row = np.flatnonzero(is_drawn & (sample.fold != fold))
+        p = probability[row]
+        stats = np.stack([p - (sample.label[row] == label), np.maximum(2 * p * (1 - p), _UNIT)], axis=1)
+        members = h.Members(row, np.zeros_like(row), np.zeros_like(row), np.rint(stats / _UNIT).astype(np.int64))
+        nodes = h.grow_trees(sample.coded, sample.dense, members, range(self.tree, self.tree + 1), self)
+        return nodes, TreeEnsemble.from_nodes(nodes).outputs(sample.dense)[:, label]
+
+    def usable(self, trees: np.ndarray) -> np.ndarray:
+        return np.broadcast_to(self._subset, (len(trees), self.width))
+
+    def tried(self, level: h.Level) -> np.ndarray:
+        divisible = self.cover(level.totals) >= 2 * self.settings.min_child_weight
+        return self._subset & divisible[:, None]
+
+    def gain(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        def worth(totals: np.ndarray) -> np.ndarray:
+            return (totals[:, 0] * _UNIT) ** 2 / (self.cover(totals) + self.settings.l2_penalty)
+
+        allowed = np.minimum(low[:, 1], high[:, 1]) >= max(self.settings.min_child_weight / _UNIT, 1)
+        return allowed * (worth(low) + worth(high) - worth(low + high) - max(self.settings.gamma, _UNIT))
+
+    def cover(self, totals: np.ndarray) -> np.ndarray:
+        return totals[:, 1] * _UNIT
+
+    def leaf_scores(self, level: h.Level) -> np.ndarray:
+        newton_step = -level.totals[:, 0] * _UNIT / (self.cover(level.totals) + self.settings.l2_penalty)
+        own_class = np.arange(self.n_classes) == self.tree % self.n_classes
+        return np.where(own_class, self.settings.learning_rate * newton_step[:, None], 0.0)

@@ -1,29 +1,29 @@
-"""Multilayer perceptrons, fitted with minibatch Adam on shards whose weights are averaged after each epoch.
-
-This is iterative parameter mixing (McDonald, Hall and Mann, NAACL 2010). An epoch is one Spark job that
-moves weights but no rows, and a lost task is simply run again.
-"""
+"""Multilayer perceptrons, fitted with minibatch Adam."""
 
 import math
-import operator
-from collections.abc import Callable, Iterator
-from contextlib import closing
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from typing import ClassVar, NamedTuple, Self
+from typing import ClassVar, Self
 
 import numpy as np
-from pyspark import Broadcast, StorageLevel
+from pyspark import Broadcast
 
-from callgram.functions.draws import SEED
 from callgram.models.network import ACTIVATIONS, Layer, Network, Scaler, softmax
-from callgram.operators.features import count_limits
-from callgram.training.data import Block, TrainingData
-from callgram.training.learner import Fitted, Step, confusion, model_tables, require_score, stop_early
-
-# The shards' weights are summed in a tree of merges with about this many inputs each.
-MERGE_FAN_IN = 16
+from callgram.operators.features import count_limits_by
+from callgram.training.data import FitSample, TrainingData
+from callgram.training.learner import (
+    Fitted,
+    Learner,
+    Progress,
+    Step,
+    confusion,
+    model_tables,
+    require_score,
+    run_tasks,
+    stop_early,
+)
 
 # Adam's usual decay rates and guard against division by zero.
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
@@ -33,7 +33,7 @@ _NEGLIGIBLE_ERROR, _NEGLIGIBLE_MOMENT = 1e-12, 1e-30
 
 
 @dataclass(frozen=True)
-class Perceptron:
+class Perceptron(Learner):
     """Settings of a network with ``num_layers`` hidden layers of ``hidden_dim`` units."""
 
     kind: ClassVar[str] = "net"
@@ -47,7 +47,6 @@ class Perceptron:
     epochs: int = 400
     patience: int | None = 50
     stop_score: str = "f1_macro"
-    seed: int = SEED
 
     def __post_init__(self) -> None:
         require_score(self.stop_score)
@@ -56,29 +55,20 @@ class Perceptron:
         if not (self.num_layers > 0 and self.epochs > 0 and 0 <= self.dropout_rate < 1):
             raise ValueError(f"{self} needs a hidden layer, an epoch and a dropout rate below 1.")
 
-    def fit(self, data: TrainingData, fold: int) -> Fitted:
-        """Scale by and fit on all folds but one, and keep the epoch with the best ``stop_score`` on that one."""
-        limits = count_limits(data.rows.where(f"fold <> {fold}"), data.space.vocabulary)
-        descent = _Descent(self, Scaler(*np.array(limits, np.float64)), data.n_classes)
-        with closing(_epochs_on_cluster(descent, data, fold)) as epochs:
-            network, history = stop_early(epochs, self.patience, self.stop_score)
-        return Fitted(model_tables(data, self.kind, network), history)
-
-    def voters(self, n_classes: int) -> list[Callable[[Block], np.ndarray]]:
-        """A single voter, whose block is its only shard."""
-
-        def vote(block: Block) -> np.ndarray:
-            descent = _Descent(self, _training_range(block), n_classes)
-            network, _ = stop_early(_epochs_in_task(descent, block), self.patience, self.stop_score)
-            return block.rows.apply(network.outputs, n_classes, block.left_out)
+    @classmethod
+    def fit_all(cls, data: TrainingData, fits: Sequence[tuple[Self, int]]) -> list[Fitted]:
+        """Scale by the ranges of all training rows, and keep the epoch with the best ``stop_score``.
 
-        return [vote]
-
-
-def _training_range(block: Block) -> Scaler:
-    ends = [end for _, values in block.rows.blocks(where=~block.left_out) for end in (values.min(0), values.max(0))]
-    ends = np.array(ends or [np.zeros(block.rows.width)])
-    return Scaler(ends.min(axis=0), ends.max(axis=0))
+        Each step of Adam needs the one before it, so a fit is one task.
+        """
+        limits = count_limits_by(data.rows, "fold", data.width)
+        tasks = []
+        for settings, fold in fits:
+            others = np.array([own for one, own in limits.items() if one != fold] or np.zeros((1, 2, data.width)))
+            descent = _Descent(settings, Scaler(others[:, 0].min(axis=0), others[:, 1].max(axis=0)), data.n_classes)
+            tasks.append(partial(descent.fit, data.sample(settings.max_fit_rows), fold))
+        results = run_tasks(data, tasks, waves=len(tasks))
+        return [Fitted(model_tables(data, cls.kind, network), history) for network, history in results]
 
 
 @dataclass(frozen=True)
@@ -99,32 +89,33 @@ class _Descent:
         matrices = (part.reshape(n_in + 1, n_out) for part, (n_in, n_out) in zip(parts, self._shapes))
         return tuple(Layer(matrix[:-1], matrix[-1]) for matrix in matrices)
 
-    def start(self) -> np.ndarray:
-        random = np.random.default_rng(self.settings.seed)
-        flat = np.concatenate([random.uniform(-1, 1, (n_in + 1) * n_out) / n_in**0.5 for n_in, n_out in self._shapes])
-        return np.stack([flat, 0 * flat, 0 * flat], dtype=np.float32)
+    def fit(self, sample: Broadcast[FitSample], fold: int) -> tuple[Network, list[Progress]]:
+        return stop_early(self._epochs(sample.value, fold), self.settings.patience, self.settings.stop_score)
 
-    def network(self, state: np.ndarray) -> Network:
-        return Network(self.scaler, self._layers(state[0].astype(np.float64)), self.settings.activation)
-
-    def judge(self, state: np.ndarray, block: Block) -> np.ndarray:
-        """The confusion matrix of the block's left-out rows."""
-        logits = block.rows.apply(self.network(state).outputs, self.n_classes, block.left_out)
-        return confusion(block.label[block.left_out], logits.argmax(axis=1), self.n_classes)
-
-    def run_epoch(self, state: np.ndarray, block: Block, epoch: int) -> float:
-        """Pass once over the block's training rows, updating ``state``; return their summed loss."""
-        random = np.random.default_rng([self.settings.seed, epoch, abs(int(block.sample_id[0]))])
-        order, size = random.permutation(np.flatnonzero(~block.left_out)), self.settings.batch_size
+    def _epochs(self, sample: FitSample, fold: int) -> Iterator[Step]:
+        random, left_out = np.random.default_rng(self.settings.seed), sample.fold == fold
+        flat = np.concatenate([random.uniform(-1, 1, (n_in + 1) * n_out) / n_in**0.5 for n_in, n_out in self._shapes])
+        state = np.stack([flat, 0 * flat, 0 * flat], dtype=np.float32)
+        for epoch in range(self.settings.epochs):
+            loss = self._run_epoch(state, sample, random.permutation(np.flatnonzero(~left_out)), epoch, random)
+            network = Network(self.scaler, self._layers(state[0].astype(np.float64)), self.settings.activation)
+            predicted = sample.rows.apply(network.outputs, self.n_classes, left_out).argmax(axis=1)
+            yield Step(network, loss, confusion(sample.label[left_out], predicted, self.n_classes))
+
+    def _run_epoch(
+        self, state: np.ndarray, sample: FitSample, order: np.ndarray, epoch: int, random: np.random.Generator
+    ) -> float:
+        """Pass once over the rows in ``order``, updating ``state``; return their mean loss."""
+        size = self.settings.batch_size
         lowest, span = self.scaler.lowest.astype(np.float32), self.scaler.span.astype(np.float32)
         gradient, loss, starts = np.empty_like(state[0]), 0.0, range(0, len(order), size)
         layers, slopes = self._layers(state[0]), self._layers(gradient)
         for step, start in enumerate(starts, epoch * len(starts) + 1):
             batch = order[start : start + size]
-            inputs = (block.rows.dense(batch, np.float32) - lowest) / span
-            loss += self._backpropagate(layers, slopes, inputs, block.label[batch], random)
+            inputs = (sample.rows.dense(batch, np.float32) - lowest) / span
+            loss += self._backpropagate(layers, slopes, inputs, sample.label[batch], random)
             self._update(state, gradient, step)
-        return loss
+        return loss / max(len(order), 1)
 
     def _backpropagate(
         self,
@@ -172,47 +163,3 @@ class _Descent:
             weights -= work
         if step % 64 == 0:
             state[1:] *= np.abs(state[1:]) > _NEGLIGIBLE_MOMENT
-
-
-def _epochs_in_task(descent: _Descent, block: Block) -> Iterator[Step]:
-    state = descent.start()
-    for epoch in range(descent.settings.epochs):
-        loss = descent.run_epoch(state, block, epoch) / max((~block.left_out).sum(), 1)
-        yield Step(descent.network(state), loss, descent.judge(state, block))
-
-
-class _ShardResult(NamedTuple):
-    """What shards give back after an epoch. The state and loss are weighted by their share of the rows."""
-
-    state: np.ndarray
-    loss: float
-    pairs: np.ndarray
-
-    def add(self, other: Self) -> Self:
-        return _ShardResult(*map(operator.add, self, other))
-
-
-def _epochs_on_cluster(descent: _Descent, data: TrainingData, fold: int) -> Iterator[Step]:
-    """Each job judges the weights that it starts from and then trains on, so one job per epoch does both."""
-    shards, n_training = data.shards(fold).persist(StorageLevel.MEMORY_AND_DISK), data.n_training(fold)
-    merge_depth = max(1, math.ceil(math.log(shards.getNumPartitions(), MERGE_FAN_IN)))
-
-    def run_shard(start: Broadcast, epoch: int, block: Block) -> _ShardResult:
-        own = start.value.copy()
-        pairs = descent.judge(own, block)
-        loss = descent.run_epoch(own, block, epoch) if epoch < descent.settings.epochs else 0.0
-        own *= (~block.left_out).sum() / n_training
-        return _ShardResult(own, loss / n_training, pairs)
-
-    try:
-        last = _ShardResult(descent.start(), 0.0, 0)
-        for epoch in range(descent.settings.epochs + 1):
-            start = shards.context.broadcast(last.state)
-            results = shards.map(partial(run_shard, start, epoch))
-            mixed = results.treeReduce(_ShardResult.add, merge_depth)
-            start.destroy()
-            if epoch:
-                yield Step(descent.network(last.state), last.loss, mixed.pairs)
-            last = mixed
-    finally:
-        shards.unpersist()

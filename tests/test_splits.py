@@ -75,7 +75,7 @@ def test_blocks_of_a_large_class_agree_on_uniform_draws():
     sizes = np.array([20_000, 3 * splits.BAG_BLOCK_ROWS + 5, 6_000])
     positions = np.arange(sizes[1])
     parts = np.array_split(positions, 7)
-    draws = np.vstack([splits.bag_draws(np.ones(len(part), int), part, sizes, range(100), seed=1) for part in parts])
+    draws = np.vstack([splits.Bagging().draws(np.ones_like(part), part, sizes, range(100), seed=1) for part in parts])
     assert (draws.sum(axis=0) == 6_000).all()
     per_row = draws.sum(axis=1)
     assert per_row.var() == pytest.approx(per_row.mean(), rel=0.1)
@@ -83,6 +83,25 @@ def test_blocks_of_a_large_class_agree_on_uniform_draws():
     assert abs(np.corrcoef(draws[:, 0], draws[:, 1])[0, 1]) < 0.05
 
 
+@pytest.mark.parametrize(
+    ("strategy", "quotas"),
+    [("not majority", [9, 5, 5]), ("not minority", [5, 5, 5]), ("majority", [5, 7, 5]), ("all", [5, 5, 5])],
+)
+def test_kinds_of_bags(strategy, quotas):
+    sizes = np.array([9_000, 7_000, 5_000])
+    labels, positions = np.repeat(range(3), sizes), np.concatenate(list(map(np.arange, sizes)))
+    without, replaced, resampled = (
+        splits.Bagging(strategy, *options).draws(labels, positions, sizes, range(20), seed=1)
+        for options in ((False, False), (True, False), (False, True))
+    )
+    for draws in (without, replaced):
+        assert all((draws[labels == label].sum(axis=0) == 1_000 * quota).all() for label, quota in enumerate(quotas))
+    assert without.max() == 1 < replaced.max()
+    assert (replaced[labels == 2].max() == 1) == (strategy in ("not minority", "majority"))
+    assert (resampled.sum(axis=0) == 1_000 * sum(quotas)).all()
+    assert (resampled > 0).sum(axis=0) == pytest.approx(632 * sum(quotas), rel=0.02)
+
+
 @pytest.mark.parametrize(
     "draw", [splits.stratified_folds, splits.stratified_holdout, splits.stratified_sample, splits.balanced_bags]
 )

@@ -78,6 +78,22 @@ def test_later_proposals_move_towards_good_trials():
     assert fmean(map(distance, later)) < fmean(map(distance, first)) / 2
 
 
+@pytest.mark.parametrize(
+    ("kind", "narrowed"),
+    [
+        ("forest", {"n_estimators": (25,)}),
+        ("boosted", {"n_estimators": (12,), "max_depth": (6, 8)}),
+        ("net", {"epochs": (15,), "learning_rate": (0.003, 0.01), "batch_size": (64,), "hidden_dim": (128,)}),
+    ],
+)
+def test_a_short_search_of_each_kind_finds_a_model_that_learns(spark, small_dir, work_dir, kind, narrowed):
+    search = replace(SEARCHES[kind], choices=SEARCHES[kind].choices | narrowed, n_trials=2)
+    study = tuning.tune(sequences(spark, small_dir), search, work_dir).collect()
+    (best,) = (trial for trial in study if trial.is_best)
+    assert best.value == max(trial.value for trial in study) >= 0.5
+    assert all(json.loads(trial.params).keys() == search.choices.keys() and len(trial.fold_f1) == 5 for trial in study)
+
+
 def test_a_stopped_search_continues_to_the_same_study(spark, tiny_dir, tmp_path, monkeypatch):
     samples = sequences(spark, tiny_dir)
     search = replace(SEARCHES["forest"], learner=BalancedForest(n_estimators=3), n_trials=12)
