@@ -44,9 +44,14 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
 
 
 def collect_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> pa.Table | None:
-    """The whole table if it is small enough to send to every executor, else ``None``."""
-    table = rows.limit(limit + 1).toArrow()
-    return table if table.num_rows <= limit and table.nbytes <= BROADCAST_BYTES else None
+    """The whole table if it is small enough to send to every executor, else ``None``.
+
+    Rows and bytes are measured on the executors, so nothing of a table that is too large reaches this process.
+    """
+    row = F.struct("*")
+    is_small = (F.count("*") <= limit) & (F.coalesce(F.sum(F.octet_length(F.to_json(row))), F.lit(0)) <= BROADCAST_BYTES)
+    packed = rows.limit(limit + 1).agg(F.when(is_small, F.collect_list(row)).alias("rows")).toArrow()["rows"][0]
+    return pa.Table.from_struct_array(packed.values) if packed.is_valid else None
 
 
 def lookup(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:

@@ -1,12 +1,12 @@
 """Jobs that turn raw feeds into cleaned sources, and cleaned sources into the training data set.
 
-Each job publishes one output that holds its result as CSV in ``rows`` and its reports as Parquet tables
-beside it. It returns the rows as read back from those files.
+Each job publishes one output that holds its result as the Parquet ``table``, which it returns and later
+stages read. The CSV export ``rows`` and the reports beside it are made from that table.
 """
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from callgram.errors import DataQualityError
 from callgram.execution import local_table, materialize, together
@@ -14,7 +14,7 @@ from callgram.operators import call_counts as wide
 from callgram.operators import imports, traces
 from callgram.operators.cleaning import CleaningRules, DatasetCleaning, unite
 from callgram.operators.source_stats import source_report
-from callgram.sources.csv_files import load_dataset, read_csv, write_csv
+from callgram.sources.csv_files import write_csv
 from callgram.sources.outputs import Existing, publish, write_tables
 
 IMPORT_SOURCE = "row_id BIGINT, api STRING, class STRING"
@@ -25,13 +25,26 @@ DATASET = "source STRING, source_id BIGINT, api STRING, class STRING, api_count
 log = logging.getLogger(__name__)
 
 
+def _table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{folder}/table")
+
+
+def _write_table(rows: DataFrame, folder: str) -> DataFrame:
+    write_tables(folder, table=rows)
+    return _table(rows.sparkSession, folder, rows.schema.toDDL())
+
+
 def _write_source(name: str, rows: DataFrame, folder: str, **reports: DataFrame) -> None:
-    """Write a cleaned source, its description and further reports side by side."""
+    """Write a cleaned source, its export, its description and further reports side by side."""
     spark = rows.sparkSession
 
     def write_and_describe() -> None:
-        write_csv(rows, f"{folder}/rows")
-        write_tables(folder, report=source_report({name: read_csv(spark, f"{folder}/rows", rows.schema)}))
+        table = _write_table(rows, folder)
+        together(
+            spark,
+            lambda: write_csv(table, f"{folder}/rows"),
+            lambda: write_tables(folder, report=source_report({name: table})),
+        )
 
     together(spark, write_and_describe, lambda: write_tables(folder, **reports))
 
@@ -61,7 +74,7 @@ def prepare_import_source(
 
     def write(folder: str) -> None:
         containment = check_containment(import_lists, strict)
-        first = imports.first_submissions(import_lists)
+        first = materialize(imports.first_submissions(import_lists))
         _write_source(
             "imports",
             first.select("row_id", "api", "class"),
@@ -72,8 +85,7 @@ def prepare_import_source(
             ),
         )
 
-    publish(spark, path, write, existing)
-    return load_dataset(spark, path, IMPORT_SOURCE)
+    return _table(spark, publish(spark, path, write, existing), IMPORT_SOURCE)
 
 
 def prepare_trace_source(
@@ -86,8 +98,7 @@ def prepare_trace_source(
         rejected = traces.delivery_alignment(trace_lines, trace_labels).where("NOT aligned").drop("aligned")
         _write_source("traces", traces.labelled_traces(trace_lines, trace_labels), folder, quarantine=rejected)
 
-    publish(spark, path, write, existing)
-    return load_dataset(spark, path, TRACE_SOURCE)
+    return _table(spark, publish(spark, path, write, existing), TRACE_SOURCE)
 
 
 def prepare_count_source(
@@ -115,8 +126,7 @@ def prepare_count_source(
             row_counts=wide.row_counts(call_counts),
         )
 
-    publish(spark, path, write, existing)
-    return load_dataset(spark, path, COUNT_SOURCE)
+    return _table(spark, publish(spark, path, write, existing), COUNT_SOURCE)
 
 
 def prepare_dataset(
@@ -153,9 +163,8 @@ def prepare_dataset(
         check = local_table(spark, [(rules.expected_classes, found)], "expected BIGINT, found BIGINT")
         together(
             spark,
-            lambda: write_csv(cleaning.rows(), f"{folder}/rows"),
+            lambda: write_csv(_write_table(cleaning.rows(), folder), f"{folder}/rows"),
             lambda: write_tables(folder, audit_log=cleaning.audit_log(), class_check=check),
         )
 
-    publish(spark, f"{work_dir}/dataset", write, existing)
-    return load_dataset(spark, f"{work_dir}/dataset", DATASET)
+    return _table(spark, publish(spark, f"{work_dir}/dataset", write, existing), DATASET)

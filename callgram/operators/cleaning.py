@@ -78,14 +78,14 @@ def class_distribution(sources: Mapping[str, DataFrame], rules: CleaningRules =
 class DatasetCleaning:
     """The cleaning of united sources, with its result and its audit log.
 
-    One pass reduces the rows to a profile with a count per class and length. Class sizes, length limits
-    and the row counts of every stage follow from that profile, so no sequence is ever shuffled by class.
+    The rows are cleaned once, and reduced to a profile with a count per class and length. Class sizes, length
+    limits and the row counts of every stage follow from that profile, so no sequence is ever shuffled by class.
     """
 
     def __init__(self, united: DataFrame, rules: CleaningRules = CleaningRules()):
         self._rules = rules
         lowered = united.withColumns({"class": F.lower("class"), "raw_api": F.col("api")})
-        self._cleaned = clean_sequences(lowered, rules.mangled_prefixes)
+        self._cleaned = materialize(clean_sequences(lowered, rules.mangled_prefixes))
         profile = materialize(
             self._cleaned.groupBy("class", "api_count")
             .agg(F.expr("count(*) AS n"), F.expr("sum(removed) AS removed"))

@@ -5,13 +5,14 @@ are cut into slices. Of the reports before it a slice needs only the middle ones
 move a median by no more places than it has trials.
 """
 
-from collections.abc import Callable, Iterator
-from itertools import accumulate
+import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callgram.execution import Batches, arrow_schema, map_batches, materialize
+from callgram.execution import Batches, arrow_schema, map_batches, map_groups, materialize
 from callgram.functions import scores
 from callgram.operators.joins import salted_join
 from callgram.operators.pruning import TOLERANCE, MedianPruner, PruningRule
@@ -19,7 +20,8 @@ from callgram.operators.ranking import with_position
 
 SLICE_TRIALS = 100_000
 
-Judge = Callable[[MedianPruner, dict], Iterator[tuple]]
+_OUTCOME_COLUMNS = "trial_id BIGINT, study_id BIGINT, outcome STRING, pruned_step INT, value DOUBLE"
+_STEP_COLUMNS = "trial_id BIGINT, step INT, reported DOUBLE, best DOUBLE, n_peers BIGINT, median DOUBLE"
 
 
 def _sliced(trials: DataFrame, size: int) -> tuple[DataFrame, bool]:
@@ -73,11 +75,9 @@ def _inherited(peers: DataFrame, size: int) -> DataFrame:
     return n_peers.unionByName(middles, allowMissingColumns=True)
 
 
-def _judge_slices(
-    trials: DataFrame, inherited: DataFrame | None, rule: PruningRule, judge: Judge, ddl: str
-) -> DataFrame:
-    """Call ``judge`` for the trials of each slice in start order, with a pruner that knows what came before."""
-    names = arrow_schema(ddl).names
+def _replay_slices(trials: DataFrame, inherited: DataFrame | None, rule: PruningRule) -> DataFrame:
+    """Judge the trials of each slice in start order. Each outcome decides the next trial's peers, so this is a loop."""
+    names = arrow_schema(_OUTCOME_COLUMNS).names
 
     def run(batches: Batches) -> Iterator[dict]:
         current, pruner = None, None
@@ -87,7 +87,7 @@ def _judge_slices(
                 if (row["study_id"], row["slice"]) != current:
                     current, pruner = (row["study_id"], row["slice"]), MedianPruner(rule)
                 if row["trial_id"] is not None:
-                    verdicts.extend(judge(pruner, row))
+                    verdicts.extend(_judge_outcome(pruner, row))
                 elif row["step"] is not None:
                     pruner.add_report(row["step"], row["report"])
                 else:
@@ -97,22 +97,46 @@ def _judge_slices(
 
     rows = trials if inherited is None else trials.unionByName(inherited, allowMissingColumns=True)
     ordered = rows.repartition("study_id", "slice").sortWithinPartitions("study_id", "slice", "trial_id")
-    return map_batches(ordered, run, ddl)
+    return map_batches(ordered, run, _OUTCOME_COLUMNS)
 
 
-def _judge_steps(pruner: MedianPruner, trial: dict) -> Iterator[tuple]:
-    for step, (report, best) in enumerate(zip(trial["reports"], accumulate(trial["reports"], max))):
-        yield trial["trial_id"], step, report, best, pruner.n_peers, pruner.median(step), pruner.prunes(step, best)
-    if trial["state"] == "COMPLETE":
-        pruner.add_peer(trial["reports"])
+def _with_medians(steps: pa.Table) -> dict:
+    """Give each step the median of the earlier ``report`` values of its study, slice and step."""
+    keys = ["study_id", "slice", "step"]
+    steps = steps.sort_by([(name, "ascending") for name in (*keys, "trial_id")], null_placement="at_start")
+    reports = steps.select([*keys, "report"]).to_pandas()
+    reports["earlier"] = reports.groupby(keys)["report"].shift()
+    medians = reports.groupby(keys)["earlier"].expanding().median().to_numpy()
+    judged = steps.append_column("median", pa.array(medians, from_pandas=True)).filter(steps["trial_id"].is_valid())
+    return dict(zip(judged.column_names, judged.columns))
 
 
 def median_pruning(trials: DataFrame, rule: PruningRule = PruningRule(), slice_trials: int = SLICE_TRIALS) -> DataFrame:
     """For every step of every trial, whether it would be pruned against the earlier trials stored as complete."""
     sliced, is_cut = _sliced(trials, slice_trials)
     inherited = _inherited(sliced.where("state = 'COMPLETE'"), slice_trials) if is_cut else None
-    ddl = "trial_id BIGINT, step INT, reported DOUBLE, best DOUBLE, n_peers BIGINT, median DOUBLE, prune BOOLEAN"
-    return _judge_slices(sliced, inherited, rule, _judge_steps, ddl)
+
+    def with_inherited(rows: DataFrame, *columns: str) -> DataFrame:
+        if inherited is None:
+            return rows
+        return rows.unionByName(inherited.select("study_id", "slice", *columns).dropna(), allowMissingColumns=True)
+
+    before = "PARTITION BY study_id, slice ORDER BY trial_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    steps = (
+        with_inherited(sliced.selectExpr("*", "bigint(state = 'COMPLETE') AS n_peers"), "n_peers")
+        .withColumn("n_peers", F.expr(f"coalesce(sum(n_peers) OVER ({before}), 0)"))
+        .selectExpr("*", "posexplode(reports) AS (step, reported)")
+        .selectExpr(
+            "* EXCEPT (reports, state)",
+            "array_max(slice(reports, 1, step + 1)) AS best",
+            "if(state = 'COMPLETE', reported, NULL) AS report",
+        )
+    )
+    n_lots = max(math.ceil(trials.count() / slice_trials), trials.sparkSession.sparkContext.defaultParallelism)
+    lot = F.expr(f"pmod(xxhash64(study_id, slice, step), {n_lots})")
+    judged = map_groups(with_inherited(steps, "step", "report").withColumn("lot", lot), ["lot"], _with_medians, _STEP_COLUMNS)
+    may_prune = f"step >= {rule.warmup_steps} AND n_peers >= {rule.min_peers}"
+    return judged.selectExpr("*", f"{may_prune} AND coalesce(median - best > {TOLERANCE}, false) AS prune")
 
 
 def _judge_outcome(pruner: MedianPruner, trial: dict) -> Iterator[tuple]:
@@ -133,12 +157,11 @@ def pruning_replay(trials: DataFrame, rule: PruningRule = PruningRule(), slice_t
     outcomes of the previous pass until nothing changes. Each pass settles at least one more slice for good.
     """
     sliced, unsettled = _sliced(trials, slice_trials)
-    ddl = "trial_id BIGINT, study_id BIGINT, outcome STRING, pruned_step INT, value DOUBLE"
-    outcomes = _judge_slices(sliced, None, rule, _judge_outcome, ddl)
+    outcomes = _replay_slices(sliced, None, rule)
     outcomes = materialize(outcomes) if unsettled else outcomes
     while unsettled:
         peers = sliced.join(outcomes.where("outcome = 'COMPLETE'"), "trial_id", "left_semi")
-        revised = materialize(_judge_slices(sliced, _inherited(peers, slice_trials), rule, _judge_outcome, ddl))
+        revised = materialize(_replay_slices(sliced, _inherited(peers, slice_trials), rule))
         outcomes, unsettled = revised, not revised.subtract(outcomes).isEmpty()
     return outcomes
 

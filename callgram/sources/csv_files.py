@@ -2,7 +2,8 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callgram.errors import MissingInputError
@@ -18,24 +19,38 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Marks a folder in which every line is one record, so that its files can be split between tasks.
+SPLITTABLE_MARKER = "_ONE_RECORD_PER_LINE"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files, one per partition."""
-    rows.write.options(**_DIALECT, lineSep="\n").csv(path)
+    """Write a new folder of CSV files, one per partition, and mark it as splittable if no value gets in the way."""
+    values = F.concat_ws(",", *(rows[name].cast("string") for name in rows.columns))
+    # Read line by line, a value with a line break would be cut, and a blank record skipped.
+    seen, awkward = Observation(), values.contains("\n") | values.contains("\r") | ~values.rlike(r"[^\x00-\x20]")
+    rows.observe(seen, F.count_if(awkward).alias("n")).write.options(**_DIALECT, lineSep="\n").csv(path)
+    if not seen.get["n"]:
+        filesystem.write_bytes(rows.sparkSession, f"{path}/{SPLITTABLE_MARKER}")
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | StructType | None, line_end: str | None = "\n"
+    spark: SparkSession,
+    path: str,
+    schema: str | StructType | None,
+    line_end: str | None = "\n",
+    splittable: bool = False,
 ) -> DataFrame:
     """Read CSV whose header has to match ``schema``; without one, all columns are text.
 
-    ``line_end=None`` detects the line ending, for files from elsewhere.
+    ``line_end=None`` detects the line ending, for files from elsewhere. Values may hold line breaks, so a file
+    is read by one task, unless its folder is marked as splittable or the caller knows it to be ``splittable``.
     """
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"No CSV data was found at '{path}'.")
+    splittable = splittable or SPLITTABLE_MARKER in filesystem.children(spark, path)
     # Spark also reads a quoted value that equals its null marker as null, so the marker must match no value.
     reader = spark.read.options(
-        **_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=uuid.uuid4().hex
+        **_DIALECT, multiLine=not splittable, enforceSchema=False, mode="FAILFAST", nullValue=uuid.uuid4().hex
     )
     return reader.csv(path, schema=schema, lineSep=line_end)
 

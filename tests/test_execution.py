@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import callgram
 from callgram.errors import TooLargeError
-from callgram.execution import collect_bounded, local_table, lookup
+from callgram.execution import collect_bounded, collect_if_small, local_table, lookup
 from callgram.operators.joins import salted_join
 from callgram.operators.ranking import top_per_group, with_position
 from callgram.session import scratch_folder
@@ -37,6 +37,12 @@ def test_a_lookup_is_broadcast_only_within_its_bound(spark, capsys, limit, broad
     assert joined.count() == 10
 
 
+def test_a_few_wide_rows_are_not_small(spark, monkeypatch):
+    monkeypatch.setattr("callgram.execution.BROADCAST_BYTES", 1_000)
+    narrow, wide = (collect_if_small(spark.range(3).selectExpr(f"repeat('x', {n}) AS text")) for n in (10, 500))
+    assert (narrow.num_rows, wide) == (3, None)
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None)
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
