@@ -10,6 +10,8 @@ from inspect import getmembers, isfunction
 from pyspark.sql import DataFrame, SparkSession
 
 from callgram.errors import DataQualityError, MissingInputError, OutputExistsError, TooLargeError
+from callgram.explain.counterfactuals import Margin
+from callgram.explain.picks import PICKS_PER_CLASS, Selection
 from callgram.jobs import preparation, runs, training, tuning
 from callgram.models.bundle import load_bundle
 from callgram.plans import attributions, evaluation, explanations, features, scoring, stored_files, streams
@@ -71,8 +73,10 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     learner = _configured(LEARNERS[options.model](), options.settings)
     samples = None if set(options.stages) == {"explain"} else _samples(spark, options)
+    margin = None if options.margin is None else Margin(options.margin, raw=options.model == "net")
+    how = runs.Explaining(Selection(options.ids, options.picks or None), margin, options.rerun)
     results = runs.run_classifier(
-        spark, samples, learner, options.work, options.stages, options.method, options.ids, existing=options.existing
+        spark, samples, learner, options.work, options.stages, options.method, how, existing=options.existing
     )
     if results.explanation is not None:
         return results.explanation
@@ -131,6 +135,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stages", nargs="+", choices=runs.STAGES, default=runs.STAGES)
     run.add_argument("--method", choices=runs.METHODS, default="shapley")
     run.add_argument("--ids", nargs="+", type=int, help="samples to find rules or counterfactuals for")
+    run.add_argument("--picks", type=int, default=PICKS_PER_CLASS, help="samples per class to explain; 0 for all")
+    run.add_argument("--margin", type=float, help="lead that a counterfactual's class needs; in logits for the net")
+    run.add_argument("--rerun", action="store_true", help="validate and report stored counterfactuals again")
     tune.add_argument("--trials", type=int)
     query.add_argument("name", choices=available_queries(), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="folder with the standard tables")

@@ -1,7 +1,7 @@
 """Errors that the jobs raise on purpose."""
 
 # What the search for one explanation may run into. It is logged for that sample, and the others go on.
-SEARCH_FAILURES = (ArithmeticError, LookupError, ValueError)
+SEARCH_FAILURES = (ArithmeticError, LookupError, TypeError, ValueError)
 
 
 class MissingInputError(FileNotFoundError):

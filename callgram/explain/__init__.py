@@ -1,6 +1,6 @@
 """Shapley attributions, anchor rules and counterfactuals.
 
 The explainers take *predictions*: one row per model and sample, with the columns ``model``, ``sample_id``,
-``class``, ``held_out``, ``features``, ``counts`` and ``predicted``. ``predict_per_model`` makes them from
-sequences, and ``Bundle.predictions`` from a saved bundle.
+``class``, ``held_out``, ``features``, ``counts`` and ``predicted``. ``Predictions`` makes them from sequences,
+or from the counts in a saved bundle.
 """

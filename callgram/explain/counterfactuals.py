@@ -1,31 +1,38 @@
-"""Counterfactuals: a few whole-number count changes that make a model predict another class."""
+"""Counterfactuals: a few whole-number count changes that make a model predict another class.
 
-from collections.abc import Iterator, Sequence
+The training rows are read for two bounded summaries only: each feature's range, and a few rows that already
+convince the model. After that every sample is searched where it lies, so any number of them can be explained.
+"""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callgram.errors import SEARCH_FAILURES
-from callgram.execution import Batches, arrow_schema, map_batches, materialize, spread, together
-from callgram.explain.prototypes import neighbours
+from callgram.errors import SEARCH_FAILURES, DataQualityError
+from callgram.execution import Batches, arrow_schema, map_batches, spread, together
+from callgram.explain.picks import of_model
 from callgram.functions.scores import format_scores
 from callgram.models.classifier import Classifier
-from callgram.models.counts import COUNT_COLUMNS, CountMatrix
-from callgram.models.scoring import score_counts
-from callgram.operators.features import count_limits
+from callgram.models.counts import COUNT_COLUMNS, CountMatrix, dense_row, variants
+from callgram.models.scoring import per_vocabulary
+from callgram.operators.features import count_limits_by
+from callgram.operators.ranking import top_per_group
 
 CHANGES_TYPE = "ARRAY<STRUCT<feature INT, term STRING, old_count BIGINT, new_count BIGINT>>"
-COUNTERFACTUAL_COLUMNS = f"""
-    model STRING, class STRING, sample_id BIGINT, status STRING, message STRING, changes {CHANGES_TYPE},
-    cf_class STRING, cf_probabilities ARRAY<DOUBLE>, report STRING"""
 
-_SEARCH_COLUMNS = f"""
-    model STRING, class STRING, sample_id BIGINT, failure STRING, original_probabilities ARRAY<DOUBLE>,
-    changes {CHANGES_TYPE}, {COUNT_COLUMNS}"""
+_PICK_COLUMNS = "model STRING, class STRING, sample_id BIGINT"
+_VERDICT_COLUMNS = f"""
+    status STRING, message STRING, changes {CHANGES_TYPE}, cf_class STRING, cf_probabilities ARRAY<DOUBLE>,
+    cf_lead DOUBLE"""
+COUNTERFACTUAL_COLUMNS = f"{_PICK_COLUMNS}, {_VERDICT_COLUMNS}, report STRING"
+
+# So many convincing training rows are kept per model and class, for samples on which the greedy search stalls.
+EXEMPLARS = 8
 
 # The layout of a counterfactual report: its head, and the block for each changed feature.
 _REPORT_HEAD = """\
@@ -52,142 +59,200 @@ def report_text() -> Column:
     return F.concat(head, F.array_join(blocks, ""))
 
 
-def list_changes(model: Classifier, old: np.ndarray, new: np.ndarray) -> list[tuple]:
-    """Where two dense rows differ, as entries of ``changes``."""
-    return [(i, model.vocabulary.terms[i], int(old[i]), int(new[i])) for i in np.flatnonzero(old != new).tolist()]
+def list_changes(model: Classifier, old: np.ndarray, new: np.ndarray) -> pa.ListArray:
+    """Where two blocks of dense rows differ, as one list of ``changes`` per row."""
+    row, feature = np.nonzero(old != new)
+    counts = (side[row, feature].astype(np.int64) for side in (old, new))
+    names = ["feature", "term", "old_count", "new_count"]
+    entries = pa.StructArray.from_arrays([feature, pa.array(model.vocabulary.terms).take(feature), *counts], names)
+    return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(old) + 1)).astype(np.int32), entries)
+
+
+class Margin(NamedTuple):
+    """Another class has to be more than ``lead`` ahead: in probability or, with ``raw``, in the model's outputs."""
+
+    lead: float
+    raw: bool = False
+
+
+# Margins wide enough that a counterfactual does not hang on the last digits of a score.
+MARGINS = {"forest": Margin(0.1), "boosted": Margin(0.01), "net": Margin(0.01, raw=True)}
+
+
+@dataclass(frozen=True)
+class Goal:
+    """What makes counts convincing: that the model predicts another class, or that one leads by a ``margin``."""
+
+    model: Classifier
+    margin: Margin | None = None
+
+    def judge(self, outputs: np.ndarray, label: int) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each row of outputs is convincing against a class, and the lead of the best other class."""
+        probabilities = self.model.to_probabilities(outputs)
+        scores = probabilities if self.margin and not self.margin.raw else outputs
+        lead = _lead(scores, label)
+        return lead > self.margin.lead if self.margin else probabilities.argmax(axis=1) != label, lead
 
 
-def _variants(row: np.ndarray, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Copies of a row, each with one count replaced."""
-    rows = np.tile(row, (len(counts), 1))
-    rows[np.arange(len(counts)), features] = counts
-    return rows
+def _lead(scores: np.ndarray, label: int) -> np.ndarray:
+    return np.delete(scores, label, axis=1).max(axis=1, initial=-np.inf) - scores[:, label]
 
 
 @dataclass(frozen=True)
 class _Search:
     """The search around one sample. New counts stay between ``lowest`` and ``highest``."""
 
-    model: Classifier
+    goal: Goal
     lowest: np.ndarray
     highest: np.ndarray
     original: np.ndarray
     label: int
 
-    def run(self, prototypes: np.ndarray) -> np.ndarray:
-        """The sparser, then nearer, of the results of climbing and of thinning out the nearest prototype."""
-        results = [self._thin(start) for start in self._climb(prototypes)]
-        if not results or np.count_nonzero(results[0] != self.original) > 1:
-            results.append(self._thin(prototypes[np.linalg.norm(prototypes - self.original, axis=1).argmin()]))
-        best = min(results, key=lambda row: (np.count_nonzero(row != self.original), np.abs(row - self.original).sum()))
-        return self._thin(self._shrink(best))
-
-    def _judge(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each row is predicted as another class, and the lead of the best such class."""
-        outputs = self.model.outputs(rows)
-        flipped = self.model.to_probabilities(outputs).argmax(axis=1) != self.label
-        return flipped, np.delete(outputs, self.label, axis=1).max(axis=1) - outputs[:, self.label]
-
-    def _climb(self, prototypes: np.ndarray) -> list[np.ndarray]:
+    def run(self, exemplars: np.ndarray) -> np.ndarray:
+        """Climb to convincing counts or, failing that, take the nearest exemplar's; then undo what isn't needed."""
+        row = self._climb(exemplars)
+        if row is None:
+            row = exemplars[np.count_nonzero(exemplars != self.original, axis=1).argmin()]
+        return self._thin(self._shrink(self._thin(row)))
+
+    def _judge(self, outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Progress is measured in raw outputs, which unlike probabilities don't flatten out."""
+        return self.goal.judge(outputs, self.label)[0], _lead(outputs, self.label)
+
+    def _convinces(self, rows: np.ndarray) -> np.ndarray:
+        return self._judge(self.goal.model.outputs(rows))[0]
+
+    def _climb(self, exemplars: np.ndarray) -> np.ndarray | None:
         """Keep making the single change that helps most; there is no result if none helps any more."""
         one_more = np.clip(self.original + 1, self.lowest, self.highest)
-        goals = np.vstack([self.lowest, one_more, self.highest, prototypes])
-        features, counts = np.unique([np.nonzero(goals != self.original)[1], goals[goals != self.original]], axis=1)
-        row, features = self.original, features.astype(np.int64)
-        lead = self._judge(row[None])[1][0]
+        goals = np.sort(np.vstack([self.lowest, one_more, self.highest, exemplars]), axis=0).T
+        is_new = (goals != self.original[:, None]) & (np.diff(goals, prepend=-1) > 0)
+        row, features, counts = self.original, np.nonzero(is_new)[0], goals[is_new]
+        lead = _lead(self.goal.model.outputs(row[None]), self.label)[0]
         while len(features):
-            rows = _variants(row, features, counts)
-            flipped, leads = self._judge(rows)
-            if flipped.any():
-                return [rows[flipped][np.lexsort([-leads[flipped], np.abs(counts - row[features])[flipped]])[0]]]
-            if leads.max() <= lead:
+            convincing, leads = self._judge(self.goal.model.estimator.varied_outputs(row, features, counts))
+            best = np.lexsort([-leads, np.where(convincing, np.abs(counts - row[features]), np.inf)])[0]
+            if not convincing[best] and leads[best] <= lead + 1e-12:
                 break
-            row, lead, untouched = rows[leads.argmax()], leads.max(), features != features[leads.argmax()]
+            row, lead, untouched = variants(row, features[best], counts[[best]])[0], leads[best], features != features[best]
+            if convincing[best] and self._convinces(row[None])[0]:
+                return row
             features, counts = features[untouched], counts[untouched]
-        return []
+        return None
 
     def _thin(self, row: np.ndarray) -> np.ndarray:
-        """Undo changes, the least needed first, until undoing any other would restore the prediction."""
+        """Undo changes, the least needed first, until undoing any other would make the counts unconvincing."""
         while True:
             changed = np.flatnonzero(row != self.original)
-            rows = _variants(row, changed, self.original[changed])
-            flipped, leads = self._judge(rows)
-            if not flipped.any():
+            rows = variants(row, changed, self.original[changed])
+            convincing, leads = self._judge(self.goal.model.outputs(rows))
+            if not convincing.any():
                 return row
-            row = rows[np.where(flipped, leads, -np.inf).argmax()]
+            row = rows[np.where(convincing, leads, -np.inf).argmax()]
 
     def _shrink(self, row: np.ndarray) -> np.ndarray:
-        """Move each changed count back towards the original as far as the other prediction holds."""
-        for feature in np.flatnonzero(row != self.original):
-            way = np.rint(np.linspace(self.original[feature], row[feature], 64))
-            rows = _variants(row, feature, np.clip(way, self.lowest[feature], self.highest[feature]))
-            row = next(iter(rows[self._judge(rows)[0]]), row)
+        """Move each changed count back towards the original as far as the counts stay convincing."""
+        for feature in np.flatnonzero(np.abs(row - self.original) > 1):
+            n_stops = int(min(abs(row[feature] - self.original[feature]) + 1, 64))
+            way = np.rint(np.linspace(self.original[feature], row[feature], n_stops))
+            rows = variants(row, feature, np.clip(way, self.lowest[feature], self.highest[feature]))
+            row = next(iter(rows[self._convinces(rows)]), row)
         return row
 
 
-def _search(picks: DataFrame, training: DataFrame, models: Sequence[Classifier]) -> DataFrame:
-    """Give each pick its nearest row of every other class and the training ranges, and search from there."""
-    counted = (partial(count_limits, training.where(F.col("model") == one.kind), one.vocabulary) for one in models)
-    settings = {
-        one.kind: (one, *np.array(limits, np.float64))
-        for one, limits in zip(models, together(picks.sparkSession, *counted))
-    }
-    vectors = training.selectExpr("model", "sample_id AS prototype_id", "features", "counts")
-    # A pick has one prototype per class at most, and ``neighbours`` has checked the number of picks.
-    prototypes = (
-        vectors.join(F.broadcast(materialize(neighbours(picks, training, models, 1))), ["model", "prototype_id"])
-        .groupBy("model", "sample_id")
-        .agg(F.expr("sort_array(collect_list(struct(features, counts))) AS prototypes"))
-    )
-    names = arrow_schema(_SEARCH_COLUMNS).names
-
-    def explain(pick: pa.RecordBatch) -> dict:
-        model, lowest, highest = settings[pick["model"][0].as_py()]
-        original = CountMatrix.of(pick, model.width).dense()[0]
-        probabilities = model.probabilities(original[None])[0]
-        targets = CountMatrix.from_arrow(*pick["prototypes"].flatten().flatten(), model.width).dense()
-        if not len(targets):
-            return {}
-        changed = _Search(model, lowest, highest, original, probabilities.argmax()).run(targets)
-        return {
-            "original_probabilities": probabilities,
-            "changes": list_changes(model, original, changed),
-            "features": np.flatnonzero(changed).astype(np.int32),
-            "counts": changed[changed != 0].astype(np.int32),
-        }
+def _exemplars(training: DataFrame, goals: Mapping[str, Goal]) -> dict[tuple[str, int], np.ndarray]:
+    """By model and label, the sparsest training rows that are convincing against that class."""
 
-    def search(batches: Batches) -> Iterator[dict]:
-        for pick in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
-            try:
-                found = explain(pick)
-            except SEARCH_FAILURES as error:
-                found = {"failure": repr(error)}
-            found = {"features": [], "counts": [], **pick.select(names[:3]).to_pylist()[0], **found}
-            yield {name: [found.get(name)] for name in names}
+    def nominate(batches: Batches) -> Iterator[dict]:
+        for batch in batches:
+            for kind, goal in goals.items():
+                own = of_model(batch, kind)
+                outputs = goal.model.outputs(CountMatrix.of(own, goal.model.width))
+                order = np.lexsort([own["sample_id"].to_numpy(), own["features"].value_lengths().to_numpy()])
+                for label in range(len(goal.model.classes)):
+                    best = own.take(order[goal.judge(outputs, label)[0][order]][:EXEMPLARS])
+                    yield {"label": np.full(len(best), label), **dict(zip(best.column_names, best.columns))}
 
-    prepared = picks.join(prototypes, ["model", "sample_id"], "left")
-    return map_batches(spread(prepared, "model", "sample_id", waves=4), search, _SEARCH_COLUMNS)
+    ddl = f"label INT, model STRING, sample_id BIGINT, {COUNT_COLUMNS}"
+    nominated = map_batches(training.select("model", "sample_id", "features", "counts"), nominate, ddl)
+    sparsest = top_per_group(nominated, ["model", "label"], [F.size("features"), "sample_id"], EXEMPLARS)
+    found = {}
+    for row in sparsest.toArrow().sort_by("position").to_pylist():
+        found.setdefault((row["model"], row["label"]), []).append(dense_row(row, goals[row["model"]].model.width))
+    return {key: np.array(rows) for key, rows in found.items()}
 
 
-def find_counterfactuals(picks: DataFrame, training: DataFrame, models: Sequence[Classifier]) -> DataFrame:
-    """Search a counterfactual for each pick, and confirm it by scoring the changed row afresh.
+def counterfactual_search(training: DataFrame, goals: Sequence[Goal]) -> Callable[[DataFrame], DataFrame]:
+    """Summarise the training predictions, and return a function from picks to their validated counterfactuals.
 
-    Every change is needed: undoing any one restores the prediction. ``status`` is ``found``, ``not_found``
-    if the model predicts no training row as another class, or ``failed``.
+    Every change is needed: undoing any one makes the counts unconvincing. ``status`` is ``found``, ``not_found``
+    if no training row is convincing, or ``failed``.
     """
-    searched = materialize(_search(picks, training, models).hint("rebalance"))
-    scored = reduce(DataFrame.union, (score_counts(searched.where(F.col("model") == one.kind), one) for one in models))
-    judged = scored.selectExpr(
-        "*",
-        """CASE WHEN failure IS NOT NULL THEN struct('failed' AS status, failure AS message)
-                WHEN changes IS NULL
-                THEN struct('not_found' AS status, 'No training row is predicted as another class.' AS message)
-                WHEN predicted = class
-                THEN struct('failed' AS status, 'The changed row keeps its class when scored again.' AS message)
-                ELSE struct('found' AS status, string(NULL) AS message) END AS verdict""",
-        "class AS original_class",
-        "if(changes IS NULL, NULL, predicted) AS cf_class",
-        "if(changes IS NULL, NULL, probabilities) AS cf_probabilities",
+    by_kind, models = {goal.model.kind: goal for goal in goals}, [goal.model for goal in goals]
+    limits, exemplars = together(
+        training.sparkSession,
+        lambda: per_vocabulary(training, models, lambda rows, width: list(count_limits_by(rows, "model", width).values())),
+        lambda: _exemplars(training, by_kind),
     )
-    reported = judged.select("*", "verdict.*", report_text().alias("report"))
-    return reported.select(*arrow_schema(COUNTERFACTUAL_COLUMNS).names)
+
+    def search(pick: dict, original: np.ndarray, label: int) -> np.ndarray | None:
+        if (own := exemplars.get((pick["model"], label))) is None:
+            return None
+        return _Search(by_kind[pick["model"]], *limits[pick["model"]][0], original, label).run(own)
+
+    return lambda picks: _validated(picks, by_kind, search)
+
+
+def revalidate_counterfactuals(results: DataFrame, goals: Sequence[Goal]) -> DataFrame:
+    """Judge and report the ``changes`` that picks carry from an earlier search, without searching again."""
+
+    def replay(pick: dict, original: np.ndarray, label: int) -> np.ndarray:
+        changed = original.copy()
+        for change in pick["changes"]:
+            changed[change["feature"]] = change["new_count"]
+        return changed
+
+    return _validated(results, {goal.model.kind: goal for goal in goals}, replay)
+
+
+def _validated(
+    picks: DataFrame, goals: Mapping[str, Goal], propose: Callable[[dict, np.ndarray, int], np.ndarray | None]
+) -> DataFrame:
+    """Score the counts proposed for each pick afresh. Whatever goes wrong with one pick fails that pick alone."""
+    ddl = f"{_PICK_COLUMNS}, {_VERDICT_COLUMNS}, original_probabilities ARRAY<DOUBLE>"
+    names = arrow_schema(ddl).names
+
+    def verdict(pick: dict) -> dict:
+        goal, model = goals[pick["model"]], goals[pick["model"]].model
+        original, label = dense_row(pick, model.width), model.classes.index(pick["class"])
+        if (changed := propose(pick, original, label)) is None:
+            return {"status": "not_found", "message": "No training row convinces the model of another class."}
+        outputs = model.outputs(np.stack([original, changed]))
+        (_, convincing), (_, lead) = goal.judge(outputs, label)
+        if not convincing:
+            raise DataQualityError("The changed row is not convincing when scored again.")
+        before, after = model.to_probabilities(outputs)
+        differing = np.flatnonzero(changed != original).tolist()
+        return {
+            "status": "found",
+            "changes": [(i, model.vocabulary.terms[i], int(original[i]), int(changed[i])) for i in differing],
+            "cf_class": model.classes[after.argmax()],
+            "cf_probabilities": after,
+            "cf_lead": lead,
+            "original_probabilities": before,
+        }
+
+    def attempt(pick: dict) -> dict:
+        try:
+            outcome = verdict(pick)
+        except SEARCH_FAILURES as error:
+            outcome = {"status": "failed", "message": repr(error)}
+        return {name: pick[name] for name in names[:3]} | outcome
+
+    def run(batches: Batches) -> Iterator[dict]:
+        for batch in batches:
+            outcomes = [attempt(pick) for pick in batch.to_pylist()]
+            yield {name: [outcome.get(name) for outcome in outcomes] for name in names}
+
+    judged = map_batches(spread(picks, "model", "sample_id"), run, ddl).withColumn("original_class", F.col("class"))
+    return judged.withColumn("report", report_text()).select(*arrow_schema(COUNTERFACTUAL_COLUMNS).names)

@@ -1,36 +1,57 @@
 """The choice of samples that are explained one by one."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callgram.execution import collect_bounded, local_table
+from callgram.execution import collect_bounded, local_table, materialize
 from callgram.functions.draws import SEED, shuffled
 from callgram.models.classifier import Classifier
-from callgram.operators.ranking import top_per_group
+from callgram.operators.ranking import top_per_group, with_position
 
 PICKS_PER_CLASS = 5
 
-# Picks travel to every task. This is far above models times classes times picks per class.
-MAX_PICKS = 5_000
+# Where picks travel to every task, they do so in pages of about this many.
+PICKS_PER_PAGE = 2_500
 
 
-def pick_instances(predictions: DataFrame, per_class: int = PICKS_PER_CLASS, seed: int = SEED) -> DataFrame:
-    """Draw correctly predicted held-out rows for each model and class; add their ``slot`` and ``n_correct``."""
+class Selection(NamedTuple):
+    """The samples named in ``sample_ids`` or else ``per_class`` correct predictions; ``None`` takes them all."""
+
+    sample_ids: Sequence[int] | None = None
+    per_class: int | None = PICKS_PER_CLASS
+
+
+def pick_instances(predictions: DataFrame, per_class: int | None = PICKS_PER_CLASS, seed: int = SEED) -> DataFrame:
+    """Draw correctly predicted held-out rows for each model and class; add their ``slot`` and ``n_correct``.
+
+    Without ``per_class`` all such rows are taken, and both columns are null.
+    """
     correct = predictions.where("held_out AND predicted = class")
+    if per_class is None:
+        return correct.selectExpr("*", "int(NULL) AS slot", "bigint(NULL) AS n_correct")
     sizes = correct.groupBy("model", "class").agg(F.expr("count(*) AS n_correct"))
-    return top_per_group(
-        correct, ["model", "class"], shuffled("picks", seed), per_class, "slot"
-    ).join(sizes, ["model", "class"])
+    drawn = top_per_group(correct, ["model", "class"], shuffled("picks", seed), per_class, "slot")
+    return drawn.join(sizes, ["model", "class"])
 
 
 def named_instances(predictions: DataFrame, sample_ids: Sequence[int]) -> DataFrame:
     """Use the given samples as picks. Each is filed under, and explained for, its predicted class."""
     named = predictions.where(F.col("sample_id").isin(list(sample_ids))).withColumn("class", F.col("predicted"))
-    return named.selectExpr("*", "row_number() OVER (PARTITION BY model, class ORDER BY sample_id) AS slot")
+    numbered = with_position(materialize(named), ["model", "class"], ["sample_id"])
+    return numbered.selectExpr(*named.columns, "int(position + 1) AS slot")
+
+
+def pages(picks: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Divide picks into pages of about ``size`` rows, keeping those of one model and sample together."""
+    picks = materialize(picks)
+    n_pages = math.ceil(picks.count() / size)
+    return (picks.where(f"pmod(xxhash64(model, sample_id), {n_pages}) = {page}") for page in range(n_pages))
 
 
 def shortages(picks: DataFrame, models: Sequence[Classifier], per_class: int = PICKS_PER_CLASS) -> DataFrame:
@@ -46,9 +67,10 @@ def shortages(picks: DataFrame, models: Sequence[Classifier], per_class: int = P
 
 
 def collect_picks(picks: DataFrame) -> pa.Table:
-    """The picks with their counts, in a fixed order, to be sent to the tasks that scan the training rows."""
+    """A page of picks with their counts, in a fixed order, to be sent to the tasks that scan the training rows."""
     chosen = picks.select("model", "class", "sample_id", "features", "counts")
-    return collect_bounded(chosen, MAX_PICKS, "picks").sort_by([("model", "ascending"), ("sample_id", "ascending")])
+    page = collect_bounded(chosen, 2 * PICKS_PER_PAGE + 1_000, "picks in a page")
+    return page.sort_by([("model", "ascending"), ("sample_id", "ascending")])
 
 
 def of_model(rows: pa.Table | pa.RecordBatch, kind: str) -> pa.Table | pa.RecordBatch:

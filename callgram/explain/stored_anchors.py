@@ -1,12 +1,10 @@
 """Reading, rendering and summarising the raw anchor files that earlier solver runs left behind."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callgram.execution import lookup
-from callgram.explain.rules import THRESHOLDS, condition, rule_text
+from callgram.explain.rules import THRESHOLDS, Formatter, condition, rule_text
 from callgram.functions import scores, text
 from callgram.functions.documents import parse_document
 from callgram.functions.expressions import constant, once
@@ -69,9 +67,7 @@ def _unscaled_count() -> Column:
     return F.expr(f"coalesce(try_cast({exact} AS BIGINT), floor(double(number) * span + lowest))")
 
 
-def render_anchors(
-    files: DataFrame, model_table: DataFrame, formatter: Callable[[Column, Column], Column] = rule_text
-) -> DataFrame:
+def render_anchors(files: DataFrame, model_table: DataFrame, formatter: Formatter = rule_text) -> DataFrame:
     """The latest anchor file of each model, kind and sample, with its ``status`` and, if ``ok``, its ``rule``.
 
     The rows also carry the file's ``class``, its claimed ``precision`` and ``coverage``, and its

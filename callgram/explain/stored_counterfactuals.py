@@ -104,7 +104,7 @@ def _replay(proposals: DataFrame, models: Sequence[Classifier]) -> DataFrame:
                     new = _whole_counts(model, old, from_lists(own["vector"].take(block)))
                     before, after = model.probabilities(old), model.probabilities(new)
                     yield {name: own[name].take(block) for name in carried} | {
-                        "changes": [list_changes(model, *pair) for pair in zip(old, new)],
+                        "changes": list_changes(model, old, new),
                         "original_class": classes.take(before.argmax(axis=1)),
                         "original_probabilities": to_lists(before),
                         "cf_class": classes.take(after.argmax(axis=1)),

@@ -1,169 +1,228 @@
 """Jobs that explain models. Each keeps its results, and a rerun computes only what is missing."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callgram.errors import DataQualityError
 from callgram.execution import lookup, materialize, together
+from callgram.explain import attribution_reports as reports
 from callgram.explain import picks as picking
 from callgram.explain import shapley
 from callgram.explain.anchors import ANCHOR_COLUMNS, mine_anchors
-from callgram.explain.counterfactuals import COUNTERFACTUAL_COLUMNS, find_counterfactuals
-from callgram.explain.network_shapley import NetworkShapley
+from callgram.explain.counterfactuals import (
+    COUNTERFACTUAL_COLUMNS,
+    Goal,
+    Margin,
+    counterfactual_search,
+    revalidate_counterfactuals,
+)
 from callgram.explain.perturbed_anchors import PERTURBED_ANCHOR_COLUMNS, mine_perturbed_anchors
-from callgram.explain.rules import THRESHOLDS, rule_text
-from callgram.explain.tree_shapley import TreeShapley
+from callgram.explain.picks import Selection
+from callgram.explain.rules import THRESHOLDS, Formatter, anchor_report, rule_text
 from callgram.models.classifier import Classifier
 from callgram.models.counts import CountMatrix
-from callgram.operators.attributions import decision_paths
+from callgram.models.scoring import Predictions
 from callgram.operators.splits import stratified_sample
 from callgram.sources.keyed_table import KeyedTable
 from callgram.sources.outputs import Existing, append_log, publish, write_tables
 
 BACKGROUND_ROWS = 1_000
 
+# Counterfactuals are stored after so many samples each, which is the most that a stopped run loses.
+COUNTERFACTUALS_PER_PAGE = 1_000_000
 
-def choose_picks(
-    predictions: DataFrame, models: Sequence[Classifier], work_dir: str, per_class: int = picking.PICKS_PER_CLASS
-) -> DataFrame:
-    """Pick the samples to explain, and append the classes that have too few to the log ``shortages``."""
-    picks = materialize(picking.pick_instances(predictions, per_class))
-    append_log(picking.shortages(picks, models, per_class), f"{work_dir}/shortages")
-    return picks
 
+def choose_picks(predictions: Predictions, work_dir: str, selection: Selection = Selection()) -> DataFrame:
+    """The samples to explain, with their counts and ``slot``.
 
-def _network_method(predictions: DataFrame, model: Classifier, folder: str) -> NetworkShapley:
-    """Draw the background rows, and write their ids."""
-    eligible = materialize(
-        predictions.where("NOT held_out AND class IS NOT NULL").select("sample_id", "class", "features", "counts")
-    )
-    drawn = lookup(stratified_sample(eligible, BACKGROUND_ROWS))
-    rows, _ = together(
-        predictions.sparkSession,
-        eligible.join(drawn, "sample_id", "left_semi").toArrow,
-        lambda: write_tables(folder, background=drawn),
-    )
-    if not rows.num_rows:
+    Drawn picks are kept in ``picks``, so that a rerun need not predict the corpus again. The classes that have
+    too few are appended to the log ``shortages``.
+    """
+    if selection.sample_ids is not None:
+        return picking.named_instances(predictions.rows(), selection.sample_ids)
+    spark, per_class = predictions.samples.sparkSession, selection.per_class
+
+    def write(folder: str) -> None:
+        write_tables(folder, rows=picking.pick_instances(predictions.held_out, per_class))
+        short = picking.shortages(spark.read.parquet(f"{folder}/rows"), predictions.models, per_class or 1)
+        append_log(short, f"{work_dir}/shortages")
+
+    name = "-".join([*(model.kind for model in predictions.models), str(per_class or "all")])
+    return spark.read.parquet(f"{publish(spark, f'{work_dir}/picks/{name}', write)}/rows")
+
+
+def _background(predictions: Predictions, model: Classifier, folder: str) -> CountMatrix:
+    """Draw and write the ids of a network's background rows, and count the terms of those rows alone."""
+    drawn = lookup(stratified_sample(predictions.samples.where("NOT held_out AND class IS NOT NULL"), BACKGROUND_ROWS))
+    sample_ids = [row.sample_id for row in drawn.collect()]
+    if not sample_ids:
         raise DataQualityError("A network's attributions need labelled training rows as background.")
-    return NetworkShapley(model.estimator, CountMatrix.of(rows, model.width).dense())
+    is_drawn = F.expr(f"sample_id IN ({', '.join(map(str, sample_ids))})") & (F.col("model") == model.kind)
+    rows = predictions.rows().where(is_drawn).select("features", "counts")
+    table, _ = together(drawn.sparkSession, rows.toArrow, lambda: write_tables(folder, background=drawn))
+    return CountMatrix.of(table, model.width)
+
+
+def cached_attributions(
+    predictions: Predictions, model: Classifier, work_dir: str, existing: Existing = Existing.KEEP
+) -> DataFrame:
+    """One model's attributions and counts for every held-out sample and class.
+
+    They are computed into the output ``<kind>/attributions`` unless that is kept. It holds the ``values`` and, for
+    a network, the ids of the ``background``.
+    """
+    spark = predictions.samples.sparkSession
+
+    def write(folder: str) -> None:
+        rows = predictions.held_out.where(F.col("model") == model.kind)
+        background = _background(predictions, model, folder) if model.kind == "net" and not rows.isEmpty() else None
+        write_tables(folder, values=shapley.attribute(rows, model, background))
+
+    folder = publish(spark, f"{work_dir}/{model.kind}/attributions", write, existing)
+    return spark.read.schema(shapley.ATTRIBUTION_COLUMNS).parquet(f"{folder}/values")
+
+
+def _publish_tables(path: str, **tables: DataFrame) -> DataFrame:
+    """Write a new version of some reports, and return the first as it was written."""
+    name, first = next(iter(tables.items()))
+    folder = publish(first.sparkSession, path, lambda folder: write_tables(folder, **tables), Existing.OVERWRITE)
+    return first.sparkSession.read.schema(first.schema).parquet(f"{folder}/{name}")
 
 
 def explain_shapley(
-    predictions: DataFrame, model: Classifier, work_dir: str, existing: Existing = Existing.KEEP
+    predictions: Predictions,
+    model: Classifier,
+    work_dir: str,
+    existing: Existing = Existing.KEEP,
+    selection: Selection = Selection(),
 ) -> DataFrame:
     """Attribute every held-out prediction of one model, and return the summary per class and term.
 
-    The output ``attributions`` is the cache, with the ``values`` and a network's ``background``. The output
-    ``attribution_reports`` is made from it on every run: ``summary``, ``top_terms`` and ``decision_paths``.
+    The output ``attribution_reports`` is made from ``cached_attributions`` on every run: ``summary``,
+    ``top_terms``, their ``swarm_points``, and the ``decision_paths`` of the picks.
     """
-    spark, work_dir = predictions.sparkSession, f"{work_dir}/{model.kind}"
-    predictions = predictions.where(F.col("model") == model.kind)
-    held_out = materialize(predictions.where("held_out"))
-
-    def write_values(folder: str) -> None:
-        method = _network_method(predictions, model, folder) if model.kind == "net" else TreeShapley(model.estimator)
-        write_tables(folder, values=shapley.attribute(held_out, model, method))
-
-    cache, picks = together(
-        spark,
-        lambda: publish(spark, f"{work_dir}/attributions", write_values, existing),
-        lambda: lookup(choose_picks(held_out, [model], work_dir).select("sample_id", "class")),
+    values = cached_attributions(predictions, model, work_dir, existing)
+    summary, picks = together(
+        values.sparkSession,
+        lambda: materialize(reports.summarize(values, model.vocabulary)),
+        lambda: lookup(choose_picks(predictions, work_dir, selection).where(F.col("model") == model.kind)[["sample_id"]]),
     )
-    values = spark.read.schema(shapley.ATTRIBUTION_COLUMNS).parquet(f"{cache}/values")
-    picked = shapley.as_cells(values.join(picks, ["sample_id", "class"]), model.vocabulary)
-    summary, paths = together(
-        spark,
-        lambda: materialize(shapley.summarize(values, model.vocabulary)),
-        lambda: materialize(decision_paths(picked, ["sample_id", "class"])),
+    top_terms = reports.leading_terms(summary)
+    return _publish_tables(
+        f"{work_dir}/{model.kind}/attribution_reports",
+        summary=summary.drop("feature"),
+        top_terms=top_terms,
+        swarm_points=reports.swarm_points(values, top_terms),
+        decision_paths=reports.prediction_paths(values.join(picks, "sample_id"), model.vocabulary),
     )
-    reports = {"summary": summary, "top_terms": shapley.leading_terms(summary), "decision_paths": paths}
-    publish(
-        spark, f"{work_dir}/attribution_reports", lambda folder: write_tables(folder, **reports), Existing.OVERWRITE
+
+
+def explain_predictions(
+    predictions: Predictions, model: Classifier, work_dir: str, existing: Existing = Existing.KEEP
+) -> DataFrame:
+    """The decision path of every held-out prediction of one model; written by class to ``prediction_paths``."""
+    paths = reports.prediction_paths(cached_attributions(predictions, model, work_dir, existing), model.vocabulary)
+
+    def write(folder: str) -> None:
+        paths.write.parquet(f"{folder}/paths", partitionBy="predicted")
+
+    folder = publish(paths.sparkSession, f"{work_dir}/{model.kind}/prediction_paths", write, Existing.OVERWRITE)
+    return paths.sparkSession.read.schema(paths.schema).parquet(f"{folder}/paths").select(paths.columns)
+
+
+def explain_count_effects(
+    predictions: Predictions, model: Classifier, work_dir: str, existing: Existing = Existing.KEEP
+) -> DataFrame:
+    """How each term's count moves each class under one model; written with the ``swarm_points`` to ``count_effects``."""
+    values = cached_attributions(predictions, model, work_dir, existing)
+    return _publish_tables(
+        f"{work_dir}/{model.kind}/count_effects",
+        effects=reports.count_effects(values, model.vocabulary),
+        swarm_points=reports.swarm_points(values, reports.leading_terms(reports.summarize(values, model.vocabulary))),
     )
-    return summary
+
+
+def _store(results: DataFrame, store: KeyedTable, errors_path: str) -> None:
+    """Upsert results, and log those that have a ``message``."""
+    results = materialize(results)
+    errors = results.where("message IS NOT NULL").select(*store.keys, "class", "status", "message")
+    together(store.spark, lambda: store.upsert(results), lambda: append_log(errors, errors_path))
 
 
 def _complete_store(
-    store: KeyedTable, wanted: DataFrame, explain: Callable[[DataFrame], DataFrame], errors_path: str
+    store: KeyedTable, wanted: DataFrame, explain: Callable[[DataFrame], DataFrame], errors_path: str, page_size: int
 ) -> DataFrame:
-    """Explain the wanted rows that ``store`` lacks, and return all wanted results with their ``slot``.
+    """Explain the wanted rows that are not finished, page by page, and return all results with their ``slot``.
 
-    A result with a ``message`` is logged as an error. A ``failed`` one is not stored, so a rerun tries again.
+    A ``failed`` result is returned like any other but does not count as finished, so a rerun tries again.
     """
-    missing = materialize(store.lacking(wanted))
-    if not missing.isEmpty():
-        results = materialize(explain(missing))
-        errors = results.where("message IS NOT NULL").select(*store.keys, "class", "status", "message")
-        together(
-            store.spark,
-            lambda: store.upsert(results.where("status <> 'failed'")),
-            lambda: append_log(errors, errors_path),
-        )
+    missing = wanted.join(store.read().where("status <> 'failed'"), list(store.keys), "left_anti")
+    for page in picking.pages(missing, page_size):
+        _store(explain(page), store, errors_path)
     return wanted.select(*store.keys, "slot").join(store.read(), list(store.keys))
 
 
-def _picks_or_named(
-    predictions: DataFrame, models: Sequence[Classifier], work_dir: str, sample_ids: Sequence[int] | None
-) -> DataFrame:
-    if sample_ids is None:
-        return choose_picks(predictions, models, work_dir)
-    return materialize(picking.named_instances(predictions, sample_ids))
-
-
 def explain_anchors(
-    predictions: DataFrame,
-    models: Sequence[Classifier],
+    predictions: Predictions,
     work_dir: str,
-    sample_ids: Sequence[int] | None = None,
+    selection: Selection = Selection(),
     perturbed: bool = False,
+    formatter: Formatter = rule_text,
 ) -> DataFrame:
-    """Mine a strict and a general rule for each pick, or for the given samples, on real or perturbed rows.
+    """Mine a strict and a general rule for each selected sample, on real or perturbed rows.
 
-    Rules are stored with their IF-THEN text in ``anchors`` or ``perturbed_anchors``, even if they miss their
-    threshold. Empty rules and failures are logged in ``anchor_errors``.
+    Rules are stored in ``anchors`` or ``perturbed_anchors``, even if they miss their threshold, with the text that
+    ``formatter`` makes of them and a full ``report``. Empty rules and failures are logged in ``anchor_errors``.
     """
     name, columns, mine = ("anchors", ANCHOR_COLUMNS, mine_anchors)
     if perturbed:
         name, columns, mine = ("perturbed_anchors", PERTURBED_ANCHOR_COLUMNS, mine_perturbed_anchors)
     store = KeyedTable(
-        predictions.sparkSession,
+        predictions.samples.sparkSession,
         f"{work_dir}/{name}",
-        f"{columns}, rule STRING",
+        f"{columns}, rule STRING, report STRING",
         ["model", "sample_id", "mode"],
         ["model", "class"],
     )
-    predictions = materialize(predictions)
 
-    def explain(missing: DataFrame) -> DataFrame:
-        anchors = mine(missing.drop("mode").distinct(), predictions.where("NOT held_out"), models)
-        return anchors.withColumn("rule", F.when(F.size("predicates") > 0, rule_text("predicates", "class")))
+    def explain(page: DataFrame) -> DataFrame:
+        anchors = mine(page.drop("mode").distinct(), predictions.training, predictions.models)
+        rule = F.when(F.size("predicates") > 0, formatter(F.col("predicates"), F.col("class")))
+        return anchors.withColumn("rule", rule).withColumn("report", anchor_report())
 
-    picks = _picks_or_named(predictions, models, work_dir, sample_ids)
-    wanted = picks.select("*", F.explode(F.lit(list(THRESHOLDS))).alias("mode"))
-    return _complete_store(store, wanted, explain, f"{work_dir}/anchor_errors")
+    wanted = choose_picks(predictions, work_dir, selection).select("*", F.explode(F.lit(list(THRESHOLDS))).alias("mode"))
+    return _complete_store(store, wanted, explain, f"{work_dir}/anchor_errors", picking.PICKS_PER_PAGE)
 
 
 def explain_counterfactuals(
-    predictions: DataFrame, models: Sequence[Classifier], work_dir: str, sample_ids: Sequence[int] | None = None
+    predictions: Predictions,
+    work_dir: str,
+    selection: Selection = Selection(),
+    margins: Mapping[str, Margin] | None = None,
+    rerun: bool = False,
 ) -> DataFrame:
-    """Find a validated counterfactual for each pick, or for the given samples.
+    """Find a validated counterfactual for each selected sample; a model in ``margins`` has to change its mind by so much.
 
-    Results are stored with their text report in ``counterfactuals``; picks without one are logged in
-    ``counterfactual_errors``.
+    Results are stored with their text report in ``counterfactuals``, and samples without one are logged in
+    ``counterfactual_errors``. With ``rerun``, stored results are validated and reported again without a search;
+    one that no longer holds becomes ``failed``. For another predictor, pass models made by ``with_predictor``.
     """
     store = KeyedTable(
-        predictions.sparkSession,
+        predictions.samples.sparkSession,
         f"{work_dir}/counterfactuals",
         COUNTERFACTUAL_COLUMNS,
         ["model", "sample_id"],
         ["model", "class"],
     )
-    predictions = materialize(predictions)
-    return _complete_store(
-        store,
-        _picks_or_named(predictions, models, work_dir, sample_ids),
-        lambda missing: find_counterfactuals(missing, predictions.where("NOT held_out"), models),
-        f"{work_dir}/counterfactual_errors",
-    )
+    goals = [Goal(model, (margins or {}).get(model.kind)) for model in predictions.models]
+    picks, errors_path = choose_picks(predictions, work_dir, selection), f"{work_dir}/counterfactual_errors"
+    earlier = picks.join(store.read().where("status = 'found'").select(*store.keys, "changes"), list(store.keys))
+    search = cache(lambda: counterfactual_search(predictions.training, goals))
+    results = _complete_store(store, picks, lambda page: search()(page), errors_path, COUNTERFACTUALS_PER_PAGE)
+    if not rerun:
+        return results
+    _store(revalidate_counterfactuals(earlier, goals), store, errors_path)
+    return picks.select(*store.keys, "slot").join(store.read(), list(store.keys))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from callgram.execution import materialize, together
 from callgram.explain import stored_overview
 from callgram.explain.counterfactuals import report_text
+from callgram.explain.rules import Formatter, anchor_report, rule_text
 from callgram.explain.stored_anchors import render_anchors
 from callgram.explain.stored_counterfactuals import latest_counterfactuals, validate_counterfactuals
 from callgram.models.classifier import stored_classifiers
@@ -15,19 +16,27 @@ from callgram.sources.keyed_table import KeyedTable
 from callgram.sources.outputs import append_log
 
 
-def anchor_report_store(spark: SparkSession, work_dir: str) -> KeyedTable:
-    """The rules that ``render_anchor_reports`` wrote."""
+def _anchor_store(spark: SparkSession, work_dir: str) -> KeyedTable:
     columns = """model STRING, class STRING, sample_id BIGINT, kind STRING, file_id BIGINT, rule STRING,
-                 precision DOUBLE, coverage DOUBLE"""
+                 precision DOUBLE, coverage DOUBLE, report STRING, status STRING"""
     return KeyedTable(spark, f"{work_dir}/anchor_reports", columns, ["model", "sample_id", "kind"], ["model", "class"])
 
 
-def counterfactual_report_store(spark: SparkSession, work_dir: str) -> KeyedTable:
-    """The reports that ``rerun_counterfactual_reports`` wrote."""
-    columns = "model STRING, class STRING, sample_id BIGINT, file_id BIGINT, report STRING"
+def _counterfactual_store(spark: SparkSession, work_dir: str) -> KeyedTable:
+    columns = "model STRING, class STRING, sample_id BIGINT, file_id BIGINT, report STRING, status STRING"
     return KeyedTable(spark, f"{work_dir}/counterfactual_reports", columns, ["model", "sample_id"], ["model", "class"])
 
 
+def load_anchor_reports(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The current rules of ``render_anchor_reports``. A newer file withdraws the older rule even if it is unusable."""
+    return _anchor_store(spark, work_dir).read().where("status = 'ok'").drop("status")
+
+
+def load_counterfactual_reports(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Likewise, the current reports of ``rerun_counterfactual_reports``."""
+    return _counterfactual_store(spark, work_dir).read().where("status = 'ok'").drop("status")
+
+
 def _append_errors(errors: DataFrame, work_dir: str) -> None:
     by_method = errors.selectExpr("*", "if(kind = 'counterfactual', 'counterfactuals', 'anchors') AS method")
     append_log(by_method, f"{work_dir}/file_errors", ["model", "method"])
@@ -36,15 +45,17 @@ def _append_errors(errors: DataFrame, work_dir: str) -> None:
 def _store_and_log(checked: DataFrame, store: KeyedTable, work_dir: str) -> None:
     together(
         checked.sparkSession,
-        lambda: store.upsert(checked.where("status = 'ok'")),
+        lambda: store.upsert(checked),
         lambda: _append_errors(stored_overview.errors(checked), work_dir),
     )
 
 
-def render_anchor_reports(files: DataFrame, model_table: DataFrame, work_dir: str) -> DataFrame:
+def render_anchor_reports(
+    files: DataFrame, model_table: DataFrame, work_dir: str, formatter: Formatter = rule_text
+) -> DataFrame:
     """Store the latest anchors as IF-THEN rules, log the unusable ones, and return all with their status."""
-    anchors = materialize(render_anchors(files, model_table).drop("predicates"))
-    _store_and_log(anchors, anchor_report_store(files.sparkSession, work_dir), work_dir)
+    anchors = materialize(render_anchors(files, model_table, formatter).drop("predicates"))
+    _store_and_log(anchors.withColumn("report", anchor_report()), _anchor_store(files.sparkSession, work_dir), work_dir)
     return anchors
 
 
@@ -56,7 +67,7 @@ def rerun_counterfactual_reports(
         files = files.where(F.col("sample_id").isin(list(sample_ids)))
     validated = validate_counterfactuals(latest_counterfactuals(files), samples, stored_classifiers(model_table))
     reported = materialize(validated.withColumn("report", F.when(F.col("status") == "ok", report_text())))
-    _store_and_log(reported, counterfactual_report_store(files.sparkSession, work_dir), work_dir)
+    _store_and_log(reported, _counterfactual_store(files.sparkSession, work_dir), work_dir)
     return reported.where("status = 'ok'")
 
 

@@ -7,15 +7,13 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgram.errors import TooLargeError
-from callgram.execution import collect_bounded, together
-from callgram.functions import scores, text
-from callgram.models.classifier import LAYERS_TYPE, Classifier, with_defaults
+from callgram.execution import together
+from callgram.functions import text
+from callgram.models.classifier import LAYERS_TYPE, Classifier, model_records, with_defaults
 from callgram.models.counts import COUNT_COLUMNS
-from callgram.models.scoring import score_counts, sum_leaves_by_join
-from callgram.models.trees import NODE_COLUMNS
-from callgram.operators.features import decode_label
-from callgram.operators.vocabulary import Tokenizer, Vocabulary, with_counts
+from callgram.models.scoring import Predictions, score_counts
+from callgram.models.trees import GROUP_NODES, NODE_COLUMNS, TreeGroups
+from callgram.operators.vocabulary import Tokenizer, with_counts
 from callgram.sources.outputs import Existing, publish, require_version, write_tables
 
 MODEL_COLUMNS = f"""
@@ -23,9 +21,6 @@ MODEL_COLUMNS = f"""
     scale_min ARRAY<DOUBLE>, scale_max ARRAY<DOUBLE>, layers {LAYERS_TYPE}, activation STRING"""
 SAMPLE_COLUMNS = f"sample_id BIGINT, class STRING, {COUNT_COLUMNS}, held_out BOOLEAN"
 
-# About 200 MB with eight classes.
-BROADCAST_NODES = 2_000_000
-
 
 @dataclass(frozen=True)
 class ModelTables:
@@ -33,7 +28,7 @@ class ModelTables:
 
     description: DataFrame
     nodes: DataFrame
-    broadcast_nodes: int = BROADCAST_NODES
+    group_nodes: int = GROUP_NODES
 
     @classmethod
     def from_stored(cls, model_table: DataFrame, kind: str) -> Self:
@@ -41,37 +36,21 @@ class ModelTables:
         row = with_defaults(model_table.where(F.col("model") == kind))
         return cls(row.drop("nodes"), row.selectExpr(f"inline(cast(nodes AS ARRAY<STRUCT<{NODE_COLUMNS}>>))"))
 
-    @cached_property
-    def can_broadcast(self) -> bool:
-        """Whether the model is small enough to be sent to every task."""
-        return self.nodes.count() <= self.broadcast_nodes
-
     @cached_property
     def classifier(self) -> Classifier:
         """The model as an object."""
-        if not self.can_broadcast:
-            raise TooLargeError(f"The model has more than {self.broadcast_nodes:,} nodes; fit smaller trees.")
-        record = collect_bounded(self.description, 1, "model description").to_struct_array()[0]
-        return Classifier.from_record(record, self.nodes.toArrow())
+        record = model_records(self.description, 1)[0]
+        kind = record["model"].as_py()
+        trees = None if kind == "net" else TreeGroups.load(self.nodes, kind == "forest", self.group_nodes)
+        return Classifier.from_record(record, trees)
 
     def score_sequences(self, samples: DataFrame, tokenizer: Tokenizer = text.split_calls) -> DataFrame:
         """Like ``score``, for rows with a non-null sequence ``api``."""
-        terms, ngram_range = self.description.select("terms", "ngram_range").first()
-        return self.score(with_counts(samples, Vocabulary(tuple(terms), tuple(ngram_range)), tokenizer))
+        return self.score(with_counts(samples, self.classifier.vocabulary, tokenizer))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Like ``score_counts``. Trees beyond the broadcast bound are joined with the rows instead."""
-        if self.can_broadcast:
-            return score_counts(rows, self.classifier)
-        kind, classes = self.description.select("model", "classes").first()
-        outputs = "transform(scores, score -> score / n_trees)" if kind == "forest" else "scores"
-        scored = (
-            sum_leaves_by_join(rows, self.nodes, len(classes))
-            .selectExpr("sample_id", f"{outputs} AS outputs")
-            .withColumn("probabilities", F.col("outputs") if kind == "forest" else scores.softmax("outputs"))
-            .withColumn("predicted", decode_label(scores.argmax("probabilities"), classes))
-        )
-        return rows.join(scored, "sample_id")
+        """Apply ``score_counts`` with this model."""
+        return score_counts(rows, self.classifier)
 
 
 @dataclass(frozen=True)
@@ -99,20 +78,16 @@ class Bundle:
         )
         return cls(ModelTables(description, nodes), samples)
 
-    def predictions(self) -> DataFrame:
-        """The samples with the kind of ``model`` and its ``predicted`` class, as the explainers take them."""
-        kind = self.model.description.select("model").first().model
-        return self.model.score(self.samples).select(F.lit(kind).alias("model"), *self.samples.columns, "predicted")
-
     def summary(self) -> DataFrame:
         """The size of each split, and the number of its rows that the model gets right."""
-        n_terms = self.model.description.selectExpr("size(terms)").first()[0]
+        model = self.model.classifier
         return (
-            self.predictions()
+            Predictions.of_counts(self.samples, model)
+            .rows()
             .groupBy("model", "held_out")
             .agg(
                 F.expr("count(*) AS n_rows"),
-                F.lit(n_terms).alias("n_terms"),
+                F.lit(model.width).alias("n_terms"),
                 F.expr("sum(size(features)) AS n_cells"),
                 F.expr("sum(aggregate(counts, 0L, (so_far, n) -> so_far + n)) AS total_count"),
                 F.expr("count_if(predicted = class) AS n_correct"),

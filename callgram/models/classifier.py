@@ -1,7 +1,7 @@
 """A fitted classifier of any of the three kinds, and its form as a table row."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -9,17 +9,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callgram.errors import MissingInputError
+from callgram.errors import MissingInputError, TooLargeError
 from callgram.execution import collect_bounded
-from callgram.models.counts import CountMatrix, from_lists
+from callgram.models.counts import CountMatrix, Scorer, from_lists, variants
 from callgram.models.network import Layer, Network, Scaler, softmax
-from callgram.models.trees import TreeEnsemble
+from callgram.models.trees import GROUP_NODES, TreeGroups
 from callgram.operators.vocabulary import NGRAM_RANGE, Vocabulary
 
 KINDS = ("forest", "boosted", "net")
 
 LAYERS_TYPE = "ARRAY<STRUCT<weights ARRAY<ARRAY<DOUBLE>>, bias ARRAY<DOUBLE>>>"
 
+# A network cannot be applied in parts, so it has to fit a task. This is 200 MB, a hundred times the default net.
+MAX_WEIGHTS = 25_000_000
+
+
+@dataclass(frozen=True)
+class Predictor:
+    """Any function from dense rows of counts to class scores, in the place of a fitted estimator."""
+
+    outputs: Scorer
+
+    def varied_outputs(self, row: np.ndarray, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The outputs for copies of a row that each have one count replaced."""
+        return self.outputs(variants(row, features, counts))
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -31,20 +45,18 @@ class Classifier:
     kind: str
     classes: tuple[str, ...]
     vocabulary: Vocabulary
-    estimator: TreeEnsemble | Network
+    estimator: TreeGroups | Network | Predictor
 
     @classmethod
-    def from_record(cls, record: pa.StructScalar, nodes: pa.Table) -> Self:
-        """Build a classifier from a row of a model table and, for tree models, its nodes."""
-        kind = record["model"].as_py()
+    def from_record(cls, record: pa.StructScalar, trees: TreeGroups | None) -> Self:
+        """Build a classifier from one of ``model_records`` and, unless it is a network, its trees."""
+        kind, estimator = record["model"].as_py(), trees
         if kind == "net":
             scaler = Scaler(record["scale_min"].values.to_numpy(), record["scale_max"].values.to_numpy())
             layers = (
                 Layer(from_lists(one["weights"].values), one["bias"].values.to_numpy()) for one in record["layers"]
             )
             estimator = Network(scaler, tuple(layers), record["activation"].as_py())
-        else:
-            estimator = TreeEnsemble.from_nodes(nodes, averaged=kind == "forest")
         vocabulary = Vocabulary(tuple(record["terms"].as_py()), tuple(record["ngram_range"].as_py()))
         return cls(kind, tuple(record["classes"].as_py()), vocabulary, estimator)
 
@@ -53,6 +65,16 @@ class Classifier:
         """The number of features."""
         return len(self.vocabulary)
 
+    def with_predictor(self, predictor: Scorer) -> Self:
+        """This model's vocabulary and classes around other outputs, which scoring and the searches then use."""
+        return replace(self, estimator=Predictor(predictor))
+
+    def parts(self) -> list[Self]:
+        """Models of bounded size whose outputs add up to this one's."""
+        if not isinstance(self.estimator, TreeGroups):
+            return [self]
+        return [replace(self, estimator=TreeGroups((group,))) for group in self.estimator.groups]
+
     def outputs(self, rows: np.ndarray | CountMatrix) -> np.ndarray:
         """One output per class for each dense or sparse row of counts."""
         if isinstance(rows, np.ndarray):
@@ -78,11 +100,36 @@ def with_defaults(model_table: DataFrame) -> DataFrame:
     return model_table.withColumns({name: value for name, value in defaults.items() if name not in model_table.columns})
 
 
-def stored_classifiers(model_table: DataFrame, kinds: Sequence[str] = KINDS) -> list[Classifier]:
-    """The models of the given kinds that a table with one row per kind holds, in the order of ``kinds``."""
+def model_records(model_table: DataFrame, limit: int) -> pa.StructArray:
+    """Fetch up to ``limit`` rows of a model table. Weights are counted on the executors, before they are sent."""
+    fits = f"size(flatten(flatten(layers.weights))) <= {MAX_WEIGHTS}"
+    records = collect_bounded(model_table.withColumn("layers", F.expr(f"if({fits}, layers, NULL)")), limit, "models")
+    if records["layers"].null_count:
+        raise TooLargeError(f"A network has more than {MAX_WEIGHTS:,} weights.")
+    return records.to_struct_array()
+
+
+def stored_classifiers(
+    model_table: DataFrame, kinds: Sequence[str] = KINDS, group_nodes: int = GROUP_NODES
+) -> list[Classifier]:
+    """The models of the given kinds that a table with one row per kind holds, in the order of ``kinds``.
+
+    Trees come along with their row if they make a single group, and are otherwise fetched group by group.
+    """
     chosen = with_defaults(model_table.where(F.col("model").isin(*kinds)))
-    records = collect_bounded(chosen, len(kinds), "stored models").to_struct_array()
-    models = [Classifier.from_record(one, pa.Table.from_struct_array(one["nodes"].values)) for one in records]
+
+    def trees_of(record: pa.StructScalar) -> TreeGroups | None:
+        kind = record["model"].as_py()
+        if kind == "net":
+            return None
+        if not record["nodes"].is_valid:
+            nodes = chosen.where(F.col("model") == kind).select(F.inline("nodes"))
+            return TreeGroups.load(nodes, kind == "forest", group_nodes)
+        nodes = pa.Table.from_struct_array(record["nodes"].values)
+        return TreeGroups.of(chosen.sparkSession, [nodes], len(nodes["tree"].unique()) if kind == "forest" else 1)
+
+    measured = chosen.withColumn("nodes", F.when(F.size("nodes") <= group_nodes, F.col("nodes")))
+    models = [Classifier.from_record(record, trees_of(record)) for record in model_records(measured, len(kinds))]
     if not models:
         raise MissingInputError(f"No model of kind {' or '.join(kinds)} is stored.")
     return sorted(models, key=lambda model: kinds.index(model.kind))

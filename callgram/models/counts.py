@@ -5,7 +5,7 @@ Arrow stores a batch of such lists exactly like a compressed sparse row matrix,
 on its own.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -48,6 +48,20 @@ def run_starts(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def dense_row(row: Mapping[str, list[int]], width: int) -> np.ndarray:
+    """The ``features`` and ``counts`` of a single row with their zeros filled in."""
+    values = np.zeros(width)
+    values[np.array(row["features"], np.uint32)] = row["counts"]
+    return values
+
+
+def variants(row: np.ndarray, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Copies of a dense row, each with one count replaced."""
+    rows = np.tile(row, (len(counts), 1))
+    rows[np.arange(len(counts)), features] = counts
+    return rows
+
+
 @dataclass(frozen=True)
 class CountMatrix:
     """Sparse rows over ``width`` features; row ``i`` owns the cells from ``offsets[i]`` to ``offsets[i + 1]``."""
@@ -69,6 +83,11 @@ class CountMatrix:
         """View the ``features`` and ``counts`` of a batch as a matrix."""
         return cls.from_arrow(rows["features"], rows["counts"], width)
 
+    @classmethod
+    def of_list(cls, rows: pa.ListScalar, width: int) -> Self:
+        """View one list of structs with ``features`` and ``counts`` as a matrix."""
+        return cls.from_arrow(rows.values.field("features"), rows.values.field("counts"), width)
+
     @classmethod
     def from_cells(cls, cells: np.ndarray, counts: np.ndarray, shape: tuple[int, int]) -> Self:
         """Build a matrix from ascending cell numbers ``row * width + feature``."""
@@ -76,21 +95,6 @@ class CountMatrix:
         offsets = np.searchsorted(cells, np.arange(n_rows + 1) * width).astype(np.int32)
         return cls(offsets, (cells % width).astype(np.int32), counts, width)
 
-    @classmethod
-    def stack(cls, parts: Sequence[Self]) -> Self:
-        """The rows of several matrices, one after the other."""
-        offsets = np.cumsum(np.concatenate([[0], *(np.diff(part.offsets) for part in parts)]))
-        features, counts = map(np.concatenate, zip(*((part.features, part.counts) for part in parts)))
-        return cls(offsets, features, counts, parts[0].width)
-
-    def part(self, rows: np.ndarray, kept_features: np.ndarray) -> Self:
-        """The given rows, with only the features for which ``kept_features`` is true."""
-        kept = np.flatnonzero(kept_features[self.features])
-        offsets = np.searchsorted(kept, self.offsets)
-        lengths = np.diff(offsets)[rows]
-        cells = kept[ranges(offsets[rows], lengths)]
-        return CountMatrix(np.append(0, np.cumsum(lengths)), self.features[cells], self.counts[cells], self.width)
-
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -74,11 +74,19 @@ class Network:
 
     def unit_inputs(self, values: np.ndarray) -> list[np.ndarray]:
         """What the units of each layer receive for dense rows of counts; the last entry is the logits."""
-        inputs = [values @ self.count_layer.weights + self.count_layer.bias]
-        for layer in self.layers[1:]:
-            inputs.append(ACTIVATIONS[self.activation].apply(inputs[-1]) @ layer.weights + layer.bias)
-        return inputs
+        return self._onward(values @ self.count_layer.weights + self.count_layer.bias)
 
     def outputs(self, values: np.ndarray) -> np.ndarray:
         """The logit of each class for each dense row of counts."""
         return self.unit_inputs(values)[-1]
+
+    def varied_outputs(self, row: np.ndarray, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The outputs for copies of a row that each have one count replaced, up to rounding."""
+        weights, bias = self.count_layer
+        return self._onward(row @ weights + bias + (counts - row[features])[:, None] * weights[features])[-1]
+
+    def _onward(self, first_inputs: np.ndarray) -> list[np.ndarray]:
+        inputs = [first_inputs]
+        for layer in self.layers[1:]:
+            inputs.append(ACTIVATIONS[self.activation].apply(inputs[-1]) @ layer.weights + layer.bias)
+        return inputs

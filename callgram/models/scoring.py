@@ -1,17 +1,18 @@
 """Apply classifiers to tables and streams. Scoring is a map: the model goes to the rows, with no shuffle."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callgram.execution import arrow_function, materialize
+from callgram.execution import arrow_function, materialize, together
 from callgram.functions.expressions import fields_once
 from callgram.models.classifier import Classifier
-from callgram.models.counts import CountMatrix, to_lists
-from callgram.operators.joins import salted_join
+from callgram.models.counts import CountMatrix, from_lists, to_lists
 from callgram.operators.vocabulary import with_counts
 
 
@@ -22,19 +23,33 @@ def _prediction(model: Classifier, features: str, counts: str) -> Column:
     return arrow_function(predict, "STRING")(features, counts)
 
 
-def score_counts(rows: DataFrame, model: Classifier) -> DataFrame:
-    """Add the model's raw ``outputs``, its ``probabilities`` and the ``predicted`` class to feature counts."""
+def _scores(part: Classifier, earlier: Column) -> Column:
+    """The scores that follow from adding a part's outputs to the ``earlier`` ones."""
 
-    def score(features: pa.Array, counts: pa.Array) -> pa.Array:
-        outputs = model.outputs(CountMatrix.from_arrow(features, counts, model.width))
-        probabilities = model.to_probabilities(outputs)
-        predicted = pa.array(model.classes).take(probabilities.argmax(axis=1))
+    def score(features: pa.Array, counts: pa.Array, so_far: pa.Array) -> pa.Array:
+        outputs = part.outputs(CountMatrix.from_arrow(features, counts, part.width))
+        outputs += from_lists(so_far, len(part.classes))
+        probabilities = part.to_probabilities(outputs)
+        predicted = pa.array(part.classes).take(probabilities.argmax(axis=1))
         return pa.StructArray.from_arrays(
             [to_lists(outputs), to_lists(probabilities), predicted], ["outputs", "probabilities", "predicted"]
         )
 
     scorer = arrow_function(score, "outputs ARRAY<DOUBLE>, probabilities ARRAY<DOUBLE>, predicted STRING")
-    return rows.select("*", fields_once(scorer("features", "counts")))
+    return scorer("features", "counts", earlier)
+
+
+def score_counts(rows: DataFrame, model: Classifier) -> DataFrame:
+    """Add the model's raw ``outputs``, its ``probabilities`` and the ``predicted`` class to feature counts.
+
+    The groups of a tree model take turns on a table, so a task holds one at a time. A stream meets them all at once.
+    """
+    *leading, last = [model] if rows.isStreaming else model.parts()
+    running, earlier = rows, F.lit([0.0] * len(model.classes))
+    for part in leading:
+        running = materialize(running.withColumn("_so_far", _scores(part, earlier)["outputs"]))
+        earlier = F.col("_so_far")
+    return running.select("*", fields_once(_scores(last, earlier))).drop("_so_far")
 
 
 def score_sequences(samples: DataFrame, model: Classifier) -> DataFrame:
@@ -42,59 +57,73 @@ def score_sequences(samples: DataFrame, model: Classifier) -> DataFrame:
     return score_counts(with_counts(samples, model.vocabulary), model)
 
 
-def _with_shared_counts(samples: DataFrame, models: Sequence[Classifier]) -> tuple[DataFrame, list[tuple[str, str]]]:
-    """Count terms once per distinct vocabulary, and name the two count columns of each model."""
-    vocabularies = dict.fromkeys(model.vocabulary for model in models)
-    columns = {vocabulary: (f"features_{i}", f"counts_{i}") for i, vocabulary in enumerate(vocabularies)}
-    for vocabulary, names in columns.items():
-        samples = samples.select("*", fields_once(vocabulary.count("api")).alias(*names))
-    return samples, [columns[model.vocabulary] for model in models]
+def _count_columns(models: Sequence[Classifier]) -> list[tuple[str, str]]:
+    """Name the two count columns of each model; models with the same vocabulary share theirs."""
+    vocabularies = [model.vocabulary for model in models]
+    return [(f"features_{first}", f"counts_{first}") for first in map(vocabularies.index, vocabularies)]
 
 
-def predict_side_by_side(samples: DataFrame, models: Sequence[Classifier]) -> DataFrame:
-    """Replace ``api`` by one column ``<kind>_class`` per model."""
-    counted, columns = _with_shared_counts(samples, models)
-    classes = (_prediction(model, *names).alias(f"{model.kind}_class") for model, names in zip(models, columns))
-    return counted.select(*samples.drop("api").columns, fields_once(F.struct(*classes)))
+@dataclass(frozen=True)
+class Predictions:
+    """What some models predict for some ``samples``, as the explainers take it.
 
+    ``wide`` holds each sample's counts once per distinct vocabulary, and one column ``<kind>_class`` per model.
+    That is what gets checkpointed, and only when a split is first asked for.
+    """
 
-def predict_per_model(samples: DataFrame, models: Sequence[Classifier]) -> DataFrame:
-    """Replace ``api`` by ``model``, ``features``, ``counts`` and ``predicted``, with one row per model."""
-    counted, columns = _with_shared_counts(samples, models)
-    views = (
-        F.struct(
-            F.lit(model.kind).alias("model"),
-            F.col(features).alias("features"),
-            F.col(counts).alias("counts"),
-            _prediction(model, features, counts).alias("predicted"),
+    samples: DataFrame
+    models: Sequence[Classifier]
+    wide: DataFrame
+
+    @classmethod
+    def of_sequences(cls, samples: DataFrame, models: Sequence[Classifier]) -> Self:
+        """Predict rows with a non-null sequence ``api``."""
+        counted, columns = samples, _count_columns(models)
+        for names, model in dict(zip(columns, models)).items():
+            counted = counted.select("*", fields_once(model.vocabulary.count("api")).alias(*names))
+        classes = (_prediction(model, *names).alias(f"{model.kind}_class") for model, names in zip(models, columns))
+        return cls(samples, models, counted.drop("api").select("*", fields_once(F.struct(*classes))))
+
+    @classmethod
+    def of_counts(cls, samples: DataFrame, model: Classifier) -> Self:
+        """Predict rows that hold the ``features`` and ``counts`` of one model."""
+        names = dict(zip(("features", "counts", "predicted"), (*_count_columns([model])[0], f"{model.kind}_class")))
+        return cls(samples, [model], score_counts(samples, model).drop("outputs", "probabilities").withColumnsRenamed(names))
+
+    def side_by_side(self) -> DataFrame:
+        """The samples with their ``<kind>_class`` columns, and without sequences or counts."""
+        return self.wide.drop(*(name for names in _count_columns(self.models) for name in names))
+
+    def rows(self) -> DataFrame:
+        """One row per sample and ``model``, with its ``features``, ``counts`` and ``predicted`` class."""
+        return self._per_model(self.wide)
+
+    @cached_property
+    def held_out(self) -> DataFrame:
+        """The held-out ``rows``, computed once."""
+        return self._per_model(materialize(self.wide.where("held_out")))
+
+    @cached_property
+    def training(self) -> DataFrame:
+        """The other ``rows``, computed once."""
+        return self._per_model(materialize(self.wide.where("NOT held_out")))
+
+    def _per_model(self, wide: DataFrame) -> DataFrame:
+        views = (
+            F.struct(
+                F.lit(model.kind).alias("model"),
+                F.col(features).alias("features"),
+                F.col(counts).alias("counts"),
+                F.col(f"{model.kind}_class").alias("predicted"),
+            )
+            for model, (features, counts) in zip(self.models, _count_columns(self.models))
         )
-        for model, (features, counts) in zip(models, columns)
-    )
-    return counted.select(*samples.drop("api").columns, F.inline(F.array(*views)))
-
+        return wide.select(*self.samples.drop("api", "features", "counts").columns, F.inline(F.array(*views)))
 
-def sum_leaves_by_join(rows: DataFrame, nodes: DataFrame, n_classes: int) -> DataFrame:
-    """Walk trees that are too large to broadcast, by joining rows with the node table once per level.
 
-    Returns ``sample_id``, the sum of the reached leaves' ``scores``, and ``n_trees``.
-    """
-    trees = nodes.where("node = 0").selectExpr("collect_list(tree)").scalar()
-    walking = rows.select("sample_id", "features", "counts", trees.alias("trees")).selectExpr(
-        "* EXCEPT (trees)", "explode(trees) AS tree", "0L AS node"
-    )
-    count = "coalesce(get(counts, int(array_position(features, feature)) - 1), 0)"
-    leaves = []
-    while not leaves or not walking.isEmpty():
-        stepped = materialize(
-            salted_join(walking, nodes, ["tree", "node"], "sample_id").selectExpr(
-                *walking.drop("node").columns, f"if({count} > threshold, high, low) AS node", "scores"
-            )
-        )
-        leaves.append(stepped.where("node IS NULL").select("sample_id", "scores"))
-        walking = stepped.where("node IS NOT NULL").drop("scores")
-    totals = ", ".join(f"sum(scores[{label}])" for label in range(n_classes))
-    return (
-        reduce(DataFrame.union, leaves)
-        .groupBy("sample_id")
-        .agg(F.expr(f"array({totals}) AS scores"), F.expr("count(*) AS n_trees"))
-    )
+def per_vocabulary(rows: DataFrame, models: Sequence[Classifier], describe: Callable[[DataFrame, int], object]) -> dict:
+    """By model kind, ``describe(its rows, its width)``; computed once for models that share a vocabulary."""
+    speakers = {model.vocabulary: model for model in models}
+    actions = (partial(describe, rows.where(F.col("model") == one.kind), one.width) for one in speakers.values())
+    described = dict(zip(speakers, together(rows.sparkSession, *actions)))
+    return {model.kind: described[model.vocabulary] for model in models}

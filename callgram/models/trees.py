@@ -1,12 +1,17 @@
 """Ensembles of decision trees on feature counts."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from callgram.models.counts import whole
+from callgram.execution import collect_bounded
+from callgram.models.counts import ranges, run_starts, whole
 
 # Node 0 is a tree's root. A split sends counts up to ``threshold`` to ``low`` and others to ``high``; a leaf
 # has null in those columns and one score per class. ``cover`` is the weight of the rows that reached the node.
@@ -17,6 +22,12 @@ NODE_COLUMNS = (
 
 MAX_DEPTH = 40
 
+# Trees travel in groups of about this many nodes, which is 50 MB with eight classes.
+GROUP_NODES = 500_000
+
+# As many trees as an address has room for.
+_MAX_TREES = 2 ** (62 - MAX_DEPTH)
+
 
 def address(tree: np.ndarray, node: np.ndarray) -> np.ndarray:
     """One number per node that sorts by tree, then by node."""
@@ -31,17 +42,16 @@ class TreeEnsemble:
     """
 
     roots: np.ndarray
-    addresses: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     children: np.ndarray
     cover: np.ndarray
     scores: np.ndarray
-    averaged: bool
+    divisor: int
 
     @classmethod
-    def from_nodes(cls, nodes: pa.Table, averaged: bool = False) -> Self:
-        """Build an ensemble from a node table. It adds up its trees' scores, or else averages them."""
+    def from_nodes(cls, nodes: pa.Table, divisor: int = 1) -> Self:
+        """Build an ensemble from a node table. Its output is the sum of its trees' scores over ``divisor``."""
         nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
         is_leaf = nodes["feature"].is_null().to_numpy()
         node, feature, threshold, low, high, cover = (
@@ -54,16 +64,7 @@ class TreeEnsemble:
         leaf_scores = whole(nodes["scores"]).filter(is_leaf).flatten().to_numpy().reshape(is_leaf.sum(), -1)
         scores = np.zeros((len(node), leaf_scores.shape[1]))
         scores[is_leaf] = leaf_scores
-        return cls(np.flatnonzero(node == 0), addresses, feature, threshold, children, cover, scores, averaged)
-
-    @property
-    def divisor(self) -> int:
-        """What the sum of the trees' scores is divided by."""
-        return len(self.roots) if self.averaged else 1
-
-    def position(self, tree: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """Where nodes lie in the arrays; ``tree`` counts this ensemble's trees from 0."""
-        return np.searchsorted(self.addresses, address(tree, node))
+        return cls(np.flatnonzero(node == 0), feature, threshold, children, cover, scores, divisor)
 
     def leaves(self, values: np.ndarray) -> np.ndarray:
         """The array position of the leaf that each dense row reaches, as trees by rows."""
@@ -83,3 +84,57 @@ class TreeEnsemble:
     def outputs(self, values: np.ndarray) -> np.ndarray:
         """The score of each class for each dense row."""
         return self.scores.take(self.leaves(values), axis=0).sum(axis=0) / self.divisor
+
+    def varied_outputs(self, row: np.ndarray, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The outputs for copies of a row that each have one count replaced, up to rounding.
+
+        A copy descends only the trees whose path for the row tests its feature, from the first such test on.
+        """
+        leaf, visits = self.roots, [np.empty((2, 0), np.int64)]
+        while len(moving := np.flatnonzero(self.children[leaf, 0] != leaf)):
+            visits.append(np.stack([moving, leaf[moving]]))
+            leaf = self._step(leaf, row[self.feature[leaf]])
+        tree, split = np.hstack(visits)
+        tested, first = np.unique(self.feature[split].astype(np.int64) << 32 | tree, return_index=True)
+        start, stop = (np.searchsorted(tested >> 32, features, side) for side in ("left", "right"))
+        visit, copy = first[ranges(start, stop - start)], np.repeat(np.arange(len(features)), stop - start)
+
+        at, replaced, count = split[visit], features[copy], counts[copy]
+        while (self.children[at, 0] != at).any():
+            at = self._step(at, np.where(self.feature[at] == replaced, count, row[self.feature[at]]))
+        outputs, earlier = np.tile(self.scores[leaf].sum(axis=0), (len(features), 1)), leaf[tree[visit]]
+        moved = np.flatnonzero(at != earlier)
+        np.add.at(outputs, copy[moved], self.scores[at[moved]] - self.scores[earlier[moved]])
+        return outputs / self.divisor
+
+    def _step(self, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return self.children.ravel()[2 * at + (counts > self.threshold[at])]
+
+
+@dataclass(frozen=True)
+class TreeGroups:
+    """A tree model of any size, as broadcast groups of trees. Outputs and Shapley values add up over the groups."""
+
+    groups: tuple[Broadcast[TreeEnsemble], ...]
+
+    @classmethod
+    def of(cls, spark: SparkSession, groups: Iterable[pa.Table], divisor: int) -> Self:
+        """Broadcast some node tables, one at a time."""
+        return cls(tuple(spark.sparkContext.broadcast(TreeEnsemble.from_nodes(nodes, divisor)) for nodes in groups))
+
+    @classmethod
+    def load(cls, nodes: DataFrame, averaged: bool, group_nodes: int = GROUP_NODES) -> Self:
+        """Measure the trees of a node table, and fetch them in groups of ``group_nodes`` plus at most one tree."""
+        sizes = collect_bounded(nodes.groupBy("tree").count(), _MAX_TREES, "trees").sort_by("tree")
+        trees, n_nodes = sizes["tree"].to_numpy(), sizes["count"].to_numpy()
+        groups = np.split(trees, run_starts((np.cumsum(n_nodes) - n_nodes) // group_nodes)[1:])
+        tables = (nodes.where(F.col("tree").between(int(own[0]), int(own[-1]))).toArrow() for own in groups)
+        return cls.of(nodes.sparkSession, tables, len(trees) if averaged else 1)
+
+    def outputs(self, values: np.ndarray) -> np.ndarray:
+        """Like ``TreeEnsemble.outputs``."""
+        return sum(group.value.outputs(values) for group in self.groups)
+
+    def varied_outputs(self, row: np.ndarray, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Like ``TreeEnsemble.varied_outputs``."""
+        return sum(group.value.varied_outputs(row, features, counts) for group in self.groups)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from callgram.models.classifier import KINDS, Classifier, stored_classifiers
-from callgram.models.scoring import predict_per_model
+from callgram.models.scoring import Predictions
 from callgram.operators.features import labelled
 from callgram.sources.tables import read_parallel, read_table
 
@@ -30,9 +30,6 @@ def stored_model(spark: SparkSession, data_dir: str, kind: str) -> Classifier:
     return stored_models(spark, data_dir, [kind])[0]
 
 
-def stored_predictions(
-    spark: SparkSession, data_dir: str, kinds: Sequence[str] = KINDS
-) -> tuple[DataFrame, list[Classifier]]:
-    """The stored classifiers' predictions for the corpus, as the explainers take them, and the classifiers."""
-    models = stored_models(spark, data_dir, kinds)
-    return predict_per_model(sequences(spark, data_dir), models), models
+def stored_predictions(spark: SparkSession, data_dir: str, kinds: Sequence[str] = KINDS) -> Predictions:
+    """The stored classifiers' predictions for the corpus."""
+    return Predictions.of_sequences(sequences(spark, data_dir), stored_models(spark, data_dir, kinds))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callgram.execution import materialize, spread, together
 from callgram.models.bundle import Bundle, ModelTables, load_bundle, save_bundle
 from callgram.models.classifier import Classifier
-from callgram.models.scoring import predict_side_by_side, score_sequences
+from callgram.models.scoring import Predictions, score_sequences
 from callgram.operators.cleaning import clean_sequences
 from callgram.operators.features import labelled
 from callgram.operators.imports import first_submissions
@@ -44,22 +44,23 @@ def score_raw_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     submitted = first_submissions(read_table(spark, data_dir, "import_lists"))
     cleaned = clean_sequences(spread(submitted, "row_id")).where("api_count > 0")
     samples = cleaned.selectExpr("row_id", "lower(class) AS class", "api")
-    predicted = predict_side_by_side(samples, stored_models(spark, data_dir))
+    predicted = Predictions.of_sequences(samples, stored_models(spark, data_dir)).side_by_side()
     return predicted.selectExpr("*", "forest_class = boosted_class AND boosted_class = net_class AS agree")
 
 
 def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored models' scores on the held-out samples, side by side."""
     models = stored_models(spark, data_dir)
-    predicted = predict_side_by_side(labelled(sequences(spark, data_dir)).where("held_out"), models)
-    return compare_models(predicted, [model.kind for model in models])
+    predicted = Predictions.of_sequences(labelled(sequences(spark, data_dir)).where("held_out"), models)
+    return compare_models(predicted.side_by_side(), [model.kind for model in models])
 
 
 def stored_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored model's confusion matrix on the held-out samples of its classes, with display names."""
-    predictions, models = stored_predictions(spark, data_dir)
-    classes = sorted({name for model in models for name in model.classes})
-    return named_confusion(predictions.where(F.col("held_out") & F.col("class").isin(classes)), ["model"], classes)
+    predictions = stored_predictions(spark, data_dir)
+    classes = sorted({name for model in predictions.models for name in model.classes})
+    tested = predictions.rows().where(F.col("held_out") & F.col("class").isin(classes))
+    return named_confusion(tested, ["model"], classes)
 
 
 def bundle_save_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callgram.execution import materialize
 from callgram.explain import perturbation, rules, stored_anchors, stored_counterfactuals, stored_overview
 from callgram.jobs import reports
 from callgram.plans.inputs import stored_models, stored_predictions
@@ -50,16 +49,16 @@ def anchor_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_precision_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many training rows each stored rule covers, and how often the model agrees with it."""
-    predictions, models = stored_predictions(spark, data_dir)
+    predictions = stored_predictions(spark, data_dir)
     distinct = stored_anchors.distinct_rules(_anchors(spark, data_dir))
-    return rules.measure_rules(distinct, predictions.where("NOT held_out"), models).drop("class", "conditions")
+    return rules.measure_rules(distinct, predictions.training, predictions.models).drop("class", "conditions")
 
 
 def rule_perturbed_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reliably each stored rule forces its class when training rows are altered to meet it."""
-    predictions, models = stored_predictions(spark, data_dir)
-    training = materialize(predictions.where("NOT held_out"))
-    return perturbation.perturbed_precision(stored_anchors.distinct_rules(_anchors(spark, data_dir)), training, models)
+    predictions = stored_predictions(spark, data_dir)
+    distinct = stored_anchors.distinct_rules(_anchors(spark, data_dir))
+    return perturbation.perturbed_precision(distinct, predictions.training, predictions.models)
 
 
 def counterfactual_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,5 +99,5 @@ def explanation_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The explanations that eligible samples still lack."""
-    predictions, _ = stored_predictions(spark, data_dir)
-    return stored_overview.pending(predictions, _files(spark, data_dir))
+    predictions = stored_predictions(spark, data_dir)
+    return stored_overview.pending(predictions.rows(), _files(spark, data_dir))

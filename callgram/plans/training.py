@@ -66,6 +66,13 @@ def classifier_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def explain_trained_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the forest, then explain it from the bundle alone: attributions, rules and counterfactuals."""
+    work_dir = scratch_folder(spark, "forest")
+    train(sequences(spark, data_dir), BalancedForest(), work_dir)
+    return runs.explain_bundle_samples(spark, work_dir)
+
+
 def raw_to_evaluated_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the raw feeds to a saved forest, and return its confusion matrix on the test rows."""
     feeds = (read_table(spark, data_dir, name) for name in ("import_lists", "trace_lines", "trace_labels"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callgram.execution import arrow_schema, local_table
 from callgram.operators.ranking import latest_per_key
 from callgram.sources import filesystem
-from callgram.sources.outputs import append
+from callgram.sources.outputs import Existing, append, current_version, publish
 
 
 @dataclass(frozen=True)
@@ -18,6 +18,7 @@ class KeyedTable:
     """An upsert appends its rows under a rising revision, and a read keeps the newest row of each key.
 
     An upsert therefore costs only what changed, and repeating one after a failure doubles nothing.
+    ``compact`` keeps reads from slowing down as revisions pile up.
     """
 
     spark: SparkSession
@@ -29,18 +30,24 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, revision: int | None = None) -> None:
         """Insert or replace rows. A stream passes its batch number as revision; the default is the time."""
         stamp = F.lit(time.time_ns() if revision is None else revision).cast("bigint").alias("revision")
-        append(rows.select(*arrow_schema(self.schema).names, stamp), self.path, self.partition_by)
+        append(rows.select(*arrow_schema(self.schema).names, stamp), self._folder(), self.partition_by)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         return latest_per_key(self._revisions(), self.keys, "revision").select(*arrow_schema(self.schema).names)
 
-    def lacking(self, wanted: DataFrame) -> DataFrame:
-        """The rows of ``wanted`` whose key has no stored row."""
-        return wanted.join(self._revisions(), list(self.keys), "left_anti")
+    def compact(self) -> None:
+        """Publish the current rows as a snapshot, which later upserts and reads start from."""
+        current = latest_per_key(self._revisions(), self.keys, "revision")
+        snapshots = f"{self.path}_snapshots"
+        publish(self.spark, snapshots, lambda to: append(current, f"{to}/rows", self.partition_by), Existing.OVERWRITE)
+
+    def _folder(self) -> str:
+        snapshot = current_version(self.spark, f"{self.path}_snapshots")
+        return f"{snapshot}/rows" if snapshot else self.path
 
     def _revisions(self) -> DataFrame:
-        stored = f"{self.schema}, revision BIGINT"
-        if not filesystem.exists(self.spark, self.path):
+        stored, folder = f"{self.schema}, revision BIGINT", self._folder()
+        if not filesystem.exists(self.spark, folder):
             return local_table(self.spark, [], stored)
-        return self.spark.read.schema(stored).parquet(self.path)
+        return self.spark.read.schema(stored).parquet(folder)

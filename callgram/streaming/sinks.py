@@ -12,6 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from callgram.sources.keyed_table import KeyedTable
 
+# A keyed table is compacted after so many batches, so a read never merges more revisions than that.
+COMPACT_EVERY = 100
+
 
 class RunningJob(NamedTuple):
     """A started stream, and a way to ``read`` its table as it stands."""
@@ -53,7 +56,10 @@ def upsert_into_table(
     spark = aggregates.sparkSession
     columns = finish(spark.createDataFrame([], aggregates.schema)).schema.toNullable().toDDL()
     table = KeyedTable(spark, f"{folder}/table", columns, keys, partition_by)
-    writer = _writer(aggregates, folder, every).outputMode("update")
-    return RunningJob(
-        writer.foreachBatch(lambda changed, batch: table.upsert(finish(changed), batch)).start(), table.read
-    )
+
+    def merge(changed: DataFrame, batch: int) -> None:
+        table.upsert(finish(changed), batch)
+        if (batch + 1) % COMPACT_EVERY == 0:
+            table.compact()
+
+    return RunningJob(_writer(aggregates, folder, every).outputMode("update").foreachBatch(merge).start(), table.read)

@@ -89,9 +89,10 @@ def macro_f1(pairs: list[tuple]) -> float:
 class Scored:
     """One stored model with the counts and predictions of all corpus rows that have a sequence."""
 
-    def __init__(self, data_dir: str, kind: str):
-        self.model = next(model for model in read(data_dir, "model_bundles") if model["model"] == kind)
-        rows = sorted((row for row in read(data_dir, "corpus") if row["api"] is not None), key=lambda r: r["sample_id"])
+    def __init__(self, data_dir: str, kind: str, model: dict | None = None, corpus: list[dict] | None = None):
+        self.model = model or next(model for model in read(data_dir, "model_bundles") if model["model"] == kind)
+        rows = [row for row in corpus or read(data_dir, "corpus") if row["api"] is not None]
+        rows.sort(key=lambda row: row["sample_id"])
         self.ids, self.classes, self.held_out = (
             np.array([row[name] for row in rows]) for name in ("sample_id", "class", "held_out")
         )

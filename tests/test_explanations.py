@@ -7,12 +7,17 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from callgram.errors import DataQualityError
+from callgram.explain import anchors as mining
 from callgram.explain import bulk_prototypes, rules, stored_anchors
+from callgram.explain.counterfactuals import Margin
 from callgram.explain.perturbed_anchors import lower_bound
+from callgram.explain.picks import Selection
 from callgram.jobs import explaining, reports
-from callgram.models.classifier import KINDS
+from callgram.models.classifier import KINDS, stored_classifiers
+from callgram.models.counts import variants
 from callgram.plans import explanations, stored_files, stored_files_sql
 from callgram.plans.inputs import stored_predictions
 from callgram.sources.tables import read_table
@@ -87,6 +92,16 @@ def test_anchors_equal_a_direct_greedy_search(spark, data_dir):
             assert row[-4:] == greedy_anchor(scored_by(data_dir, row.model), row.sample_id, row["class"], threshold)
 
 
+def test_a_lone_rule_is_the_same_although_uncovered_rows_are_dropped(spark, small_dir, work_dir, monkeypatch):
+    scored, narrowed = scored_by(small_dir, "net"), []
+    expected = ((key, greedy_anchor(scored, key, name, 0.9)) for key, name in zip(scored.ids.tolist(), scored.predicted))
+    sample_id, anchor = next((key, anchor) for key, anchor in expected if len(anchor[0]) > 2)
+    still_covered = mining._still_covered
+    monkeypatch.setattr(mining, "_still_covered", lambda *given: narrowed.append(1) or still_covered(*given))
+    found = explaining.explain_anchors(stored_predictions(spark, small_dir, ["net"]), work_dir, Selection([sample_id]))
+    assert narrowed and found.where("mode = 'strict'")["predicates", "precision", "coverage", "status"].first() == anchor
+
+
 def meeting(scored, predicates) -> dict[int, np.ndarray]:
     """For each feature of a rule, the training rows that meet all its predicates."""
     masks = {}
@@ -140,13 +155,12 @@ def test_confidence_bounds_hold_as_often_as_stated():
     assert (lower_bound(0, 100, 0.05), lower_bound(1, 100, 0.05)) == (0, pytest.approx(0.05**0.01, abs=0.002))
 
 
-def test_rules_beyond_the_broadcast_bound_are_measured_in_tiles(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(rules, "ROWS_PER_TILE", 100)
-    predictions, models = stored_predictions(spark, odd_dir)
+def test_many_rules_are_measured_page_by_page(spark, odd_dir):
+    predictions = stored_predictions(spark, odd_dir)
     anchors = stored_anchors.render_anchors(
         *(read_table(spark, odd_dir, name) for name in ("explanation_files", "model_bundles"))
     )
-    measured = rules.measure_rules(stored_anchors.distinct_rules(anchors), predictions.where("NOT held_out"), models, 4)
+    measured = rules.measure_rules(stored_anchors.distinct_rules(anchors), predictions.training, predictions.models, 4)
     assert_matches_sql(measured.drop("class", "conditions"), stored_files_sql.RULE_MEASURES, odd_dir)
 
 
@@ -185,7 +199,8 @@ def test_approximate_prototypes_are_near_enough(spark, request, tables):
 
 
 def test_a_search_that_fails_its_audit_is_repeated_more_thoroughly(spark, small_dir, monkeypatch):
-    predictions, (forest,) = stored_predictions(spark, small_dir, ["forest"])
+    stored = stored_predictions(spark, small_dir, ["forest"])
+    predictions, (forest,) = stored.rows(), stored.models
     monkeypatch.setattr(bulk_prototypes, "EFFORTS", [(1, 1)])
     with pytest.raises(DataQualityError, match="too far"):
         bulk_prototypes.approx_prototypes(predictions, forest)
@@ -212,43 +227,99 @@ def test_counterfactuals_flip_stay_in_range_and_need_every_change(spark, data_di
             ) == row["class"]
 
 
+def test_margin_counterfactuals_convince_and_need_every_change(spark, data_dir):
+    found = explanations.explain_margin_counterfactuals(spark, data_dir).collect()
+    assert Counter((row.model, row["class"]) for row in found) == n_correct(data_dir)
+    for row in found:
+        scored, margin = scored_by(data_dir, row.model), 0.1 if row.model == "forest" else 0.01
+
+        def lead(counts, row=row, model=scored.model):
+            scores = dict(zip(model["classes"], (plain.outputs if row.model == "net" else plain.probabilities)(model, counts)))
+            return -scores.pop(row["class"]) + max(scores.values())
+
+        assert (row.status == "found") == any(lead(counts) > margin for counts in scored.training)
+        if row.status == "found":
+            original, seen = scored.row(row.sample_id), scored.training[:, row.features]
+            changed = original.copy()
+            changed[row.features] = row.new_counts
+            assert all(seen.min(axis=0) <= row.new_counts) and all(row.new_counts <= seen.max(axis=0))
+            assert margin < lead(changed) == pytest.approx(row.cf_lead)
+            assert (row.old_counts, row.cf_class) == (original[row.features].tolist(), plain.predict(scored.model, changed))
+            assert all(lead(undone) <= margin for undone in variants(changed, row.features, row.old_counts))
+
+
+def test_varied_rows_score_as_if_spelt_out_also_in_groups(spark, tiny_dir):
+    model_table, random = read_table(spark, tiny_dir, "model_bundles"), np.random.default_rng(1)
+    for whole, grouped in zip(stored_classifiers(model_table), stored_classifiers(model_table, group_nodes=2_000)):
+        assert (len(grouped.parts()) > 1) == (whole.kind != "net")
+        row, features, counts = scored_by(tiny_dir, whole.kind).counts[3], np.arange(2_000) % 1_000, random.integers(9, size=2_000)
+        varied = grouped.estimator.varied_outputs(row, features, counts)
+        assert np.allclose(varied, whole.outputs(variants(row, features, counts)), rtol=0, atol=1e-11)
+
+
 @pytest.mark.parametrize(
     ("job", "errors"),
     [(explaining.explain_anchors, "anchor_errors"), (explaining.explain_counterfactuals, "counterfactual_errors")],
 )
 def test_picks_without_an_explanation_are_logged(spark, odd_dir, work_dir, job, errors):
-    predictions, models = stored_predictions(spark, odd_dir, ["forest"])
-    only = predictions.where("held_out AND class = predicted").first()["class"]
-    results = job(predictions.where(predictions.predicted == only), models, work_dir).collect()
+    predictions = stored_predictions(spark, odd_dir, ["forest"])
+    only = predictions.held_out.where("class = predicted").first()["class"]
+    results = job(replace(predictions, wide=predictions.wide.where(F.col("forest_class") == only)), work_dir).collect()
     assert {row.status for row in results} == {"not_found"}
     logged = spark.read.parquet(f"{work_dir}/{errors}")
     assert logged.where("message <> '' AND logged_at IS NOT NULL").count() == len(results)
     short = spark.read.parquet(f"{work_dir}/shortages").where("n_picks = 0").collect()
-    assert {row["class"] for row in short} == set(models[0].classes) - {only}
-
+    assert {row["class"] for row in short} == set(predictions.models[0].classes) - {only}
 
-def test_a_failing_pick_is_logged_and_tried_again_on_a_rerun(spark, odd_dir, work_dir):
-    predictions, models = stored_predictions(spark, odd_dir, ["net"])
-    network, poison = models[0].estimator, scored_by(odd_dir, "net").row(0)
 
-    class Brittle:
-        def outputs(self, values):
-            if len(values) == 1 and (values == poison).all():
-                raise ArithmeticError("made up for the test")
-            return network.outputs(values)
-
-    partly = explaining.explain_counterfactuals(
-        predictions, [replace(models[0], estimator=Brittle())], work_dir, [0, 3]
-    )
-    assert_same_rows(partly.select("sample_id"), [(3,)])
-    logged = spark.read.parquet(f"{work_dir}/counterfactual_errors")
-    assert_same_rows(logged.select("sample_id", "status"), [(0, "failed")])
-    assert explaining.explain_counterfactuals(predictions, models, work_dir, [0, 3]).count() == 2
+@pytest.mark.parametrize(
+    ("job", "errors"),
+    [(explaining.explain_anchors, "anchor_errors"), (explaining.explain_counterfactuals, "counterfactual_errors")],
+)
+def test_a_failing_pick_is_returned_logged_and_tried_again_on_a_rerun(spark, odd_dir, work_dir, job, errors):
+    predictions, selection = stored_predictions(spark, odd_dir, ["net"]), Selection([0, 3])
+    # Corrupted for the test: sample 0 names a feature that the model doesn't have.
+    corrupted = predictions.wide.withColumn("features_0", F.expr("if(sample_id = 0, array(99), features_0)"))
+    partly = job(replace(predictions, wide=corrupted), work_dir, selection)
+    assert_same_rows(partly.selectExpr("sample_id", "status = 'failed'").distinct(), [(0, True), (3, False)])
+    logged = spark.read.parquet(f"{work_dir}/{errors}").where("status = 'failed' AND message LIKE 'IndexError%'")
+    assert_same_rows(logged.select("sample_id").distinct(), [(0,)])
+    assert job(predictions, work_dir, selection).where("status <> 'failed'").count() == partly.count()
+
+
+def test_a_stopped_run_keeps_its_finished_pages(spark, odd_dir, work_dir, monkeypatch):
+    predictions, selection, pages = stored_predictions(spark, odd_dir, ["boosted"]), Selection(range(9)), []
+    monkeypatch.setattr("callgram.explain.picks.PICKS_PER_PAGE", 9)
+
+    def stop_at_the_second_page(page, *others):
+        pages.append({row.sample_id for row in page.collect()})
+        if len(pages) == 2:
+            raise InterruptedError
+        return mining.mine_anchors(page, *others)
+
+    monkeypatch.setattr(explaining, "mine_anchors", stop_at_the_second_page)
+    with pytest.raises(InterruptedError):
+        explaining.explain_anchors(predictions, work_dir, selection)
+    assert explaining.explain_anchors(predictions, work_dir, selection).count() == 18
+    assert pages[0] and set().union(*pages[2:]) == set(range(9)) - pages[0]
+
+
+def test_a_finished_run_needs_no_predictions_and_a_requested_rerun_validates_again(spark, odd_dir, work_dir):
+    predictions, one_each = stored_predictions(spark, odd_dir, ["boosted"]), Selection(per_class=1)
+    first = explaining.explain_counterfactuals(predictions, work_dir, one_each).collect()
+    assert {(row.slot, row.status) for row in first} == {(1, "found")}
+    unreadable = replace(predictions, wide=None)
+    assert_same_rows(explaining.explain_counterfactuals(unreadable, work_dir, one_each, rerun=True), first)
+    assert spark.read.parquet(f"{work_dir}/counterfactuals").count() == 2 * len(first)
+    stricter = explaining.explain_counterfactuals(unreadable, work_dir, one_each, {"boosted": Margin(0.99)}, rerun=True)
+    assert {row.status for row in stricter.collect()} == {"failed"}
 
 
 def test_perturbed_anchors_without_training_rows_are_logged_as_failed(spark, odd_dir, work_dir):
-    predictions, models = stored_predictions(spark, odd_dir, ["net"])
-    assert explaining.explain_anchors(predictions.where("held_out"), models, work_dir, [0], perturbed=True).isEmpty()
+    predictions = stored_predictions(spark, odd_dir, ["net"])
+    untrained = replace(predictions, wide=predictions.wide.where("held_out"))
+    results = explaining.explain_anchors(untrained, work_dir, Selection([0]), perturbed=True)
+    assert [row.status for row in results.collect()] == ["failed"] * 2
     assert spark.read.parquet(f"{work_dir}/anchor_errors").where("message LIKE '%no training rows%'").count() == 2
 
 
@@ -260,11 +331,11 @@ def test_perturbed_anchors_without_training_rows_are_logged_as_failed(spark, odd
     ],
 )
 def test_a_rerun_explains_only_what_is_missing(spark, odd_dir, work_dir, job, store, text):
-    predictions, models = stored_predictions(spark, odd_dir, ["boosted"])
-    first = job(predictions, models, work_dir, [0]).collect()
+    predictions = stored_predictions(spark, odd_dir, ["boosted"])
+    first = job(predictions, work_dir, Selection([0])).collect()
     assert first and all(row["class"] in row[text] for row in first)
     for _ in range(2):
-        both = job(predictions, models, work_dir, [0, 1])
+        both = job(predictions, work_dir, Selection([0, 1]))
     assert_same_rows(both.where("sample_id = 0"), first)
     stored = spark.read.parquet(f"{work_dir}/{store}")
     assert (
@@ -279,6 +350,7 @@ def test_a_rerun_explains_only_what_is_missing(spark, odd_dir, work_dir, job, st
         explanations.explain_anchors,
         explanations.explain_anchors_perturbed,
         explanations.explain_counterfactuals,
+        explanations.explain_margin_counterfactuals,
         explanations.nearest_prototypes,
         explanations.approx_prototypes,
         stored_files.rule_perturbed_precision,
@@ -308,6 +380,6 @@ def test_rebuilt_reports_replace_older_ones(spark, odd_dir, work_dir):
     )
     older = reports.rerun_counterfactual_reports(oldest, *others, work_dir, [0, 1])
     newer = reports.rerun_counterfactual_reports(files, *others, work_dir, [0])
-    stored = reports.counterfactual_report_store(spark, work_dir).read()
+    stored = reports.load_counterfactual_reports(spark, work_dir)
     assert (older.count(), newer.count()) == (6, 3)
     assert_same_rows(stored, newer.union(older.where("sample_id = 1")).select(stored.columns))

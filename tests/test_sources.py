@@ -26,6 +26,16 @@ def test_csv_keeps_any_text(spark, work_dir, rows):
     assert_same_rows(load_dataset(spark, work_dir, "a STRING, b STRING"), rows)
 
 
+@given(texts=st.lists(st.none() | st.text(' \t",\\#\0a') | st.text(st.characters(codec="utf-8", exclude_characters="\r\n")), min_size=40))
+def test_csv_without_line_breaks_is_split_between_tasks(spark, work_dir, configure, texts):
+    rows = [(text, number, text) for number, text in enumerate(texts)]
+    save_dataset(local_table(spark, rows, "a STRING, n INT, b STRING").coalesce(1), work_dir, Existing.OVERWRITE)
+    configure({"spark.sql.files.maxPartitionBytes": "100"})
+    loaded = load_dataset(spark, work_dir, "a STRING, n INT, b STRING")
+    assert loaded.rdd.getNumPartitions() > 1
+    assert_same_rows(loaded, rows)
+
+
 def test_existing_output_is_kept_replaced_or_an_error(spark, work_dir):
     def saved(n_rows, existing):
         save_dataset(spark.range(n_rows), work_dir, existing)
@@ -116,7 +126,12 @@ def test_keyed_table_keeps_the_newest_row_and_ignores_replays(spark, work_dir):
     for _ in range(2):
         table.upsert(local_table(spark, [("a", 1, None), ("a", None, "new")], columns), 1)
     assert_same_rows(table.read(), [("a", 1, None), ("a", None, "new"), ("007", 1, "kept")])
-    assert_same_rows(table.lacking(local_table(spark, [("a", 1), ("a", 2)], "part STRING, key INT")), [("a", 2)])
+
+    table.compact()
+    table.upsert(local_table(spark, [("a", 1, "replayed")], columns), 0)
+    table.upsert(local_table(spark, [("b", 2, "added")], columns), 2)
+    assert_same_rows(table.read(), [("a", 1, None), ("a", None, "new"), ("007", 1, "kept"), ("b", 2, "added")])
+    assert all("_snapshots/v1/" in file for file in table.read().inputFiles())
 
 
 def test_a_log_keeps_earlier_entries(spark, work_dir):

@@ -1,4 +1,4 @@
-"""The three learners: against direct definitions, in one task and across the cluster, and by accuracy."""
+"""The three learners: against direct definitions, across training and cross-validation, and by accuracy."""
 
 from dataclasses import replace
 
@@ -6,20 +6,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from callgram.errors import DataQualityError, TooLargeError
-from callgram.jobs.training import cross_validate, in_holdout, load_evaluation, train
+from callgram.errors import DataQualityError
+from callgram.execution import local_table
+from callgram.explain.shapley import attribute
+from callgram.jobs.training import cross_validate, in_folds, in_holdout, load_evaluation, train
 from callgram.models.bundle import load_bundle
 from callgram.models.counts import CountMatrix
 from callgram.models.network import ACTIVATIONS, softmax
 from callgram.operators import metrics
 from callgram.operators.features import Featurizer, labelled
+from callgram.operators.splits import Bagging
 from callgram.plans import training as queries
 from callgram.plans.inputs import sequences
-from callgram.training import boosting, forest
 from callgram.training.boosting import BoostedTrees
-from callgram.training.data import Block
-from callgram.training.forest import BalancedForest
-from callgram.training.histograms import BIN_EDGES
+from callgram.training.forest import BalancedForest, _GiniRule
+from callgram.training.histograms import Level
 from callgram.training.learner import Step, confusion, predict_left_out, scores_of, stop_early
 from callgram.training.perceptron import Perceptron
 from tests import plain
@@ -37,8 +38,14 @@ def data(spark, tiny_dir):
 
 @pytest.fixture(scope="module")
 def training_rows(data):
-    block = Block.of(data.rows.where("fold <> 0").toArrow(), data.width, 0)
-    return block.rows.dense(), block.label
+    rows = data.rows.where("fold <> 0").toArrow().sort_by("sample_id")
+    return CountMatrix.of(rows, data.width).dense(), rows["label"].to_numpy()
+
+
+@pytest.fixture(scope="module")
+def many_rows(spark, medium_dir):
+    samples = labelled(sequences(spark, medium_dir))
+    return in_folds(samples, 3, Featurizer(size=40).fit(samples))
 
 
 def check_splits(nodes, values, worth, may_split):
@@ -51,7 +58,7 @@ def check_splits(nodes, values, worth, may_split):
         def gain(low, inside=inside):
             return worth(inside & low) + worth(inside & ~low) - worth(inside)
 
-        best = max(gain(column < edge) for column in values.T for edge in BIN_EDGES[BIN_EDGES <= column.max()])
+        best = max(gain(column < count) for column in values.T for count in np.unique(column))
         if node.feature is None:
             assert not may_split(number) or best < 1e-4
             yield node, inside
@@ -65,7 +72,7 @@ def test_forest_trees_take_the_best_gini_split_of_their_bag(data, training_rows)
     values, label = training_rows
     learner = BalancedForest(n_estimators=1, max_depth=4, max_features=1)
     position = np.array([np.sum(label[:i] == own) for i, own in enumerate(label)])
-    draws = forest.bag_draws(label, position, np.bincount(label), range(1), learner.seed)[:, 0]
+    draws = Bagging().draws(label, position, np.bincount(label), range(1), learner.seed)[:, 0]
 
     def tally(rows):
         return np.bincount(label[rows], draws[rows], data.n_classes)
@@ -118,54 +125,38 @@ def test_one_adam_step_moves_each_weight_against_its_numeric_gradient(data, trai
                 assert new.weights[cell] - old.weights[cell] == pytest.approx(-0.01 * np.sign(gradient), rel=0.01)
 
 
-def test_a_forest_is_the_same_in_one_task_and_across_the_cluster(data, configure, monkeypatch):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
-    monkeypatch.setattr(forest, "TREES_PER_PART", 2)
-    learner = BalancedForest(n_estimators=3, max_depth=6)
-    across = learner.fit(replace(data, task_rows=30), 0).model
-    assert rows_of(across.nodes) == rows_of(learner.fit(data, 0).model.nodes)
-
-
-def test_boosting_is_the_same_by_tree_and_by_level(data, configure, monkeypatch):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
-    monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 2)
-    monkeypatch.setattr("callgram.training.data.MIN_SHARD_ROWS", 50)
-    learner = BoostedTrees(n_estimators=3, max_depth=3, patience=None)
-    alone, across = learner.fit(data, 0), learner.fit(replace(data, task_rows=30), 0)
-    assert rows_of(across.model.nodes) == rows_of(alone.model.nodes)
-    assert np.allclose(across.history, alone.history)
-
-
-@pytest.mark.parametrize("learner", QUICK[1:], ids=lambda learner: learner.kind)
-def test_losing_every_cached_block_between_steps_changes_nothing(spark, data, monkeypatch, learner):
-    def lose_cache_then_score(pairs):
-        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-            cached.unpersist(True)
-        return scores_of(pairs)
-
-    undisturbed = learner.fit(data, 0).history
-    monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 2)
-    monkeypatch.setattr("callgram.training.learner.scores_of", lose_cache_then_score)
-    assert learner.fit(data, 0).history == undisturbed
+@pytest.mark.parametrize("learner", [BalancedForest(3, max_features=1), BoostedTrees(3)], ids=lambda learner: learner.kind)
+def test_any_two_counts_can_be_told_apart(spark, learner):
+    lengths = (4, 5, 11, 15, 300, 301)
+    rows = [(i, ",".join(["open"] * n), str(n)) for i, n in enumerate(lengths * 30)]
+    samples = local_table(spark, rows, "sample_id BIGINT, api STRING, class STRING")
+    predicted = predict_left_out(in_holdout(samples, 0.2), [(learner, 0)])
+    assert_same_rows(predicted.select("label", "predicted").distinct(), [(label, label) for label in range(6)])
 
 
-def test_averaging_many_shards_still_lowers_the_loss(data):
-    history = Perceptron(epochs=4, batch_size=2, learning_rate=0.01).fit(replace(data, task_rows=11), 0).history
-    losses = [step.train_loss for step in history]
-    assert len(losses) == 4 and losses == sorted(losses, reverse=True)
+def test_every_split_draws_its_own_features():
+    rule = _GiniRule(BalancedForest(), 100, 2)
+    tried = rule.tried(Level(np.arange(5_000) // 50, np.arange(5_000) % 50, np.ones((5_000, 2), int)))
+    assert (tried.sum(axis=1) == 33).all() and len(np.unique(tried, axis=0)) == 5_000
+    assert tried.mean(axis=0) == pytest.approx(0.33, abs=0.03)
 
 
 @each_learner
-def test_small_fits_predict_like_a_fitted_model(data, learner):
-    model = learner.fit(data, 0).model.classifier
-    left_out = data.rows.where("fold = 0").toArrow()
-    expected = zip(left_out["sample_id"].to_pylist(), model.predict(CountMatrix.of(left_out, data.width)).tolist())
-    assert_same_rows(predict_left_out(data, [(learner, 0)]).select("sample_id", "predicted"), list(expected))
+def test_a_fold_of_a_cross_validation_predicts_like_a_fit_of_its_own(many_rows, learner):
+    model, left_out = learner.fit(many_rows, 1).model.classifier, many_rows.rows.where("fold = 1").toArrow()
+    assert left_out.num_rows > 4_000
+    expected = zip(left_out["sample_id"].to_pylist(), model.predict(CountMatrix.of(left_out, model.width)).tolist())
+    folds = predict_left_out(many_rows, [(learner, fold) for fold in many_rows.folds])
+    assert_same_rows(folds.where("fit = 1").select("sample_id", "predicted"), list(expected))
 
 
-def test_large_fits_predict_like_small_ones(data):
-    fits = [(BalancedForest(n_estimators=2, max_depth=2), fold) for fold in (0, 1)]
-    assert_same_rows(predict_left_out(replace(data, task_rows=30), fits), predict_left_out(data, fits))
+@each_learner
+def test_a_bounded_fit_predicts_every_row_however_they_are_laid_out(many_rows, learner):
+    fits = [(replace(learner, max_fit_rows=500), 0)]
+    predicted = predict_left_out(many_rows, fits)
+    assert len(many_rows.sample(500).value.rows) == 500
+    assert predicted.count() == many_rows.rows.where("fold = 0").count()
+    assert_same_rows(predict_left_out(replace(many_rows, rows=many_rows.rows.repartition(3, "label")), fits), predicted)
 
 
 @each_learner
@@ -177,17 +168,17 @@ def test_left_out_labels_do_not_shape_the_model(data, learner):
 
 
 @pytest.mark.parametrize("learner", [BalancedForest(3, max_depth=4), QUICK[1]], ids=lambda learner: learner.kind)
-def test_trees_too_large_to_broadcast_are_joined(data, learner):
-    model = learner.fit(data, 0).model
-    oversized = replace(model, broadcast_nodes=1)
-    assert_same_rows(oversized.score(data.rows), model.score(data.rows))
-    with pytest.raises(TooLargeError):
-        assert oversized.classifier
-
-
-def test_too_many_rows_never_reach_one_task(data):
-    with pytest.raises(TooLargeError):
-        replace(data, task_rows=30).run_side_by_side([], "id INT")
+def test_trees_score_and_explain_the_same_in_groups(data, learner, capsys):
+    whole = learner.fit(data, 0).model
+    grouped = replace(whole, group_nodes=whole.nodes.count() // 3)
+    assert len(whole.classifier.parts()) == 1 < len(grouped.classifier.parts())
+    scored = grouped.score(data.rows)
+    assert_same_rows(scored, whole.score(data.rows))
+    explained = [attribute(scored.where("fold = 0").withColumn("class", F.lit("")), one.classifier) for one in (grouped, whole)]
+    assert_same_rows(*explained)
+    for rows in (scored, explained[0]):
+        rows.explain()
+    assert "Exchange" not in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(
@@ -258,3 +249,11 @@ def test_default_settings_learn_the_corpus(spark, small_dir, query):
     tested = query(spark, small_dir).where("is_test").collect()
     assert plain.macro_f1([(row["class"], row.predicted) for row in tested]) > 0.6
     assert all(min(row.probabilities) >= 0 and sum(row.probabilities) == pytest.approx(1) for row in tested)
+
+
+@pytest.mark.parametrize(
+    "learner", [BalancedForest(25), BoostedTrees(12), Perceptron(epochs=12)], ids=lambda learner: learner.kind
+)
+def test_cross_validation_learns_the_corpus_even_with_short_fits(spark, small_dir, work_dir, learner):
+    scores = cross_validate(sequences(spark, small_dir), learner, work_dir).select("fold", "fold_f1").distinct().collect()
+    assert len(scores) == 10 and np.mean([row.fold_f1 for row in scores]) >= 0.5
