@@ -8,6 +8,8 @@ from callgram.functions.expressions import let
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+DOCUMENT_KEY = "doc STRUCT<doc_id BIGINT, variant BIGINT>"
+
 
 def text_or_empty(name: str = "text") -> Column:
     """A text column in which null counts as the empty text."""

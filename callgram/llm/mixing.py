@@ -17,6 +17,7 @@ from callgram.execution import materialize
 from callgram.functions.draws import SEED
 from callgram.functions.expressions import constant, let
 from callgram.llm.columns import text_or_empty, words
+from callgram.llm.joins import attach
 
 # Lower-case cues by which a text is given a topic; the first topic with a cue in the text wins.
 TOPIC_CUES = {
@@ -26,7 +27,7 @@ TOPIC_CUES = {
 }
 GENERAL_TOPIC = "general"
 
-# Cells of this many bytes in all are raked in one task and broadcast. More are shuffled, with the same result.
+# Cells of this many bytes in all are raked in one task and broadcast. More are joined, with the same result.
 SMALL_CELLS_BYTES = 8 << 20
 
 _SWEEPS_PER_JOB = 8
@@ -144,34 +145,42 @@ class Mixture:
         n_tokens, n_bytes = cells.selectExpr("sum(n_tokens)", "sum(64 + octet_length(array_join(cell, '')))").first()
         is_small = (n_bytes or 0) <= SMALL_CELLS_BYTES
 
-        def placed(table: DataFrame) -> DataFrame:
-            return table.repartition(1) if is_small else table
-
-        cells = self._with_targets(placed(cells), self.budget * (n_tokens or 0)).withColumn("weight", F.lit(self.budget))
+        cells = self._with_targets(cells.repartition(1) if is_small else cells, self.budget * (n_tokens or 0), is_small)
+        cells = cells.withColumn("weight", F.lit(self.budget))
         for _ in range(0, self.max_sweeps, _SWEEPS_PER_JOB):
-            cells = placed(cells)
+            cells = cells.repartition(1) if is_small else cells
             for _ in range(_SWEEPS_PER_JOB):
-                cells = self._sweep(cells)
+                cells = self._sweep(cells, is_small)
             cells = materialize(cells)
             if cells.where(F.expr("abs(least(weight, 1) - earlier)") > self.tolerance).isEmpty():
                 break
         return cells.withColumn("probability", F.expr("least(weight, 1)")), is_small
 
-    def _with_targets(self, cells: DataFrame, wanted_tokens: float) -> DataFrame:
+    def _with_targets(self, cells: DataFrame, wanted_tokens: float, is_small: bool) -> DataFrame:
         """Add ``targets``: for each margin, the tokens wanted from the cell's category."""
-        axes = range(len(self.margins))
-        sizes = [F.sum("n_tokens").over(Window.partitionBy(F.col("cell")[i])) for i in axes]
-        sized = cells.withColumn("sizes", F.array(*sizes))
-        shares = [self.margins[i].relative_share(F.col("cell")[i], F.col("sizes")[i]) for i in axes]
-        totals = sized.agg(*(F.sum(shares[i] * F.col("n_tokens") / F.col("sizes")[i]) for i in axes)).first()
+        shares, parts = [], []
+        for axis, margin in enumerate(self.margins):
+            cells = _with_total(cells, axis, "n_tokens", is_small).withColumnRenamed("total", f"size_{axis}")
+            shares.append(margin.relative_share(F.col("cell")[axis], F.col(f"size_{axis}")))
+            parts.append(shares[-1] * F.col("n_tokens") / F.col(f"size_{axis}"))
+        totals = cells.agg(*map(F.sum, parts)).first()
         targets = (share * (wanted_tokens / total if total else 0.0) for share, total in zip(shares, totals))
-        return sized.select("cell", "n_tokens", F.array(*targets).alias("targets"))
+        return cells.select("cell", "n_tokens", F.array(*targets).alias("targets"))
 
-    def _sweep(self, cells: DataFrame) -> DataFrame:
+    def _sweep(self, cells: DataFrame, is_small: bool) -> DataFrame:
         """Scale the weights to every margin once, noting the ``earlier`` probability."""
         cells = cells.withColumn("earlier", F.expr("least(weight, 1)"))
-        for i in range(len(self.margins)):
-            reached = f"sum(n_tokens * least(weight, 1)) OVER (PARTITION BY cell[{i}])"
-            scaled = f"weight * coalesce(try_divide(targets[{i}], {reached}), 0)"
-            cells = cells.withColumn("weight", F.least(F.expr(scaled), F.lit(_MAX_WEIGHT)))
+        for axis in range(len(self.margins)):
+            scaled = F.expr(f"least(weight * coalesce(try_divide(targets[{axis}], total), 0), {_MAX_WEIGHT}D)")
+            cells = _with_total(cells, axis, "n_tokens * least(weight, 1)", is_small).withColumn("weight", scaled)
         return cells
+
+
+def _with_total(cells: DataFrame, axis: int, value: str, is_small: bool) -> DataFrame:
+    """Set ``total`` to the sum of an expression over all cells that share their category of one margin."""
+    category, total = F.col("cell")[axis], F.sum(F.expr(value))
+    if is_small:
+        return cells.withColumn("total", total.over(Window.partitionBy(category)))
+    keyed = materialize(cells.drop("total").withColumn("category", category))
+    totals = keyed.groupBy("category").agg(total.alias("total"), F.count("*").alias("n_cells"))
+    return attach(keyed, totals, "category", "n_cells").drop("category", "n_cells")

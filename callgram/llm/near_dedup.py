@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from callgram.execution import Batches, map_batches, map_groups
 from callgram.functions.draws import SEED
 from callgram.llm import buffers, set_sketch
-from callgram.llm.columns import document_key, text_or_empty
+from callgram.llm.columns import DOCUMENT_KEY, document_key, text_or_empty
 from callgram.llm.components import connected_components
 from callgram.llm.joins import attach, keep_documents
 from callgram.llm.shingles import Shingles, shared_bits
@@ -29,7 +29,7 @@ _SKETCH_BYTES = 1 << 19
 _PAIRS_AT_ONCE = 1 << 12
 # Every text weighs this much more than its bytes, which also bounds the number of texts in a block.
 _TEXT_OVERHEAD = 4_096
-_SKETCHES = "doc STRUCT<doc_id BIGINT, variant BIGINT>, digest BINARY, weight BIGINT, n_shingles BIGINT, registers BINARY"
+_SKETCHES = f"{DOCUMENT_KEY}, digest BINARY, weight BIGINT, n_shingles BIGINT, registers BINARY"
 _SEATS = "tile BIGINT, node BIGINT, component BIGINT, block BIGINT"
 
 
@@ -205,4 +205,5 @@ def _first_seats(candidates: DataFrame) -> DataFrame:
     """Make each block of a home a tile. A large home is dealt twice, so that links also run between its blocks."""
     first, second = _block("home", 0), _block("home", 1)
     tiles = F.when(F.col("n_blocks") > 1, F.array(first, second)).otherwise(F.array(first))
-    return candidates.select(F.explode(tiles).alias("tile"), "node").selectExpr("*", "node AS component", "node AS block")
+    seats = candidates.select(F.explode(tiles).alias("tile"), "node")
+    return seats.selectExpr("*", "node AS component", "node AS block")

@@ -114,8 +114,8 @@ class BacktrackingEncoder:
 
     def _survives_merging(self, left: str, right: str) -> bool:
         """Merge the characters of two tokens, best score and then leftmost first, and see if both come back."""
-        symbols = list(left + right)
-        while merges := [(-self._scores[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in self._scores]:
+        symbols, scores = list(left + right), self._scores
+        while merges := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores]:
             at = min(merges)[1]
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return symbols == ([left, right] if left else [right])

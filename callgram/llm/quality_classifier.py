@@ -45,7 +45,7 @@ class Labeller(NamedTuple):
 
 
 LABELLERS = (
-    Labeller("plain_words", bad="n_plain < 0.7 * n_words", good="n_plain > 0.9 * n_words AND n_distinct > 0.2 * n_words"),
+    Labeller("plain", bad="n_plain < 0.7 * n_words", good="n_plain > 0.9 * n_words AND n_distinct > 0.2 * n_words"),
     Labeller("variety", bad="n_distinct < 0.2 * n_words", good="n_distinct > 0.55 * n_words"),
     Labeller("fresh_words", bad="n_plain - n_stutters < 0.6 * n_words", good="n_plain - n_stutters > 0.85 * n_words"),
     Labeller("noise", bad="n_symbols + n_exclamations + n_stutters > 0.3 * n_words"),
@@ -182,5 +182,6 @@ def _hashed(rows: DataFrame) -> DataFrame:
         F.regexp_extract_all(text_or_empty(), F.lit(_TOKEN), 0),
         lambda found: F.concat(found, F.array_repeat(F.lit(_STUTTER), _count_stutters(found))),
     )
-    counted = HashingTF(numFeatures=N_FEATURES, inputCol="tokens", outputCol="counts").transform(rows.withColumn("tokens", tokens))
+    hashing = HashingTF(numFeatures=N_FEATURES, inputCol="tokens", outputCol="counts")
+    counted = hashing.transform(rows.withColumn("tokens", tokens))
     return Normalizer(inputCol="counts", outputCol="features").transform(counted)

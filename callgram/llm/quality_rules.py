@@ -112,7 +112,7 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFram
 
 
 def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataFrame:
-    """What each rule costs under each policy: one row per ``policy_version`` and ``rule``; none if there is no document.
+    """What each rule costs: one row per ``policy_version`` and ``rule``, or none for an empty ledger.
 
     ``n_failed`` documents fail the rule. Without it, ``n_regained`` documents with ``words_regained`` words
     would join the policy's ``n_kept``. ``always_with`` and ``ever_with`` are the masks of the rules that all, and

@@ -69,13 +69,15 @@ class Comparison(NamedTuple):
     def of(cls, first: np.ndarray, second: np.ndarray, n_first: np.ndarray, n_second: np.ndarray) -> "Comparison":
         """Compare the sketches of non-empty sets of known sizes, row by row."""
         higher, lower = (np.bitwise_count(np.packbits(a > b, axis=-1)) for a, b in ((first, second), (second, first)))
-        return cls(higher.sum(axis=-1, dtype=np.int64), lower.sum(axis=-1, dtype=np.int64), n_first / (n_first + n_second))
+        return cls(higher.sum(axis=-1, dtype=int), lower.sum(axis=-1, dtype=int), n_first / (n_first + n_second))
 
     def log_likelihood(self, similarity: np.ndarray | float) -> np.ndarray:
         """How well a Jaccard similarity explains the numbers of higher, lower and equal registers."""
         u, v = self.share, 1 - self.share
-        above, below = (-np.log1p(own * (1 / BASE - 1)) / math.log(BASE) for own in (u - v * similarity, v - u * similarity))
-        outcomes = (self.higher, above), (self.lower, below), (N_REGISTERS - self.higher - self.lower, 1 - above - below)
+        unshared = u - v * similarity, v - u * similarity
+        above, below = (-np.log1p(part * (1 / BASE - 1)) / math.log(BASE) for part in unshared)
+        equal = N_REGISTERS - self.higher - self.lower
+        outcomes = (self.higher, above), (self.lower, below), (equal, 1 - above - below)
         return sum(n * np.log(np.maximum(chance, 1e-300)) for n, chance in outcomes)
 
     def similarity(self) -> np.ndarray:
@@ -88,4 +90,5 @@ class Comparison(NamedTuple):
     def may_reach(self, threshold: float, miss: float) -> np.ndarray:
         """A likelihood-ratio test that turns down a pair at the ``threshold`` with odds below ``miss``."""
         estimate = self.similarity()
-        return (estimate >= threshold) | (self.log_likelihood(threshold) - self.log_likelihood(estimate) >= math.log(miss))
+        log_ratio = self.log_likelihood(threshold) - self.log_likelihood(estimate)
+        return (estimate >= threshold) | (log_ratio >= math.log(miss))

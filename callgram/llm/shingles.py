@@ -33,7 +33,8 @@ class Shingles:
         codes = np.full(padded[-1], len(words.vocabulary), np.int64)
         codes[buffers.ranges(padded[:-1], n_words)] = words.codes
         n_shingles = np.where(n_words > 0, np.diff(padded) - width + 1, 0)
-        return cls(codes, buffers.ranges(padded[:-1], n_shingles), buffers.offsets_of(n_shingles), words.vocabulary, width)
+        starts = buffers.ranges(padded[:-1], n_shingles)
+        return cls(codes, starts, buffers.offsets_of(n_shingles), words.vocabulary, width)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash per shingle that is the same in every batch."""

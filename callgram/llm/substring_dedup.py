@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from callgram.execution import Batches, map_batches, map_groups
 from callgram.functions.expressions import let
 from callgram.llm import buffers
-from callgram.llm.columns import blocks, document_key, text_or_empty
+from callgram.llm.columns import DOCUMENT_KEY, blocks, document_key, text_or_empty
 from callgram.llm.joins import attach
 from callgram.llm.suffix_sort import minimizer_runs, sort_suffixes
 from callgram.llm.tables import stored
@@ -30,9 +30,8 @@ MIN_BYTES = 400
 SORT_WINDOWS = 1 << 17
 
 _SCAN_BYTES = 1 << 15
-_DOC = "doc STRUCT<doc_id BIGINT, variant BIGINT>"
-_RUNS = f"{_DOC}, origin BIGINT, start INT, n_windows INT, bucket BIGINT, recurs BOOLEAN"
-_FINDINGS = f"{_DOC}, origin BIGINT, n_bytes BIGINT, repeated BOOLEAN, data BINARY"
+_RUNS = f"{DOCUMENT_KEY}, origin BIGINT, start INT, n_windows INT, bucket BIGINT, recurs BOOLEAN"
+_FINDINGS = f"{DOCUMENT_KEY}, origin BIGINT, n_bytes BIGINT, repeated BOOLEAN, data BINARY"
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, sort_windows: int = SORT_WINDOWS) -> DataFrame:
@@ -95,17 +94,20 @@ def _scan(batches: Batches, window: int, anchor: int, seed: int) -> Iterator[dic
 
 def _shared_stretches(pieces: DataFrame, runs: DataFrame, window: int, sort_windows: int) -> DataFrame:
     """The bytes of the runs that are not alone in their bucket, each with the number of its ``sort``."""
-    buckets = runs.groupBy("bucket").agg(F.sum("n_windows").alias("size"), F.expr("count(*) > 1 OR any(recurs) AS shared"))
+    is_shared = F.expr("count(*) > 1 OR any(recurs)")
+    buckets = runs.groupBy("bucket").agg(F.sum("n_windows").alias("size"), is_shared.alias("shared"))
     buckets = stored(buckets.where("shared").drop("shared"), "window-buckets")
     n_windows = buckets.agg(F.sum("size")).first()[0] or 0
     n_sorts = max(n_windows // sort_windows, 4 * int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     n_slices = F.ceil(F.col("size") / sort_windows)
-    sort = F.pmod(F.xxhash64("bucket", F.pmod(F.xxhash64("doc", "origin", "start", "bucket"), n_slices)), F.lit(n_sorts))
+    own_slice = F.pmod(F.xxhash64("doc", "origin", "start", "bucket"), n_slices)
+    sort = F.pmod(F.xxhash64("bucket", own_slice), F.lit(n_sorts))
+    placed = F.struct("start", "n_windows", sort.alias("sort"), (n_slices > 1).alias("sliced"))
     wanted = (
         attach(runs.drop("recurs"), buckets, "bucket", "size")
         .groupBy("doc", "origin")
-        .agg(F.collect_set(F.struct("start", "n_windows", sort.alias("sort"), (n_slices > 1).alias("sliced"))).alias("runs"))
+        .agg(F.collect_set(placed).alias("runs"))
     )
 
     def stretch(data: Column, run: Column) -> Column:
@@ -153,7 +155,8 @@ def _consecutive(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _merge(repeats: DataFrame) -> DataFrame:
     """Unite touching parts. With starts and ends sorted apart, a gap is where a start exceeds the end before it."""
     bounds = repeats.groupBy("doc").agg(
-        F.expr("sort_array(collect_list(origin)) AS starts"), F.expr("sort_array(collect_list(origin + n_bytes)) AS ends")
+        F.expr("sort_array(collect_list(origin)) AS starts"),
+        F.expr("sort_array(collect_list(origin + n_bytes)) AS ends"),
     )
     return bounds.selectExpr(
         "doc",

@@ -97,7 +97,9 @@ class ToxicityModel:
         return docs.where(self.score() < 0.5)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, seed: int = SEED) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, seed: int = SEED
+) -> ToxicityModel:
     """Train on a seeded sample of at most ``max_labelled`` of the documents that ``labels.toxic`` marks 0 or 1.
 
     Labels with a null id or value, or without a document, are ignored; a document labelled both ways is toxic.

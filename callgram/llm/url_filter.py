@@ -160,7 +160,7 @@ def _shrink(groups: DataFrame) -> DataFrame:
     Under a beta-binomial law with correlation r, the squared standardised residual has the mean 1 + (n - 1) r.
     Solving that over the whole level gives r, and the prior's strength is 1 / r - 1.
     """
-    residual = "pow(k - n * prior, 2) / (n * prior * (1 - prior))"
+    residual = "try_divide(pow(k - n * prior, 2), n * prior * (1 - prior))"
     correlation = groups.where("n > 1").agg(F.expr(f"sum({residual} - 1) / sum(n - 1)")).first()[0]
     if correlation is None:
         strength = MIN_STRENGTH

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from callgram.errors import DataQualityError, OutputExistsError
 from callgram.execution import Batches, map_batches, materialize
+from callgram.llm.buffers import in_portions
 from callgram.llm.columns import blocks, text_or_empty
 from callgram.llm.joins import attach
 from callgram.llm.warc_format import Chunk, base32, header_block, read_chunks, write_record
@@ -88,7 +89,7 @@ def write_archives(
     if filesystem.children(spark, folder):
         raise OutputExistsError(f"'{folder}' is not empty.")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_files, uri=filesystem.qualified(spark, folder), date=date, file_bytes=file_bytes, level=level)
+    write = partial(_write_files, filesystem.qualified(spark, folder), date, file_bytes, level)
     ordered = chunks.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
     files = materialize(map_batches(ordered, write, "file STRING, n_records BIGINT, n_bytes BIGINT"))
     filesystem.write_bytes(spark, f"{folder}/_SUCCESS")
@@ -132,9 +133,9 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe="/:@%")))
 
 
-def _write_files(batches: Batches, uri: str, date: str, file_bytes: int, level: int) -> Iterator[dict]:
+def _write_files(uri: str, date: str, file_bytes: int, level: int, batches: Batches) -> Iterator[dict]:
     system, folder = _locate(uri)
-    rows = (row for batch in batches for part in range(0, len(batch), 256) for row in batch.slice(part, 256).to_pylist())
+    rows = (row for batch in in_portions(batches, "data", _BATCH_BYTES) for row in batch.to_pylist())
     records = (own for _, own in groupby(rows, itemgetter("record_id")))
     for serial, first in enumerate(records):
         name = f"part-{TaskContext.get().partitionId():05}-{serial:04}.warc.gz"
@@ -173,7 +174,8 @@ def _write_page(file: BinaryIO, rows: Iterator[dict], date: str, level: int) ->
             "WARC-Refers-To": original["record_id"],
             "Refers-To-Page-ID": original["page_id"],
         }
-    http = header_block("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": head["n_bytes"]})
+    entity = {"Content-Type": "text/html; charset=utf-8", "Content-Length": head["n_bytes"]}
+    http = header_block("HTTP/1.1 200 OK", entity)
 
     def block() -> Iterator[bytes]:
         yield http

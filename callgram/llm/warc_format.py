@@ -39,7 +39,7 @@ def header_block(first_line: str, headers: Mapping[str, object]) -> bytes:
     return "\r\n".join([*lines, "", ""]).encode()
 
 
-def write_record(file: BinaryIO, headers: Mapping[str, object], block: Iterable[bytes], n_bytes: int, level: int) -> None:
+def write_record(file: BinaryIO, headers: Mapping, block: Iterable[bytes], n_bytes: int, level: int) -> None:
     """Append one record as one gzip member. Its ``block`` arrives in parts that must add up to ``n_bytes``."""
     packer = zlib.compressobj(level, wbits=_GZIP_WINDOW)
     file.write(packer.compress(header_block("WARC/1.1", {**headers, "Content-Length": n_bytes})))

@@ -49,7 +49,8 @@ def test_many_cells_are_shuffled_to_the_same_result(corpus, monkeypatch):
 
 def test_a_category_that_is_too_small_is_taken_whole_and_an_unlisted_one_not_at_all(corpus):
     mixture = Mixture([Margin("source", exponent=0)], budget=0.8)
-    assert_same_rows(mixture.report(corpus), [("source", "0", 3000, 1640.0, 1640.0), ("source", "1", 1100, 1640.0, 1100.0)])
+    expected = [("source", "0", 3000, 1640.0, 1640.0), ("source", "1", 1100, 1640.0, 1100.0)]
+    assert_same_rows(mixture.report(corpus), expected)
     only = replace(mixture, margins=[Margin("source", {"1": 3, "absent": 1})]).sample(corpus)
     assert_same_rows(only, corpus.where("source = '1'"))
 

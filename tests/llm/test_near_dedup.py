@@ -41,13 +41,16 @@ def test_sketches_merge_and_count():
     assert set_sketch.cardinality(both) == pytest.approx(30_000, rel=0.2)
 
 
-@pytest.mark.parametrize(("n_shared", "n_first", "n_second"), [(170, 180, 190), (17, 17, 20), (40, 100, 140), (0, 50, 50)])
+@pytest.mark.parametrize(
+    ("n_shared", "n_first", "n_second"), [(170, 180, 190), (17, 17, 20), (40, 100, 140), (0, 50, 50)]
+)
 def test_the_joint_estimate_is_unbiased_and_passes_what_reaches_the_threshold(n_shared, n_first, n_second):
     unions = np.random.default_rng(n_shared).integers(0, 2**64, (2_000, n_first + n_second - n_shared), np.uint64)
     first, second, truth = sketches(unions[:, :n_first]), sketches(unions[:, -n_second:]), n_shared / unions.shape[1]
     compared = set_sketch.Comparison.of(first, second, np.full(2_000, n_first), np.full(2_000, n_second))
     estimate = compared.similarity()
-    assert estimate.mean() == pytest.approx(truth, abs=0.004) and estimate.std() <= (first == second).mean(axis=1).std() * 1.01
+    assert estimate.mean() == pytest.approx(truth, abs=0.004)
+    assert estimate.std() <= (first == second).mean(axis=1).std() * 1.01
     assert (compared.log_likelihood(estimate) >= compared.log_likelihood(0.9 * estimate) - 0.05).all()
     assert (compared.may_reach(0.85, 1e-6) == (truth >= 0.85)).all()
 
@@ -64,7 +67,8 @@ def test_components_of_a_long_path_and_a_hub(spark):
 
 
 def test_the_query_equals_brute_force(spark, tiny_dir):
-    assert_same_rows(queries.near_duplicates(spark, tiny_dir), all_pairs_groups(plain.read(tiny_dir, "documents"), 3, 85))
+    expected = all_pairs_groups(plain.read(tiny_dir, "documents"), 3, 85)
+    assert_same_rows(queries.near_duplicates(spark, tiny_dir), expected)
 
 
 @pytest.mark.usefixtures("like_a_cluster")

@@ -25,7 +25,8 @@ def test_each_stage_decides_on_what_the_one_before_it_kept(spark, small_dir, mon
     dropped = [toxic[row.doc_id] for row in everything - harmless if row.doc_id in toxic]
     assert sum(dropped) > 0.6 * sum(toxic.values()) and dropped.count(0) < 0.02 * len(toxic)
     assert distinct == set({row.text: row for row in sorted(harmless)}.values())
-    assert {row.doc_id for row in dissimilar} == {doc_id for doc_id, *_, kept in all_pairs_groups(distinct, 5, 80) if kept}
+    roots = {doc_id for doc_id, *_, kept in all_pairs_groups(distinct, 5, 80) if kept}
+    assert {row.doc_id for row in dissimilar} == roots
     assert sorted(row.doc_id for row in encoded) == sorted(row.doc_id for row in mixed)
     assert all(row.n_tokens == len(row.ids) and row.ids[-1] == 2 for row in encoded)
 

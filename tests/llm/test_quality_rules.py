@@ -27,7 +27,7 @@ def test_the_query_equals_its_statement(spark, small_dir):
 
 def test_odd_rows_are_counted_like_any_other(spark):
     docs = odd_documents(spark).union(documents(spark, ["a a a a", "a b c x a b c", "ab c d a bc d", "<#> | $"]))
-    measured = build_ledger(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    measured = build_ledger(docs)["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     assert_same_rows(measured, [(row.doc_id, *counted(row.text or "")) for row in docs.collect()])
 
 
@@ -40,7 +40,8 @@ def test_policies_and_ablations_need_the_ledger_alone(spark, work_dir):
     texts = [prose(1), prose(2, 49), prose(3).upper(), prose(4, 10).upper(), prose(5).replace(" ", " | "), None]
     ledger = write_ledger(documents(spark, texts), work_dir)
     short, shouting, symbols = (mask_of([name]) for name in ("too_short", "shouting", "symbol_heavy"))
-    assert [row.failures for row in ledger.orderBy("doc_id").collect()] == [0, short, shouting, short | shouting, symbols, short]
+    failures = [row.failures for row in ledger.orderBy("doc_id").collect()]
+    assert failures == [0, short, shouting, short | shouting, symbols, short]
     assert_same_rows(apply_policy(ledger).where("kept").select("doc_id"), [(0,)])
     assert_same_rows(apply_policy(ledger, BASE_POLICY).where("kept").select("doc_id"), [(0,), (2,), (4,)])
 

@@ -49,7 +49,8 @@ def test_the_query_equals_brute_force(spark, tiny_dir):
 
 def test_odd_rows_and_repeats_at_the_threshold(spark):
     passage = prose(7).encode("ascii", "ignore").decode()
-    texts = [f"é{passage[:399]}1", f"©{passage[:399]}2", f"x{passage[-399:]}", f"y{passage[-399:]}", "q" * 400, "r" * 401]
+    texts = [f"é{passage[:399]}1", f"©{passage[:399]}2", f"x{passage[-399:]}", f"y{passage[-399:]}"]
+    texts += ["q" * 400, "r" * 401]
     docs = odd_documents(spark).union(documents(spark, dict(enumerate(texts, 200))))
     assert_same_rows(remove_repeats(docs), list(without_repeats(docs.collect(), 400)))
 

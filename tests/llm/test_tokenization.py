@@ -70,7 +70,8 @@ def test_odd_rows(spark, model, library, add_end):
 
 
 def test_any_ids_decode_like_the_library(spark, model, library):
-    draw, pool = random.Random(2), [0, 1, 2, *(3 + byte for byte in b" A\xc3\xa9\xe2\x96\x81\xff\xed\xa0"), 259, 264, 28705, 300]
+    byte_ids = [3 + byte for byte in b" A\xc3\xa9\xe2\x96\x81\xff\xed\xa0"]
+    draw, pool = random.Random(2), [0, 1, 2, *byte_ids, 259, 264, 28705, 300]
     lists = [draw.choices(pool, k=draw.randint(1, 8)) for _ in range(3_000)]
     rows = [*enumerate(lists), (-1, None), (-2, []), (-3, [None, 264])]
     expected = [*enumerate(library.decode(lists)), (-1, ""), (-2, ""), (-3, "a")]
@@ -79,7 +80,8 @@ def test_any_ids_decode_like_the_library(spark, model, library):
 
 def test_a_model_that_needs_another_method_is_rejected(model_path, tmp_path):
     # Corrupted for the test: the normaliser is told to remove extra white space.
-    (tmp_path / "other.model").write_bytes(Path(model_path).read_bytes().replace(b"\x18\x01 \x002\x00", b"\x18\x01 \x012\x00"))
+    altered = Path(model_path).read_bytes().replace(b"\x18\x01 \x002\x00", b"\x18\x01 \x012\x00")
+    (tmp_path / "other.model").write_bytes(altered)
     with pytest.raises(ValueError, match="remove_extra_whitespaces"):
         PieceModel.load(f"{tmp_path}/other.model")
 

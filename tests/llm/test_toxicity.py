@@ -35,7 +35,8 @@ def model(spark):
 
 
 def test_unseen_texts_and_variants_are_told_apart(spark, model):
-    texts = [abusive(1_000), abusive(1_001, 20_000), abusive(1_002).upper(), abusive(1_003, abuse=("plonkheads!", "#zorkwads"))]
+    texts = [abusive(1_000), abusive(1_001, 20_000), abusive(1_002).upper()]
+    texts += [abusive(1_003, abuse=("plonkheads!", "#zorkwads"))]
     texts += [prose(1_004), prose(1_005, 20_000), prose(1_006, 3)]
     assert_same_rows(model.classify(documents(spark, texts)).drop("score"), [(i, int(i < 4)) for i in range(7)])
 
@@ -67,7 +68,8 @@ def test_held_out_labels_are_never_learnt_from(spark, tiny_dir, tmp_path):
 
 def test_the_training_sample_is_bounded_and_repeatable(spark):
     docs = documents(spark, [str(i) for i in range(500)])
-    first, second = (training_sample(rows, docs.select("doc_id"), 40, seed=1) for rows in (docs, docs.union(docs).repartition(3)))
+    layouts = docs, docs.union(docs).repartition(3)
+    first, second = (training_sample(rows, docs.select("doc_id"), 40, seed=1) for rows in layouts)
     assert first.count() == 40
     assert_same_rows(first, second)
 

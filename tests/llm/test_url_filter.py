@@ -72,12 +72,18 @@ def test_the_strength_of_the_prior_is_learnt_from_the_hosts(spark):
     random = np.random.default_rng(3)
     rates = random.beta(3, 9, 400)
     n_bad = random.binomial(20, rates)
-    reputation = host_reputation(outcomes_of(spark, {f"h{i:03}.big.org": (k, 20) for i, k in enumerate(n_bad.tolist())}))
+    tallies = {f"h{i:03}.big.org": (k, 20) for i, k in enumerate(n_bad.tolist())}
+    reputation = host_reputation(outcomes_of(spark, tallies))
     alpha, beta, shrunk = np.transpose(reputation.orderBy("host").select("alpha", "beta", "bad_rate").collect())
     assert alpha + beta - 20 == pytest.approx(12, rel=0.25)
     assert np.mean((shrunk - rates) ** 2) < 0.8 * np.mean((n_bad / 20 - rates) ** 2)
 
 
+def test_a_crawl_without_a_good_page_is_blocked(spark):
+    outcomes = spark.range(600_000).selectExpr("'http://a.spam.org/' AS url", "true AS bad")
+    assert judge_urls(pages_of(spark, [(1, "http://b.spam.org/", "")]), outcomes).first().verdict == "block"
+
+
 def test_the_bound_is_near_the_true_quantile(spark):
     shapes = [(1e-9, 2.0), (0.2, 5.0), (1.0, 1.0), (2.0, 8.0), (30.0, 2.0), (400.0, 600.0), (5.0, 0.01)]
     bound = beta_lower_bound(F.col("a"), F.col("b"), 0.95)

@@ -47,12 +47,14 @@ def records(pages, min_revisit_bytes=0):
     for page_id, _, html in sorted(set(pages), key=lambda page: page[0] or 0):
         payload = (html or "").encode()
         original = first.setdefault(payload, page_id)
-        kind = ("revisit", original) if original != page_id and len(payload) >= min_revisit_bytes else ("response", None)
+        revisits = original != page_id and len(payload) >= min_revisit_bytes
+        kind = ("revisit", original) if revisits else ("response", None)
         yield page_id, len(payload), digest(payload), *kind
 
 
 def test_the_query_describes_every_page(spark, small_dir):
-    found, pages = queries.warc_round_trip(spark, small_dir), [tuple(row.values()) for row in plain.read(small_dir, "pages")]
+    pages = [tuple(row.values()) for row in plain.read(small_dir, "pages")]
+    found = queries.warc_round_trip(spark, small_dir)
     assert_same_rows(found.where("intact").select(found.columns[:5]), list(records(pages)))
 
 

@@ -62,5 +62,6 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 def odd_documents(spark: SparkSession) -> DataFrame:
     """The ``ODD_TEXTS``, a row that comes twice, an id with two texts, and a row of nulls but for its text."""
-    extra = [(100, prose(1), "de", None)] * 2 + [(101, prose(n), None, "") for n in (2, 3)] + [(None, prose(4), None, None)]
+    extra = [(100, prose(1), "de", None)] * 2 + [(101, prose(n), None, "") for n in (2, 3)]
+    extra += [(None, prose(4), None, None)]
     return documents(spark, ODD_TEXTS).union(with_clashes(local_table(spark, extra, DOCUMENT)))
