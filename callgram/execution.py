@@ -49,7 +49,8 @@ def collect_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> pa.Table |
     Rows and bytes are measured on the executors, so nothing of a table that is too large reaches this process.
     """
     row = F.struct("*")
-    is_small = (F.count("*") <= limit) & (F.coalesce(F.sum(F.octet_length(F.to_json(row))), F.lit(0)) <= BROADCAST_BYTES)
+    n_bytes = F.coalesce(F.sum(F.octet_length(F.to_json(row))), F.lit(0))
+    is_small = (F.count("*") <= limit) & (n_bytes <= BROADCAST_BYTES)
     packed = rows.limit(limit + 1).agg(F.when(is_small, F.collect_list(row)).alias("rows")).toArrow()["rows"][0]
     return pa.Table.from_struct_array(packed.values) if packed.is_valid else None
 

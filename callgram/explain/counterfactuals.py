@@ -134,9 +134,10 @@ class _Search:
             best = np.lexsort([-leads, np.where(convincing, np.abs(counts - row[features]), np.inf)])[0]
             if not convincing[best] and leads[best] <= lead + 1e-12:
                 break
-            row, lead, untouched = variants(row, features[best], counts[[best]])[0], leads[best], features != features[best]
+            row, lead = variants(row, features[best], counts[[best]])[0], leads[best]
             if convincing[best] and self._convinces(row[None])[0]:
                 return row
+            untouched = features != features[best]
             features, counts = features[untouched], counts[untouched]
         return None
 
@@ -160,6 +161,10 @@ class _Search:
         return row
 
 
+def _ranges(training: DataFrame, width: int) -> np.ndarray | None:
+    return next(iter(count_limits_by(training, "model", width).values()), None)
+
+
 def _exemplars(training: DataFrame, goals: Mapping[str, Goal]) -> dict[tuple[str, int], np.ndarray]:
     """By model and label, the sparsest training rows that are convincing against that class."""
 
@@ -191,14 +196,14 @@ def counterfactual_search(training: DataFrame, goals: Sequence[Goal]) -> Callabl
     by_kind, models = {goal.model.kind: goal for goal in goals}, [goal.model for goal in goals]
     limits, exemplars = together(
         training.sparkSession,
-        lambda: per_vocabulary(training, models, lambda rows, width: list(count_limits_by(rows, "model", width).values())),
+        lambda: per_vocabulary(training, models, _ranges),
         lambda: _exemplars(training, by_kind),
     )
 
     def search(pick: dict, original: np.ndarray, label: int) -> np.ndarray | None:
         if (own := exemplars.get((pick["model"], label))) is None:
             return None
-        return _Search(by_kind[pick["model"]], *limits[pick["model"]][0], original, label).run(own)
+        return _Search(by_kind[pick["model"]], *limits[pick["model"]], original, label).run(own)
 
     return lambda picks: _validated(picks, by_kind, search)
 

@@ -108,15 +108,15 @@ def explain_shapley(
     summary, picks = together(
         values.sparkSession,
         lambda: materialize(reports.summarize(values, model.vocabulary)),
-        lambda: lookup(choose_picks(predictions, work_dir, selection).where(F.col("model") == model.kind)[["sample_id"]]),
+        lambda: choose_picks(predictions, work_dir, selection).where(F.col("model") == model.kind),
     )
-    top_terms = reports.leading_terms(summary)
+    top_terms, picked = reports.leading_terms(summary), values.join(lookup(picks.select("sample_id")), "sample_id")
     return _publish_tables(
         f"{work_dir}/{model.kind}/attribution_reports",
         summary=summary.drop("feature"),
         top_terms=top_terms,
         swarm_points=reports.swarm_points(values, top_terms),
-        decision_paths=reports.prediction_paths(values.join(picks, "sample_id"), model.vocabulary),
+        decision_paths=reports.prediction_paths(picked, model.vocabulary),
     )
 
 
@@ -136,7 +136,7 @@ def explain_predictions(
 def explain_count_effects(
     predictions: Predictions, model: Classifier, work_dir: str, existing: Existing = Existing.KEEP
 ) -> DataFrame:
-    """How each term's count moves each class under one model; written with the ``swarm_points`` to ``count_effects``."""
+    """How each term's count moves each class of one model; written with ``swarm_points`` to ``count_effects``."""
     values = cached_attributions(predictions, model, work_dir, existing)
     return _publish_tables(
         f"{work_dir}/{model.kind}/count_effects",
@@ -193,7 +193,8 @@ def explain_anchors(
         rule = F.when(F.size("predicates") > 0, formatter(F.col("predicates"), F.col("class")))
         return anchors.withColumn("rule", rule).withColumn("report", anchor_report())
 
-    wanted = choose_picks(predictions, work_dir, selection).select("*", F.explode(F.lit(list(THRESHOLDS))).alias("mode"))
+    picks = choose_picks(predictions, work_dir, selection)
+    wanted = picks.select("*", F.explode(F.lit(list(THRESHOLDS))).alias("mode"))
     return _complete_store(store, wanted, explain, f"{work_dir}/anchor_errors", picking.PICKS_PER_PAGE)
 
 
@@ -204,7 +205,7 @@ def explain_counterfactuals(
     margins: Mapping[str, Margin] | None = None,
     rerun: bool = False,
 ) -> DataFrame:
-    """Find a validated counterfactual for each selected sample; a model in ``margins`` has to change its mind by so much.
+    """Find a validated counterfactual for each selected sample, by its model's entry in ``margins`` if there is one.
 
     Results are stored with their text report in ``counterfactuals``, and samples without one are logged in
     ``counterfactual_errors``. With ``rerun``, stored results are validated and reported again without a search;

@@ -88,7 +88,8 @@ class Predictions:
     def of_counts(cls, samples: DataFrame, model: Classifier) -> Self:
         """Predict rows that hold the ``features`` and ``counts`` of one model."""
         names = dict(zip(("features", "counts", "predicted"), (*_count_columns([model])[0], f"{model.kind}_class")))
-        return cls(samples, [model], score_counts(samples, model).drop("outputs", "probabilities").withColumnsRenamed(names))
+        scored = score_counts(samples, model).drop("outputs", "probabilities")
+        return cls(samples, [model], scored.withColumnsRenamed(names))
 
     def side_by_side(self) -> DataFrame:
         """The samples with their ``<kind>_class`` columns, and without sequences or counts."""

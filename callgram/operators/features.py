@@ -129,9 +129,9 @@ def count_limits(rows: DataFrame, vocabulary: Vocabulary) -> tuple[list[int], li
 
 def count_limits_by(rows: DataFrame, group: str, width: int) -> dict[object, np.ndarray]:
     """For each of a few groups, such as folds, a row of its least and a row of its greatest counts. One pass."""
-    cells = rows.selectExpr(group, f"inline(arrays_zip(features || array({width}), counts || array(0))) AS (feature, n)")
-    observed = cells.groupBy(group, "feature").agg(F.min("n"), F.max("n"), F.count("*")).toArrow()
-    key, feature, *figures = (column.to_numpy() for column in observed.columns)
+    cells = f"inline(arrays_zip(features || array({width}), counts || array(0))) AS (feature, n)"
+    observed = rows.selectExpr(group, cells).groupBy(group, "feature").agg(F.min("n"), F.max("n"), F.count("*"))
+    key, feature, *figures = (column.to_numpy() for column in observed.toArrow().columns)
     keys, owner = np.unique(key, return_inverse=True)
     least, greatest, n_rows = table = np.zeros((3, len(keys), width + 1))
     table[:, owner, feature] = figures

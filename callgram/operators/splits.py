@@ -93,7 +93,7 @@ class Bagging:
 
     def __post_init__(self) -> None:
         if self.sampling_strategy not in SAMPLING_STRATEGIES:
-            raise ValueError(f"Unknown sampling strategy '{self.sampling_strategy}'; choose from {SAMPLING_STRATEGIES}.")
+            raise ValueError(f"Unknown strategy '{self.sampling_strategy}'; choose from {SAMPLING_STRATEGIES}.")
 
     def draws(self, labels: np.ndarray, positions: np.ndarray, sizes: np.ndarray, bags: range, seed: int) -> np.ndarray:
         """How often each of the ``bags`` holds each row, given its label and its position among ``sizes[label]``."""
@@ -104,7 +104,8 @@ class Bagging:
         majority, minority = (np.arange(len(sizes)) == np.argmax(sizes == size) for size in (sizes.max(), smallest))
         chosen = (~majority, ~minority, majority, sizes > 0)[SAMPLING_STRATEGIES.index(self.sampling_strategy)]
         quotas = np.where(chosen, np.minimum(sizes, smallest), sizes)
-        resampled = np.random.default_rng([seed, bags.start]).multinomial(quotas.sum(), quotas / quotas.sum(), len(bags))
+        random = np.random.default_rng([seed, bags.start])
+        resampled = random.multinomial(quotas.sum(), quotas / quotas.sum(), len(bags))
         blocks = positions // BAG_BLOCK_ROWS
         for group in np.unique((blocks * len(sizes) + labels)[chosen[labels] | self.bootstrap]):
             block, label = divmod(int(group), len(sizes))
@@ -130,7 +131,10 @@ class Bagging:
                 break
             middle = (first + stop) // 2
             half = (middle - first) * BAG_BLOCK_ROWS
-            low = random.binomial(n_draws, half / size) if replaces else random.hypergeometric(half, size - half, n_draws)
+            if replaces:
+                low = random.binomial(n_draws, half / size)
+            else:
+                low = random.hypergeometric(half, size - half, n_draws)
             low_resampled = random.binomial(n_resampled, low / np.maximum(n_draws, 1))
             if block < middle:
                 stop, n_draws, n_resampled = middle, low, low_resampled

@@ -134,7 +134,8 @@ def median_pruning(trials: DataFrame, rule: PruningRule = PruningRule(), slice_t
     )
     n_lots = max(math.ceil(trials.count() / slice_trials), trials.sparkSession.sparkContext.defaultParallelism)
     lot = F.expr(f"pmod(xxhash64(study_id, slice, step), {n_lots})")
-    judged = map_groups(with_inherited(steps, "step", "report").withColumn("lot", lot), ["lot"], _with_medians, _STEP_COLUMNS)
+    steps = with_inherited(steps, "step", "report").withColumn("lot", lot)
+    judged = map_groups(steps, ["lot"], _with_medians, _STEP_COLUMNS)
     may_prune = f"step >= {rule.warmup_steps} AND n_peers >= {rule.min_peers}"
     return judged.selectExpr("*", f"{may_prune} AND coalesce(median - best > {TOLERANCE}, false) AS prune")
 

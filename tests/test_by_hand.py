@@ -58,7 +58,8 @@ def test_early_stopping(spark):
         (2, 2, True, 2, None, None, 0),
         (2, 3, False, 2, None, None, 0),
     ]
-    assert_same_rows(early_stopping(local_table(spark, rows, "fit_id BIGINT, epoch INT, val_f1 DOUBLE"), (2, 3)), expected)
+    log = local_table(spark, rows, "fit_id BIGINT, epoch INT, val_f1 DOUBLE")
+    assert_same_rows(early_stopping(log, (2, 3)), expected)
 
 
 def test_counterfactual_validation(spark, model_table):
@@ -72,10 +73,8 @@ def test_counterfactual_validation(spark, model_table):
         (9, ([2, 1], 1, [0, 1]), "no_input", None, None),
         (1, None, "not_found", None, None),
     ]
-    files = [
-        (i, "forest", "counterfactual", sample, {"cf": claim and {"X": [claim[0]], "class": claim[1], "proba": [claim[2]]}})
-        for i, (sample, claim, *_) in enumerate(cases)
-    ]
+    claims = (claim and {"X": [claim[0]], "class": claim[1], "proba": [claim[2]]} for _, claim, *_ in cases)
+    files = [(i, "forest", "counterfactual", cases[i][0], {"cf": claim}) for i, claim in enumerate(claims)]
     samples = local_table(spark, [(1, "Open,read")], "sample_id BIGINT, api STRING")
     validated = validate_counterfactuals(files_of(spark, files), samples, stored_classifiers(model_table))
     expected = [(i, *case[2:]) for i, case in enumerate(cases)]
@@ -94,10 +93,12 @@ def test_anchor_reports_and_their_withdrawal(spark, model_table, work_dir):
     ]
     rendered = reports.render_anchor_reports(files_of(spark, files), model_table, work_dir)
     net_rule = "IF open > 29\nAND read <= 3\nTHEN PREDICT worm"
-    expected = [(1, "ok", net_rule), (2, "ok", "IF open>0.29\nTHEN PREDICT worm"), (3, "unknown_term", None), (4, "not_found", None)]
+    expected = [(1, "ok", net_rule), (2, "ok", "IF open>0.29\nTHEN PREDICT worm")]
+    expected += [(3, "unknown_term", None), (4, "not_found", None)]
     assert_same_rows(rendered.select("file_id", "status", "rule"), expected)
     assert reports.load_anchor_reports(spark, work_dir).where("model = 'net'").first().report == (
-        f"Anchors explanation for instance of class 'worm' (index 7):\nPrecision: 0.9235\nCoverage: 0.125\nAnchor:\n{net_rule}\n"
+        "Anchors explanation for instance of class 'worm' (index 7):\n"
+        f"Precision: 0.9235\nCoverage: 0.125\nAnchor:\n{net_rule}\n"
     )
 
     def on_one_line(predicates, name):

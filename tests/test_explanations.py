@@ -94,12 +94,14 @@ def test_anchors_equal_a_direct_greedy_search(spark, data_dir):
 
 def test_a_lone_rule_is_the_same_although_uncovered_rows_are_dropped(spark, small_dir, work_dir, monkeypatch):
     scored, narrowed = scored_by(small_dir, "net"), []
-    expected = ((key, greedy_anchor(scored, key, name, 0.9)) for key, name in zip(scored.ids.tolist(), scored.predicted))
+    samples = zip(scored.ids.tolist(), scored.predicted)
+    expected = ((key, greedy_anchor(scored, key, name, 0.9)) for key, name in samples)
     sample_id, anchor = next((key, anchor) for key, anchor in expected if len(anchor[0]) > 2)
     still_covered = mining._still_covered
     monkeypatch.setattr(mining, "_still_covered", lambda *given: narrowed.append(1) or still_covered(*given))
     found = explaining.explain_anchors(stored_predictions(spark, small_dir, ["net"]), work_dir, Selection([sample_id]))
-    assert narrowed and found.where("mode = 'strict'")["predicates", "precision", "coverage", "status"].first() == anchor
+    strict = found.where("mode = 'strict'").select("predicates", "precision", "coverage", "status")
+    assert narrowed and strict.first() == anchor
 
 
 def meeting(scored, predicates) -> dict[int, np.ndarray]:
@@ -234,7 +236,8 @@ def test_margin_counterfactuals_convince_and_need_every_change(spark, data_dir):
         scored, margin = scored_by(data_dir, row.model), 0.1 if row.model == "forest" else 0.01
 
         def lead(counts, row=row, model=scored.model):
-            scores = dict(zip(model["classes"], (plain.outputs if row.model == "net" else plain.probabilities)(model, counts)))
+            score = plain.outputs if row.model == "net" else plain.probabilities
+            scores = dict(zip(model["classes"], score(model, counts)))
             return -scores.pop(row["class"]) + max(scores.values())
 
         assert (row.status == "found") == any(lead(counts) > margin for counts in scored.training)
@@ -244,7 +247,8 @@ def test_margin_counterfactuals_convince_and_need_every_change(spark, data_dir):
             changed[row.features] = row.new_counts
             assert all(seen.min(axis=0) <= row.new_counts) and all(row.new_counts <= seen.max(axis=0))
             assert margin < lead(changed) == pytest.approx(row.cf_lead)
-            assert (row.old_counts, row.cf_class) == (original[row.features].tolist(), plain.predict(scored.model, changed))
+            assert row.old_counts == original[row.features].tolist()
+            assert row.cf_class == plain.predict(scored.model, changed)
             assert all(lead(undone) <= margin for undone in variants(changed, row.features, row.old_counts))
 
 
@@ -252,7 +256,8 @@ def test_varied_rows_score_as_if_spelt_out_also_in_groups(spark, tiny_dir):
     model_table, random = read_table(spark, tiny_dir, "model_bundles"), np.random.default_rng(1)
     for whole, grouped in zip(stored_classifiers(model_table), stored_classifiers(model_table, group_nodes=2_000)):
         assert (len(grouped.parts()) > 1) == (whole.kind != "net")
-        row, features, counts = scored_by(tiny_dir, whole.kind).counts[3], np.arange(2_000) % 1_000, random.integers(9, size=2_000)
+        row = scored_by(tiny_dir, whole.kind).counts[3]
+        features, counts = np.arange(2_000) % 1_000, random.integers(9, size=2_000)
         varied = grouped.estimator.varied_outputs(row, features, counts)
         assert np.allclose(varied, whole.outputs(variants(row, features, counts)), rtol=0, atol=1e-11)
 

@@ -1,5 +1,6 @@
 """Readers, writers, outputs and the keyed table. All file contents and hashes are made up for the tests."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -26,7 +27,7 @@ def test_csv_keeps_any_text(spark, work_dir, rows):
     assert_same_rows(load_dataset(spark, work_dir, "a STRING, b STRING"), rows)
 
 
-@given(texts=st.lists(st.none() | st.text(' \t",\\#\0a') | st.text(st.characters(codec="utf-8", exclude_characters="\r\n")), min_size=40))
+@given(texts=st.lists(AWKWARD_TEXT.map(lambda text: text and re.sub("[\r\n]", "", text)), min_size=40))
 def test_csv_without_line_breaks_is_split_between_tasks(spark, work_dir, configure, texts):
     rows = [(text, number, text) for number, text in enumerate(texts)]
     save_dataset(local_table(spark, rows, "a STRING, n INT, b STRING").coalesce(1), work_dir, Existing.OVERWRITE)

@@ -125,7 +125,7 @@ def test_one_adam_step_moves_each_weight_against_its_numeric_gradient(data, trai
                 assert new.weights[cell] - old.weights[cell] == pytest.approx(-0.01 * np.sign(gradient), rel=0.01)
 
 
-@pytest.mark.parametrize("learner", [BalancedForest(3, max_features=1), BoostedTrees(3)], ids=lambda learner: learner.kind)
+@pytest.mark.parametrize("learner", [BalancedForest(3, max_features=1), BoostedTrees(3)], ids=lambda one: one.kind)
 def test_any_two_counts_can_be_told_apart(spark, learner):
     lengths = (4, 5, 11, 15, 300, 301)
     rows = [(i, ",".join(["open"] * n), str(n)) for i, n in enumerate(lengths * 30)]
@@ -174,7 +174,8 @@ def test_trees_score_and_explain_the_same_in_groups(data, learner, capsys):
     assert len(whole.classifier.parts()) == 1 < len(grouped.classifier.parts())
     scored = grouped.score(data.rows)
     assert_same_rows(scored, whole.score(data.rows))
-    explained = [attribute(scored.where("fold = 0").withColumn("class", F.lit("")), one.classifier) for one in (grouped, whole)]
+    tested = scored.where("fold = 0").withColumn("class", F.lit(""))
+    explained = [attribute(tested, one.classifier) for one in (grouped, whole)]
     assert_same_rows(*explained)
     for rows in (scored, explained[0]):
         rows.explain()
@@ -255,5 +256,6 @@ def test_default_settings_learn_the_corpus(spark, small_dir, query):
     "learner", [BalancedForest(25), BoostedTrees(12), Perceptron(epochs=12)], ids=lambda learner: learner.kind
 )
 def test_cross_validation_learns_the_corpus_even_with_short_fits(spark, small_dir, work_dir, learner):
-    scores = cross_validate(sequences(spark, small_dir), learner, work_dir).select("fold", "fold_f1").distinct().collect()
+    predictions = cross_validate(sequences(spark, small_dir), learner, work_dir)
+    scores = predictions.select("fold", "fold_f1").distinct().collect()
     assert len(scores) == 10 and np.mean([row.fold_f1 for row in scores]) >= 0.5
