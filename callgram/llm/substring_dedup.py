@@ -27,22 +27,22 @@ from callgram.llm.suffix_sort import minimizer_runs, sort_suffixes
 from callgram.llm.tables import stored
 
 MIN_BYTES = 400
-SORT_WINDOWS = 1 << 17
+SORT_BYTES = 1 << 19
 
 _SCAN_BYTES = 1 << 15
 _RUNS = f"{DOCUMENT_KEY}, origin BIGINT, start INT, n_windows INT, bucket BIGINT, recurs BOOLEAN"
 _FINDINGS = f"{DOCUMENT_KEY}, origin BIGINT, n_bytes BIGINT, repeated BOOLEAN, data BINARY"
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, sort_windows: int = SORT_WINDOWS) -> DataFrame:
+def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, sort_bytes: int = SORT_BYTES) -> DataFrame:
     """For each document with repeats, its key ``doc`` and the maximal ``spans`` that repeated windows cover.
 
-    A span runs from byte ``start`` up to but excluding ``end``. ``sort_windows`` is about how many suffixes one
-    sort holds in memory; it does not change the result.
+    A span runs from byte ``start`` up to but excluding ``end``. ``sort_bytes`` is about how much text one sort
+    holds in memory; it does not change the result.
     """
-    if min_bytes < 1 or sort_windows < 8:
-        raise ValueError("min_bytes must be at least 1, and sort_windows at least 8.")
-    stride = sort_windows // 4
+    stride = sort_bytes // 16
+    if not 1 <= min_bytes <= stride:
+        raise ValueError("min_bytes must be at least 1, and at most a sixteenth of sort_bytes.")
     pieces = (
         docs.where(F.octet_length("text") >= min_bytes)
         .select(document_key().alias("doc"), F.col("text").cast("binary").alias("whole"))
@@ -54,7 +54,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, sort_windows: in
         anchor = min_bytes - (2 * min_bytes // 3 >> 2 * level)
         scan = partial(_scan, window=min_bytes, anchor=anchor, seed=level)
         runs = stored(map_batches(pieces, scan, _RUNS), "window-runs")
-        stretches = _shared_stretches(pieces, runs, min_bytes, sort_windows)
+        stretches = _shared_stretches(pieces, runs, min_bytes, sort_bytes)
         findings = stored(map_groups(stretches, ["sort"], partial(_sort, window=min_bytes), _FINDINGS), "repeats")
         found.append(findings.where("repeated"))
         pieces = findings.where("NOT repeated").select("doc", "origin", "data")
@@ -62,7 +62,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, sort_windows: in
             return _merge(reduce(DataFrame.union, found))
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, sort_windows: int = SORT_WINDOWS) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, sort_bytes: int = SORT_BYTES) -> DataFrame:
     """Per input row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept_bytes`` around them.
 
     Texts are UTF-8 bytes. Every occurrence of a repeated window goes, overlapping ones and those within one
@@ -71,7 +71,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, sort_windows: in
     columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(document_key().alias("doc"), text_or_empty().cast("binary").alias("data"))
-    marked = texts.join(repeated_spans(docs, min_bytes, sort_windows), "doc", "left")
+    marked = texts.join(repeated_spans(docs, min_bytes, sort_bytes), "doc", "left")
     return marked.withColumn("spans", F.coalesce("spans", F.array())).select(
         "doc.doc_id",
         F.length("data").cast("long").alias("n_bytes"),
@@ -92,15 +92,15 @@ def _scan(batches: Batches, window: int, anchor: int, seed: int) -> Iterator[dic
             yield {"doc": batch["doc"].take(owner), "origin": batch["origin"].take(owner), **columns}
 
 
-def _shared_stretches(pieces: DataFrame, runs: DataFrame, window: int, sort_windows: int) -> DataFrame:
+def _shared_stretches(pieces: DataFrame, runs: DataFrame, window: int, sort_bytes: int) -> DataFrame:
     """The bytes of the runs that are not alone in their bucket, each with the number of its ``sort``."""
-    is_shared = F.expr("count(*) > 1 OR any(recurs)")
-    buckets = runs.groupBy("bucket").agg(F.sum("n_windows").alias("size"), is_shared.alias("shared"))
+    size, is_shared = F.sum(F.col("n_windows") + window - 1), F.expr("count(*) > 1 OR any(recurs)")
+    buckets = runs.groupBy("bucket").agg(size.alias("size"), is_shared.alias("shared"))
     buckets = stored(buckets.where("shared").drop("shared"), "window-buckets")
-    n_windows = buckets.agg(F.sum("size")).first()[0] or 0
-    n_sorts = max(n_windows // sort_windows, 4 * int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_bytes = buckets.agg(F.sum("size")).first()[0] or 0
+    n_sorts = max(n_bytes // sort_bytes, 4 * int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    n_slices = F.ceil(F.col("size") / sort_windows)
+    n_slices = F.ceil(F.col("size") / sort_bytes)
     own_slice = F.pmod(F.xxhash64("doc", "origin", "start", "bucket"), n_slices)
     sort = F.pmod(F.xxhash64("bucket", own_slice), F.lit(n_sorts))
     placed = F.struct("start", "n_windows", sort.alias("sort"), (n_slices > 1).alias("sliced"))

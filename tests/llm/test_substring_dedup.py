@@ -60,7 +60,7 @@ def test_crowded_buckets_are_sorted_in_slices_without_loss(spark):
     phrase = "a phrase that all share"
     texts = [f"{prose(i % 45, 6)}{phrase}{prose(i % 40, 6)}" for i in range(50)] + [prose(1, 12)] * 30 + ["abc" * 90]
     docs = documents(spark, texts)
-    assert_same_rows(remove_repeats(docs, 32, sort_windows=128), list(without_repeats(docs.collect(), 32)))
+    assert_same_rows(remove_repeats(docs, 32, sort_bytes=512), list(without_repeats(docs.collect(), 32)))
 
 
 def test_no_documents(spark):
