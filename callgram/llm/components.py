@@ -9,7 +9,7 @@ from callgram.llm.tables import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn links from a ``node`` to a smaller ``parent`` into one link per node, to the least of its component.
 
-    That least node itself gets no row. Each round hooks a node's other parents to its least one and moves every
+    That least node itself gets no row. Each step hooks a node's other parents to its least one and moves every
     node up to its grandparent, so paths halve. No neighbour list is ever gathered: the aggregates are partial,
     and the joins read stored tables on both sides, which lets Spark split the partitions of a hub.
     """

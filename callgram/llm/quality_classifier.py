@@ -27,7 +27,7 @@ BAD, ABSTAIN, GOOD = 0, 1, 2
 MAX_TRAINING_DOCS = 20_000
 N_FEATURES = 1 << 16
 
-# Twelve labellers have half a million patterns of votes, which is what the driver may be sent.
+# Twelve labellers have half a million patterns of votes, which bounds the table that EM runs on.
 MAX_LABELLERS = 12
 
 _TOKEN = r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+"

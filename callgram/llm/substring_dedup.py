@@ -6,7 +6,7 @@ further, so the groups that stay equal are exactly the repeated windows.
 To distribute the sort, windows are bucketed by their minimizer. Equal windows share a bucket, and neighbours
 travel together as one stretch of text. A stretch alone in its bucket has nothing to be equal to, so its bytes
 stay where they are. A bucket too large for one sort is sorted in slices; each slice passes one window of every
-group on to the next round, where a longer minimizer tells them apart. Hashes only route: bytes decide.
+group on to the next level, where a longer minimizer tells them apart. Hashes only route: bytes decide.
 """
 
 from collections.abc import Iterator
@@ -120,7 +120,7 @@ def _shared_stretches(pieces: DataFrame, runs: DataFrame, window: int, sort_byte
 
 
 def _sort(stretches: pa.Table, window: int) -> dict:
-    """The repeated parts of some stretches, and with their bytes the parts that go on to the next round."""
+    """The repeated parts of some stretches, and with their bytes the parts that go on to the next level."""
     data, offsets = buffers.flat(stretches["data"])
     n_windows = np.diff(offsets) - window + 1
     order, tied = sort_suffixes(data, buffers.ranges(offsets[:-1], n_windows), window)
