@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callgram.errors import DataQualityError
@@ -22,6 +22,7 @@ from callgram.explain.counterfactuals import (
 from callgram.explain.perturbed_anchors import PERTURBED_ANCHOR_COLUMNS, mine_perturbed_anchors
 from callgram.explain.picks import Selection
 from callgram.explain.rules import THRESHOLDS, Formatter, anchor_report, rule_text
+from callgram.functions.expressions import constant
 from callgram.models.classifier import Classifier
 from callgram.models.counts import CountMatrix
 from callgram.models.scoring import Predictions
@@ -153,13 +154,20 @@ def _store(results: DataFrame, store: KeyedTable, errors_path: str) -> None:
 
 
 def _complete_store(
-    store: KeyedTable, wanted: DataFrame, explain: Callable[[DataFrame], DataFrame], errors_path: str, page_size: int
+    store: KeyedTable,
+    wanted: DataFrame,
+    explain: Callable[[DataFrame], DataFrame],
+    errors_path: str,
+    page_size: int,
+    still_valid: Column | str = "true",
 ) -> DataFrame:
     """Explain the wanted rows that are not finished, page by page, and return all results with their ``slot``.
 
-    A ``failed`` result is returned like any other but does not count as finished, so a rerun tries again.
+    A ``failed`` result is returned like any other but does not count as finished, so a rerun tries again. Nor does
+    a stored one that is not ``still_valid``.
     """
-    missing = wanted.join(store.read().where("status <> 'failed'"), list(store.keys), "left_anti")
+    finished = store.read().where("status <> 'failed'").where(still_valid)
+    missing = wanted.join(finished, list(store.keys), "left_anti")
     for page in picking.pages(missing, page_size):
         _store(explain(page), store, errors_path)
     return wanted.select(*store.keys, "slot").join(store.read(), list(store.keys))
@@ -208,22 +216,29 @@ def explain_counterfactuals(
     """Find a validated counterfactual for each selected sample, by its model's entry in ``margins`` if there is one.
 
     Results are stored with their text report in ``counterfactuals``, and samples without one are logged in
-    ``counterfactual_errors``. With ``rerun``, stored results are validated and reported again without a search;
-    one that no longer holds becomes ``failed``. For another predictor, pass models made by ``with_predictor``.
+    ``counterfactual_errors``. A result for another margin is searched anew. With ``rerun``, stored results are instead
+    validated and reported again without a search, and one that no longer holds becomes ``failed``. For another
+    predictor, pass models made by ``with_predictor``.
     """
     store = KeyedTable(
         predictions.samples.sparkSession,
         f"{work_dir}/counterfactuals",
-        COUNTERFACTUAL_COLUMNS,
+        f"{COUNTERFACTUAL_COLUMNS}, margin STRING",
         ["model", "sample_id"],
         ["model", "class"],
     )
     goals = [Goal(model, (margins or {}).get(model.kind)) for model in predictions.models]
     picks, errors_path = choose_picks(predictions, work_dir, selection), f"{work_dir}/counterfactual_errors"
     earlier = picks.join(store.read().where("status = 'found'").select(*store.keys, "changes"), list(store.keys))
-    search = cache(lambda: counterfactual_search(predictions.training, goals))
-    results = _complete_store(store, picks, lambda page: search()(page), errors_path, COUNTERFACTUALS_PER_PAGE)
+    margin = constant({goal.model.kind: str(goal.margin) for goal in goals}, "MAP<STRING, STRING>")[F.col("model")]
+    prepared = cache(lambda: counterfactual_search(predictions.training, goals))
+
+    def search(page: DataFrame) -> DataFrame:
+        return prepared()(page).withColumn("margin", margin)
+
+    still_valid = (F.col("margin") == margin) | (F.expr("status = 'found'") & F.lit(rerun))
+    results = _complete_store(store, picks, search, errors_path, COUNTERFACTUALS_PER_PAGE, still_valid)
     if not rerun:
         return results
-    _store(revalidate_counterfactuals(earlier, goals), store, errors_path)
+    _store(revalidate_counterfactuals(earlier, goals).withColumn("margin", margin), store, errors_path)
     return picks.select(*store.keys, "slot").join(store.read(), list(store.keys))

@@ -320,6 +320,14 @@ def test_a_finished_run_needs_no_predictions_and_a_requested_rerun_validates_aga
     assert {row.status for row in stricter.collect()} == {"failed"}
 
 
+def test_a_wider_margin_is_not_answered_from_the_store(spark, odd_dir, work_dir):
+    predictions, selection = stored_predictions(spark, odd_dir, ["net"]), Selection(per_class=2)
+    narrow = explaining.explain_counterfactuals(predictions, work_dir, selection).agg(F.min("cf_lead")).first()[0]
+    margins = {"net": Margin(narrow + 1e-6, raw=True)}
+    wide = explaining.explain_counterfactuals(predictions, work_dir, selection, margins)
+    assert wide.agg(F.min("cf_lead")).first()[0] > narrow + 1e-6
+
+
 def test_perturbed_anchors_without_training_rows_are_logged_as_failed(spark, odd_dir, work_dir):
     predictions = stored_predictions(spark, odd_dir, ["net"])
     untrained = replace(predictions, wide=predictions.wide.where("held_out"))
