@@ -45,10 +45,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def portions(texts: pa.Array, n_bytes: int) -> Iterator[slice]:
-    """Divide texts into slices that hold at most ``n_bytes`` plus one text, to bound a task's working memory."""
+    """Divide texts into slices that hold at most ``n_bytes`` plus one text, to bound a task's working memory.
+
+    Workers outlive their tasks, so after the last slice Arrow hands back the memory that it no longer uses.
+    """
     portion = offsets_of(pc.binary_length(texts).to_numpy() + 1)[:-1] // n_bytes
     bounds = np.flatnonzero(np.diff(portion, prepend=-1, append=-1))
-    return (slice(start, stop) for start, stop in pairwise(bounds.tolist()))
+    yield from (slice(start, stop) for start, stop in pairwise(bounds.tolist()))
+    pa.default_memory_pool().release_unused()
 
 
 def in_portions(batches: Iterator[pa.RecordBatch], column: str, n_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,8 @@ between words, and runs the backtracking encoder once per distinct segment.
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +37,10 @@ def encode(docs: DataFrame, model: PieceModel, add_end: bool = True, round_trip:
     Null counts as the empty text, which has no ids but the end id. Invalid UTF-8 becomes U+FFFD first. Null ids and
     repeated rows are encoded like any other, further columns are ignored, and an empty table gives an empty result.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(_Shared(model))
 
     def run(batches: Batches) -> Iterator[dict]:
-        codec = _codec(model)
+        codec = shared.value.codec
         for batch in buffers.in_portions(batches, "text", _PORTION_BYTES):
             ids = codec.encode(batch["text"], add_end)
             yield {"doc_id": batch["doc_id"], "ids": ids} | ({"decoded": codec.decode(ids)} if round_trip else {})
@@ -53,9 +55,10 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     Null lists and control ids give no text, null ids are skipped, and each byte piece that is not part of a valid
     character gives U+FFFD. An id outside the vocabulary is an error.
     """
+    shared = encoded.sparkSession.sparkContext.broadcast(_Shared(model))
 
     def run(batches: Batches) -> Iterator[dict]:
-        codec = _codec(model)
+        codec = shared.value.codec
         for batch in batches:
             for start in range(0, len(batch), _DECODE_ROWS):
                 rows = batch.slice(start, _DECODE_ROWS)
@@ -127,10 +130,15 @@ class _Codec:
         return pa.array(packed, pa.large_binary())
 
 
-@lru_cache(1)
-def _codec(model: PieceModel) -> _Codec:
-    """One codec per worker process, so that its tasks share what it has learnt."""
-    return _Codec(model)
+@dataclass(frozen=True)
+class _Shared:
+    """As a broadcast, this gives each worker one codec for all tasks of a job, and frees it for the next job."""
+
+    model: PieceModel
+
+    @cached_property
+    def codec(self) -> _Codec:
+        return _Codec(self.model)
 
 
 def _surface(model: PieceModel, number: int) -> bytes:
