@@ -147,8 +147,13 @@ class NearDuplicates:
             .join(others, ["bucket", "other_party"])
             .where("coalesce(sole_component != other_component, true)")
             .selectExpr("bucket", "block", "xxhash64(least(block, other_block), greatest(block, other_block)) AS tile")
+            .groupBy("block", "tile")
+            .agg(F.collect_set("bucket").alias("shared"))
         )
-        return seats.join(meetings, ["bucket", "block"]).select("tile", "node", "component", "block").distinct()
+        # Two blocks often share many buckets. Listing them seats a text once per tile, not once per bucket.
+        texts = seats.groupBy("node", "component", "block").agg(F.collect_set("bucket").alias("own"))
+        seated = texts.join(meetings, "block").where(F.arrays_overlap("own", "shared"))
+        return seated.select("tile", "node", "component", "block")
 
     def _links(self, seats: DataFrame, candidates: DataFrame) -> DataFrame:
         """Screen tiles on sketches alone, then fetch the texts that still have a partner and verify them."""
