@@ -55,19 +55,15 @@ class NearDuplicates:
     def groups(self, docs: DataFrame) -> DataFrame:
         """Per input row: ``doc``, ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-        The component is the least id that links reach, and that document is kept. Null texts and texts without
-        words are linked with nothing. A repeated row gets its result again. Rows without an id are left out, and
-        different texts under one id may be taken for one document. Further columns are ignored, and an empty
-        table gives an empty result.
+        The component is the least id that links reach, and that document is kept; a null id ranks after all
+        others. Only texts make links, so different texts under one id are separate documents, and one of them is
+        kept if they are linked. Null texts and texts without words are linked with nothing. A repeated row gets
+        its result again. Further columns are ignored, and an empty table gives an empty result.
         """
         text = text_or_empty()
-        texts = docs.where("doc_id IS NOT NULL").select(
-            document_key().alias("doc"), F.unhex(F.sha2(text, 256)).alias("digest"), text.alias("text")
-        )
+        texts = docs.select(document_key().alias("doc"), F.unhex(F.sha2(text, 256)).alias("digest"), text.alias("text"))
         sketches = stored(map_batches(texts, self._sketch, _SKETCHES), "sketches")
-        shared = (F.first(name).alias(name) for name in ("weight", "n_shingles", "registers"))
-        copies = sketches.where("n_shingles > 0").groupBy("digest")
-        nodes = stored(copies.agg(F.min("doc.doc_id").alias("node"), F.count("*").alias("n_copies"), *shared), "texts")
+        nodes = _distinct_texts(sketches)
 
         members = self._bucket_members(nodes)
         candidates = self._candidates(texts, nodes, members)
@@ -75,13 +71,13 @@ class NearDuplicates:
         later_links = self._links(self._remaining_seats(candidates, members, forest), candidates)
         forest = connected_components(forest.union(later_links))
 
-        roots = nodes.join(forest, "node", "left").selectExpr("digest", "n_copies", "coalesce(parent, node) AS root")
-        return attach(sketches.select("doc", "digest", "n_shingles"), roots, "digest", "n_copies", "left").selectExpr(
+        keepers = _keepers(nodes, forest)
+        return attach(sketches.select("doc", "digest", "n_shingles"), keepers, "digest", "n_copies", "left").selectExpr(
             "doc",
             "doc.doc_id",
             "n_shingles",
-            "coalesce(root, doc.doc_id) AS component_id",
-            "coalesce(root = doc.doc_id, true) AS kept",
+            "coalesce(keeper, doc).doc_id AS component_id",
+            "coalesce(keeper = doc, true) AS kept",
         )
 
     def drop(self, docs: DataFrame) -> DataFrame:
@@ -113,10 +109,10 @@ class NearDuplicates:
     def _candidates(self, texts: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
         """The texts that share a bucket, with their sketch and ``home``: the leader of their largest bucket."""
         homes = members.groupBy("node").agg(F.expr("min_by(leader, struct(-size, leader)) AS home"))
-        placed = self._with_block_count(nodes.select("node", "digest", "weight").join(homes, "node"), "home")
-        own_texts = texts.selectExpr("doc.doc_id AS node", "digest", "text")
-        whole = placed.join(nodes.drop("weight"), ["node", "digest"]).join(own_texts, ["node", "digest"])
-        return stored(whole.dropDuplicates(["node", "digest"]), "candidates")
+        owner = ["doc", "digest"]
+        placed = self._with_block_count(nodes.select("node", *owner, "weight").join(homes, "node"), "home")
+        whole = placed.join(nodes.drop("node", "weight"), owner).join(texts, owner)
+        return stored(whole.dropDuplicates(owner), "candidates")
 
     def _with_block_count(self, rows: DataFrame, group: str) -> DataFrame:
         n_blocks = F.ceil(F.sum("weight") / self.block_bytes).alias("n_blocks")
@@ -201,6 +197,32 @@ class NearDuplicates:
         return {"node": component[root < component], "parent": root[root < component]}
 
 
+def _first_document() -> Column:
+    """Aggregates to the ``doc`` with the least id, and to one without an id only if there is no other."""
+    return F.expr("min_by(doc, struct(doc.doc_id IS NULL, doc))")
+
+
+def _distinct_texts(sketches: DataFrame) -> DataFrame:
+    """One sketch per text with words, with its first ``doc``, its ``n_copies`` and a ``node`` number of its own.
+
+    Ids may be null or used twice, so they cannot be the nodes. Storing the table fixes the numbers against retries.
+    """
+    shared = (F.first(name).alias(name) for name in ("weight", "n_shingles", "registers"))
+    copies = sketches.where("n_shingles > 0").groupBy("digest")
+    texts = copies.agg(_first_document().alias("doc"), F.count("*").alias("n_copies"), *shared)
+    return stored(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
+
+
+def _keepers(nodes: DataFrame, forest: DataFrame) -> DataFrame:
+    """Per text with a copy or a link: ``digest``, ``n_copies`` and ``keeper``, the first document of its component."""
+    linked = forest.union(forest.selectExpr("parent AS node", "parent").distinct())
+    texts = nodes.select("node", "digest", "doc", "n_copies").join(linked, "node", "left")
+    texts = texts.where("parent IS NOT NULL OR n_copies > 1").withColumn("parent", F.coalesce("parent", "node"))
+    texts = stored(texts, "grouped-texts")
+    components = texts.groupBy("parent").agg(_first_document().alias("keeper"), F.count("*").alias("n_texts"))
+    return stored(attach(texts.select("digest", "n_copies", "parent"), components, "parent", "n_texts"), "keepers")
+
+
 def _block(group: str, deal: int) -> Column:
     """The block of a text in one of several independent ways to deal its group into ``n_blocks``."""
     return F.xxhash64(F.lit(deal), group, F.pmod(F.xxhash64(F.lit(deal), "node"), "n_blocks"))

@@ -89,7 +89,31 @@ def test_groups_that_span_many_blocks_lose_no_link(spark, monkeypatch):
 
 def test_odd_rows_stay_once_with_all_their_columns(spark):
     docs = odd_documents(spark)
-    assert_same_rows(NearDuplicates().drop(docs), docs.where(f"doc_id <> {ODD_TEXTS.index('one two')}").distinct())
+    expected = docs.where(f"NOT doc_id <=> {ODD_TEXTS.index('one two')}").distinct()
+    assert_same_rows(NearDuplicates().drop(docs), expected)
+
+
+def test_null_and_reused_ids_neither_lose_rows_nor_make_links(spark):
+    cases = [
+        (5, prose(1), 5, True),
+        (None, prose(1), 5, False),
+        (None, f"{prose(1)} more", 5, False),
+        (None, prose(2), None, True),
+        (None, None, None, True),
+        (1, prose(3), 1, True),
+        (7, f"{prose(3)} more", 1, False),
+        (7, prose(4), 7, True),
+        (9, f"{prose(4)} more", 7, False),
+    ]
+    docs = local_table(spark, [case[:2] for case in cases], "doc_id BIGINT, text STRING")
+    found = NearDuplicates().groups(docs).select("doc_id", "component_id", "kept")
+    assert_same_rows(found, [(doc_id, component, kept) for doc_id, _, component, kept in cases])
+
+
+def test_one_of_linked_texts_stays_where_ids_cannot_choose(spark):
+    rows = [(None, prose(1)), (None, f"{prose(1)} more"), (3, prose(2)), (3, f"{prose(2)} more")]
+    kept = NearDuplicates().drop(local_table(spark, rows, "doc_id BIGINT, text STRING"))
+    assert_same_rows(kept.select("doc_id"), [(None,), (3,)])
 
 
 def test_no_documents(spark):
