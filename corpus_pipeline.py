@@ -26,7 +26,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by 80% of their five-word shingles, keep the least id. Rows without an id go."""
+    """Of texts linked by 80% of their five-word shingles, keep one row: the least id, with null ranking last."""
     return NearDuplicates(shingle_words=5, percent=80).drop(docs)
 
 
