@@ -24,21 +24,22 @@ def identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Each document's key ``doc`` and an ``identity`` that two documents share exactly if their texts are equal.
 
     An identity is the last name with the level at which it was given, and has a meaning within one call only.
-    The text is shuffled once, in blocks, so long documents spread over many tasks.
+    ``n_rows`` says how often the document occurs. The text is shuffled once, in blocks, so long documents spread
+    over many tasks.
     """
     data = text_or_empty().cast("binary")
     cells = docs.select(
         document_key().alias("doc"), count_blocks(F.length(data), block_bytes).alias("width"), data.alias("data")
     ).select("doc", "width", F.posexplode(blocks(F.col("data"), block_bytes)).alias("position", "content"))
 
-    levels = [stored(_pair_up(_name(cells)), "block-names")]
+    levels = [stored(_pair_up(_name(cells).withColumn("n_rows", F.lit(1))), "block-names")]
     widest = levels[0].agg(F.max("width")).first()[0] or 1
     for _ in range((widest - 1).bit_length()):
         halved = levels[-1].where("width > 1").withColumn("width", F.shiftright(F.col("width") + 1, 1))
         levels.append(stored(_pair_up(_name(halved)), "pair-names"))
 
     finished = (
-        pairs.where("width = 1").select("doc", F.struct(F.lit(level).alias("level"), "content.left").alias("identity"))
+        pairs.where("width = 1").selectExpr("doc", "n_rows", f"struct({level} AS level, content.left) AS identity")
         for level, pairs in enumerate(levels)
     )
     return reduce(DataFrame.union, finished)
@@ -48,11 +49,11 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     """Per document: ``doc``, ``doc_id``, ``keep_id``, ``group_size`` and ``kept``.
 
     Texts are compared byte for byte, and null counts as empty. Of equal texts the largest ``doc_id`` is kept;
-    a null id ranks below all others. Rows that repeat both id and text are one document. Other columns are
-    ignored, and an empty table gives an empty result.
+    a null id ranks below all others. Rows that repeat both id and text are one document, but each counts towards
+    ``group_size``. Other columns are ignored, and an empty table gives an empty result.
     """
     named = identities(docs, block_bytes)
-    groups = named.groupBy("identity").agg(F.max("doc.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = named.groupBy("identity").agg(F.max("doc.doc_id").alias("keep_id"), F.sum("n_rows").alias("group_size"))
     return attach(named, groups.where("group_size > 1"), "identity", "group_size", "left").selectExpr(
         "doc",
         "doc.doc_id",
@@ -93,11 +94,12 @@ def _name(cells: DataFrame) -> DataFrame:
     )
     rank = F.dense_rank().over(Window.partitionBy("shard").orderBy("content")).cast("long")
     name = F.coalesce(-1 - F.col("frequent_rank"), rank * _SHARDS + F.col("shard"))
-    return routed.select("doc", "width", "position", name.alias("name"))
+    return routed.select(*cells.drop("content").columns, name.alias("name"))
 
 
 def _pair_up(named: DataFrame) -> DataFrame:
     """Make each two adjacent names the ``content`` of one cell. An odd last name is paired with null."""
     left, right = (F.max(F.when(F.col("position") % 2 == side, F.col("name"))) for side in (0, 1))
     pairs = named.groupBy("doc", "width", F.shiftright("position", 1).alias("position"))
-    return pairs.agg(F.struct(left.alias("left"), right.alias("right")).alias("content"))
+    content = F.struct(left.alias("left"), right.alias("right"))
+    return pairs.agg(content.alias("content"), F.expr("sum(if(position % 2 = 0, n_rows, 0)) AS n_rows"))

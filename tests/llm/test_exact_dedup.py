@@ -2,6 +2,7 @@
 
 from itertools import product
 
+import duckdb
 import pytest
 
 from callgram.llm import exact_dedup, queries, queries_sql
@@ -13,6 +14,15 @@ def test_the_query_equals_its_statement(spark, tiny_dir):
     assert_matches_sql(queries.exact_duplicates(spark, tiny_dir), queries_sql.EXACT_DUPLICATES, tiny_dir)
 
 
+def test_repeated_rows_count_towards_their_group(spark, tmp_path):
+    docs = odd_documents(spark)
+    docs.union(docs.where("doc_id IS NULL OR length(text) = 5000")).write.parquet(f"{tmp_path}/documents.parquet")
+    with duckdb.connect() as database:
+        database.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").select("doc_id, text").create("documents")
+        expected = database.sql(queries_sql.EXACT_DUPLICATES).fetchall()
+    assert_same_rows(queries.exact_duplicates(spark, str(tmp_path)), expected)
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_texts_that_share_blocks_and_hash_shards_stay_apart(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_SHARDS", 2)
