@@ -81,28 +81,29 @@ class BacktrackingEncoder:
         for piece in self._ids:
             self._matcher.add_word(piece, piece)
         self._matcher.make_automaton()
+        self._shorter = {piece: self._longest_prefix(piece) for piece in self._ids if len(piece) > 1}
         self._compatible = lru_cache(_CACHED_PAIRS)(self._survives_merging)
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text. A character that is no piece falls back to the ids of its UTF-8 bytes."""
-        # Matches arrive by their end, so each position's untried pieces stack up with the longest on top.
-        untried = [[character] for character in text]
+        # Matches arrive by their end, so the last one to start at a position is the longest.
+        longest = [None] * (len(text) + 1)
         for last, piece in self._matcher.iter(text):
-            if len(piece) > 1:
-                untried[last + 1 - len(piece)].append(piece)
+            longest[last + 1 - len(piece)] = piece
 
         failed = bytearray(len(text) // 8 + 1)
-        tokens, position = [""], 0
+        tokens, position, piece = [""], 0, longest[0] or text[:1]
         while position < len(text):
-            if not untried[position]:
-                failed[position >> 3] |= 1 << (position & 7)
-                position -= len(tokens.pop())
-                continue
-            piece = untried[position].pop()
             end = position + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and self._compatible(tokens[-1], piece):
+            if not piece:
+                failed[position >> 3] |= 1 << (position & 7)
+                position -= len(tokens[-1])
+                piece = self._shorter.get(tokens.pop(), "")
+            elif failed[end >> 3] >> (end & 7) & 1 or not self._compatible(tokens[-1], piece):
+                piece = self._shorter.get(piece, "")
+            else:
                 tokens.append(piece)
-                position = end
+                position, piece = end, longest[end] or text[end : end + 1]
 
         ids = []
         for token in tokens[1:]:
@@ -112,6 +113,10 @@ class BacktrackingEncoder:
                 ids.extend(self._byte_ids[byte] for byte in token.encode())
         return ids
 
+    def _longest_prefix(self, piece: str) -> str:
+        """What to try where a piece does not fit: the next shorter piece, and at last its first character."""
+        return next((piece[:size] for size in range(len(piece) - 1, 1, -1) if piece[:size] in self._ids), piece[0])
+
     def _survives_merging(self, left: str, right: str) -> bool:
         """Merge the characters of two tokens, best score and then leftmost first, and see if both come back."""
         symbols, scores = list(left + right), self._scores

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import pytest
@@ -51,6 +52,15 @@ def test_runs_and_glued_pieces_which_force_backtracking(model, encoder, library)
     assert [encoder.encode(f" {text}") for text in texts] == library.encode(texts)
 
 
+def test_a_long_text_without_a_cut_needs_few_bytes_per_character(encoder, library):
+    text = "thereupon" * 10_000
+    tracemalloc.start()
+    ids = encoder.encode(f" {text}")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids == library.encode(text) and peak < 30 * len(text)
+
+
 def test_the_query_equals_the_library(spark, small_dir, library):
     expected = []
     for row in plain.read(small_dir, "documents"):
