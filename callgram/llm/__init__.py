@@ -1,5 +1,6 @@
 """Operators that turn crawled text into training data for language models.
 
 They filter, deduplicate, mix, archive and tokenize tables of documents (``doc_id``, ``text``) and of web pages
-(``page_id``, ``url``, ``html``). Nothing else in the library depends on this package.
+(``page_id``, ``url``, ``html``), and they search, mine and cluster embeddings (``vec_id``, ``embedding``, ``label``).
+Nothing else in the library depends on this package.
 """

@@ -1,17 +1,21 @@
 """Ready-made queries of ``(spark, data_dir)``: each applies one operator to its whole table."""
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callgram.functions.expressions import constant
 from callgram.llm import exact_dedup, quality_rules, substring_dedup, tokenization, url_filter, warc
+from callgram.llm.clustering import KMeans
 from callgram.llm.columns import document_key, text_or_empty
 from callgram.llm.mixing import Mixture
 from callgram.llm.near_dedup import NearDuplicates
+from callgram.llm.neighbours import PartitionIndex
 from callgram.llm.piece_model import PieceModel
 from callgram.llm.quality_classifier import fit_quality
-from callgram.llm.tables import read_documents, read_labels, read_pages
+from callgram.llm.tables import read_documents, read_embeddings, read_labels, read_pages
 from callgram.llm.toxicity import ToxicityModel, fit_toxicity
 from callgram.llm.url_filter import UrlRule
 from callgram.session import scratch_folder
@@ -121,3 +125,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score from a classifier that learns from heuristics, and whether it stays."""
     docs = read_documents(spark, data_dir)
     return fit_quality(docs).classify(docs)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the 20 rows found to have the greatest inner product with it, and the audited recall."""
+    embeddings = read_embeddings(spark, data_dir)
+    return PartitionIndex.build(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster out of 16 after three rounds, with its distance, the inertia and its centroid's digest."""
+    clustering = KMeans().fit(read_embeddings(spark, data_dir))
+    digests = [hashlib.sha256(",".join(map(str, own)).encode()).hexdigest() for own in clustering.centroids.tolist()]
+    return clustering.assignments().withColumn("centroid_sha256", F.get(constant(digests, "ARRAY<STRING>"), "cluster"))

@@ -56,3 +56,37 @@ SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
        doc_id IS NOT DISTINCT FROM keep_id AS kept, sha256(coalesce(text, '')) AS text_sha256
 FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
+
+_NEAREST_CENTROIDS = """
+nearest_{n} AS (
+    SELECT row, cluster, sum((value - mean) * (value - mean))::BIGINT AS distance
+    FROM cells JOIN centroids_{n} USING (component) GROUP BY row, cluster
+    QUALIFY row_number() OVER (PARTITION BY row ORDER BY distance, cluster) = 1
+)"""
+
+_MOVED_CENTROIDS = """
+centroids_{next} AS (
+    SELECT cluster, component, coalesce((total - (total % size + size) % size) // size, mean)::BIGINT AS mean
+    FROM centroids_{n} LEFT JOIN (
+        SELECT cluster, component, sum(value) AS total, count(*) AS size
+        FROM cells JOIN nearest_{n} USING (row) GROUP BY ALL
+    ) USING (cluster, component)
+)"""
+
+CENTROID_CLUSTERS = f"""
+WITH kept AS MATERIALIZED (
+    SELECT vec_id, embedding, row_number() OVER (ORDER BY sha256('1:' || vec_id), embedding) - 1 AS row
+    FROM embeddings WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
+), cells AS (
+    SELECT row, generate_subscripts(embedding, 1) AS component, floor(64 * unnest(embedding)::DOUBLE)::BIGINT AS value
+    FROM kept
+), centroids_0 AS (
+    SELECT row::INT AS cluster, component, value AS mean FROM cells WHERE row < 16
+), {",".join(f"{_NEAREST_CENTROIDS},{_MOVED_CENTROIDS}".format(n=n, next=n + 1) for n in range(3))},
+{_NEAREST_CENTROIDS.format(n=3)}, digests AS (
+    SELECT cluster, sha256(string_agg(mean, ',' ORDER BY component)) AS centroid_sha256 FROM centroids_3 GROUP BY ALL
+)
+SELECT vec_id, cluster, distance, sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+       sum(distance) OVER ()::BIGINT AS inertia, centroid_sha256
+FROM nearest_3 JOIN kept USING (row) JOIN digests USING (cluster)
+"""

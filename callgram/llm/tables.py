@@ -1,11 +1,18 @@
 """The input tables of a text corpus, and intermediate tables in the shared folder."""
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from callgram.session import scratch_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_writers: dict[SparkSession, tuple[int, str]] = {}
+_switching = threading.Lock()
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
@@ -22,6 +29,32 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/pages.parquet")
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``vec_id``, ``embedding`` and ``label``."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the disk space of a query's shuffles as soon as it ends.
+
+    The setting belongs to the session, so the first writer to enter turns it on and the last to leave restores it.
+    """
+    with _switching:
+        n_inside, earlier = _writers.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        _writers[spark] = n_inside + 1, earlier
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _switching:
+            n_inside, earlier = _writers.pop(spark)
+            if n_inside > 1:
+                _writers[spark] = n_inside - 1, earlier
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table of the shared folder, and read that.
 
@@ -30,10 +63,6 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with releasing_shuffles(spark):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
     return spark.read.schema(rows.schema).parquet(path)
