@@ -16,5 +16,9 @@ class DataQualityError(ValueError):
     """A check on the input failed in strict mode, or the input is unusable."""
 
 
+class TokenizerError(ValueError):
+    """The tokenizer that a model was fitted with cannot be restored."""
+
+
 class TooLargeError(RuntimeError):
     """Something that has to fit into one process exceeds its stated bound."""

@@ -2,24 +2,24 @@
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgram.execution import local_table, lookup, materialize, together
-from callgram.functions import text
 from callgram.functions.draws import SEED
 from callgram.functions.expressions import constant
+from callgram.functions.tokenizers import Tokenizer
 from callgram.models.bundle import Bundle
 from callgram.operators import metrics, splits
 from callgram.operators.features import FeatureSpace, Featurizer, decode_label, labelled
-from callgram.operators.vocabulary import Tokenizer, Vocabulary
+from callgram.operators.vocabulary import Vocabulary
 from callgram.sources.outputs import Existing, append_log, publish, require_version, write_tables
 from callgram.training.data import TrainingData
 from callgram.training.learner import Learner, Progress, predict_left_out
 
-_SPACE_COLUMNS = "terms ARRAY<STRING>, ngram_range ARRAY<INT>, classes ARRAY<STRING>"
+_SPACE_COLUMNS = "terms ARRAY<STRING>, ngram_range ARRAY<INT>, tokenizer STRING, classes ARRAY<STRING>"
 _TEST_FOLD = 0
 
 
@@ -31,17 +31,18 @@ def featurize(
 
     def write(folder: str) -> None:
         space = featurizer.fit(samples)
-        described = [(space.vocabulary.terms, space.vocabulary.ngram_range, space.classes)]
+        described = [(*astuple(space.vocabulary), space.classes)]
         rows = space.transform(samples).select("sample_id", "label", "features", "counts")
         write_tables(folder, rows=rows, space=local_table(spark, described, _SPACE_COLUMNS))
 
     return spark.read.parquet(f"{publish(spark, path, write, existing)}/rows")
 
 
-def load_feature_space(spark: SparkSession, path: str, tokenizer: Tokenizer = text.split_calls) -> FeatureSpace:
-    """The vocabulary and classes that ``featurize`` kept. A tokenizer is code, so it is passed again."""
-    terms, ngram_range, classes = spark.read.parquet(f"{require_version(spark, path, 'feature table')}/space").first()
-    return FeatureSpace(Vocabulary(tuple(terms), tuple(ngram_range)), tuple(classes), tokenizer)
+def load_feature_space(spark: SparkSession, path: str, tokenizer: Tokenizer | None = None) -> FeatureSpace:
+    """The vocabulary and classes that ``featurize`` kept. Pass the tokenizer only if it cannot be restored."""
+    folder = require_version(spark, path, "feature table")
+    terms, ngram_range, saved, classes = spark.read.schema(_SPACE_COLUMNS).parquet(f"{folder}/space").first()
+    return FeatureSpace(Vocabulary(tuple(terms), tuple(ngram_range), saved), tuple(classes), tokenizer)
 
 
 def in_folds(samples: DataFrame, n_folds: int, space: FeatureSpace | None = None, seed: int = SEED) -> TrainingData:

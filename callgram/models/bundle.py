@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgram.execution import together
-from callgram.functions import text
+from callgram.functions.tokenizers import Tokenizer
 from callgram.models.classifier import LAYERS_TYPE, Classifier, model_records, with_defaults
 from callgram.models.counts import COUNT_COLUMNS
 from callgram.models.scoring import Predictions, score_counts
 from callgram.models.trees import GROUP_NODES, NODE_COLUMNS, TreeGroups
-from callgram.operators.vocabulary import Tokenizer, with_counts
+from callgram.operators.vocabulary import with_counts
 from callgram.sources.outputs import Existing, publish, require_version, write_tables
 
 MODEL_COLUMNS = f"""
-    model STRING, classes ARRAY<STRING>, terms ARRAY<STRING>, ngram_range ARRAY<INT>,
+    model STRING, classes ARRAY<STRING>, terms ARRAY<STRING>, ngram_range ARRAY<INT>, tokenizer STRING,
     scale_min ARRAY<DOUBLE>, scale_max ARRAY<DOUBLE>, layers {LAYERS_TYPE}, activation STRING"""
 SAMPLE_COLUMNS = f"sample_id BIGINT, class STRING, {COUNT_COLUMNS}, held_out BOOLEAN"
 
@@ -44,8 +44,8 @@ class ModelTables:
         trees = None if kind == "net" else TreeGroups.load(self.nodes, kind == "forest", self.group_nodes)
         return Classifier.from_record(record, trees)
 
-    def score_sequences(self, samples: DataFrame, tokenizer: Tokenizer = text.split_calls) -> DataFrame:
-        """Like ``score``, for rows with a non-null sequence ``api``."""
+    def score_sequences(self, samples: DataFrame, tokenizer: Tokenizer | None = None) -> DataFrame:
+        """Like ``score``, for rows with a non-null sequence ``api``. By default the model's own tokenizer is used."""
         return self.score(with_counts(samples, self.classifier.vocabulary, tokenizer))
 
     def score(self, rows: DataFrame) -> DataFrame:

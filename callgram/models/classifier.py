@@ -1,7 +1,8 @@
 """A fitted classifier of any of the three kinds, and its form as a table row."""
 
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from callgram.errors import MissingInputError, TooLargeError
 from callgram.execution import collect_bounded
+from callgram.functions.fingerprints import fingerprint
 from callgram.models.counts import CountMatrix, Scorer, from_lists, variants
 from callgram.models.network import Layer, Network, Scaler, softmax
 from callgram.models.trees import GROUP_NODES, TreeGroups
@@ -39,13 +41,15 @@ class Predictor:
 class Classifier:
     """A model with the vocabulary of its input and the classes of its output.
 
-    The outputs of a ``forest`` are class shares; those of ``boosted`` trees and of a ``net`` are logits.
+    The outputs of a ``forest`` are class shares; those of ``boosted`` trees and of a ``net`` are logits. Models
+    with the same content have the same ``fingerprint``, by which stored explanations know whom they belong to.
     """
 
     kind: str
     classes: tuple[str, ...]
     vocabulary: Vocabulary
     estimator: TreeGroups | Network | Predictor
+    fingerprint: str
 
     @classmethod
     def from_record(cls, record: pa.StructScalar, trees: TreeGroups | None) -> Self:
@@ -57,17 +61,23 @@ class Classifier:
                 Layer(from_lists(one["weights"].values), one["bias"].values.to_numpy()) for one in record["layers"]
             )
             estimator = Network(scaler, tuple(layers), record["activation"].as_py())
-        vocabulary = Vocabulary(tuple(record["terms"].as_py()), tuple(record["ngram_range"].as_py()))
-        return cls(kind, tuple(record["classes"].as_py()), vocabulary, estimator)
+        classes, terms, ngram_range = (tuple(record[name].as_py()) for name in ("classes", "terms", "ngram_range"))
+        vocabulary = Vocabulary(terms, ngram_range, record["tokenizer"].as_py())
+        content = fingerprint(kind, classes, astuple(vocabulary), estimator.fingerprint)
+        return cls(kind, classes, vocabulary, estimator, content)
 
     @property
     def width(self) -> int:
         """The number of features."""
         return len(self.vocabulary)
 
-    def with_predictor(self, predictor: Scorer) -> Self:
-        """This model's vocabulary and classes around other outputs, which scoring and the searches then use."""
-        return replace(self, estimator=Predictor(predictor))
+    def with_predictor(self, predictor: Scorer, version: str | None = None) -> Self:
+        """This model's vocabulary and classes around other outputs, which scoring and the searches then use.
+
+        Code has no content to compare, so stored results are reused only for a predictor with the same ``version``.
+        """
+        content = fingerprint(self.fingerprint, version or uuid.uuid4().hex)
+        return replace(self, estimator=Predictor(predictor), fingerprint=content)
 
     def parts(self) -> list[Self]:
         """Models of bounded size whose outputs add up to this one's."""
@@ -96,7 +106,11 @@ class Classifier:
 
 def with_defaults(model_table: DataFrame) -> DataFrame:
     """Add the settings that a table of stored models may leave out."""
-    defaults = {"activation": F.lit("relu"), "ngram_range": F.lit(list(NGRAM_RANGE))}
+    defaults = {
+        "activation": F.lit("relu"),
+        "ngram_range": F.lit(list(NGRAM_RANGE)),
+        "tokenizer": F.lit(None).cast("string"),
+    }
     return model_table.withColumns({name: value for name, value in defaults.items() if name not in model_table.columns})
 
 

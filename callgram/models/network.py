@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from callgram.functions.fingerprints import fingerprint
+
 LEAK = 0.01
 
 
@@ -66,6 +68,12 @@ class Network:
     layers: tuple[Layer, ...]
     activation: str = "relu"
 
+    @property
+    def fingerprint(self) -> str:
+        """The same for networks with the same content."""
+        arrays = (array for layer in self.layers for array in layer)
+        return fingerprint(self.activation, self.scaler.lowest, self.scaler.highest, *arrays)
+
     @cached_property
     def count_layer(self) -> Layer:
         """The first layer with the scaling folded in, so that it takes raw counts."""

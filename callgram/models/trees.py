@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgram.execution import collect_bounded
+from callgram.functions.fingerprints import fingerprint
 from callgram.models.counts import ranges, run_starts, whole
 
 # Node 0 is a tree's root. A split sends counts up to ``threshold`` to ``low`` and others to ``high``; a leaf
@@ -116,11 +117,17 @@ class TreeGroups:
     """A tree model of any size, as broadcast groups of trees. Outputs and Shapley values add up over the groups."""
 
     groups: tuple[Broadcast[TreeEnsemble], ...]
+    fingerprint: str | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, groups: Iterable[pa.Table], divisor: int) -> Self:
         """Broadcast some node tables, one at a time."""
-        return cls(tuple(spark.sparkContext.broadcast(TreeEnsemble.from_nodes(nodes, divisor)) for nodes in groups))
+        sent, contents = [], []
+        for nodes in groups:
+            ensemble = TreeEnsemble.from_nodes(nodes, divisor)
+            sent.append(spark.sparkContext.broadcast(ensemble))
+            contents.append(fingerprint(*vars(ensemble).values()))
+        return cls(tuple(sent), fingerprint(contents))
 
     @classmethod
     def load(cls, nodes: DataFrame, averaged: bool, group_nodes: int = GROUP_NODES) -> Self:

@@ -10,16 +10,10 @@ from pyspark.sql import functions as F
 from callgram.execution import collect_bounded, local_table, together
 from callgram.functions import text
 from callgram.functions.expressions import constant, once
+from callgram.functions.tokenizers import Tokenizer
 from callgram.operators.quantiles import quantile, with_cumulative
 from callgram.operators.ranking import with_position
-from callgram.operators.vocabulary import (
-    NGRAM_RANGE,
-    VOCABULARY_SIZE,
-    Tokenizer,
-    Vocabulary,
-    fit_vocabulary,
-    with_counts,
-)
+from callgram.operators.vocabulary import NGRAM_RANGE, VOCABULARY_SIZE, Vocabulary, fit_vocabulary, with_counts
 
 MAX_CLASSES = 10_000
 
@@ -59,7 +53,7 @@ class FeatureSpace:
 
     vocabulary: Vocabulary
     classes: tuple[str, ...]
-    tokenizer: Tokenizer = text.split_calls
+    tokenizer: Tokenizer | None = None
 
     def transform(self, samples: DataFrame) -> DataFrame:
         """Replace ``api`` by ``features`` and ``counts``, and add the class's ``label``."""

@@ -1,24 +1,24 @@
 """Terms are calls and runs of adjacent calls. A vocabulary numbers the most frequent ones as features."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callgram.execution import Batches, arrow_function, map_batches
-from callgram.functions import text
-from callgram.functions.expressions import constant, fields_once
+from callgram.functions import text, tokenizers
+from callgram.functions.expressions import constant, fields_once, let
+from callgram.functions.tokenizers import Tokenizer
 from callgram.models.counts import COUNT_COLUMNS, CountMatrix, run_starts
 
 VOCABULARY_SIZE = 1_000
 NGRAM_RANGE = (1, 2)
 
-Tokenizer = Callable[[Column], Column]
-
 
 def _lengths(ngram_range: tuple[int, int]) -> range:
     shortest, longest = ngram_range
@@ -40,10 +40,11 @@ def _batch_terms(token_lists: pa.Array, lengths: range) -> Iterator[tuple[pa.Arr
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Sorted terms; feature ``i`` counts ``terms[i]``."""
+    """Sorted terms; feature ``i`` counts ``terms[i]``. The ``tokenizer`` that made them is kept in its saved form."""
 
     terms: tuple[str, ...]
     ngram_range: tuple[int, int] = NGRAM_RANGE
+    tokenizer: str | None = None
 
     def __len__(self) -> int:
         return len(self.terms)
@@ -52,13 +53,17 @@ class Vocabulary:
         """The term that a feature number stands for."""
         return F.get(constant(self.terms, "ARRAY<STRING>"), feature)
 
-    def count(self, api: Column | str, tokenizer: Tokenizer = text.split_calls) -> Column:
+    def tokens(self, api: Column | str, tokenizer: Tokenizer | None = None) -> Column:
+        """The calls of a sequence. A ``tokenizer`` is needed only if this vocabulary's own cannot be restored."""
+        return (tokenizer or tokenizers.restore(self.tokenizer))(F.lower(api))
+
+    def count(self, api: Column | str, tokenizer: Tokenizer | None = None) -> Column:
         """The sequence's counts, as a struct of ``features`` and ``counts``.
 
         Arrow kernels count a whole batch at a time. That needs no shuffle, unlike a join with the
         vocabulary, and takes less than half the time of ``CountVectorizerModel``.
         """
-        return arrow_function(self._count_tokens, COUNT_COLUMNS)(tokenizer(F.lower(api)))
+        return arrow_function(self._count_tokens, COUNT_COLUMNS)(self.tokens(api, tokenizer))
 
     def _count_tokens(self, token_lists: pa.Array) -> pa.Array:
         known, cells = pa.array(self.terms, token_lists.type.value_type), []
@@ -71,11 +76,25 @@ class Vocabulary:
         return pa.StructArray.from_arrays(lists, ["features", "counts"])
 
 
-def with_counts(samples: DataFrame, vocabulary: Vocabulary, tokenizer: Tokenizer = text.split_calls) -> DataFrame:
+def with_counts(samples: DataFrame, vocabulary: Vocabulary, tokenizer: Tokenizer | None = None) -> DataFrame:
     """Replace ``api`` by ``features`` and ``counts``. Works on streams."""
     return samples.select("*", fields_once(vocabulary.count("api", tokenizer))).drop("api")
 
 
+def with_vector(samples: DataFrame, vocabulary: Vocabulary, api: str = "api", output: str = "vector") -> DataFrame:
+    """Add the counts as a ``SparseVector``, with no Python worker. A null sequence has no terms. Works on streams."""
+
+    def runs(tokens: Column, length: int) -> Column:
+        starts = F.slice(tokens, 1, F.greatest(F.size(tokens) - length + 1, F.lit(0)))
+        return F.transform(starts, lambda call, at: F.concat_ws(" ", call, *(tokens[at + n] for n in range(1, length))))
+
+    def terms(tokens: Column) -> Column:
+        return F.concat(*(runs(tokens, n) if n > 1 else tokens for n in _lengths(vocabulary.ngram_range)))
+
+    listed = samples.withColumn("_terms", let(F.coalesce(vocabulary.tokens(api), F.array()), terms))
+    return CountVectorizerModel.from_vocabulary(list(vocabulary.terms), "_terms", output).transform(listed).drop("_terms")
+
+
 def _tokens(samples: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return samples.select(tokenizer(F.lower("api")).alias("tokens"))
 
@@ -131,7 +150,7 @@ def fit_vocabulary(
     """The vocabulary of the ``size`` most frequent terms."""
     frequencies = _occurrences(samples, ngram_range, tokenizer).groupBy("term").agg(F.expr("count(*) AS n"))
     terms = most_frequent(frequencies, size).select("term").toArrow()["term"].to_pylist()
-    return Vocabulary(tuple(sorted(terms)), ngram_range)
+    return Vocabulary(tuple(sorted(terms)), ngram_range, tokenizers.saved_form(tokenizer))
 
 
 def approx_most_frequent(
