@@ -1,22 +1,18 @@
 """Toxicity by compression distance: does a text compress better as toxic text or as ordinary text?
 
-One zstandard dictionary is trained on toxic documents and one on ordinary ones. Every window of a text is
-compressed with both, and its *gain* is the number of bytes that the toxic dictionary saves. Abuse is a few words
-in otherwise ordinary prose, so a window is one word with its boundaries; wider ones drown it. Unlike a word list,
-a dictionary also rewards stems and variants that it has never seen whole. How much the windows above each gain
-threshold count is calibrated on labelled documents that the dictionaries were not trained on.
+Every window of a text is compressed with a zstandard dictionary trained on toxic documents and with one trained on
+ordinary ones, and its *gain* is the number of bytes that the toxic one saves. There are two scales, each with its own
+pair of dictionaries. Words catch single slurs with their stems and variants. Overlapping runs of bytes catch phrases
+of harmless words, and abuse in scripts that have no spaces. How much the windows above each gain threshold count is
+calibrated on labelled documents that the dictionaries were not trained on.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,58 +20,48 @@ from callgram.execution import Batches, arrow_function, map_batches
 from callgram.functions.draws import SEED
 from callgram.llm import buffers
 from callgram.llm.columns import text_or_empty
+from callgram.llm.dictionaries import Dictionaries, DictionarySizes, train_phrases, train_words
 from callgram.llm.joins import training_sample
 from callgram.llm.tables import stored
+from callgram.llm.text_windows import PORTION_BYTES, Windows, byte_windows, normalised, word_windows
 from callgram.models.counts import from_lists, to_lists
 
 MAX_LABELLED = 20_000
-DICTIONARY_WINDOWS = 4_096
-GAIN_THRESHOLDS = range(1, 9)
 
-_CANDIDATE_WINDOWS = 65_536
-_MAX_ENTRY_BYTES = 64
-_CALIBRATE_EVERY = 4
-_PORTION_BYTES = 8 << 20
-
-# Rates are taken as if every text had this many more harmless windows, so one word cannot condemn a short text.
-_PRIOR_WINDOWS = 50
+# The gains, in bytes, above which windows are counted.
+WORD_THRESHOLDS = (1, 2, 3, 4, 5, 6, 7, 8)
+PHRASE_THRESHOLDS = (6, 9, 13, 18, 24)
 
-# zstandard stores very short inputs as they are. This filler costs the same under both dictionaries.
-_FILLER = b"\0" * 32
-
-_BLANK_PUNCTUATION = np.array([code if code > 127 or chr(code).isalnum() else 32 for code in range(256)], np.uint8)
+_CALIBRATE_EVERY = 4
 
 
 @dataclass(frozen=True)
-class Dictionaries:
-    """The contents of the two zstandard dictionaries."""
+class Scale:
+    """One way to ``cut`` texts into windows, with the dictionaries and gain thresholds that belong to it.
 
-    toxic: bytes
-    ordinary: bytes
+    Rates are taken as if every text had ``prior_windows`` more harmless ones, so one cannot condemn a short text.
+    """
 
-    def gains(self, windows: Sequence[bytes]) -> np.ndarray:
-        """By how many bytes each window is shorter under the toxic dictionary than under the ordinary one."""
-        framed = [b" %b %b" % (window, _FILLER) for window in windows]
-        return _compressed_lengths(framed, self.ordinary) - _compressed_lengths(framed, self.toxic)
+    cut: Callable[[pa.Array], Windows]
+    dictionaries: Dictionaries
+    thresholds: tuple[int, ...]
+    prior_windows: int
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Per text, for each gain threshold, the root of the rate and the log of the count of windows that reach it."""
-        parts = [np.zeros((0, 2 * len(GAIN_THRESHOLDS)))]
-        for rows in buffers.portions(texts, _PORTION_BYTES):
-            windows = _windows(texts[rows])
-            gains = self.gains(windows.vocabulary.to_pylist())[windows.codes]
-            reaching = (np.flatnonzero(gains >= threshold) for threshold in GAIN_THRESHOLDS)
-            counts = np.stack([np.diff(np.searchsorted(at, windows.offsets)) for at in reaching], axis=1)
-            percents = 100 * counts / (np.diff(windows.offsets)[:, None] + _PRIOR_WINDOWS)
-            parts.append(np.hstack([np.sqrt(percents), np.log1p(counts)]))
-        return np.vstack(parts)
+        """Per normalised text and threshold, the root of the rate and the log of the count of windows that reach it."""
+        windows = self.cut(texts)
+        gains = self.dictionaries.gains(windows.contents)[windows.codes]
+        reaching = (np.flatnonzero(gains >= threshold) for threshold in self.thresholds)
+        counts = np.stack([np.diff(np.searchsorted(at, windows.offsets)) for at in reaching], axis=1)
+        percents = 100 * counts / (np.diff(windows.offsets)[:, None] + self.prior_windows)
+        return np.hstack([np.sqrt(percents), np.log1p(counts)])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, and the logistic ``weights`` and ``bias`` that turn their evidence into a score."""
+    """The ``scales``, and the logistic ``weights`` and ``bias`` that turn their evidence into a score."""
 
-    dictionaries: Dictionaries
+    scales: tuple[Scale, ...]
     weights: np.ndarray
     bias: float
 
@@ -83,13 +69,17 @@ class ToxicityModel:
         """The probability that the whole text in a column is toxic. Null texts and texts without words score 0."""
 
         def probability(texts: pa.Array) -> pa.Array:
-            odds = self.dictionaries.evidence(texts) @ self.weights + self.bias
+            odds = _evidence(self.scales, texts) @ self.weights + self.bias
             return pc.if_else(pc.match_substring_regex(texts, r"[\pL\pN]"), _logistic(odds), 0.0)
 
         return arrow_function(probability, "double")(F.make_valid_utf8(text_or_empty(text)))
 
     def classify(self, docs: DataFrame) -> DataFrame:
-        """Per input row, null ids and repeated rows too: ``doc_id``, ``score`` and ``predicted`` (1 from 0.5 on)."""
+        """Per input row, null ids and repeated rows too: ``doc_id``, ``score`` and ``predicted`` (1 from 0.5 on).
+
+        Every window of a text counts, however long it is. Further columns are ignored, and an empty table gives an
+        empty result.
+        """
         return docs.select("doc_id", self.score().alias("score")).selectExpr("*", "int(score >= 0.5) AS predicted")
 
     def drop_toxic(self, docs: DataFrame) -> DataFrame:
@@ -98,94 +88,45 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, seed: int = SEED
+    docs: DataFrame,
+    labels: DataFrame,
+    max_labelled: int = MAX_LABELLED,
+    sizes: DictionarySizes = DictionarySizes(),
+    seed: int = SEED,
 ) -> ToxicityModel:
     """Train on a seeded sample of at most ``max_labelled`` of the documents that ``labels.toxic`` marks 0 or 1.
 
     Labels with a null id or value, or without a document, are ignored; a document labelled both ways is toxic.
-    Only the text is used. Without examples of both kinds, every text scores about the share of toxic examples,
-    and without any example nothing is predicted toxic.
+    Only the text is used, and all of it. Without examples of both kinds, every text scores about the share of toxic
+    examples, and without any example nothing is predicted toxic.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     known = known.groupBy("doc_id").agg(F.expr("bool_or(boolean(toxic)) AS toxic"))
     sample = training_sample(docs, known, max_labelled, seed).withColumn("text", F.make_valid_utf8(text_or_empty()))
     sample = stored(sample, "toxicity-examples")
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATE_EVERY)) == 0
-    dictionaries = _train_dictionaries(sample.where(~calibrates))
+    scales = (
+        Scale(word_windows, train_words(sample.where(~calibrates), sizes), WORD_THRESHOLDS, prior_windows=50),
+        Scale(byte_windows, train_phrases(sample.where(~calibrates), sizes), PHRASE_THRESHOLDS, prior_windows=10),
+    )
 
     def measure(batches: Batches) -> Iterator[dict]:
         for batch in batches:
-            yield {"toxic": batch["toxic"], "evidence": to_lists(dictionaries.evidence(batch["text"]))}
+            yield {"toxic": batch["toxic"], "evidence": to_lists(_evidence(scales, batch["text"]))}
 
     measured = map_batches(sample.where(calibrates), measure, "toxic BOOLEAN, evidence ARRAY<DOUBLE>").toArrow()
-    evidence = from_lists(measured["evidence"], 2 * len(GAIN_THRESHOLDS))
-    return ToxicityModel(dictionaries, *_calibrate(evidence, measured["toxic"].to_numpy()))
+    evidence = from_lists(measured["evidence"], _width(scales))
+    return ToxicityModel(scales, *_calibrate(evidence, measured["toxic"].to_numpy()))
 
 
-def _windows(texts: pa.Array) -> buffers.Words:
-    data, offsets = buffers.flat(pc.utf8_lower(texts))
-    return buffers.split_words(buffers.cut(_BLANK_PUNCTUATION[data], offsets).view(pa.large_string()))
+def _width(scales: Sequence[Scale]) -> int:
+    return sum(2 * len(scale.thresholds) for scale in scales)
 
 
-def _compressed_lengths(inputs: Sequence[bytes], content: bytes) -> np.ndarray:
-    settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY, min_match=5, search_log=4, hash_log=15, chain_log=15, window_log=19
-    )
-    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(compression_params=settings)
-    compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
-    return np.fromiter(map(len, map(compress, inputs)), np.int32, len(inputs))
-
-
-def _train_dictionaries(examples: DataFrame) -> Dictionaries:
-    """Fill each dictionary with the windows that are most typical of its own class rather than of the other.
-
-    A label says that a document is toxic, not where. So each toxic document nominates only its few most typical
-    windows, which also keeps the harmless words of a much-copied toxic text out of the dictionary.
-    """
-    counts = map_batches(examples, _count_documents, "window BINARY, n_toxic BIGINT, n_ordinary BIGINT")
-    counts = counts.where(F.length("window").between(1, _MAX_ENTRY_BYTES)).groupBy("window")
-    counts = stored(counts.agg(*(F.sum(name).alias(name) for name in ("n_toxic", "n_ordinary"))), "window-counts")
-    n_toxic, n_ordinary = (total or 0 for total in counts.agg(F.sum("n_toxic"), F.sum("n_ordinary")).first())
-
-    # The log likelihood ratio of "80 times the usual odds of lying in a toxic text" against "the usual odds".
-    odds = (n_toxic + 1) / (n_ordinary + 1)
-    dilution = math.log((1 + odds) / (1 + 80 * odds))
-    typical = F.col("n_toxic") * (math.log(80) + dilution) + F.col("n_ordinary") * dilution
-
-    def leading(weight: Column, least: float, limit: int) -> list[bytes]:
-        return counts.where(weight > least).orderBy(-weight, "window").limit(limit).toArrow()["window"].to_pylist()
-
-    candidates = leading(typical, 3, _CANDIDATE_WINDOWS)
-    nominated = map_batches(examples.where("toxic"), partial(_nominate, candidates), "rank INT")
-    toxic = [candidates[row.rank] for row in nominated.distinct().orderBy("rank").take(DICTIONARY_WINDOWS)]
-    return Dictionaries(_content(toxic), _content(leading(-typical, 0, DICTIONARY_WINDOWS)))
-
-
-def _content(windows: Sequence[bytes]) -> bytes:
-    """The most typical windows go last, where a match is cheapest to refer to."""
-    return b" %b%b" % (b" ".join(reversed(windows)), b" " * 9)
-
-
-def _count_documents(batches: Batches) -> Iterator[dict]:
-    for batch in buffers.in_portions(batches, "text", _PORTION_BYTES):
-        windows = _windows(batch["text"])
-        n_windows = len(windows.vocabulary)
-        seen = np.sort(np.repeat(np.arange(len(batch)) * n_windows, np.diff(windows.offsets)) + windows.codes)
-        row, code = np.divmod(seen[np.diff(seen, prepend=-1) > 0], n_windows)
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[row]
-        n_toxic, n_ordinary = (np.bincount(code[side], minlength=n_windows) for side in (toxic, ~toxic))
-        yield {"window": windows.vocabulary, "n_toxic": n_toxic, "n_ordinary": n_ordinary}
-
-
-def _nominate(candidates: list[bytes], batches: Batches) -> Iterator[dict]:
-    """The ranks of each text's best candidates: two, and one more for every hundred windows."""
-    ranked = pa.array(candidates, pa.large_binary())
-    for batch in buffers.in_portions(batches, "text", _PORTION_BYTES):
-        windows = _windows(batch["text"])
-        rank = pc.index_in(windows.vocabulary, ranked).fill_null(-1).to_numpy()[windows.codes]
-        texts = (rank[start:stop] for start, stop in pairwise(windows.offsets))
-        yield {"rank": np.unique(np.concatenate([np.unique(own[own >= 0])[: 2 + len(own) // 100] for own in texts]))}
+def _evidence(scales: Sequence[Scale], texts: pa.Array) -> np.ndarray:
+    portions = (normalised(texts[rows]) for rows in buffers.portions(texts, PORTION_BYTES))
+    parts = (np.hstack([scale.evidence(portion) for scale in scales]) for portion in portions)
+    return np.vstack([np.zeros((0, _width(scales))), *parts])
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:

@@ -1,9 +1,13 @@
-"""Compression-distance toxicity by held-out accuracy. The abusive words in the small corpus are made up."""
+"""Compression-distance toxicity by held-out accuracy and against a plain loop. All abuse in it is made up."""
 
+import math
 import random
+import re
 import zlib
 
+import numpy as np
 import pytest
+import zstandard
 
 from callgram.execution import local_table
 from callgram.llm import queries
@@ -11,7 +15,7 @@ from callgram.llm.joins import training_sample
 from callgram.llm.tables import read_documents, read_labels
 from callgram.llm.toxicity import fit_toxicity
 from tests.comparison import assert_same_rows
-from tests.llm.texts import documents, odd_documents, prose
+from tests.llm.texts import ODD_TEXTS, documents, odd_documents, prose
 
 ABUSE = ("zorkwad", "plonkhead", "grubwix", "snarvish")
 
@@ -41,6 +45,68 @@ def test_unseen_texts_and_variants_are_told_apart(spark, model):
     assert_same_rows(model.classify(documents(spark, texts)).drop("score"), [(i, int(i < 4)) for i in range(7)])
 
 
+def with_phrase(seed, is_toxic):
+    """All texts have the same six words, but only the toxic ones have them in a row."""
+    draw, words, insult = random.Random(seed), prose(seed).split(), "go and eat your own hat".split()
+    for part in [" ".join(insult)] if is_toxic else insult:
+        words.insert(draw.randrange(len(words)), part)
+    return " ".join(words)
+
+
+def unspaced(seed, is_toxic):
+    """The same in a script without spaces."""
+    draw, insult = random.Random(seed), "吃你的帽子"
+    characters = [chr(0x4E00 + draw.randrange(900)) for _ in range(200)]
+    for part in [insult] if is_toxic else insult:
+        characters.insert(draw.randrange(len(characters)), part)
+    return "".join(characters)
+
+
+@pytest.fixture(scope="module")
+def phrase_model(spark):
+    makers = (with_phrase, unspaced, lambda seed, is_toxic: abusive(seed) if is_toxic else prose(seed))
+    texts = [makers[i % 3](i, i % 5 == 0) for i in range(1_200)]
+    return fit_toxicity(documents(spark, texts), labels_of(spark, [(i, int(i % 5 == 0)) for i in range(1_200)]))
+
+
+@pytest.mark.parametrize("make", [with_phrase, unspaced])
+def test_phrases_of_harmless_words_and_unspaced_abuse_are_caught(spark, phrase_model, make):
+    scored = phrase_model.classify(documents(spark, [make(5_000 + i, i < 100) for i in range(200)])).collect()
+    assert sum(row.predicted for row in scored if row.doc_id < 100) >= 97
+    assert sum(row.predicted for row in scored if row.doc_id >= 100) <= 1
+
+
+def plain_score(model, text):
+    """Compress every window on its own, with a new compressor for each dictionary."""
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_LAZY, min_match=5, search_log=4, hash_log=15, chain_log=15, window_log=19
+    )
+
+    def lengths(windows, content):
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+        return np.array([len(compressor.compress(b" " + window + b" " + bytes(32))) for window in windows])
+
+    data = re.sub(rb"[^a-z0-9\x80-\xff]+", b" ", text.lower().encode()).lstrip()
+    words = [word[at : at + 60] for word in data.split() for at in range(0, len(word), 60)]
+    runs = [data[at : at + 60] for at in range(0, max(len(data) - 30, 1), 30)]
+    evidence = []
+    for scale, windows in zip(model.scales, (words, runs)):
+        gains = lengths(windows, scale.dictionaries.ordinary) - lengths(windows, scale.dictionaries.toxic)
+        counts = [(gains >= threshold).sum() for threshold in scale.thresholds]
+        evidence += [math.sqrt(100 * n / (len(windows) + scale.prior_windows)) for n in counts]
+        evidence += [math.log(1 + n) for n in counts]
+    return 1 / (1 + math.exp(-model.bias - model.weights @ evidence))
+
+
+def test_scores_equal_those_of_a_plain_loop_over_the_windows(spark, phrase_model):
+    texts = [make(7_000 + i, i % 2) for i in range(6) for make in (with_phrase, unspaced)]
+    texts += [abusive(7_100), "... Go, and EAT\nyour own hat!", "x" * 61, "y" * 90, *ODD_TEXTS[3:7], *ODD_TEXTS[8:11]]
+    scores = dict(phrase_model.classify(documents(spark, texts)).select("doc_id", "score").collect())
+    assert [scores[i] for i in range(len(texts))] == pytest.approx([plain_score(phrase_model, text) for text in texts])
+
+
 def test_odd_rows_are_scored_and_stay(spark, model):
     docs = odd_documents(spark)
     scores = model.classify(docs).collect()
@@ -63,7 +129,7 @@ def test_held_out_labels_are_never_learnt_from(spark, tiny_dir, tmp_path):
     flipped = labels.withColumn("toxic", (labels.toxic.cast("boolean") != queries.is_held_out()).cast("int"))
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
     first, second = (queries.toxicity_model(spark, docs, folder) for folder in (tiny_dir, str(tmp_path)))
-    assert first.dictionaries == second.dictionaries and first.weights == pytest.approx(second.weights)
+    assert first.scales == second.scales and first.weights == pytest.approx(second.weights)
 
 
 def test_the_training_sample_is_bounded_and_repeatable(spark):
