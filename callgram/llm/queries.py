@@ -92,18 +92,28 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and a digest of what remains."""
-    return substring_dedup.remove_repeats(read_documents(spark, data_dir)).selectExpr(
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of what remains.
+
+    A repeated passage of over 50 words can be shorter than that. It stays, but ``n_passage_words`` counts the words of
+    all such passages, and ``has_repeats`` marks the documents with a repeat of either kind.
+    """
+    docs = read_documents(spark, data_dir)
+    covered = "aggregate(spans, 0L, (total, span) -> total + span.end - span.start)"
+    cut = substring_dedup.cut_spans(docs, substring_dedup.repeated_spans(docs)).selectExpr(
+        "doc",
         "doc_id",
         "n_bytes",
-        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        f"{covered} AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
     )
+    passages = substring_dedup.repeated_passages(docs).selectExpr("doc", f"{covered} AS n_passage_words")
+    both = cut.join(passages, "doc", "left").drop("doc").fillna(0, "n_passage_words")
+    return both.selectExpr("*", "n_removed > 0 OR n_passage_words > 0 AS has_repeats")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability and draw in a mixture that evens out sources, languages and topics."""
+    """Each document's probability and draw in a mixture that evens out sources, languages and learnt topics."""
     return Mixture().decide(read_documents(spark, data_dir))
 
 

@@ -15,6 +15,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +28,12 @@ from callgram.llm.suffix_sort import minimizer_runs, sort_suffixes
 from callgram.llm.tables import stored
 
 MIN_BYTES = 400
+MIN_WORDS = 51
 SORT_BYTES = 1 << 19
 
 _SCAN_BYTES = 1 << 15
+_CODE_BYTES = 1 << 22
+_WORD = np.dtype("<u4")
 _RUNS = f"{DOCUMENT_KEY}, origin BIGINT, start INT, n_windows INT, bucket BIGINT, recurs BOOLEAN"
 _FINDINGS = f"{DOCUMENT_KEY}, origin BIGINT, n_bytes BIGINT, repeated BOOLEAN, data BINARY"
 
@@ -40,12 +44,61 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, sort_bytes: int
     A span runs from byte ``start`` up to but excluding ``end``. ``sort_bytes`` is about how much text one sort
     holds in memory; it does not change the result.
     """
+    texts = docs.select(document_key().alias("doc"), F.col("text").cast("binary").alias("whole"))
+    return _repeated(texts, min_bytes, sort_bytes)
+
+
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, sort_bytes: int = SORT_BYTES) -> DataFrame:
+    """Like ``repeated_spans`` with words as the tokens, which also finds passages of short or respaced words.
+
+    Spans count words from 0. A word is a run of anything but ASCII white space, and is sorted by a 32-bit hash; so two
+    windows that differ in one word pass for equal once in four billion times.
+    """
+    texts = docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
+    coded = map_batches(texts, _code_words, f"{DOCUMENT_KEY}, whole BINARY")
+    size = _WORD.itemsize
+    in_words = f"named_struct('start', (span.start + {size - 1}) DIV {size}, 'end', span.end DIV {size})"
+    found = _repeated(coded, min_words * size, sort_bytes)
+    return found.selectExpr("doc", f"transform(spans, span -> {in_words}) AS spans")
+
+
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, sort_bytes: int = SORT_BYTES) -> DataFrame:
+    """Per input row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept_bytes`` around them.
+
+    Texts are UTF-8 bytes. Every occurrence of a repeated window goes, overlapping ones and those within one
+    document too; no window crosses documents. A cut may fall inside a character. Null counts as empty, and texts
+    shorter than ``min_bytes`` stay whole, and long ones are searched in overlapping pieces. Repeated rows repeat each
+    other, null ids are like any other, further columns are ignored, and an empty table gives an empty result.
+    """
+    return cut_spans(docs, repeated_spans(docs, min_bytes, sort_bytes)).drop("doc")
+
+
+def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """The result of ``remove_repeats`` for given ``repeated_spans``, with each row's key ``doc``."""
+    texts = docs.select(document_key().alias("doc"), text_or_empty().cast("binary").alias("data"))
+    return texts.join(spans, "doc", "left").withColumn("spans", F.coalesce("spans", F.array())).select(
+        "doc",
+        "doc.doc_id",
+        F.length("data").cast("long").alias("n_bytes"),
+        "spans",
+        let(F.col("data"), lambda data: _without(data, F.col("spans"))).alias("kept_bytes"),
+    )
+
+
+def _code_words(batches: Batches) -> Iterator[dict]:
+    for batch in buffers.in_portions(batches, "text", _CODE_BYTES):
+        words = buffers.split_words(batch["text"])
+        hashes = np.fromiter(map(xxhash.xxh32_intdigest, words.vocabulary.to_pylist()), _WORD)
+        coded = buffers.cut(hashes[words.codes].view(np.uint8), _WORD.itemsize * words.offsets)
+        yield {"doc": batch["doc"], "whole": coded}
+
+
+def _repeated(texts: DataFrame, min_bytes: int, sort_bytes: int) -> DataFrame:
     stride = sort_bytes // 16
     if not 1 <= min_bytes <= stride:
-        raise ValueError("min_bytes must be at least 1, and at most a sixteenth of sort_bytes.")
+        raise ValueError("A window must have at least one byte, and at most a sixteenth of sort_bytes.")
     pieces = (
-        docs.where(F.octet_length("text") >= min_bytes)
-        .select(document_key().alias("doc"), F.col("text").cast("binary").alias("whole"))
+        texts.where(F.length("whole") >= min_bytes)
         .select("doc", F.posexplode(blocks(F.col("whole"), stride, min_bytes - 1)).alias("number", "data"))
         .select("doc", (F.col("number").cast("long") * stride).alias("origin"), "data")
     )
@@ -62,24 +115,6 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, sort_bytes: int
             return _merge(reduce(DataFrame.union, found))
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, sort_bytes: int = SORT_BYTES) -> DataFrame:
-    """Per input row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept_bytes`` around them.
-
-    Texts are UTF-8 bytes. Every occurrence of a repeated window goes, overlapping ones and those within one
-    document too; no window crosses documents. A cut may fall inside a character. Null counts as empty, and texts
-    shorter than ``min_bytes`` stay whole. Repeated rows repeat each other, null ids are like any other, further
-    columns are ignored, and an empty table gives an empty result.
-    """
-    texts = docs.select(document_key().alias("doc"), text_or_empty().cast("binary").alias("data"))
-    marked = texts.join(repeated_spans(docs, min_bytes, sort_bytes), "doc", "left")
-    return marked.withColumn("spans", F.coalesce("spans", F.array())).select(
-        "doc.doc_id",
-        F.length("data").cast("long").alias("n_bytes"),
-        "spans",
-        let(F.col("data"), lambda data: _without(data, F.col("spans"))).alias("kept_bytes"),
-    )
-
-
 def _scan(batches: Batches, window: int, anchor: int, seed: int) -> Iterator[dict]:
     for batch in batches:
         parts = []

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from callgram.llm import queries
-from callgram.llm.substring_dedup import remove_repeats
+from callgram.llm.substring_dedup import remove_repeats, repeated_passages
 from callgram.llm.suffix_sort import sort_suffixes
 from tests import plain
 from tests.comparison import assert_same_rows
@@ -29,6 +29,18 @@ def without_repeats(rows, width):
         yield row["doc_id"], len(text), spans, np.frombuffer(text, np.uint8)[~removed].tobytes()
 
 
+def passage_words(rows, width):
+    """Yield for each row which of its words lie in a run of ``width`` words that occurs twice."""
+    texts = [tuple((row["text"] or "").encode().split()) for row in rows]
+    seen = Counter(words[at : at + width] for words in texts for at in range(len(words) - width + 1))
+    for words in texts:
+        covered = np.zeros(len(words), bool)
+        for at in range(len(words) - width + 1):
+            if seen[words[at : at + width]] > 1:
+                covered[at : at + width] = True
+        yield covered
+
+
 @settings(max_examples=200)
 @given(st.lists(st.sampled_from([0, 1, 255]), min_size=30, max_size=200), st.integers(1, 30))
 def test_suffixes_are_ordered_through_the_depth_and_no_further(values, depth):
@@ -40,13 +52,30 @@ def test_suffixes_are_ordered_through_the_depth_and_no_further(values, depth):
 
 
 def test_the_query_equals_brute_force(spark, tiny_dir):
+    rows = plain.read(tiny_dir, "documents")
+    n_covered = (int(covered.sum()) for covered in passage_words(rows, 51))
     expected = [
-        (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, n_bytes, spans, kept in without_repeats(plain.read(tiny_dir, "documents"), 400)
+        (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), n, bool(spans or n))
+        for (doc_id, n_bytes, spans, kept), n in zip(without_repeats(rows, 400), n_covered)
     ]
     assert_same_rows(queries.repeated_substrings(spark, tiny_dir), expected)
 
 
+def test_passages_of_short_or_respaced_words_are_found_from_the_threshold_on(spark):
+    short = [f"w{i}" for i in range(101)]
+    texts = [f"{prose(5, 9)} {' '.join(short[:51])} end", "\n\t".join(short[:51])]
+    texts += [f"{start} {' '.join(short[51:])} {start}" for start in "xy"]
+    docs = odd_documents(spark).union(documents(spark, dict(enumerate(texts, 200))))
+    rows = docs.collect()
+    expected = [
+        (row.doc_id, np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2).tolist())
+        for row, covered in dict(zip(rows, passage_words(rows, 51))).items()
+        if covered.any()
+    ]
+    assert [(200, [[9, 60]]), (201, [[0, 51]])] == [row for row in expected if row[0] >= 200]
+    assert_same_rows(repeated_passages(docs).select("doc.doc_id", "spans"), expected)
+
+
 def test_odd_rows_and_repeats_at_the_threshold(spark):
     passage = prose(7).encode("ascii", "ignore").decode()
     texts = [f"é{passage[:399]}1", f"©{passage[:399]}2", f"x{passage[-399:]}", f"y{passage[-399:]}"]
@@ -64,4 +93,4 @@ def test_crowded_buckets_are_sorted_in_slices_without_loss(spark):
 
 
 def test_no_documents(spark):
-    assert remove_repeats(documents(spark, [])).isEmpty()
+    assert remove_repeats(documents(spark, [])).isEmpty() and repeated_passages(documents(spark, [])).isEmpty()
