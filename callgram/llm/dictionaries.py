@@ -180,7 +180,8 @@ def _count_grams(batches: Batches) -> Iterator[dict]:
         grams = _Grams(normalised(batch["text"]))
         _, first, code = np.unique(grams.key, return_index=True, return_inverse=True)
         content = np.stack([grams.data[grams.start[first] + i] for i in range(GRAM_BYTES)], axis=1)
-        yield _documents_with(batch, grams.row, code, buffers.cut(content.ravel(), GRAM_BYTES * np.arange(len(first) + 1)))
+        entries = buffers.cut(content.ravel(), GRAM_BYTES * np.arange(len(first) + 1))
+        yield _documents_with(batch, grams.row, code, entries)
 
 
 def _count_known_grams(entries: pa.Array, batches: Batches) -> Iterator[dict]:
