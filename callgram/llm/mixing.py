@@ -5,27 +5,22 @@ Stephan, 1940) scales the cells' weights to each target margin in turn until all
 off at 1 because no document is repeated, is the probability with which the cell's documents are drawn.
 """
 
-import operator
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callgram.errors import DataQualityError
 from callgram.execution import materialize
 from callgram.functions.draws import SEED
-from callgram.functions.expressions import constant, let
+from callgram.functions.expressions import constant, fields_once, let, once
 from callgram.llm.columns import text_or_empty, words
 from callgram.llm.joins import attach
-
-# Lower-case cues by which a text is given a topic; the first topic with a cue in the text wins.
-TOPIC_CUES = {
-    "legal": ("copyright", "license", "rights reserved"),
-    "technical": ("://", "_key", "password", "token"),
-    "contact": ("@", "phone"),
-}
-GENERAL_TOPIC = "general"
+from callgram.llm.tables import stored
+from callgram.llm.topics import Topics, fit_topics, term_sketch
 
 # Cells of this many bytes in all are raked in one task and broadcast. More are joined, with the same result.
 SMALL_CELLS_BYTES = 8 << 20
@@ -62,23 +57,32 @@ class Margin:
 BALANCED = (Margin("source", exponent=0.5), Margin("lang", exponent=0.7), Margin("topic", exponent=0.9))
 
 
-def topic_of(text: Column, cues: Mapping[str, Sequence[str]] = TOPIC_CUES) -> Column:
-    """A coarse topic for corpora that come without one."""
+class MissedTargetWarning(UserWarning):
+    """A mixture could not meet all its targets."""
+
 
-    def first_match(lowered: Column) -> Column:
-        found = (F.when(reduce(operator.or_, map(lowered.contains, own)), topic) for topic, own in cues.items())
-        return F.coalesce(*found, F.lit(GENERAL_TOPIC))
+class _Fit(NamedTuple):
+    """The stored ``measures`` of all rows, any learnt ``topics``, and the raked ``cells`` with their ``error``.
+
+    ``fallback`` is the probability for rows whose cell has no tokens.
+    """
 
-    return let(F.lower(text), first_match)
+    measures: DataFrame
+    topics: Topics | None
+    cells: DataFrame
+    is_small: bool
+    error: float
+    fallback: Column
 
 
 @dataclass(frozen=True)
 class Mixture:
     """Draws ``budget``, a share of the corpus's tokens, so that the draw has the ``margins`` in expectation.
 
-    Tokens are words. A margin on ``topic`` uses ``topic_of`` if the documents have no such column. Raking ends
-    when a sweep moves no probability by more than ``tolerance``, or after about ``max_sweeps``. A category that
-    is too small for its target is taken whole; ``report`` shows where that happened.
+    Tokens are words. For a margin on ``topic``, ``n_topics`` are learnt from all documents if they have no such
+    column. Raking ends when every category is within the share ``tolerance`` of its target, when nothing moves any
+    more, or after about ``max_sweeps``. Targets are missed if margins conflict, or if a category is too small and is
+    taken whole. That is an error if the mixture is ``strict``, and else a warning; ``report`` shows where it happened.
     """
 
     margins: Sequence[Margin] = BALANCED
@@ -86,6 +90,8 @@ class Mixture:
     seed: int = SEED
     tolerance: float = 1e-4
     max_sweeps: int = 96
+    n_topics: int = 8
+    strict: bool = False
 
     def __post_init__(self):
         if not self.margins or not 0 < self.budget <= 1:
@@ -94,67 +100,81 @@ class Mixture:
     def decide(self, docs: DataFrame) -> DataFrame:
         """Per input row: ``doc_id``, its categories, ``n_tokens``, its ``probability`` and whether it is ``kept``.
 
-        The draw is a hash of seed, id and text, so retries repeat it and repeated rows share their fate. Null and
-        empty texts weigh nothing and are drawn like the rest of their cell; a cell without tokens is not drawn.
-        Further columns are ignored, and an empty table gives an empty result.
+        Every row also tells the ``target_error``, the greatest share by which any category misses its target, and
+        whether that counts as ``targets_met``. The draw is a hash of seed, id and text, so retries repeat it and
+        repeated rows share their fate. All words of a text count, however long it is. Null and empty texts weigh
+        nothing and are drawn like the rest of their cell, or at the rate of the budget if it has no tokens. Nothing
+        is drawn from a corpus without tokens. Further columns are ignored, and an empty table gives an empty result.
         """
+        fit = self._checked(self._fit(docs))
         categories = (F.col("cell")[i].alias(margin.column) for i, margin in enumerate(self.margins))
-        return self._draw(docs).select("row.doc_id", *categories, "n_tokens", "probability", "kept")
+        verdict = {"target_error": F.lit(fit.error), "targets_met": F.lit(fit.error <= self.tolerance)}
+        drawn = _draw(fit.measures, fit).select("doc_id", *categories, "n_tokens", "probability", "kept")
+        return drawn.withColumns(verdict)
 
     def sample(self, docs: DataFrame) -> DataFrame:
-        """The rows that ``decide`` keeps, with all their columns."""
-        return self._draw(docs).where("kept").select("row.*")
+        """The rows that ``decide`` keeps, with all their columns. Texts are read twice, and never shuffled."""
+        return _draw(self._measure(docs), self._checked(self._fit(docs))).where("kept").select("row.*")
 
     def report(self, docs: DataFrame) -> DataFrame:
         """Per ``margin`` and ``category``: the tokens that are available, targeted and expected in the draw."""
-        cells, _ = self._rake(self._profile(docs))
         names = F.lit([margin.column for margin in self.margins])
-        return (
-            cells.select("*", F.posexplode("cell").alias("axis", "category"))
-            .groupBy(names[F.col("axis")].alias("margin"), "category")
-            .agg(
-                F.expr("sum(n_tokens) AS available_tokens"),
-                F.expr("max(targets[axis]) AS target_tokens"),
-                F.expr("sum(n_tokens * probability) AS expected_tokens"),
-            )
-        )
+        tokens = ("available_tokens", "target_tokens", "expected_tokens")
+        return _categories(self._fit(docs).cells).select(names[F.col("axis")].alias("margin"), "category", *tokens)
+
+    def _learns_topics(self, docs: DataFrame) -> bool:
+        return "topic" not in docs.columns and any(margin.column == "topic" for margin in self.margins)
+
+    def _measure(self, docs: DataFrame) -> DataFrame:
+        """Each ``row`` with what decides its draw. Among its ``categories``, a topic yet to be learnt is null."""
 
-    def _profile(self, docs: DataFrame) -> DataFrame:
         def category(name: str) -> Column:
-            value = topic_of(text_or_empty()) if name == "topic" and name not in docs.columns else docs[name]
-            return F.coalesce(value.cast("string"), F.lit(""))
+            is_unknown = name == "topic" and self._learns_topics(docs)
+            return F.lit(None).cast("string") if is_unknown else F.coalesce(docs[name].cast("string"), F.lit(""))
+
+        def describe(terms: Column) -> Column:
+            n_tokens = F.size(terms).cast("long").alias("n_tokens")
+            return F.struct(n_tokens, *([term_sketch(terms).alias("sketch")] if self._learns_topics(docs) else []))
 
         return docs.select(
             F.struct("*").alias("row"),
-            F.array(*(category(margin.column) for margin in self.margins)).alias("cell"),
-            F.size(words(text_or_empty())).cast("long").alias("n_tokens"),
+            "doc_id",
+            F.array(*(category(margin.column) for margin in self.margins)).alias("categories"),
+            (category("lang") if "lang" in docs.columns else F.lit("")).alias("language"),
             (F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "doc_id", "text"), 11) / 2.0**53).alias("draw"),
+            fields_once(let(words(text_or_empty()), describe)),
         )
 
-    def _draw(self, docs: DataFrame) -> DataFrame:
-        profile = self._profile(docs)
-        cells, is_small = self._rake(profile)
-        chances = cells.select("cell", "probability")
-        # Both sides of the larger join come straight from a shuffle, so Spark splits its hot cells.
-        joined = profile.join(F.broadcast(chances) if is_small else chances, "cell", "left").fillna(0.0, "probability")
-        return joined.withColumn("kept", F.col("draw") < F.col("probability"))
-
-    def _rake(self, profile: DataFrame) -> tuple[DataFrame, bool]:
-        """The cells with their ``targets`` and ``probability``, and whether they were measured to be small."""
-        cells = materialize(profile.groupBy("cell").agg(F.sum("n_tokens").alias("n_tokens")).where("n_tokens > 0"))
+    def _fit(self, docs: DataFrame) -> _Fit:
+        measures = stored(self._measure(docs).drop("row"), "mixture-measures")
+        topics = fit_topics(measures, self.n_topics, seed=self.seed) if self._learns_topics(docs) else None
+        sizes = _with_cell(measures, topics).groupBy("cell").agg(F.sum("n_tokens").alias("n_tokens"))
+        cells = materialize(sizes.where("n_tokens > 0"))
         n_tokens, n_bytes = cells.selectExpr("sum(n_tokens)", "sum(64 + octet_length(array_join(cell, '')))").first()
         is_small = (n_bytes or 0) <= SMALL_CELLS_BYTES
 
         cells = self._with_targets(cells.repartition(1) if is_small else cells, self.budget * (n_tokens or 0), is_small)
         cells = cells.withColumn("weight", F.lit(self.budget))
-        for _ in range(0, self.max_sweeps, _SWEEPS_PER_JOB):
+        for _ in range(0, max(self.max_sweeps, 1), _SWEEPS_PER_JOB):
             cells = cells.repartition(1) if is_small else cells
             for _ in range(_SWEEPS_PER_JOB):
                 cells = self._sweep(cells, is_small)
             cells = materialize(cells)
-            if cells.where(F.expr("abs(least(weight, 1) - earlier)") > self.tolerance).isEmpty():
+            miss = "abs(try_divide(expected_tokens, target_tokens) - 1)"
+            error, movement = (x or 0.0 for x in _categories(cells).selectExpr(f"max({miss})", "max(movement)").first())
+            if error <= self.tolerance or movement <= self.tolerance**2:
                 break
-        return cells.withColumn("probability", F.expr("least(weight, 1)")), is_small
+        shares = (margin.relative_share(F.col("cell")[axis], F.lit(1)) for axis, margin in enumerate(self.margins))
+        fallback = F.when(F.least(F.lit(n_tokens or 0), *shares) > 0, self.budget).otherwise(0.0)
+        return _Fit(measures, topics, cells, is_small, error, fallback)
+
+    def _checked(self, fit: _Fit) -> _Fit:
+        if fit.error > self.tolerance:
+            message = f"A category misses its target by {fit.error:.2%}; Mixture.report shows which."
+            if self.strict:
+                raise DataQualityError(message)
+            warnings.warn(message, MissedTargetWarning, stacklevel=3)
+        return fit
 
     def _with_targets(self, cells: DataFrame, wanted_tokens: float, is_small: bool) -> DataFrame:
         """Add ``targets``: for each margin, the tokens wanted from the cell's category."""
@@ -176,6 +196,35 @@ class Mixture:
         return cells
 
 
+def _with_cell(measures: DataFrame, topics: Topics | None) -> DataFrame:
+    if topics is None:
+        return measures.withColumn("cell", F.col("categories"))
+    placed = measures.select("*", once(F.concat(F.lit("topic "), topics.topic().cast("string"))).alias("topic"))
+    return placed.withColumn("cell", F.transform("categories", lambda category: F.coalesce(category, "topic")))
+
+
+def _draw(measures: DataFrame, fit: _Fit) -> DataFrame:
+    chances = fit.cells.selectExpr("cell", "least(weight, 1) AS probability")
+    # Both sides of the larger join come straight from a shuffle, so Spark splits its hot cells.
+    joined = _with_cell(measures, fit.topics).join(F.broadcast(chances) if fit.is_small else chances, "cell", "left")
+    joined = joined.withColumn("probability", F.coalesce("probability", fit.fallback))
+    return joined.withColumn("kept", F.col("draw") < F.col("probability"))
+
+
+def _categories(cells: DataFrame) -> DataFrame:
+    """Per ``axis`` and ``category``: its tokens, and the greatest ``movement`` of a probability in the last sweep."""
+    return (
+        cells.select("*", F.posexplode("cell").alias("axis", "category"))
+        .groupBy("axis", "category")
+        .agg(
+            F.expr("sum(n_tokens) AS available_tokens"),
+            F.expr("max(targets[axis]) AS target_tokens"),
+            F.expr("sum(n_tokens * least(weight, 1)) AS expected_tokens"),
+            F.expr("max(abs(least(weight, 1) - earlier)) AS movement"),
+        )
+    )
+
+
 def _with_total(cells: DataFrame, axis: int, value: str, is_small: bool) -> DataFrame:
     """Set ``total`` to the sum of an expression over all cells that share their category of one margin."""
     category, total = F.col("cell")[axis], F.sum(F.expr(value))

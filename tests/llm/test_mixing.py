@@ -1,14 +1,18 @@
 """Raking against its definition, and the draw that follows from it."""
 
+import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from callgram.errors import DataQualityError
 from callgram.execution import local_table
 from callgram.llm import mixing, queries
-from callgram.llm.mixing import Margin, Mixture
+from callgram.llm.mixing import Margin, MissedTargetWarning, Mixture
+from tests import plain
 from tests.comparison import assert_same_rows
 from tests.llm.texts import DOCUMENT, documents, odd_documents
 
@@ -51,7 +55,8 @@ def test_a_category_that_is_too_small_is_taken_whole_and_an_unlisted_one_not_at_
     mixture = Mixture([Margin("source", exponent=0)], budget=0.8)
     expected = [("source", "0", 3000, 1640.0, 1640.0), ("source", "1", 1100, 1640.0, 1100.0)]
     assert_same_rows(mixture.report(corpus), expected)
-    only = replace(mixture, margins=[Margin("source", {"1": 3, "absent": 1})]).sample(corpus)
+    with pytest.warns(MissedTargetWarning):
+        only = replace(mixture, margins=[Margin("source", {"1": 3, "absent": 1})]).sample(corpus)
     assert_same_rows(only, corpus.where("source = '1'"))
 
 
@@ -62,15 +67,55 @@ def test_odd_rows_are_drawn_whole(spark):
     assert everything.sample(documents(spark, [None, ""])).isEmpty()
 
 
-def test_topics_come_from_cues(spark):
-    docs = documents(spark, ["COPYRIGHT me@home", "see http://x", "me@home", "hello"]).orderBy("doc_id")
-    assert [row[0] for row in docs.select(mixing.topic_of(F.col("text"))).collect()] == [*mixing.TOPIC_CUES, "general"]
-
-
-def test_the_query_spends_its_budget(spark, small_dir):
-    decided = queries.source_mixture(spark, small_dir)
-    n_rows, spent = decided.selectExpr("count(DISTINCT doc_id)", "sum(n_tokens * probability) / sum(n_tokens)").first()
-    assert (n_rows, spent) == (1_000, pytest.approx(0.6, abs=0.01))
+def test_conflicting_margins_are_flagged_or_refused(corpus):
+    aligned = corpus.where("source = lang")
+    mixture = Mixture([Margin("source", {"0": 4, "1": 1}), Margin("lang", {"0": 1, "1": 4})], budget=0.1)
+    with pytest.warns(MissedTargetWarning, match="300.00%"):
+        assert_same_rows(mixture.decide(aligned).select("target_error", "targets_met").distinct(), [(3.0, False)])
+    with pytest.raises(DataQualityError, match="misses its target"):
+        replace(mixture, strict=True).sample(aligned)
+
+
+def test_learnt_topics_follow_the_subject_and_not_the_language(spark):
+    def text(seed, subject, lang):
+        draw = random.Random(seed)
+        common = [f"{lang}{i}" for i in draw.sample(range(90), 80)]
+        return " ".join(common + [f"subject{subject}term{i}" for i in draw.sample(range(60), 40)])
+
+    rows = [(i, text(i, i % 3, lang), lang, "web") for i, lang in enumerate(["en", "de"] * 150)]
+    mixture, docs = Mixture([Margin("topic", exponent=0)], n_topics=3), local_table(spark, rows, DOCUMENT)
+    decided = mixture.decide(docs).collect()
+    assert len({row.topic for row in decided}) == len({(row.doc_id % 3, row.topic) for row in decided}) == 3
+    assert_same_rows(mixture.decide(docs.repartition(5)), decided)
+
+
+def plain_raking(sizes, exponents, budget):
+    """The probability of each cell, from the tokens of each."""
+    weights = dict.fromkeys(sizes, budget)
+    for _ in range(300):
+        for axis, exponent in enumerate(exponents):
+            available, expected = Counter(), Counter()
+            for cell, n in sizes.items():
+                available[cell[axis]] += n
+                expected[cell[axis]] += n * min(weights[cell], 1)
+            unit = budget * available.total() / sum(n**exponent for n in available.values())
+            for cell in sizes:
+                weights[cell] *= unit * available[cell[axis]] ** exponent / expected[cell[axis]]
+    return {cell: min(weight, 1) for cell, weight in weights.items()}
+
+
+def test_the_query_is_raked_as_by_the_definition_also_where_probabilities_reach_one(spark, small_dir):
+    decided = queries.source_mixture(spark, small_dir).collect()
+    n_words = {row["doc_id"]: len((row["text"] or "").encode().split()) for row in plain.read(small_dir, "documents")}
+    assert len(decided) == len(n_words) and {row.doc_id: row.n_tokens for row in decided} == n_words
+    sizes = Counter()
+    for row in decided:
+        sizes[row.source, row.lang, row.topic] += row.n_tokens
+    expected = plain_raking(sizes, (0.5, 0.7, 0.9), 0.6)
+    assert {(row.source, row.lang, row.topic): row.probability for row in decided} == pytest.approx(expected, abs=2e-3)
+    assert max(expected.values()) == 1 and all(row.targets_met for row in decided)
+    assert sum(row.n_tokens * row.probability for row in decided) == pytest.approx(0.6 * sizes.total(), rel=1e-4)
+    assert max(Counter(row.topic for row in decided).values()) < 0.3 * len(decided)
 
 
 def test_no_documents(spark):
