@@ -26,10 +26,17 @@ def attach(rows: DataFrame, facts: DataFrame, key: str, size: str, how: str = "i
 
 
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``document_key`` is in column ``doc`` of ``chosen``; repeated rows stay once."""
+    """The rows of ``docs`` whose ``document_key`` is in column ``doc`` of ``chosen``.
+
+    Of rows with the same id and text one stays: the one whose other columns come first as JSON. Each input partition
+    is cut to that row before the shuffle, so a much-repeated row does not crowd a task.
+    """
     packed = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
-    repeat = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
-    return packed.join(chosen, "doc", "left_semi").withColumn("repeat", repeat).where("repeat = 1").select("row.*")
+    described = packed.withColumn("rest", F.to_json(F.col("row").dropFields("text")))
+    repeat = F.row_number().over(Window.partitionBy("doc").orderBy("rest"))
+    # A semi join would be moved below the window, and take all the repeats to one task.
+    marks = chosen.select("doc").distinct()
+    return described.withColumn("repeat", repeat).where("repeat = 1").join(marks, "doc").select("row.*")
 
 
 def training_sample(docs: DataFrame, eligible: DataFrame, limit: int, seed: int) -> DataFrame:

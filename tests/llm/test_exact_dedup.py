@@ -5,9 +5,10 @@ from itertools import product
 import duckdb
 import pytest
 
+from callgram.execution import local_table
 from callgram.llm import exact_dedup, queries, queries_sql
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.llm.texts import documents, odd_documents
+from tests.llm.texts import DOCUMENT, documents, odd_documents
 
 
 def test_the_query_equals_its_statement(spark, tiny_dir):
@@ -45,5 +46,11 @@ def test_odd_rows_leave_one_whole_row_per_text(spark):
     assert_same_rows(kept, docs.where("text IS NOT NULL").distinct())
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_the_other_columns_choose_among_rows_with_one_id_and_text(spark, step):
+    rows = [(1, "same", "fr", "web"), (1, "same", "de", "web"), (1, "same", "de", "books"), (1, "same", None, None)]
+    assert_same_rows(exact_dedup.drop_exact_duplicates(local_table(spark, rows[::step], DOCUMENT)), [rows[2]])
+
+
 def test_no_documents(spark):
     assert exact_dedup.drop_exact_duplicates(documents(spark, [])).isEmpty()
