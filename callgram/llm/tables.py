@@ -1,12 +1,13 @@
 """The input tables of a text corpus, and intermediate tables in the shared folder."""
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from callgram.session import scratch_folder
+from callgram.sources.outputs import publish
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -66,3 +67,14 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     with releasing_shuffles(spark):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def resumed(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``stored``, at a path that a later run can find. ``compute`` is not called if the table is complete."""
+
+    def write(folder: str) -> None:
+        rows = compute()
+        with releasing_shuffles(spark):
+            rows.write.parquet(f"{folder}/rows")
+
+    return spark.read.parquet(f"{publish(spark, path, write)}/rows")

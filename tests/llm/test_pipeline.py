@@ -1,22 +1,25 @@
 """The corpus pipeline, stage by stage."""
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
-from callgram.llm.tables import read_documents, read_labels, stored
+from callgram.llm.mixing import Mixture
+from callgram.llm.tables import read_documents, read_labels
+from tests.comparison import assert_same_rows
 from tests.llm.test_near_dedup import all_pairs_groups
-from tests.llm.texts import odd_documents
+from tests.llm.texts import ODD_TEXTS, odd_documents
 
 
-def test_each_stage_decides_on_what_the_one_before_it_kept(spark, small_dir, monkeypatch):
-    tables = []
+def stage_tables(spark, work_dir):
+    (folder,) = Path(work_dir).iterdir()
+    return [spark.read.parquet(f"{folder}/{name}/v1/rows") for name, _ in corpus_pipeline.STAGES]
 
-    def store_and_note(rows, purpose):
-        tables.append(stored(rows, purpose))
-        return tables[-1]
 
-    monkeypatch.setattr(corpus_pipeline, "stored", store_and_note)
-    encoded, docs = corpus_pipeline.run(spark, small_dir).collect(), read_documents(spark, small_dir)
+def test_each_stage_decides_on_what_the_one_before_it_kept(spark, small_dir, work_dir):
+    encoded, docs = corpus_pipeline.run(spark, small_dir, work_dir).collect(), read_documents(spark, small_dir)
+    tables = stage_tables(spark, work_dir)
     assert [table.columns for table in tables[:-1]] == [docs.columns] * 4
     everything, harmless, distinct, dissimilar, mixed = (set(table.collect()) for table in (docs, *tables[:-1]))
     assert everything > harmless > distinct > dissimilar > mixed
@@ -31,8 +34,34 @@ def test_each_stage_decides_on_what_the_one_before_it_kept(spark, small_dir, mon
     assert all(row.n_tokens == len(row.ids) and row.ids[-1] == 2 for row in encoded)
 
 
+@pytest.mark.filterwarnings("ignore::callgram.llm.mixing.MissedTargetWarning")
 @pytest.mark.parametrize("n_rows", [0, 100])
-def test_odd_and_empty_tables_pass_through(spark, tiny_dir, tmp_path, n_rows):
-    odd_documents(spark).limit(n_rows).write.parquet(f"{tmp_path}/documents.parquet")
+def test_odd_and_empty_tables_pass_through(spark, tiny_dir, tmp_path, work_dir, n_rows):
+    docs = odd_documents(spark).limit(n_rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     read_labels(spark, tiny_dir).where("toxic = 0").limit(n_rows).write.parquet(f"{tmp_path}/labels.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty() == (n_rows == 0)
+    assert corpus_pipeline.run(spark, str(tmp_path), work_dir).isEmpty() == (n_rows == 0)
+    harmless, distinct, dissimilar, mixed, encoded = stage_tables(spark, work_dir)
+    assert_same_rows(harmless, docs)
+    assert_same_rows(distinct, docs.where("text IS NOT NULL").distinct())
+    assert_same_rows(dissimilar, distinct.where(f"NOT doc_id <=> {ODD_TEXTS.index('one two')}"))
+    assert_same_rows(mixed.select("doc_id"), Mixture().decide(dissimilar).where("kept").select("doc_id"))
+    assert_same_rows(encoded.select("doc_id"), mixed.select("doc_id"))
+
+
+def test_a_stopped_run_skips_its_finished_stages_unless_the_input_changed(
+    spark, tiny_dir, small_dir, work_dir, monkeypatch
+):
+    calls = []
+
+    def halve(spark, docs, sf_dir):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise InterruptedError
+        return docs.orderBy("doc_id").limit(calls[-1] // 2)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", halve)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, tiny_dir, work_dir)
+    sizes = [corpus_pipeline.run(spark, folder, work_dir).count() for folder in (tiny_dir, tiny_dir, small_dir)]
+    assert (sizes, calls) == ([50, 50, 250], [200, 100, 100, 1_000, 500])
