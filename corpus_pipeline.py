@@ -1,18 +1,22 @@
 """From raw documents to token ids: drop toxic texts and copies, mix what is left, and encode it.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but the last
-return the rows that they keep, with all their columns. Null texts count as empty, and an empty table passes
-through every stage as an empty table. Each stage is written to the shared folder before the next one starts.
+return the rows that they keep, with all their columns. Null texts count as empty, texts of any length are processed
+whole, and an empty table passes through every stage as an empty table. Each stage is written before the next starts.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from callgram.functions.fingerprints import fingerprint, rows_fingerprint
 from callgram.llm import tokenization
 from callgram.llm.exact_dedup import drop_exact_duplicates
 from callgram.llm.mixing import Mixture
 from callgram.llm.near_dedup import NearDuplicates
 from callgram.llm.queries import piece_model, toxicity_model
-from callgram.llm.tables import read_documents, stored
+from callgram.llm.tables import read_documents, read_labels, resumed
+from callgram.session import scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,12 +35,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents so that no source, language or topic dominates. Null is a category like any other."""
+    """Draw documents so that no source, language or learnt topic dominates, and warn if a target is out of reach.
+
+    Null is a category like any other. Repeated rows each count, and stay or go together.
+    """
     return Mixture().sample(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: ``doc_id``, its SentencePiece ``ids`` with the end id, their number, and a digest of their decoding."""
+    """Per row: ``doc_id``, its SentencePiece ``ids`` with the end id, their number, and a digest of their decoding.
+
+    A repeated row is encoded again, and an empty text gives the end id alone.
+    """
     encoded = tokenization.encode(docs, piece_model(), round_trip=True)
     return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
@@ -50,9 +60,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder, and return the last one's table."""
-    docs = read_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table of a folder, and return the last one's table.
+
+    With a ``work_dir``, a stopped run skips the stages that it finished. They are kept under a fingerprint of the
+    documents and labels, so other input starts afresh.
+    """
+    docs, folder = read_documents(spark, sf_dir), scratch_folder(spark, "corpus")
+    if work_dir:
+        inputs = (table.select(rows_fingerprint("*")).first()[0] for table in (docs, read_labels(spark, sf_dir)))
+        folder = f"{work_dir}/{fingerprint(*inputs)[:16]}"
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"corpus-{name}")
+        docs = resumed(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
