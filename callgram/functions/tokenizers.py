@@ -45,7 +45,7 @@ def saved_form(tokenizer: Tokenizer) -> str | None:
 
 
 def restore(saved: str | None) -> Tokenizer:
-    """The tokenizer behind a ``saved_form``. A function has to be importable still, and to build the same expression."""
+    """The tokenizer behind a ``saved_form``. A function must be importable, and build the same expression."""
     if saved is None:
         return text.split_calls
     form = json.loads(saved)

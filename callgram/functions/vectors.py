@@ -9,7 +9,8 @@ from pyspark.sql.types import ArrayType
 def to_vector(width: int, features: str = "features", counts: str = "counts") -> Column:
     """Sparse counts as a ``SparseVector``. Parsing JSON is the only way that SQL has to build one."""
     indices, values = (F.col(name).cast("string") for name in (features, counts))
-    document = F.concat(F.lit(f'[{{"type":0,"size":{width},"indices":'), indices, F.lit(',"values":'), values, F.lit("}]"))
+    opening = F.lit(f'[{{"type":0,"size":{width},"indices":')
+    document = F.concat(opening, indices, F.lit(',"values":'), values, F.lit("}]"))
     return F.get(F.from_json(document, ArrayType(VectorUDT())), 0)
 
 

@@ -81,6 +81,11 @@ def with_counts(samples: DataFrame, vocabulary: Vocabulary, tokenizer: Tokenizer
     return samples.select("*", fields_once(vocabulary.count("api", tokenizer))).drop("api")
 
 
+def counted(samples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``with_counts`` for samples that have a sequence. Others have their counts already."""
+    return with_counts(samples, vocabulary) if "api" in samples.columns else samples
+
+
 def with_vector(samples: DataFrame, vocabulary: Vocabulary, api: str = "api", output: str = "vector") -> DataFrame:
     """Add the counts as a ``SparseVector``, with no Python worker. A null sequence has no terms. Works on streams."""
 
@@ -92,7 +97,8 @@ def with_vector(samples: DataFrame, vocabulary: Vocabulary, api: str = "api", ou
         return F.concat(*(runs(tokens, n) if n > 1 else tokens for n in _lengths(vocabulary.ngram_range)))
 
     listed = samples.withColumn("_terms", let(F.coalesce(vocabulary.tokens(api), F.array()), terms))
-    return CountVectorizerModel.from_vocabulary(list(vocabulary.terms), "_terms", output).transform(listed).drop("_terms")
+    counter = CountVectorizerModel.from_vocabulary(list(vocabulary.terms), "_terms", output)
+    return counter.transform(listed).drop("_terms")
 
 
 def _tokens(samples: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -1,5 +1,6 @@
 """Queries that apply the stored models."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from callgram.execution import materialize, spread, together
 from callgram.models.bundle import Bundle, ModelTables, load_bundle, save_bundle
 from callgram.models.classifier import Classifier
+from callgram.models.compiled_trees import score_compiled
 from callgram.models.scoring import Predictions, score_sequences
 from callgram.operators.cleaning import clean_sequences
 from callgram.operators.features import labelled
@@ -19,8 +21,8 @@ from callgram.session import scratch_folder
 from callgram.sources.tables import read_table
 
 
-def _scored(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    scored = score_sequences(sequences(spark, data_dir), stored_model(spark, data_dir, kind))
+def _scored(spark: SparkSession, data_dir: str, kind: str, score: Callable = score_sequences) -> DataFrame:
+    scored = score(sequences(spark, data_dir), stored_model(spark, data_dir, kind))
     return scored.selectExpr("sample_id", "outputs AS logits", "probabilities", "predicted")
 
 
@@ -34,6 +36,16 @@ def score_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(spark, data_dir, "boosted")
 
 
+def score_forest_compiled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result of ``score_forest``, from trees compiled to SQL expressions and with no Python worker."""
+    return _scored(spark, data_dir, "forest", score_compiled).drop("logits")
+
+
+def score_boosted_compiled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result of ``score_boosted``, from trees compiled to SQL expressions and with no Python worker."""
+    return _scored(spark, data_dir, "boosted", score_compiled)
+
+
 def score_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored network's logits, class probabilities and prediction for every sample."""
     return _scored(spark, data_dir, "net")
