@@ -7,6 +7,7 @@ stages read. The CSV export ``rows`` and the reports beside it are made from tha
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callgram.errors import DataQualityError
 from callgram.execution import local_table, materialize, together
@@ -16,8 +17,10 @@ from callgram.operators.cleaning import CleaningRules, DatasetCleaning, unite
 from callgram.operators.source_stats import source_report
 from callgram.sources.csv_files import write_csv
 from callgram.sources.outputs import Existing, publish, write_tables
+from callgram.sources.raw_files import read_feed_records
 
 IMPORT_SOURCE = "row_id BIGINT, api STRING, class STRING"
+FEED_RECORDS = "feed STRING, position BIGINT, file STRING, api STRING, class STRING, is_first BOOLEAN"
 TRACE_SOURCE = "line_id BIGINT, api STRING, class STRING"
 COUNT_SOURCE = "sha256 STRING, api STRING, class STRING"
 DATASET = "source STRING, source_id BIGINT, api STRING, class STRING, api_count INT"
@@ -88,6 +91,27 @@ def prepare_import_source(
     return _table(spark, publish(spark, path, write, existing), IMPORT_SOURCE)
 
 
+def ingest_feeds(
+    spark: SparkSession, share_path: str, sample_path: str, path: str, existing: Existing = Existing.KEEP
+) -> DataFrame:
+    """Turn the two delivered CSV files into the cleaned import source, whose ``row_id`` is the position in the file.
+
+    Beside it lie all ``records`` of both feeds, which are returned, and their ``resubmissions`` per feed.
+    """
+
+    def records_in(folder: str) -> DataFrame:
+        return spark.read.schema(FEED_RECORDS).parquet(f"{folder}/records")
+
+    def write(folder: str) -> None:
+        write_tables(folder, records=imports.mark_first(read_feed_records(spark, share_path, sample_path)))
+        records = records_in(folder)
+        source = records.where("feed = 'share' AND is_first").selectExpr("position AS row_id", "api", "class")
+        counts = F.expr("count(*) AS n_records"), F.expr("count_if(NOT is_first) AS n_resubmitted")
+        _write_source("imports", source, folder, resubmissions=records.groupBy("feed").agg(*counts))
+
+    return records_in(publish(spark, path, write, existing))
+
+
 def prepare_trace_source(
     trace_lines: DataFrame, trace_labels: DataFrame, path: str, existing: Existing = Existing.KEEP
 ) -> DataFrame:

@@ -20,6 +20,13 @@ def first_submissions(import_lists: DataFrame) -> DataFrame:
     )
 
 
+def mark_first(records: DataFrame) -> DataFrame:
+    """Add ``is_first``: whether a record is the earliest of its feed with that raw file name, null included."""
+    firsts = records.groupBy("feed", "file").agg(F.expr("min(position) AS position"))
+    marks = firsts.selectExpr("feed", "position", "true AS is_first")
+    return records.join(marks, ["feed", "position"], "left").fillna(False, "is_first")
+
+
 def subset_containment(import_lists: DataFrame) -> DataFrame:
     """For each sample-feed row, the main-feed rows that name the same file once names are normalised."""
     key = F.lower(text.strip("file"))

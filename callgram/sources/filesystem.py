@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a single file, rather than a folder or nothing."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if it is missing."""
     system, location = _locate(spark, path)
@@ -36,3 +42,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.write(content)
     finally:
         stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()

@@ -10,6 +10,7 @@ import re
 from collections.abc import Callable, Sequence
 from enum import StrEnum
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,12 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return next((one for one in folders if filesystem.exists(spark, f"{one}/{COMPLETION_MARKER}")), None)
 
 
+def unfinished_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the versions that were begun after the current one."""
+    folders = (f"{path}/v{number}" for number in _version_numbers(spark, path))
+    return list(takewhile(lambda one: not filesystem.exists(spark, f"{one}/{COMPLETION_MARKER}"), folders))
+
+
 def require_version(spark: SparkSession, path: str, what: str) -> str:
     """Like ``current_version``, for an output that has to exist."""
     folder = current_version(spark, path)

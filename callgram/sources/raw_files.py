@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from callgram.errors import MissingInputError
-from callgram.execution import lookup, materialize
+from callgram.execution import lookup, materialize, together
 from callgram.functions import text
 from callgram.sources import filesystem
 from callgram.sources.csv_files import read_csv
+from callgram.sources.quoted_csv import read_records
 
 
 def _in_file_order(scan: DataFrame, per_file: bool) -> DataFrame:
@@ -62,26 +63,30 @@ def read_trace_delivery(spark: SparkSession, trace_path: str, label_path: str) -
     if not filesystem.exists(spark, trace_path):
         raise MissingInputError(f"No trace file was found at '{trace_path}'.")
     lines = _in_file_order(spark.read.text(trace_path, lineSep="\n"), per_file=False)
-    labels = _in_file_order(read_csv(spark, label_path, "class STRING", line_end=None), per_file=False)
+    labels = read_records(spark, label_path, ["class"])
     return (
         lines.selectExpr("position AS line_id", "1L AS delivery_id", "value AS line"),
         labels.selectExpr("position AS label_id", "1L AS delivery_id", "nullif(class, '') AS class"),
     )
 
 
+def read_feed_records(spark: SparkSession, share_path: str, sample_path: str) -> DataFrame:
+    """Read the two CSV feeds, each divided between tasks, as ``feed, position, file, api, class``."""
+
+    def feed(name: str, path: str) -> DataFrame:
+        return read_records(spark, path, ["file", "api", "class"]).select(F.lit(name).alias("feed"), "*")
+
+    share, sample = together(spark, lambda: feed("share", share_path), lambda: feed("sample", sample_path))
+    return share.union(sample)
+
+
 def read_import_feeds(spark: SparkSession, share_path: str, sample_path: str) -> DataFrame:
-    """Read the two CSV feeds of ``file, api, class`` as the table ``import_lists``.
+    """Read the two CSV feeds as the table ``import_lists``.
 
     Main-feed rows get the even ids and sample-feed rows the odd ones, each rising in file order.
     """
-
-    def feed(name: str, path: str, parity: int) -> DataFrame:
-        rows = read_csv(spark, path, "file STRING, api STRING, class STRING", line_end=None)
-        return _in_file_order(rows, per_file=False).selectExpr(
-            f"2 * position + {parity} AS row_id", f"'{name}' AS feed", "file", "api", "class"
-        )
-
-    return feed("share", share_path, 0).unionByName(feed("sample", sample_path, 1))
+    records = read_feed_records(spark, share_path, sample_path)
+    return records.selectExpr("2 * position + int(feed = 'sample') AS row_id", "feed", "file", "api", "class")
 
 
 def read_call_counts(spark: SparkSession, path: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """The standard input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from callgram.errors import MissingInputError
 from callgram.sources import filesystem
 from callgram.sources.csv_files import read_csv
+from callgram.sources.quoted_csv import read_records
 from callgram.sources.raw_files import read_call_counts
 
 # The verdicts of the labelled corpus, in the order that score lists follow.
@@ -39,11 +42,17 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet`` from a folder or, failing that, header CSV from ``<name>.csv``."""
+    """Read ``<name>.parquet`` from a folder or, failing that, header CSV from ``<name>.csv``.
+
+    That may be a folder of files, or one large file, which is then divided between tasks.
+    """
     parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
     schema = None if name == "call_counts" else SCHEMAS[name]
     if filesystem.exists(spark, parquet):
         return (spark.read.schema(schema) if schema else spark.read).parquet(parquet)
+    if schema and filesystem.is_file(spark, csv):
+        fields = StructType.fromDDL(schema)
+        return read_records(spark, csv, fields.names).select(*(F.col(one.name).cast(one.dataType) for one in fields))
     if filesystem.exists(spark, csv):
         return read_csv(spark, csv, schema, line_end=None) if schema else read_call_counts(spark, csv)
     raise MissingInputError(f"Table '{name}' was not found in '{data_dir}'.")
