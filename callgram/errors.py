@@ -1,5 +1,7 @@
 """Errors that the jobs raise on purpose."""
 
+import traceback
+
 # What the search for one explanation may run into. It is logged for that sample, and the others go on.
 SEARCH_FAILURES = (ArithmeticError, LookupError, TypeError, ValueError)
 
@@ -22,3 +24,8 @@ class TokenizerError(ValueError):
 
 class TooLargeError(RuntimeError):
     """Something that has to fit into one process exceeds its stated bound."""
+
+
+def traceback_text(error: BaseException) -> str:
+    """An error with its causes and call stacks, as error logs keep it."""
+    return "".join(traceback.format_exception(error))

@@ -1,6 +1,7 @@
 """The few ways in which the library leaves a lazy plan: checkpoints, checked collects and Arrow tasks."""
 
 import io
+import math
 import threading
 import weakref
 import zipfile
@@ -85,6 +86,21 @@ def spread(rows: DataFrame, *keys: str, waves: int = 1) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def paged(rows: DataFrame, size: int, *keys: str) -> list[DataFrame]:
+    """Compute rows once, and divide them into pages of about ``size`` that keep equal keys together.
+
+    Several pages are written as the partitions of a table, so that reading one does not scan the others.
+    """
+    rows = materialize(rows)
+    n_pages = math.ceil(rows.count() / size)
+    if n_pages <= 1:
+        return [rows] * n_pages
+    folder, number = scratch_folder(rows.sparkSession, "pages"), F.pmod(F.xxhash64(*keys), F.lit(n_pages))
+    rows.withColumn("_page", number).hint("rebalance", "_page").write.parquet(folder, partitionBy="_page")
+    names = sorted(name for name in filesystem.children(rows.sparkSession, folder) if name.startswith("_page="))
+    return [rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}") for name in names]
+
+
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

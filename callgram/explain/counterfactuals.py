@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callgram.errors import SEARCH_FAILURES, DataQualityError
+from callgram.errors import SEARCH_FAILURES, DataQualityError, traceback_text
 from callgram.execution import Batches, arrow_schema, map_batches, spread, together
 from callgram.explain.picks import of_model
 from callgram.functions.scores import format_scores
@@ -27,8 +27,8 @@ CHANGES_TYPE = "ARRAY<STRUCT<feature INT, term STRING, old_count BIGINT, new_cou
 
 _PICK_COLUMNS = "model STRING, class STRING, sample_id BIGINT"
 _VERDICT_COLUMNS = f"""
-    status STRING, message STRING, changes {CHANGES_TYPE}, cf_class STRING, cf_probabilities ARRAY<DOUBLE>,
-    cf_lead DOUBLE"""
+    status STRING, message STRING, traceback STRING, changes {CHANGES_TYPE}, cf_class STRING,
+    cf_probabilities ARRAY<DOUBLE>, cf_lead DOUBLE"""
 COUNTERFACTUAL_COLUMNS = f"{_PICK_COLUMNS}, {_VERDICT_COLUMNS}, report STRING"
 
 # So many convincing training rows are kept per model and class, for samples on which the greedy search stalls.
@@ -251,7 +251,7 @@ def _validated(
         try:
             outcome = verdict(pick)
         except SEARCH_FAILURES as error:
-            outcome = {"status": "failed", "message": repr(error)}
+            outcome = {"status": "failed", "message": repr(error), "traceback": traceback_text(error)}
         return {name: pick[name] for name in names[:3]} | outcome
 
     def run(batches: Batches) -> Iterator[dict]:

@@ -1,17 +1,20 @@
-"""Jobs that explain models. Each keeps its results, and a rerun computes only what is missing."""
+"""Jobs that explain models. Each keeps its results, and a rerun computes only what is missing or out of date."""
 
-from collections.abc import Callable, Mapping
-from functools import cache
+from collections.abc import Mapping
+from dataclasses import astuple
+from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callgram.errors import DataQualityError
-from callgram.execution import lookup, materialize, together
+from callgram.execution import lookup, materialize, spread, together
 from callgram.explain import attribution_reports as reports
 from callgram.explain import picks as picking
 from callgram.explain import shapley
 from callgram.explain.anchors import ANCHOR_COLUMNS, mine_anchors
+from callgram.explain.attribution_store import AttributionStore, Snapshot
+from callgram.explain.coalitions import Coalitions
 from callgram.explain.counterfactuals import (
     COUNTERFACTUAL_COLUMNS,
     Goal,
@@ -19,14 +22,18 @@ from callgram.explain.counterfactuals import (
     counterfactual_search,
     revalidate_counterfactuals,
 )
+from callgram.explain.failures import attempt_each
 from callgram.explain.perturbed_anchors import PERTURBED_ANCHOR_COLUMNS, mine_perturbed_anchors
 from callgram.explain.picks import Selection
 from callgram.explain.rules import THRESHOLDS, Formatter, anchor_report, rule_text
-from callgram.functions.expressions import constant
+from callgram.functions.fingerprints import expression_fingerprint, fingerprint, rows_fingerprint
+from callgram.jobs.stores import SearchStore, log_failures, with_inputs
 from callgram.models.classifier import Classifier
 from callgram.models.counts import CountMatrix
-from callgram.models.scoring import Predictions
+from callgram.models.scorers import Model, as_scorer, is_black_box
+from callgram.models.scoring import Predictions, score_counts
 from callgram.operators.splits import stratified_sample
+from callgram.operators.vocabulary import counted
 from callgram.sources.keyed_table import KeyedTable
 from callgram.sources.outputs import Existing, append_log, publish, write_tables
 
@@ -39,8 +46,8 @@ COUNTERFACTUALS_PER_PAGE = 1_000_000
 def choose_picks(predictions: Predictions, work_dir: str, selection: Selection = Selection()) -> DataFrame:
     """The samples to explain, with their counts and ``slot``.
 
-    Drawn picks are kept in ``picks``, so that a rerun need not predict the corpus again. The classes that have
-    too few are appended to the log ``shortages``.
+    Drawn picks are kept in ``picks``, so that a rerun with the same models and held-out samples need not predict them
+    again. The classes that have too few are appended to the log ``shortages``.
     """
     if selection.sample_ids is not None:
         return picking.named_instances(predictions.rows(), selection.sample_ids)
@@ -51,39 +58,66 @@ def choose_picks(predictions: Predictions, work_dir: str, selection: Selection =
         short = picking.shortages(spark.read.parquet(f"{folder}/rows"), predictions.models, per_class or 1)
         append_log(short, f"{work_dir}/shortages")
 
-    name = "-".join([*(model.kind for model in predictions.models), str(per_class or "all")])
+    inputs = fingerprint([model.fingerprint for model in predictions.models], predictions.fingerprints.get(True))
+    name = "-".join([*(model.kind for model in predictions.models), str(per_class or "all"), inputs[:16]])
     return spark.read.parquet(f"{publish(spark, f'{work_dir}/picks/{name}', write)}/rows")
 
 
-def _background(predictions: Predictions, model: Classifier, folder: str) -> CountMatrix:
+def _background(training: DataFrame, model: Classifier, folder: str) -> CountMatrix:
     """Draw and write the ids of a network's background rows, and count the terms of those rows alone."""
-    drawn = lookup(stratified_sample(predictions.samples.where("NOT held_out AND class IS NOT NULL"), BACKGROUND_ROWS))
+    drawn = lookup(stratified_sample(training.where("class IS NOT NULL"), BACKGROUND_ROWS))
     sample_ids = [row.sample_id for row in drawn.collect()]
     if not sample_ids:
         raise DataQualityError("A network's attributions need labelled training rows as background.")
-    is_drawn = F.expr(f"sample_id IN ({', '.join(map(str, sample_ids))})") & (F.col("model") == model.kind)
-    rows = predictions.rows().where(is_drawn).select("features", "counts")
-    table, _ = together(drawn.sparkSession, rows.toArrow, lambda: write_tables(folder, background=drawn))
+    rows = training.where(f"sample_id IN ({', '.join(map(str, sample_ids))})")
+    counts = counted(rows, model.vocabulary).select("features", "counts")
+    table, _ = together(drawn.sparkSession, counts.toArrow, lambda: write_tables(folder, background=drawn))
     return CountMatrix.of(table, model.width)
 
 
-def cached_attributions(
-    predictions: Predictions, model: Classifier, work_dir: str, existing: Existing = Existing.KEEP
-) -> DataFrame:
-    """One model's attributions and counts for every held-out sample and class.
+def refresh_attributions(
+    samples: DataFrame,
+    model: Model,
+    model_dir: str,
+    existing: Existing = Existing.KEEP,
+    coalitions: Coalitions = Coalitions(),
+) -> Snapshot:
+    """Bring the store ``attributions`` in a folder in line with a model and the held-out ``samples``.
 
-    They are computed into the output ``<kind>/attributions`` unless that is kept. It holds the ``values`` and, for
-    a network, the ids of the ``background``.
+    Trees get exact values for every class, and a network rescaled ones against a ``background`` whose ids are stored
+    too. Any other model gets estimates from ``coalitions`` for its predicted class, and the samples on which it fails
+    are logged in ``attribution_errors``.
     """
-    spark = predictions.samples.sparkSession
+    training, is_estimated = samples.where("NOT held_out"), is_black_box(model)
+    background = cache(partial(_background, training, model))
+    starts = cache(lambda: coalitions.starts(counted(training, model.vocabulary)))
+
+    def compute(page: DataFrame, folder: str) -> DataFrame:
+        rows = counted(spread(page, "sample_id"), model.vocabulary)
+        if not is_estimated:
+            against = background(folder) if model.kind == "net" else None
+            return shapley.attribute(score_counts(rows, model), model, against)
+        estimate = partial(coalitions.attribute, scorer=as_scorer(model), starts=starts())
+        values, failures = attempt_each(rows, estimate, f"{shapley.ATTRIBUTION_COLUMNS}, error DOUBLE")
+        log_failures(failures, model.kind, f"{model_dir}/attribution_errors")
+        return values
+
+    has_background = coalitions.background if is_estimated else model.kind == "net"
+    starting_rows = training.select(rows_fingerprint(*sorted(training.columns))).first()[0] if has_background else None
+    method = fingerprint(model.fingerprint, starting_rows, astuple(coalitions) if is_estimated else None)
+    store = AttributionStore(samples.sparkSession, f"{model_dir}/attributions")
+    return store.refresh(samples.where("held_out"), method, compute, existing)
 
-    def write(folder: str) -> None:
-        rows = predictions.held_out.where(F.col("model") == model.kind)
-        background = _background(predictions, model, folder) if model.kind == "net" and not rows.isEmpty() else None
-        write_tables(folder, values=shapley.attribute(rows, model, background))
 
-    folder = publish(spark, f"{work_dir}/{model.kind}/attributions", write, existing)
-    return spark.read.schema(shapley.ATTRIBUTION_COLUMNS).parquet(f"{folder}/values")
+def cached_attributions(
+    predictions: Predictions,
+    model: Model,
+    work_dir: str,
+    existing: Existing = Existing.KEEP,
+    coalitions: Coalitions = Coalitions(),
+) -> DataFrame:
+    """One model's attributions and counts for every held-out sample, from the refreshed store in ``<kind>``."""
+    return refresh_attributions(predictions.samples, model, f"{work_dir}/{model.kind}", existing, coalitions).values()
 
 
 def _publish_tables(path: str, **tables: DataFrame) -> DataFrame:
@@ -95,17 +129,18 @@ def _publish_tables(path: str, **tables: DataFrame) -> DataFrame:
 
 def explain_shapley(
     predictions: Predictions,
-    model: Classifier,
+    model: Model,
     work_dir: str,
     existing: Existing = Existing.KEEP,
     selection: Selection = Selection(),
+    coalitions: Coalitions = Coalitions(),
 ) -> DataFrame:
     """Attribute every held-out prediction of one model, and return the summary per class and term.
 
     The output ``attribution_reports`` is made from ``cached_attributions`` on every run: ``summary``,
     ``top_terms``, their ``swarm_points``, and the ``decision_paths`` of the picks.
     """
-    values = cached_attributions(predictions, model, work_dir, existing)
+    values = cached_attributions(predictions, model, work_dir, existing, coalitions)
     summary, picks = together(
         values.sparkSession,
         lambda: materialize(reports.summarize(values, model.vocabulary)),
@@ -122,7 +157,7 @@ def explain_shapley(
 
 
 def explain_predictions(
-    predictions: Predictions, model: Classifier, work_dir: str, existing: Existing = Existing.KEEP
+    predictions: Predictions, model: Model, work_dir: str, existing: Existing = Existing.KEEP
 ) -> DataFrame:
     """The decision path of every held-out prediction of one model; written by class to ``prediction_paths``."""
     paths = reports.prediction_paths(cached_attributions(predictions, model, work_dir, existing), model.vocabulary)
@@ -135,7 +170,7 @@ def explain_predictions(
 
 
 def explain_count_effects(
-    predictions: Predictions, model: Classifier, work_dir: str, existing: Existing = Existing.KEEP
+    predictions: Predictions, model: Model, work_dir: str, existing: Existing = Existing.KEEP
 ) -> DataFrame:
     """How each term's count moves each class of one model; written with ``swarm_points`` to ``count_effects``."""
     values = cached_attributions(predictions, model, work_dir, existing)
@@ -146,33 +181,6 @@ def explain_count_effects(
     )
 
 
-def _store(results: DataFrame, store: KeyedTable, errors_path: str) -> None:
-    """Upsert results, and log those that have a ``message``."""
-    results = materialize(results)
-    errors = results.where("message IS NOT NULL").select(*store.keys, "class", "status", "message")
-    together(store.spark, lambda: store.upsert(results), lambda: append_log(errors, errors_path))
-
-
-def _complete_store(
-    store: KeyedTable,
-    wanted: DataFrame,
-    explain: Callable[[DataFrame], DataFrame],
-    errors_path: str,
-    page_size: int,
-    still_valid: Column | str = "true",
-) -> DataFrame:
-    """Explain the wanted rows that are not finished, page by page, and return all results with their ``slot``.
-
-    A ``failed`` result is returned like any other but does not count as finished, so a rerun tries again. Nor does
-    a stored one that is not ``still_valid``.
-    """
-    finished = store.read().where("status <> 'failed'").where(still_valid)
-    missing = wanted.join(finished, list(store.keys), "left_anti")
-    for page in picking.pages(missing, page_size):
-        _store(explain(page), store, errors_path)
-    return wanted.select(*store.keys, "slot").join(store.read(), list(store.keys))
-
-
 def explain_anchors(
     predictions: Predictions,
     work_dir: str,
@@ -188,10 +196,10 @@ def explain_anchors(
     name, columns, mine = ("anchors", ANCHOR_COLUMNS, mine_anchors)
     if perturbed:
         name, columns, mine = ("perturbed_anchors", PERTURBED_ANCHOR_COLUMNS, mine_perturbed_anchors)
-    store = KeyedTable(
+    table = KeyedTable(
         predictions.samples.sparkSession,
         f"{work_dir}/{name}",
-        f"{columns}, rule STRING, report STRING",
+        f"{columns}, rule STRING, report STRING, inputs STRING",
         ["model", "sample_id", "mode"],
         ["model", "class"],
     )
@@ -201,9 +209,11 @@ def explain_anchors(
         rule = F.when(F.size("predicates") > 0, formatter(F.col("predicates"), F.col("class")))
         return anchors.withColumn("rule", rule).withColumn("report", anchor_report())
 
-    picks = choose_picks(predictions, work_dir, selection)
+    layout = expression_fingerprint(formatter(F.col("predicates"), F.col("class")))
+    settings = {model.kind: layout for model in predictions.models}
+    picks = with_inputs(choose_picks(predictions, work_dir, selection), predictions, settings)
     wanted = picks.select("*", F.explode(F.lit(list(THRESHOLDS))).alias("mode"))
-    return _complete_store(store, wanted, explain, f"{work_dir}/anchor_errors", picking.PICKS_PER_PAGE)
+    return SearchStore(table, f"{work_dir}/anchor_errors").complete(wanted, explain, picking.PICKS_PER_PAGE)
 
 
 def explain_counterfactuals(
@@ -216,29 +226,27 @@ def explain_counterfactuals(
     """Find a validated counterfactual for each selected sample, by its model's entry in ``margins`` if there is one.
 
     Results are stored with their text report in ``counterfactuals``, and samples without one are logged in
-    ``counterfactual_errors``. A result for another margin is searched anew. With ``rerun``, stored results are instead
-    validated and reported again without a search, and one that no longer holds becomes ``failed``. For another
-    predictor, pass models made by ``with_predictor``.
+    ``counterfactual_errors``. A result for another margin, model, sample or set of training rows is searched anew. With
+    ``rerun``, stored results are instead validated and reported again without a search, and one that no longer holds
+    becomes ``failed``. For another predictor, pass models made by ``with_predictor``.
     """
-    store = KeyedTable(
+    table = KeyedTable(
         predictions.samples.sparkSession,
         f"{work_dir}/counterfactuals",
-        f"{COUNTERFACTUAL_COLUMNS}, margin STRING",
+        f"{COUNTERFACTUAL_COLUMNS}, inputs STRING",
         ["model", "sample_id"],
         ["model", "class"],
     )
+    store = SearchStore(table, f"{work_dir}/counterfactual_errors")
     goals = [Goal(model, (margins or {}).get(model.kind)) for model in predictions.models]
-    picks, errors_path = choose_picks(predictions, work_dir, selection), f"{work_dir}/counterfactual_errors"
-    earlier = picks.join(store.read().where("status = 'found'").select(*store.keys, "changes"), list(store.keys))
-    margin = constant({goal.model.kind: str(goal.margin) for goal in goals}, "MAP<STRING, STRING>")[F.col("model")]
+    settings = {goal.model.kind: goal.margin for goal in goals}
+    picks = with_inputs(choose_picks(predictions, work_dir, selection), predictions, settings)
+    earlier = picks.join(table.read().where("status = 'found'").select(*table.keys, "changes"), list(table.keys))
     prepared = cache(lambda: counterfactual_search(predictions.training, goals))
 
-    def search(page: DataFrame) -> DataFrame:
-        return prepared()(page).withColumn("margin", margin)
-
-    still_valid = (F.col("margin") == margin) | (F.expr("status = 'found'") & F.lit(rerun))
-    results = _complete_store(store, picks, search, errors_path, COUNTERFACTUALS_PER_PAGE, still_valid)
+    kept_anyway = F.expr("status = 'found'") if rerun else None
+    results = store.complete(picks, lambda page: prepared()(page), COUNTERFACTUALS_PER_PAGE, kept_anyway)
     if not rerun:
         return results
-    _store(revalidate_counterfactuals(earlier, goals).withColumn("margin", margin), store, errors_path)
-    return picks.select(*store.keys, "slot").join(store.read(), list(store.keys))
+    store.save(revalidate_counterfactuals(earlier, goals), picks)
+    return store.results(picks)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from callgram.execution import arrow_function, materialize, together
 from callgram.functions.expressions import fields_once
+from callgram.functions.fingerprints import rows_fingerprint
 from callgram.models.classifier import Classifier
 from callgram.models.counts import CountMatrix, from_lists, to_lists
 from callgram.operators.vocabulary import with_counts
@@ -68,12 +69,14 @@ class Predictions:
     """What some models predict for some ``samples``, as the explainers take it.
 
     ``wide`` holds each sample's counts once per distinct vocabulary, and one column ``<kind>_class`` per model.
-    That is what gets checkpointed, and only when a split is first asked for.
+    That is what gets checkpointed, and only when a split is first asked for. A ``TableScorer`` can stand in for a
+    classifier, and any samples that it could not score are then in ``failures`` instead.
     """
 
     samples: DataFrame
     models: Sequence[Classifier]
     wide: DataFrame
+    failures: DataFrame | None = None
 
     @classmethod
     def of_sequences(cls, samples: DataFrame, models: Sequence[Classifier]) -> Self:
@@ -87,9 +90,20 @@ class Predictions:
     @classmethod
     def of_counts(cls, samples: DataFrame, model: Classifier) -> Self:
         """Predict rows that hold the ``features`` and ``counts`` of one model."""
+        return cls.of_predicted(samples, model, score_counts(samples, model).drop("outputs", "probabilities"))
+
+    @classmethod
+    def of_predicted(
+        cls, samples: DataFrame, model: Classifier, rows: DataFrame, failures: DataFrame | None = None
+    ) -> Self:
+        """From the ``rows`` of samples that one model has given their counts and ``predicted`` class."""
         names = dict(zip(("features", "counts", "predicted"), (*_count_columns([model])[0], f"{model.kind}_class")))
-        scored = score_counts(samples, model).drop("outputs", "probabilities")
-        return cls(samples, [model], scored.withColumnsRenamed(names))
+        return cls(samples, [model], rows.withColumnsRenamed(names), failures)
+
+    @cached_property
+    def fingerprints(self) -> dict[bool, str]:
+        """The fingerprint of each split that has samples, by ``held_out``. It takes a scan, but no predictions."""
+        return dict(self.samples.groupBy("held_out").agg(rows_fingerprint(*sorted(self.samples.columns))).collect())
 
     def side_by_side(self) -> DataFrame:
         """The samples with their ``<kind>_class`` columns, and without sequences or counts."""

@@ -65,12 +65,17 @@ def stratified_holdout(samples: DataFrame, test_share: float = 0.2, seed: int =
 
 def stratified_sample(samples: DataFrame, size: int = 1_000, seed: int = SEED) -> DataFrame:
     """Draw ``size`` samples, or all if there are fewer, in class proportion, as ``(class, slot, sample_id)``."""
-    sizes, order = class_sizes(samples), shuffled("sample", seed)
+    sizes = class_sizes(samples)
     quotas = apportion(sizes, min(size, sum(sizes.values())))
+    return quota_sample(samples.select("class", "sample_id"), sizes, quotas, seed).select("class", "slot", "sample_id")
+
+
+def quota_sample(samples: DataFrame, sizes: Mapping[str, int], quotas: Mapping[str, int], seed: int) -> DataFrame:
+    """Draw its quota from each class of known size, and number the drawn rows of a class from 1 as ``slot``."""
+    order = shuffled("sample", seed)
     near_front = order[0] <= _per_class({name: reach(quotas[name], n) for name, n in sizes.items()})
-    candidates = samples.select("class", "sample_id").where(near_front)
-    leading = top_per_group(candidates, ["class"], order, max(quotas.values(), default=1), "slot")
-    return leading.where(F.col("slot") <= _per_class(quotas)).select("class", "slot", "sample_id")
+    leading = top_per_group(samples.where(near_front), ["class"], order, max(quotas.values(), default=1), "slot")
+    return leading.where(F.col("slot") <= _per_class(quotas))
 
 
 def uniform_sample(samples: DataFrame, size: int, seed: int = SEED) -> DataFrame:

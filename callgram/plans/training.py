@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callgram.functions.tokenizers import split_base_calls
 from callgram.jobs import runs
+from callgram.jobs.pipelines import train_pipeline
 from callgram.jobs.training import cross_validate, train
 from callgram.jobs.tuning import tune
+from callgram.operators.features import Featurizer
 from callgram.plans.inputs import sequences
 from callgram.session import scratch_folder
 from callgram.sources.tables import read_table
@@ -29,6 +32,15 @@ def train_net(spark: SparkSession, data_dir: str) -> DataFrame:
     return train(sequences(spark, data_dir), Perceptron(), scratch_folder(spark, "net"))
 
 
+def train_custom_tokenizer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a pipeline on runs of up to three calls without variant suffixes, load it, and classify every sequence."""
+    samples, featurizer = sequences(spark, data_dir), Featurizer(ngram_range=(1, 3), tokenizer=split_base_calls)
+    bundle = train_pipeline(samples, scratch_folder(spark, "pipeline"), featurizer)
+    splits = bundle.samples.selectExpr("sample_id", "held_out AS is_test")
+    classified = bundle.classify(samples).join(splits, "sample_id", "left")
+    return classified.select("sample_id", "class", "is_test", "features", "counts", "probabilities", "predicted")
+
+
 def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold predictions of the balanced forest over ten stratified folds."""
     return cross_validate(sequences(spark, data_dir), BalancedForest(), scratch_folder(spark, "forest"))
