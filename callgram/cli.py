@@ -9,11 +9,15 @@ from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callgram.errors import DataQualityError, MissingInputError, OutputExistsError, TooLargeError
+from callgram.errors import DataQualityError, MissingInputError, OutputExistsError, TokenizerError, TooLargeError
 from callgram.explain.counterfactuals import Margin
 from callgram.explain.picks import PICKS_PER_CLASS, Selection
-from callgram.jobs import preparation, runs, training, tuning
+from callgram.functions.text import split_calls
+from callgram.functions.tokenizers import SqlTokenizer
+from callgram.jobs import pipelines, preparation, refreshing, runs, training, tuning
+from callgram.ml.bundle import load_pipeline
 from callgram.models.bundle import load_bundle
+from callgram.operators.features import Featurizer
 from callgram.plans import attributions, evaluation, explanations, features, scoring, stored_files, streams
 from callgram.plans import preparation as preparation_queries
 from callgram.plans import training as training_queries
@@ -22,6 +26,7 @@ from callgram.sources.csv_files import load_dataset
 from callgram.sources.outputs import Existing
 from callgram.sources.raw_files import read_import_feeds, read_trace_delivery
 from callgram.sources.tables import read_parallel, read_table
+from callgram.training.distributed import DISTRIBUTED_LEARNERS
 from callgram.training.learner import Learner
 from callgram.training.search import LEARNERS, SEARCHES
 
@@ -62,6 +67,14 @@ def _configured(learner: Learner, settings: dict) -> Learner:
     return replace(learner, **settings)
 
 
+def _featurizer(options: argparse.Namespace) -> Featurizer:
+    return Featurizer(options.terms, tuple(options.ngrams), options.tokenizer or split_calls)
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return preparation.ingest_feeds(spark, *options.files, f"{options.work}/delivered_imports", options.existing)
+
+
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.data:
         feeds = [read_table(spark, options.data, name) for name in ("import_lists", "trace_lines", "trace_labels")]
@@ -71,13 +84,13 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    learner = _configured(LEARNERS[options.model](), options.settings)
+    learners = DISTRIBUTED_LEARNERS if options.distributed else LEARNERS
+    learner = _configured(learners[options.model](), options.settings)
     samples = None if set(options.stages) == {"explain"} else _samples(spark, options)
     margin = None if options.margin is None else Margin(options.margin, raw=options.model == "net")
     how = runs.Explaining(Selection(options.ids, options.picks or None), margin, options.rerun)
-    results = runs.run_classifier(
-        spark, samples, learner, options.work, options.stages, options.method, how, existing=options.existing
-    )
+    choices = options.stages, options.method, how, _featurizer(options), options.existing
+    results = runs.run_classifier(spark, samples, learner, options.work, *choices)
     if results.explanation is not None:
         return results.explanation
     if results.predictions is not None:
@@ -93,10 +106,24 @@ def _tune(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return tuning.tune(_samples(spark, options), search, f"{options.work}/{options.model}").orderBy("trial")
 
 
+def _pipeline(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    samples, path = _samples(spark, options), f"{options.work}/pipeline/bundle"
+    pipelines.train_pipeline(samples, path, _featurizer(options), existing=options.existing)
+    return training.load_evaluation(spark, f"{options.work}/pipeline", "report")
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    model = load_bundle(spark, f"{options.work}/{options.model}/bundle").model
-    samples = _samples(spark, options).where("api IS NOT NULL")
-    return model.score_sequences(samples).select("sample_id", "predicted", "probabilities")
+    path, is_pipeline = f"{options.work}/{options.model}/bundle", options.model == "pipeline"
+    score = load_pipeline(spark, path).classify if is_pipeline else load_bundle(spark, path).model.score_sequences
+    return score(_samples(spark, options).where("api IS NOT NULL")).select("sample_id", "predicted", "probabilities")
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    path, is_pipeline = f"{options.work}/{options.model}/bundle", options.model == "pipeline"
+    model = load_pipeline(spark, path).scorer() if is_pipeline else load_bundle(spark, path).model.classifier
+    samples, folder = _samples(spark, options).where("api IS NOT NULL"), f"{options.work}/current_explanations"
+    refreshed = refreshing.refresh_explanations(samples, model, folder, options.model, options.searches)
+    return refreshing.sample_totals(refreshed.attributions)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -113,25 +140,36 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
+    ingest = command("ingest", _ingest, "number the records of the delivered feeds and mark first submissions")
     prepare = command("prepare", _prepare, "build the training data set from the raw feeds")
     run = command("run", _run, "cross-validate, train and explain a model")
     tune = command("tune", _tune, "search for a model's best settings, continuing any stored study")
+    pipeline = command("pipeline", _pipeline, "train and save a Spark ML pipeline from raw sequences to classes")
     score = command("score", _score, "classify samples with a trained model")
+    refresh = command("refresh", _refresh, "update stored explanations to the current corpus and model")
     query = command("query", _query, "run a ready-made query")
 
     inputs = prepare.add_mutually_exclusive_group(required=True)
     inputs.add_argument("--data", help="folder with the standard tables")
     inputs.add_argument("--files", nargs=4, metavar=("SHARE_CSV", "SAMPLE_CSV", "TRACE_TEXT", "LABEL_CSV"))
-    for added in (prepare, run, tune, score):
+    ingest.add_argument("--files", nargs=2, required=True, metavar=("SHARE_CSV", "SAMPLE_CSV"))
+    for added in (ingest, prepare, run, tune, pipeline, score, refresh):
         added.add_argument("--work", required=True, help="folder for outputs and logs")
-    for added in (run, tune, score):
-        added.add_argument("--model", required=True, choices=LEARNERS)
+    for added in (run, tune, pipeline, score):
         added.add_argument("--data", help="folder with a corpus table; otherwise the prepared data set is used")
-    for added in (prepare, run):
+    for added in (score, refresh):
+        added.add_argument("--model", required=True, choices=[*LEARNERS, "pipeline"])
+    for added in (ingest, prepare, run, pipeline):
         added.add_argument("--existing", choices=list(Existing), default=Existing.KEEP, help="if the output is there")
+    for added in (run, pipeline):
+        added.add_argument("--tokenizer", type=SqlTokenizer, help="SQL from the lower-cased text api to its calls")
+        added.add_argument("--ngrams", nargs=2, type=int, default=Featurizer.ngram_range, help="range of term lengths")
+        added.add_argument("--terms", type=int, default=Featurizer.size, help="size of the vocabulary")
     for added in (run, tune):
+        added.add_argument("--model", required=True, choices=LEARNERS)
         added.add_argument("--settings", type=json.loads, default={}, help="JSON object of learner settings")
     prepare.add_argument("--strict", action="store_true", help="stop if a check on the data fails")
+    run.add_argument("--distributed", action="store_true", help="fit with Spark ML on all rows instead of a sample")
     run.add_argument("--stages", nargs="+", choices=runs.STAGES, default=runs.STAGES)
     run.add_argument("--method", choices=runs.METHODS, default="shapley")
     run.add_argument("--ids", nargs="+", type=int, help="samples to find rules or counterfactuals for")
@@ -139,6 +177,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--margin", type=float, help="lead that a counterfactual's class needs; in logits for the net")
     run.add_argument("--rerun", action="store_true", help="validate and report stored counterfactuals again")
     tune.add_argument("--trials", type=int)
+    refresh.add_argument("--data", required=True, help="folder with a corpus table")
+    refresh.add_argument("--searches", action="store_true", help="also refresh picks, rules and counterfactuals")
     query.add_argument("name", choices=available_queries(), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="folder with the standard tables")
     return parser
@@ -151,7 +191,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = options.action(build_session(), options)
-    except (DataQualityError, MissingInputError, OutputExistsError, TooLargeError) as error:
+    except (DataQualityError, MissingInputError, OutputExistsError, TokenizerError, TooLargeError) as error:
         log.error("%s", error)
         return 1
     if options.output:

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import re
+import uuid
 
 import numpy as np
 from pyspark.sql import Column
@@ -20,6 +21,11 @@ def fingerprint(*parts: object) -> str:
     return digest.hexdigest()
 
 
+def unique_fingerprint() -> str:
+    """The fingerprint of something whose content is unknown. It equals no other."""
+    return uuid.uuid4().hex
+
+
 def expression_fingerprint(value: Column) -> str:
     """The same whenever an expression is built in the same way, although Spark numbers lambda variables anew."""
     return fingerprint(re.sub(r"\b([xyz])_\d+\b", r"\1", str(value)))

@@ -32,18 +32,18 @@ def softmax(logits: Column | str) -> Column:
     return let(powers, lambda parts: let(total(parts), lambda whole: F.transform(parts, lambda p: p / whole)))
 
 
-def rivals(scores: Column | str, label: str) -> Column:
-    """The scores of all classes but the one in column ``label``."""
-    return F.filter(scores, lambda _, position: position != F.col(label))
+def rivals(scores: Column | str, label: Column) -> Column:
+    """The scores of all classes but one."""
+    return F.filter(scores, lambda _, position: position != label)
 
 
-def log_odds(logits: str, label: str) -> Column:
+def log_odds(logits: str, label: Column) -> Column:
     """``ln(p / (1 - p))`` for the probability of one class, finite even where that rounds to 0 or 1."""
 
     def log_total(others: Column) -> Column:
         return let(F.array_max(others), lambda top: top + F.ln(total(F.transform(others, lambda x: F.exp(x - top)))))
 
-    return F.col(logits)[F.col(label)] - let(rivals(logits, label), log_total)
+    return F.col(logits)[label] - let(rivals(logits, label), log_total)
 
 
 def fixed(value: Column | str, decimals: int = 4) -> Column:

@@ -90,14 +90,19 @@ def refresh_attributions(
     """
     training, is_estimated = samples.where("NOT held_out"), is_black_box(model)
     background = cache(partial(_background, training, model))
-    starts = cache(lambda: coalitions.starts(counted(training, model.vocabulary)))
-
-    def compute(page: DataFrame, folder: str) -> DataFrame:
-        rows = counted(spread(page, "sample_id"), model.vocabulary)
-        if not is_estimated:
-            against = background(folder) if model.kind == "net" else None
-            return shapley.attribute(score_counts(rows, model), model, against)
-        estimate = partial(coalitions.attribute, scorer=as_scorer(model), starts=starts())
+    starts = cache(lambda: coalitions.prepare(counted(training, model.vocabulary), as_scorer(model)))
+
+    def solve(page: DataFrame, folder: str) -> DataFrame:
+        rows = score_counts(counted(spread(page, "sample_id"), model.vocabulary), model)
+        return shapley.attribute(rows, model, background(folder) if model.kind == "net" else None)
+
+    def sample(page: DataFrame, folder: str) -> DataFrame:
+        rows, outsets = counted(spread(page, "sample_id"), model.vocabulary), starts()
+
+        def estimate(some: DataFrame) -> DataFrame:
+            named = some.selectExpr("sample_id", "class AS true_class", "features", "counts")
+            return coalitions.attribute(named, as_scorer(model), outsets).withColumn("class", F.col("predicted"))
+
         values, failures = attempt_each(rows, estimate, f"{shapley.ATTRIBUTION_COLUMNS}, error DOUBLE")
         log_failures(failures, model.kind, f"{model_dir}/attribution_errors")
         return values
@@ -106,7 +111,7 @@ def refresh_attributions(
     starting_rows = training.select(rows_fingerprint(*sorted(training.columns))).first()[0] if has_background else None
     method = fingerprint(model.fingerprint, starting_rows, astuple(coalitions) if is_estimated else None)
     store = AttributionStore(samples.sparkSession, f"{model_dir}/attributions")
-    return store.refresh(samples.where("held_out"), method, compute, existing)
+    return store.refresh(samples.where("held_out"), method, sample if is_estimated else solve, existing)
 
 
 def cached_attributions(

@@ -1,8 +1,7 @@
 """A fitted classifier of any of the three kinds, and its form as a table row."""
 
-import uuid
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass, replace
+from dataclasses import astuple, dataclass, field, replace
 from typing import Self
 
 import numpy as np
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from callgram.errors import MissingInputError, TooLargeError
 from callgram.execution import collect_bounded
-from callgram.functions.fingerprints import fingerprint
+from callgram.functions.fingerprints import fingerprint, unique_fingerprint
 from callgram.models.counts import CountMatrix, Scorer, from_lists, variants
 from callgram.models.network import Layer, Network, Scaler, softmax
 from callgram.models.trees import GROUP_NODES, TreeGroups
@@ -49,7 +48,7 @@ class Classifier:
     classes: tuple[str, ...]
     vocabulary: Vocabulary
     estimator: TreeGroups | Network | Predictor
-    fingerprint: str
+    fingerprint: str = field(default_factory=unique_fingerprint)
 
     @classmethod
     def from_record(cls, record: pa.StructScalar, trees: TreeGroups | None) -> Self:
@@ -76,7 +75,7 @@ class Classifier:
 
         Code has no content to compare, so stored results are reused only for a predictor with the same ``version``.
         """
-        content = fingerprint(self.fingerprint, version or uuid.uuid4().hex)
+        content = fingerprint(self.fingerprint, version or unique_fingerprint())
         return replace(self, estimator=Predictor(predictor), fingerprint=content)
 
     def parts(self) -> list[Self]:

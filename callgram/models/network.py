@@ -23,6 +23,7 @@ ACTIVATIONS = {
     "relu": Activation(lambda x: np.maximum(x, 0), lambda x: (x > 0).astype(x.dtype)),
     "leaky_relu": Activation(lambda x: np.maximum(x, LEAK * x), lambda x: np.where(x > 0, 1, LEAK).astype(x.dtype)),
     "elu": Activation(lambda x: np.maximum(x, 0) + np.expm1(np.minimum(x, 0)), lambda x: np.exp(np.minimum(x, 0))),
+    "sigmoid": Activation(lambda x: (1 + np.tanh(x / 2)) / 2, lambda x: (1 - np.tanh(x / 2) ** 2) / 4),
 }
 
 

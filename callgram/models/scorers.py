@@ -1,6 +1,5 @@
 """Classifiers that are known only by what they do to a table, such as a Spark ML model, a join or a SQL function."""
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import Self
@@ -11,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callgram.functions.expressions import let, once
-from callgram.functions.scores import all_finite, argmax, log_odds, softmax
+from callgram.functions.fingerprints import unique_fingerprint
+from callgram.functions.scores import all_finite, argmax, softmax
 from callgram.functions.vectors import to_vector
 from callgram.models.classifier import Classifier, Predictor
 from callgram.models.network import Network
@@ -35,7 +35,7 @@ class TableScorer:
     vocabulary: Vocabulary
     kind: str = "scorer"
     logits: bool = True
-    fingerprint: str = field(default_factory=lambda: uuid.uuid4().hex)
+    fingerprint: str = field(default_factory=unique_fingerprint)
     units: tuple[float, ...] | None = None
 
     @classmethod
@@ -64,8 +64,9 @@ class TableScorer:
         """
 
         def score(rows: DataFrame) -> DataFrame:
-            packed = rows.select(F.struct("*").alias("_row"), to_vector(len(vocabulary)).alias(reads))
-            return model.transform(packed).select("_row.*", vector_to_array(F.col(writes)).alias("scores"))
+            hidden, restored = _hidden(rows, rows.columns)
+            scored = model.transform(rows.select(*hidden, to_vector(len(vocabulary)).alias(reads)))
+            return scored.select(*restored, vector_to_array(F.col(writes)).alias("scores"))
 
         return cls(score, tuple(classes), vocabulary, **({"logits": writes != "probability"} | settings))
 
@@ -77,17 +78,17 @@ class TableScorer:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the scores as ``outputs``. A row whose scores are missing, too few or not finite fails its task.
 
-        The function sees all other columns packed into one, so their names cannot clash with those that it uses.
+        The function sees all other columns under neutral names, which cannot clash with those that it uses.
         """
-        others = [name for name in rows.columns if name not in ("features", "counts")]
-        scored = self.function(rows.select(F.struct(*others).alias("_others"), "features", "counts"))
+        hidden, restored = _hidden(rows, [name for name in rows.columns if name not in ("features", "counts")])
+        scored = self.function(rows.select(*hidden, "features", "counts"))
         refusal = F.raise_error(f"The scorer has to give {len(self.classes)} finite scores for every row.")
 
         def checked(scores: Column) -> Column:
             return F.when((F.size(scores) == len(self.classes)) & all_finite(scores), scores).otherwise(refusal)
 
         outputs = once(let(F.col("scores").cast("array<double>"), checked))
-        return scored.select("_others.*", "features", "counts", outputs.alias("outputs"))
+        return scored.select(*restored, "features", "counts", outputs.alias("outputs"))
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Like ``score``, adding the ``probabilities`` and the ``predicted`` class, the first on ties."""
@@ -103,9 +104,11 @@ class TableScorer:
         """The class with the greatest output, the first on ties."""
         return decode_label(argmax(outputs), self.classes)
 
-    def worth(self, outputs: str, label: str) -> Column:
-        """How strongly outputs speak for a class: its log-odds if they are logits, else its probability."""
-        return log_odds(outputs, label) if self.logits else F.col(outputs)[F.col(label)]
+
+def _hidden(rows: DataFrame, names: Sequence[str]) -> tuple[list[Column], list[Column]]:
+    """Some columns under neutral names, and the way back. Spark keeps track of a partitioning through both."""
+    neutral = {name: f"_carried_{number}" for number, name in enumerate(names)}
+    return [rows[name].alias(neutral[name]) for name in names], [F.col(neutral[name]).alias(name) for name in names]
 
 
 # Whatever the explanation jobs accept as a model.

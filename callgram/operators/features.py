@@ -100,6 +100,16 @@ def count_histogram(rows: DataFrame, width: int) -> DataFrame:
     )
 
 
+def count_sums(rows: DataFrame, n_labels: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The summed counts by ``label`` and feature, and the rows per label, which a marker feature counts."""
+    cells = f"inline(arrays_zip(features || array({width}), counts || array(1))) AS (feature, count)"
+    totals = rows.selectExpr("label", cells).groupBy("label", "feature").agg(F.sum("count")).toArrow()
+    label, feature, total = (column.to_numpy() for column in totals.columns)
+    sums = np.zeros((n_labels, width + 1))
+    sums[label, feature] = total
+    return sums[:, :-1], sums[:, -1]
+
+
 def feature_ranges(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The least and greatest count of every feature, and the number of rows that hold it."""
     observed = (

@@ -12,6 +12,7 @@ from callgram.plans.inputs import sequences
 from callgram.session import scratch_folder
 from callgram.sources.tables import read_table
 from callgram.training.boosting import BoostedTrees
+from callgram.training.distributed import DistributedBoosting, DistributedForest, DistributedPerceptron
 from callgram.training.forest import BalancedForest
 from callgram.training.perceptron import Perceptron
 from callgram.training.search import SEARCHES
@@ -32,6 +33,21 @@ def train_net(spark: SparkSession, data_dir: str) -> DataFrame:
     return train(sequences(spark, data_dir), Perceptron(), scratch_folder(spark, "net"))
 
 
+def train_forest_distributed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``train_forest``, with a smaller forest that Spark ML grows on all training rows, however many."""
+    return train(sequences(spark, data_dir), DistributedForest(), scratch_folder(spark, "forest"))
+
+
+def train_boosted_distributed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``train_boosted``, with trees that Spark ML boosts for each class on all training rows."""
+    return train(sequences(spark, data_dir), DistributedBoosting(), scratch_folder(spark, "boosted"))
+
+
+def train_net_distributed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``train_net``, with a network that Spark ML fits on gradients over all training rows."""
+    return train(sequences(spark, data_dir), DistributedPerceptron(), scratch_folder(spark, "net"))
+
+
 def train_custom_tokenizer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a pipeline on runs of up to three calls without variant suffixes, load it, and classify every sequence."""
     samples, featurizer = sequences(spark, data_dir), Featurizer(ngram_range=(1, 3), tokenizer=split_base_calls)

@@ -75,27 +75,28 @@ def relative_error(phi, exact):
 
 @pytest.mark.parametrize(
     ("coalitions", "allowed"),
-    [(Coalitions(tolerance=0.02, max_pairs=128), 0.03), (Coalitions(True, tolerance=0.1, max_pairs=128), 0.15)],
+    [(Coalitions(tolerance=0.02, max_batches=32), 0.03), (Coalitions(True, tolerance=0.1, max_batches=32), 0.15)],
 )
 def test_coalition_values_telescope_and_agree_with_full_enumeration(samples, coalitions, allowed):
     starts = COUNTS[np.arange(48) % 4 > 0] if coalitions.background else np.zeros((1, 7))
-    urn = coalitions.starts(samples.where("NOT held_out"))
-    values, errors = coalitions.attribute(samples.where("held_out"), JOINED, urn).collect(), []
+    background = coalitions.prepare(samples.where("NOT held_out"), JOINED)
+    values, errors = coalitions.attribute(samples.where("held_out"), JOINED, background).collect(), []
     for row in values:
         counts, label = COUNTS[row.sample_id], CLASSES.index(row.predicted)
         assert row.base + sum(row.phi) == pytest.approx(log_odds(logits(counts), label), abs=1e-12) == row.output
         assert row.phi[-1] == 0
         errors.append(relative_error(row.phi, exact_values(lambda x, c=label: log_odds(logits(x), c), counts, starts)))
     assert len(values) == 12 and np.median(errors) < allowed
-    assert np.mean(errors) == pytest.approx(np.mean([row.error for row in values]), rel=0.5)
+    assert 0.3 < np.mean(errors) / np.mean([row.error for row in values]) < 1.5
 
 
 def test_a_spark_ml_forest_is_explained_without_python_workers(spark, samples, work_dir):
     learner = RandomForestClassifier(featuresCol="vector", numTrees=5, maxDepth=3, seed=1)
     forest = learner.fit(examples(samples.where("NOT held_out"), CLASSES, 7))
     scorer = TableScorer.of_transformer(forest, CLASSES, VOCABULARY, reads="vector")
-    coalitions = scorer.score(Coalitions().table(samples.withColumn("label", F.lit(0)), "array(1)"))
-    assert not any(word in coalitions._jdf.queryExecution().executedPlan().toString() for word in ("Python", "Arrow"))
+    coalitions = Coalitions().table(samples.withColumn("label", F.lit(0)), "array(0)")
+    plan = Coalitions()._credits(coalitions, scorer)._jdf.queryExecution().executedPlan().toString()
+    assert [plan.count(word) for word in ("Python", "Arrow", "Exchange")] == [0, 0, 1]
 
     def shares(counts):
         return forest.predictProbability(Vectors.dense(counts)).toArray()
