@@ -6,10 +6,13 @@ verifies the candidates of a tile and returns a spanning forest of their links.
 
 1. Each text meets others of its most crowded bucket. That joins a group of near copies of any size in linear work.
 2. Whatever still shares a bucket across components meets block by block, so no candidate is left out.
+3. Where that would pair many blocks, as it would for pages with a common template, the bucket is first split by an
+   exact prefix filter (Xiao, Wang, Lin and Yu, 2008): linked texts have to share one of their rarest shingles.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +27,14 @@ from callgram.llm.components import connected_components
 from callgram.llm.joins import attach, keep_documents
 from callgram.llm.shingles import Shingles, shared_bits
 from callgram.llm.tables import stored
+from callgram.operators.joins import salted_join
 
 _SKETCH_BYTES = 1 << 19
 _PAIRS_AT_ONCE = 1 << 12
 # Every text weighs this much more than its bytes, which also bounds the number of texts in a block.
 _TEXT_OVERHEAD = 4_096
+# A bucket is crowded once it has more than so many pairs of blocks to compare for each of its blocks.
+_CROWDED = 2
 _SKETCHES = f"{DOCUMENT_KEY}, digest BINARY, weight BIGINT, n_shingles BIGINT, registers BINARY"
 _SEATS = "tile BIGINT, node BIGINT, component BIGINT, block BIGINT"
 
@@ -58,7 +64,8 @@ class NearDuplicates:
         The component is the least id that links reach, and that document is kept; a null id ranks after all
         others. Only texts make links, so different texts under one id are separate documents, and one of them is
         kept if they are linked. Null texts and texts without words are linked with nothing. A repeated row gets
-        its result again. Further columns are ignored, and an empty table gives an empty result.
+        its result again. All shingles of a text count, however long it is. Further columns are ignored, and an empty
+        table gives an empty result.
         """
         text = text_or_empty()
         texts = docs.select(document_key().alias("doc"), F.unhex(F.sha2(text, 256)).alias("digest"), text.alias("text"))
@@ -133,24 +140,51 @@ class NearDuplicates:
             F.when(is_large, _block("component", 2)).otherwise(F.col("block")).alias("block"),
             F.when(is_large, F.xxhash64("component")).otherwise(F.col("block")).alias("party"),
         )
-        seats = stored(members.select("bucket", "node").join(placed, "node"), "bucket-seats")
-        sole = F.expr("if(min(component) = max(component), min(component), NULL) AS sole_component")
-        blocks = stored(seats.groupBy("bucket", "party", "block").agg(sole), "bucket-blocks")
-        others = blocks.toDF("bucket", "other_party", "other_block", "other_component")
-        meetings = (
-            blocks.join(others.select("bucket", "other_party").distinct(), "bucket")
-            .where("party != other_party")
-            .join(others, ["bucket", "other_party"])
-            .where("coalesce(sole_component != other_component, true)")
-            .selectExpr("bucket", "block", "xxhash64(least(block, other_block), greatest(block, other_block)) AS tile")
-            .groupBy("block", "tile")
-            .agg(F.collect_set("bucket").alias("shared"))
-        )
+        seats = stored(members.selectExpr("bucket", "node", "true AS leads").join(placed, "node"), "bucket-seats")
+        blocks = _bucket_blocks(seats)
+        crowded = stored(_crowded_buckets(blocks), "crowded-buckets")
+        if not crowded.isEmpty():
+            seats = self._split_crowds(seats, crowded, candidates)
+            blocks = _bucket_blocks(seats)
         # Two blocks often share many buckets. Listing them seats a text once per tile, not once per bucket.
         texts = seats.groupBy("node", "component", "block").agg(F.collect_set("bucket").alias("own"))
-        seated = texts.join(meetings, "block").where(F.arrays_overlap("own", "shared"))
+        seated = texts.join(_meetings(blocks), "block").where(F.arrays_overlap("own", "shared"))
         return seated.select("tile", "node", "component", "block")
 
+    def _split_crowds(self, seats: DataFrame, crowded: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Move the texts of crowded buckets into one bucket for each of their rarest shingles.
+
+        A text lacks at most ``100 - percent`` in 100 of the shingles of one that it is linked with, so their rarest
+        common shingle comes no later than that in either. In the smaller text it comes earlier still, and such a
+        shingle ``leads``. Shingles that no other text has are the rarest of all, and need no bucket.
+        """
+        marked = stored(attach(seats, crowded, "bucket", "n_blocks", "left"), "marked-seats")
+        crowd = marked.where("n_blocks IS NOT NULL").select("node", "component", "block", "party").distinct()
+        texts = candidates.select("node", "n_shingles", "text").join(crowd, "node", "left_semi")
+        hashed = stored(map_batches(texts, self._hash, "node BIGINT, n BIGINT, hashes ARRAY<BIGINT>"), "shingles")
+        listed = hashed.selectExpr("node", "explode(hashes) AS bucket")
+        shared = stored(listed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "shared-shingles")
+        by_rarity = F.expr("sort_array(collect_list(struct(size, bucket))).bucket AS buckets")
+        ranked = attach(listed, shared, "bucket", "size").groupBy("node").agg(by_rarity)
+
+        def prefix(whole: int) -> str:
+            return f"int(n * {100 - self.percent} DIV {whole} + 1 - (n_hashes - size(buckets)))"
+
+        rarest = ranked.join(hashed.selectExpr("node", "n", "size(hashes) AS n_hashes"), "node").selectExpr(
+            "node",
+            f"{prefix(100 + self.percent)} AS n_leading",
+            f"posexplode(slice(buckets, 1, greatest({prefix(100)}, 0))) AS (place, bucket)",
+        )
+        moved = rarest.selectExpr("node", "bucket", "place < n_leading AS leads").join(crowd, "node")
+        return stored(marked.where("n_blocks IS NULL").drop("n_blocks").unionByName(moved), "bucket-seats")
+
+    def _hash(self, batches: Batches) -> Iterator[dict]:
+        for batch in buffers.in_portions(batches, "text", _SKETCH_BYTES):
+            shingles = Shingles.of(batch["text"], self.shingle_words)
+            hashes = shingles.hashes().view(np.int64)
+            distinct = [np.unique(hashes[start:stop]) for start, stop in pairwise(shingles.offsets)]
+            yield {"node": batch["node"], "n": batch["n_shingles"], "hashes": distinct}
+
     def _links(self, seats: DataFrame, candidates: DataFrame) -> DataFrame:
         """Screen tiles on sketches alone, then fetch the texts that still have a partner and verify them."""
         sketched = seats.join(candidates.select("node", "n_shingles", "registers"), "node")
@@ -223,6 +257,35 @@ def _keepers(nodes: DataFrame, forest: DataFrame) -> DataFrame:
     return stored(attach(texts.select("digest", "n_copies", "parent"), components, "parent", "n_texts"), "keepers")
 
 
+def _bucket_blocks(seats: DataFrame) -> DataFrame:
+    """The blocks of each bucket: whether a text ``leads`` there, and their ``sole_component`` if they have but one."""
+    sole = F.expr("if(min(component) = max(component), min(component), NULL) AS sole_component")
+    return stored(seats.groupBy("bucket", "party", "block").agg(sole, F.expr("any(leads) AS leads")), "bucket-blocks")
+
+
+def _crowded_buckets(blocks: DataFrame) -> DataFrame:
+    """The buckets in which the pairs of blocks outgrow the blocks, with their ``n_blocks``."""
+    sides = blocks.groupBy("bucket", F.coalesce("sole_component", "party")).agg(F.expr("double(count(*)) AS n"))
+    n_pairs = F.expr("(sum(n) * sum(n) - sum(n * n)) / 2 AS n_pairs")
+    sizes = sides.groupBy("bucket").agg(F.expr("sum(n) AS n_blocks"), n_pairs)
+    return sizes.where(f"n_pairs > {_CROWDED} * n_blocks").drop("n_pairs")
+
+
+def _meetings(blocks: DataFrame) -> DataFrame:
+    """Per ``block``, each ``tile`` in which it meets another one, and the buckets that they have ``shared``."""
+    others = blocks.selectExpr("bucket", "party AS other_party", "block AS other", "sole_component AS other_component")
+    parties = others.select("bucket", "other_party").distinct()
+    invited = salted_join(blocks.where("leads"), parties, ["bucket"], "block").where("party != other_party")
+    return (
+        salted_join(others, stored(invited, "invitations"), ["bucket", "other_party"], "other")
+        .where("coalesce(sole_component != other_component, true)")
+        .selectExpr("bucket", "sort_array(array(block, other)) AS pair")
+        .selectExpr("bucket", "xxhash64(pair) AS tile", "explode(pair) AS block")
+        .groupBy("block", "tile")
+        .agg(F.collect_set("bucket").alias("shared"))
+    )
+
+
 def _block(group: str, deal: int) -> Column:
     """The block of a text in one of several independent ways to deal its group into ``n_blocks``."""
     return F.xxhash64(F.lit(deal), group, F.pmod(F.xxhash64(F.lit(deal), "node"), "n_blocks"))

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from callgram.execution import local_table
+from callgram.execution import local_table, materialize
 from callgram.llm import queries, set_sketch
 from callgram.llm.buffers import offsets_of
 from callgram.llm.components import connected_components
@@ -87,6 +87,41 @@ def test_groups_that_span_many_blocks_lose_no_link(spark, monkeypatch):
     assert_same_rows(NearDuplicates(block_bytes=40_000).groups(docs).drop("doc"), expected)
 
 
+@pytest.fixture
+def later_seats(monkeypatch):
+    """How many seats the second pass of each run hands out."""
+    counts, remaining_seats = [], NearDuplicates._remaining_seats
+
+    def count_and_go_on(*given):
+        seats = materialize(remaining_seats(*given))
+        counts.append(seats.count())
+        return seats
+
+    monkeypatch.setattr(NearDuplicates, "_remaining_seats", count_and_go_on)
+    return counts
+
+
+def templated(page, n_own_words):
+    return " ".join([prose(0, 100), *(f"page{page}word{i}" for i in range(n_own_words))])
+
+
+@pytest.mark.parametrize("n_own_words", [60, 12])
+def test_pages_that_only_share_a_template_need_less_than_a_seat_each(spark, later_seats, n_own_words):
+    docs = documents(spark, [templated(page, n_own_words) for page in range(1_000)])
+    assert NearDuplicates(3, 85, block_bytes=100_000).groups(docs).where("kept").count() == 1_000
+    assert later_seats[0] < 1_000
+
+
+def test_links_among_pages_with_a_template_survive_the_prefix_filter(spark, later_seats):
+    texts = [templated(page, 8 + page % 14) for page in range(150)]
+    texts += [edited(templated(page, 40), seed, 2) for page in range(200, 230) for seed in range(3)]
+    docs = documents(spark, texts)
+    expected = all_pairs_groups(docs.collect(), 3, 85)
+    assert 130 < sum(kept for *_, kept in expected) < 215
+    assert_same_rows(NearDuplicates(3, 85, block_bytes=40_000).groups(docs).drop("doc"), expected)
+    assert 0 < later_seats[0] < 15 * len(texts)
+
+
 def test_odd_rows_stay_once_with_all_their_columns(spark):
     docs = odd_documents(spark)
     expected = docs.where(f"NOT doc_id <=> {ODD_TEXTS.index('one two')}").distinct()
