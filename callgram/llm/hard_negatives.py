@@ -25,6 +25,9 @@ from callgram.operators.ranking import top_per_group
 # The reference directions are chosen among so many rows.
 REFERENCE_SAMPLE = 1_024
 
+# Positives are sought among the labels that share one of so many hash values.
+_LABEL_SHARDS = 1_024
+
 # Intervals are widened by far more than single precision, and an arc cosine near 1, can lose.
 _ANGLE_SLACK, _COSINE_SLACK = np.float32(1e-4), 1e-5
 
@@ -129,7 +132,7 @@ class HardNegatives:
             pairs = vectors.meet(*sides, partial(_search_tile, k=k, width=width), _PAIRS, block_rows)
             return top_per_group(pairs, ["anchor_id", "window"], [F.desc("score"), "vec_id"], k, "rank")
 
-        by_label = F.pmod(F.xxhash64("label"), F.lit(vectors.MAX_SHARDS))
+        by_label = F.pmod(F.xxhash64("label"), F.lit(_LABEL_SHARDS))
         low, high = (f"CAST(one.score AS DECIMAL(20)) * {percent} / 100" for percent in self.percents)
         windows = (
             best(anchors, by_label, self.n_positives)

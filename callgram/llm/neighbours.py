@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by inner product, through learned partitions.
 
-Every row is filed in the partition that a ``Router`` finds most probable. A query visits its several most probable
+Every row is filed in the partition that a router finds most probable. A query visits its several most probable
 partitions, whose rows are reranked exactly. How many is not guessed: a sample of the queries is searched by brute
 force over all rows, and the least number that reaches the wanted recall is taken.
 """
@@ -16,18 +16,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callgram.execution import Batches, local_table, map_batches
-from callgram.functions.draws import SEED
+from callgram.execution import Batches, local_table, map_batches, map_groups, spread
+from callgram.functions.draws import SEED, reach, shuffled
+from callgram.functions.expressions import constant
 from callgram.functions.scores import all_finite
 from callgram.llm import buffers, vectors
-from callgram.llm.routing import Router
+from callgram.llm.routing import Router, balanced_parts
 from callgram.llm.tables import stored
+from callgram.models.counts import from_lists, to_lists
 from callgram.operators.ranking import top_per_group
 
 MAX_FIT_ROWS = 8_192
 AUDITED_QUERIES = 256
 GRAPH_DEGREE = 10
 
+# One sample is cut into at most 2 ** 8 parts. A router has at most so many weights, which is 32 MB.
+MAX_HALVINGS = 8
+MAX_WEIGHTS = 1 << 22
+
 _FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE, shard INT"
 _RESULT = "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE, n_probes INT, audited_recall DOUBLE"
 _STEP_SCORES = 1 << 20
@@ -63,31 +69,52 @@ class PartitionIndex:
     def build(
         cls, embeddings: DataFrame, n_partitions: int | None = None, max_fit_rows: int = MAX_FIT_ROWS, seed: int = SEED
     ) -> Self:
-        """Learn the partitions from a seeded sample of at most ``max_fit_rows``, and file every row.
+        """Learn the partitions from seeded samples of at most ``max_fit_rows``, and file every row.
 
-        ``n_partitions`` is rounded up to a power of two. By default a partition is about one block of rows, and
-        there are 16 to 256 of them.
+        ``n_partitions`` is rounded up to a power of two. By default there are at least 16, and as many as keep a
+        partition at one block of rows, as far as ``MAX_WEIGHTS`` allows. Beyond 256 they are learnt in two levels.
         """
-        if n_partitions is not None and not 1 <= n_partitions <= vectors.MAX_SHARDS:
-            raise ValueError(f"n_partitions must lie between 1 and {vectors.MAX_SHARDS}.")
         rows = stored(usable(embeddings), "vectors")
         n_rows, width = rows.selectExpr("count(*)", "max(size(embedding))").first()
         if not n_rows:
             return cls(None, rows.withColumn("shard", F.lit(0)), np.zeros(0, int))
-        n_halvings = math.ceil(math.log2(n_partitions or np.clip(n_rows * width / vectors.BLOCK_CELLS, 16, 256)))
-        drawn = vectors.matrix(vectors.sample(rows, n_rows, max_fit_rows, "partitions", seed)["embedding"], width)
-        units = np.unique(vectors.directions(drawn), axis=0)
-        tail, head, _ = _best_products(units, np.arange(len(units)), units, np.arange(len(units)), GRAPH_DEGREE)
-        router = Router.fit(units, tail, head, n_halvings, seed)
+        most = min(vectors.MAX_SHARDS, 2 ** int(math.log2(max(MAX_WEIGHTS // width, 1))))
+        if n_partitions is not None and not 1 <= n_partitions <= most:
+            raise ValueError(f"n_partitions must lie between 1 and {most}.")
+        n_halvings = math.ceil(math.log2(n_partitions or np.clip(n_rows * width / vectors.BLOCK_CELLS, 16, most)))
+        n_below = n_halvings // 2 if n_halvings > MAX_HALVINGS else 0
+
+        drawn = vectors.sample(rows, n_rows, max_fit_rows, "partitions", seed)
+        index = cls._filed(rows, Router.fit(*_neighbour_graph(drawn, width), n_halvings - n_below, seed))
+        return cls._filed(rows, index._refined(n_below, max_fit_rows, seed)) if n_below else index
 
+    @classmethod
+    def _filed(cls, rows: DataFrame, router: Router) -> Self:
         def file(batches: Batches) -> Iterator[dict]:
-            for batch in batches:
-                shard = router.home(vectors.matrix(batch["embedding"], width))
+            for batch in _in_steps(batches, router):
+                shard = router.home(vectors.matrix(batch["embedding"], router.width))
                 yield {"vec_id": batch["vec_id"], "embedding": batch["embedding"], "shard": shard}
 
         filed = stored(map_batches(rows, file, f"{_columns(rows)}, shard INT"), "partition-index")
         shard, size = (column.to_numpy() for column in filed.groupBy("shard").count().toArrow().columns)
-        return cls(router, filed, np.bincount(shard, size, 2**n_halvings).astype(int))
+        return cls(router, filed, np.bincount(shard, size, len(router.bias)).astype(int))
+
+    def _refined(self, n_halvings: int, max_fit_rows: int, seed: int) -> Router:
+        """Cut every partition further, each in a task of its own, and return a router to all the parts."""
+        width, lot = self.router.width, shuffled("parts", seed, "vec_id")[0]
+        reaches = constant([reach(max_fit_rows, n_rows) for n_rows in self.sizes.tolist()], "ARRAY<BIGINT>")
+        drawn = self.rows.withColumn("lot", lot).where(F.col("lot") <= reaches[F.col("shard")])
+
+        def cut(region: pa.Table) -> dict:
+            units, tail, head = _neighbour_graph(region.sort_by("lot")[:max_fit_rows], width)
+            members = np.eye(2**n_halvings)[balanced_parts(tail, head, len(units), n_halvings, seed)]
+            numbers = (region["shard"][0].as_py() << n_halvings) + np.arange(2**n_halvings)
+            return {"part": numbers, "centre": to_lists(members.T @ units)}
+
+        parts = map_groups(spread(drawn, "shard"), ["shard"], cut, "part INT, centre ARRAY<DOUBLE>").toArrow()
+        centres = np.zeros((len(self.sizes) << n_halvings, width))
+        centres[parts["part"].to_numpy()] = from_lists(parts["centre"])
+        return Router.of_centres(centres)
 
     def search(
         self,
@@ -111,7 +138,7 @@ class PartitionIndex:
         probing = self._calibrate(vectors.sample(asking, asking.count(), n_audited, "audit", seed), k, recall)
 
         def route(batches: Batches) -> Iterator[dict]:
-            for batch in batches:
+            for batch in _in_steps(batches, router):
                 routes = router.routes(vectors.matrix(batch["embedding"], router.width))
                 too_few_before = np.cumsum(sizes[routes], axis=1) - sizes[routes] <= k
                 visited = (np.arange(len(sizes)) < probing.n_probes) | too_few_before
@@ -135,15 +162,31 @@ class PartitionIndex:
         truth = _leading(map_batches(self.rows, scan, _FOUND), k).select("query_id", "shard").toArrow()
         if not truth.num_rows:
             return Probing(n_partitions, 1.0)
-        turn = np.argsort(self.router.routes(vectors.matrix(audited["embedding"], width)), axis=1)
         query = np.searchsorted(audited["vec_id"].to_numpy(), truth["query_id"].to_numpy())
-        hits = np.zeros(turn.shape)
-        np.add.at(hits, (query, turn[query, truth["shard"].to_numpy()]), 1)
+        turn = truth["shard"].to_numpy().copy()
+        for number, vector in enumerate(vectors.matrix(audited["embedding"], width)):
+            turn[query == number] = np.argsort(self.router.routes(vector[None])[0])[turn[query == number]]
+        turns = np.union1d(turn, [0])
+        hits = np.zeros((len(audited), len(turns)))
+        np.add.at(hits, (query, np.searchsorted(turns, turn)), 1)
         hits = np.cumsum(hits[hits.any(axis=1)], axis=1)
         recalls = hits / hits[:, -1:]
         assured = recalls.mean(axis=0) - 2 * recalls.std(axis=0) / math.sqrt(len(recalls))
         last = int(np.argmax(assured >= min(recall, 1)))
-        return Probing(last + 1, float(recalls[:, last].mean()))
+        return Probing(int(turns[last]) + 1, float(recalls[:, last].mean()))
+
+
+def _neighbour_graph(drawn: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct directions of some rows, and the two ends of the edges to each one's nearest."""
+    units = np.unique(vectors.directions(vectors.matrix(drawn["embedding"], width)), axis=0)
+    tail, head, _ = _best_products(units, np.arange(len(units)), units, np.arange(len(units)), GRAPH_DEGREE)
+    return units, tail, head
+
+
+def _in_steps(batches: Batches, router: Router) -> Batches:
+    """Slices that are small enough to hold a score for every partition."""
+    step = _STEP_SCORES // len(router.bias)
+    return (batch[start : start + step] for batch in batches for start in range(0, len(batch), step))
 
 
 def _columns(rows: DataFrame) -> str:

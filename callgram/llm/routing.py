@@ -2,6 +2,8 @@
 
 The sample's neighbour graph is cut into equal parts with few edges between them. A classifier then learns, from a
 vector's direction alone, in which parts its neighbours lie. That extends the parts to vectors outside the sample.
+Where one sample is too small for all the parts that are wanted, each part is cut again on a sample of its own, and
+the classifier goes by the nearest of the resulting mean directions.
 """
 
 from dataclasses import dataclass
@@ -63,6 +65,11 @@ class Router:
             weights = weights + velocity
         return cls(weights[:-1] / spread, weights[-1] - centre @ weights[:-1] / spread)
 
+    @classmethod
+    def of_centres(cls, centres: np.ndarray) -> Self:
+        """The classifier that prefers the partition with the nearest mean direction. Those without one come last."""
+        return cls(directions(centres).T, np.where(centres.any(axis=1), 0.0, -np.inf))
+
     @property
     def width(self) -> int:
         """The number of components of a vector."""

@@ -14,7 +14,7 @@ from callgram.functions.draws import reach, shuffled
 from callgram.functions.expressions import constant
 from callgram.models.counts import whole
 
-MAX_SHARDS = 1_024
+MAX_SHARDS = 65_536
 
 # Each side of a tile holds about this many components, which is 16 MB as doubles.
 BLOCK_CELLS = 1 << 21
