@@ -138,8 +138,8 @@ class QualityClassifier:
     def classify(self, docs: DataFrame) -> DataFrame:
         """Per input row: ``doc_id``, the probability ``score`` that its whole text is good, and ``kept`` (from 0.5 on).
 
-        Null texts and texts without a token score 0; without a scorer all others score 0.5. Null ids and repeated
-        rows are scored like any other, further columns are ignored, and an empty table gives an empty result.
+        Null texts and texts without a token score 0; without a scorer all others score 0.5. Very long texts, null ids
+        and repeated rows are scored like any other, further columns are ignored, and no rows give an empty result.
         """
         rows, chance = _hashed(docs.select("doc_id", "text")), F.lit(0.5)
         if self.scorer:

@@ -34,8 +34,9 @@ _STRAY_BYTE = re.compile("[\udc80-\udcfe]")
 def encode(docs: DataFrame, model: PieceModel, add_end: bool = True, round_trip: bool = False) -> DataFrame:
     """Per input row: ``doc_id`` and the ``ids`` of its whole text; with ``round_trip`` also their ``decoded`` text.
 
-    Null counts as the empty text, which has no ids but the end id. Invalid UTF-8 becomes U+FFFD first. Null ids and
-    repeated rows are encoded like any other, further columns are ignored, and an empty table gives an empty result.
+    Null counts as the empty text, which has no ids but the end id. Invalid UTF-8 becomes U+FFFD first. A very long text
+    is encoded whole, with memory in proportion to its length. Null ids and repeated rows are encoded like any other,
+    further columns are ignored, and an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_Shared(model))
 

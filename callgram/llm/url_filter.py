@@ -56,7 +56,7 @@ def path_of(url: Column) -> Column:
 
 
 def content_outcomes(pages: DataFrame) -> DataFrame:
-    """Label pages by their visible text: ``url`` and ``bad``, which is null for a page without words."""
+    """Label pages by all their visible text, however long: ``url`` and ``bad``, which is null without words."""
     visible = pages.select("url", once(F.regexp_replace(text_or_empty("html"), _MARKUP, " ")).alias("text"))
     bad = F.when(F.col("n_words") > 0, ~_JUNK_CONTENT.keeps(F.col("failures")))
     return build_ledger(visible, "url").select("url", bad.alias("bad"))
@@ -105,8 +105,8 @@ def judge_urls(
 
     The longest rule that fits decides; of equally long ones, that with the longer host, and then a block. If none
     fits, ``rule`` is null and the page is blocked when its host's lower bound exceeds ``max_bad_rate``. Hosts
-    without ``outcomes`` inherit their domain's reputation. Null and malformed URLs share the empty host. Null
-    ids and repeated rows are judged like any other, further columns are ignored, and no pages give no rows.
+    without ``outcomes`` inherit their domain's reputation. Null and malformed URLs share the empty host. Very long
+    URLs, null ids and repeated rows are judged like any other, further columns are ignored, and no pages give no rows.
     """
     seen = outcomes.selectExpr("url", "boolean(bad)").union(pages.selectExpr("url", "boolean(NULL)"))
     reputation = materialize(host_reputation(seen, confidence, suffixes).drop("alpha", "beta"))

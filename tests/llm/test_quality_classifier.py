@@ -1,12 +1,21 @@
 """The label model on votes of known accuracy, and the scorer against labels that it never saw."""
 
+import math
+from collections import Counter
+from functools import cache
+from itertools import pairwise
+
 import numpy as np
 import pytest
+import regex
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from callgram.execution import local_table
-from callgram.llm.quality_classifier import ABSTAIN, BAD, GOOD, LabelModel, fit_quality
+from callgram.llm import queries
+from callgram.llm.quality_classifier import ABSTAIN, BAD, GOOD, N_FEATURES, LabelModel, fit_quality
 from callgram.llm.tables import read_documents, read_labels
+from tests import plain
 from tests.llm.texts import ODD_TEXTS, documents, odd_documents, prose
 
 
@@ -27,6 +36,43 @@ def test_em_recovers_the_accuracies_and_outvotes_a_poor_majority(spark):
     assert disputed.select(model.posterior(F.col("votes"))).first()[0] == pytest.approx(odds / (1 + odds), abs=0.04)
 
 
+def test_em_on_patterns_equals_em_on_single_documents():
+    random = np.random.default_rng(2)
+    votes = np.where((random.random((200, 1)) < 0.6) == (random.random((200, 4)) < 0.85), GOOD, BAD)
+    votes[random.random(votes.shape) < 0.2] = ABSTAIN
+    rows = votes.tolist()
+    good = [(1 + np.sign(row.count(GOOD) - row.count(BAD))) / 2 for row in rows]
+    for _ in range(80):
+        beliefs = [[1 - p for p in good], good]
+        prior = [(sum(own) + 1) / (len(rows) + 2) for own in beliefs]
+        chances = np.ones((2, 4, 3))
+        for truth, own in enumerate(beliefs):
+            for row, belief in zip(rows, own):
+                chances[truth, range(4), row] += belief
+            chances[truth] /= sum(own) + 3
+        joint = [[prior[truth] * math.prod(chances[truth, range(4), row]) for truth in (0, 1)] for row in rows]
+        good = [pair[1] / sum(pair) for pair in joint]
+    model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
+    assert model.chances == pytest.approx(chances, abs=1e-6) and model.prior == pytest.approx(prior, abs=1e-6)
+
+
+def test_the_query_scores_as_a_plain_sum_over_hashed_tokens(spark, classifier, tiny_dir, monkeypatch):
+    slot, weights = cache(HashingTF(numFeatures=N_FEATURES).indexOf), classifier.scorer.coefficients.toArray()
+
+    def plain_score(text):
+        tokens = regex.findall(r"\p{L}+|\p{N}+|[^ \t-\r\p{L}\p{N}]+", text)
+        counts = Counter(map(slot, tokens + ["same again" for a, b in pairwise(tokens) if a == b]))
+        odds = sum(weights[at] * n for at, n in counts.items()) / math.hypot(*counts.values())
+        return 1 / (1 + math.exp(-classifier.scorer.intercept - odds))
+
+    monkeypatch.setattr(queries, "fit_quality", lambda docs: classifier)
+    scores = dict(queries.quality_scores(spark, tiny_dir).select("doc_id", "score").collect())
+    rows = plain.read(tiny_dir, "documents")
+    assert scores.keys() == {row["doc_id"] for row in rows}
+    for row in [row for row in rows if row["n_chars"] < 1_000][:25]:
+        assert scores[row["doc_id"]] == pytest.approx(plain_score(row["text"]))
+
+
 def test_the_scorer_agrees_with_labels_that_it_never_saw(spark, classifier, medium_dir):
     labels = read_labels(spark, medium_dir).where("doc_id < 3000")
     scored = classifier.classify(read_documents(spark, medium_dir).join(labels, "doc_id")).join(labels, "doc_id")

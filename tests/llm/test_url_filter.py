@@ -79,6 +79,34 @@ def test_the_strength_of_the_prior_is_learnt_from_the_hosts(spark):
     assert np.mean((shrunk - rates) ** 2) < 0.8 * np.mean((n_bad / 20 - rates) ** 2)
 
 
+def plain_posteriors(tallies):
+    """The beta posterior of each host of three labels, from its bad and its labelled pages."""
+    n_bad, n_pages = np.sum(list(tallies.values()), axis=0)
+    rates = {(): (n_bad + 0.5) / (n_pages + 1)}
+    for depth in (1, 2, 3):
+        groups = {}
+        for host, tally in tallies.items():
+            name = tuple(host.split("."))[-depth:]
+            groups[name] = np.add(groups.get(name, 0), tally)
+        rows = [(k, n, rates[name[1:]]) for name, (k, n) in groups.items()]
+        excess = sum((k - n * p) ** 2 / (n * p * (1 - p)) - 1 for k, n, p in rows if n > 1)
+        correlation = excess / sum(n - 1 for _, n, _ in rows)
+        strength = np.clip(1 / correlation - 1, 2, 1_000) if correlation > 0 else 1_000
+        shapes = {name: (k + strength * p, n - k + strength * (1 - p)) for name, (k, n, p) in zip(groups, rows)}
+        rates = {name: alpha / (alpha + beta) for name, (alpha, beta) in shapes.items()}
+    return [(".".join(name), *shape) for name, shape in shapes.items()]
+
+
+def test_posteriors_equal_those_of_a_plain_walk_down_the_levels(spark):
+    random = np.random.default_rng(7)
+    sizes = random.integers(1, 30, 60).tolist()
+    hosts = [f"h{i}.site{i % 12}.{('org', 'net', 'io')[i % 3]}" for i in range(60)]
+    n_bad = random.binomial(sizes, [(i % 12 + i % 5) / 16 for i in range(60)]).tolist()
+    tallies = dict(zip(hosts, zip(n_bad, sizes)))
+    reputation = host_reputation(outcomes_of(spark, tallies))
+    assert_same_rows(reputation.select("host", "alpha", "beta"), plain_posteriors(tallies))
+
+
 def test_a_crawl_without_a_good_page_is_blocked(spark):
     outcomes = spark.range(600_000).selectExpr("'http://a.spam.org/' AS url", "true AS bad")
     assert judge_urls(pages_of(spark, [(1, "http://b.spam.org/", "")]), outcomes).first().verdict == "block"
@@ -99,5 +127,12 @@ def test_pages_are_labelled_by_their_visible_text(spark):
     assert_same_rows(labelled, [("0", False), ("1", True), ("2", None), ("3", None)])
 
 
+def test_the_end_of_a_very_long_page_counts(spark):
+    start = f"<p>{prose(1)}</p><script>{'x = 1; ' * 200_000}</script>{'<br>' * 100_000}"
+    bodies = [start + prose(2, 20_000), start + prose(2, 20_000).upper()]
+    labelled = content_outcomes(pages_of(spark, [(i, str(i), html) for i, html in enumerate(bodies)]))
+    assert_same_rows(labelled, [("0", False), ("1", True)])
+
+
 def test_no_pages(spark):
     assert judge_urls(pages_of(spark, []), outcomes_of(spark, {})).isEmpty()
