@@ -16,6 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,7 @@ _TEXT_OVERHEAD = 4_096
 # A bucket is crowded once it has more than so many pairs of blocks to compare for each of its blocks.
 _CROWDED = 2
 _SKETCHES = f"{DOCUMENT_KEY}, digest BINARY, weight BIGINT, n_shingles BIGINT, registers BINARY"
+_PLACE = ("node", "component", "block", "party")
 _SEATS = "tile BIGINT, node BIGINT, component BIGINT, block BIGINT"
 
 
@@ -154,28 +156,18 @@ class NearDuplicates:
     def _split_crowds(self, seats: DataFrame, crowded: DataFrame, candidates: DataFrame) -> DataFrame:
         """Move the texts of crowded buckets into one bucket for each of their rarest shingles.
 
-        A text lacks at most ``100 - percent`` in 100 of the shingles of one that it is linked with, so their rarest
-        common shingle comes no later than that in either. In the smaller text it comes earlier still, and such a
-        shingle ``leads``. Shingles that no other text has are the rarest of all, and need no bucket.
+        Shingles are counted block by block before they are shuffled, so what a crowd has in common travels once per
+        block rather than once per text. Each block then gets back the totals of those that are not unique.
         """
         marked = stored(attach(seats, crowded, "bucket", "n_blocks", "left"), "marked-seats")
-        crowd = marked.where("n_blocks IS NOT NULL").select("node", "component", "block", "party").distinct()
-        texts = candidates.select("node", "n_shingles", "text").join(crowd, "node", "left_semi")
-        hashed = stored(map_batches(texts, self._hash, "node BIGINT, n BIGINT, hashes ARRAY<BIGINT>"), "shingles")
-        listed = hashed.selectExpr("node", "explode(hashes) AS bucket")
-        shared = stored(listed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "shared-shingles")
-        by_rarity = F.expr("sort_array(collect_list(struct(size, bucket))).bucket AS buckets")
-        ranked = attach(listed, shared, "bucket", "size").groupBy("node").agg(by_rarity)
-
-        def prefix(whole: int) -> str:
-            return f"int(n * {100 - self.percent} DIV {whole} + 1 - (n_hashes - size(buckets)))"
-
-        rarest = ranked.join(hashed.selectExpr("node", "n", "size(hashes) AS n_hashes"), "node").selectExpr(
-            "node",
-            f"{prefix(100 + self.percent)} AS n_leading",
-            f"posexplode(slice(buckets, 1, greatest({prefix(100)}, 0))) AS (place, bucket)",
-        )
-        moved = rarest.selectExpr("node", "bucket", "place < n_leading AS leads").join(crowd, "node")
+        crowd = marked.where("n_blocks IS NOT NULL").select(*_PLACE).distinct()
+        texts = candidates.select("node", "n_shingles", "text").join(crowd, "node")
+        place = ", ".join(f"{name} BIGINT" for name in _PLACE)
+        hashed = stored(map_batches(texts, self._hash, f"{place}, n_shingles BIGINT, hashes ARRAY<BIGINT>"), "shingles")
+        tallies = stored(map_groups(hashed, ["block"], _tally, "block BIGINT, bucket BIGINT, n BIGINT"), "tallies")
+        shared = stored(tallies.groupBy("bucket").agg(F.sum("n").alias("size")).where("size > 1"), "shared-shingles")
+        informed = hashed.unionByName(attach(tallies.drop("n"), shared, "bucket", "size"), allowMissingColumns=True)
+        moved = map_groups(informed, ["block"], self._rarest, f"{place}, bucket BIGINT, leads BOOLEAN")
         return stored(marked.where("n_blocks IS NULL").drop("n_blocks").unionByName(moved), "bucket-seats")
 
     def _hash(self, batches: Batches) -> Iterator[dict]:
@@ -183,7 +175,25 @@ class NearDuplicates:
             shingles = Shingles.of(batch["text"], self.shingle_words)
             hashes = shingles.hashes().view(np.int64)
             distinct = [np.unique(hashes[start:stop]) for start, stop in pairwise(shingles.offsets)]
-            yield {"node": batch["node"], "n": batch["n_shingles"], "hashes": distinct}
+            yield {name: batch[name] for name in (*_PLACE, "n_shingles")} | {"hashes": distinct}
+
+    def _rarest(self, block: pa.Table) -> dict:
+        """A seat for each text of a block and each of its rarest shingles, given the ``size`` of all shared ones.
+
+        A text lacks at most ``100 - percent`` in 100 of the shingles of one that it is linked with, so their rarest
+        common shingle comes no later than that in either. In the smaller text it comes earlier still, and such a
+        shingle ``leads``. Shingles that no other text has are the rarest of all, and need no seat.
+        """
+        texts = block.filter(block["node"].is_valid())
+        by_rarity = block.filter(block["node"].is_null()).sort_by([("size", "ascending"), ("bucket", "ascending")])
+        hashes, shared = texts["hashes"].combine_chunks(), by_rarity["bucket"].combine_chunks()
+        text, rank = hashes.value_parent_indices().to_numpy(), pc.index_in(hashes.flatten(), shared).fill_null(-1)
+        rank = rank.to_numpy()[np.lexsort([rank, text])]
+        place = np.arange(len(text)) - np.searchsorted(text, text)
+        spare = (100 - self.percent) * texts["n_shingles"].to_numpy()[text]
+        seated = np.flatnonzero((rank >= 0) & (100 * place <= spare))
+        seats = {"bucket": shared.take(rank[seated]), "leads": ((100 + self.percent) * place <= spare)[seated]}
+        return {name: texts[name].take(text[seated]) for name in _PLACE} | seats
 
     def _links(self, seats: DataFrame, candidates: DataFrame) -> DataFrame:
         """Screen tiles on sketches alone, then fetch the texts that still have a partner and verify them."""
@@ -257,6 +267,12 @@ def _keepers(nodes: DataFrame, forest: DataFrame) -> DataFrame:
     return stored(attach(texts.select("digest", "n_copies", "parent"), components, "parent", "n_texts"), "keepers")
 
 
+def _tally(block: pa.Table) -> dict:
+    """In how many texts ``n`` of a block each shingle occurs."""
+    shingle, n_texts = np.unique(pc.list_flatten(block["hashes"]), return_counts=True)
+    return {"block": pa.repeat(block["block"][0], len(shingle)), "bucket": shingle, "n": n_texts}
+
+
 def _bucket_blocks(seats: DataFrame) -> DataFrame:
     """The blocks of each bucket: whether a text ``leads`` there, and their ``sole_component`` if they have but one."""
     sole = F.expr("if(min(component) = max(component), min(component), NULL) AS sole_component")
