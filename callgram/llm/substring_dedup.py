@@ -15,7 +15,6 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from callgram.functions.expressions import let
 from callgram.llm import buffers
 from callgram.llm.columns import DOCUMENT_KEY, blocks, document_key, text_or_empty
 from callgram.llm.joins import attach
-from callgram.llm.suffix_sort import minimizer_runs, sort_suffixes
+from callgram.llm.suffix_sort import WORD_HASH, hash_words, minimizer_runs, sort_suffixes
 from callgram.llm.tables import stored
 
 MIN_BYTES = 400
@@ -32,8 +31,7 @@ MIN_WORDS = 51
 SORT_BYTES = 1 << 19
 
 _SCAN_BYTES = 1 << 15
-_CODE_BYTES = 1 << 22
-_WORD = np.dtype("<u4")
+_CODE_BYTES = 1 << 18
 _RUNS = f"{DOCUMENT_KEY}, origin BIGINT, start INT, n_windows INT, bucket BIGINT, recurs BOOLEAN"
 _FINDINGS = f"{DOCUMENT_KEY}, origin BIGINT, n_bytes BIGINT, repeated BOOLEAN, data BINARY"
 
@@ -56,7 +54,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, sort_bytes: i
     """
     texts = docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
     coded = map_batches(texts, _code_words, f"{DOCUMENT_KEY}, whole BINARY")
-    size = _WORD.itemsize
+    size = WORD_HASH.itemsize
     in_words = f"named_struct('start', (span.start + {size - 1}) DIV {size}, 'end', span.end DIV {size})"
     found = _repeated(coded, min_words * size, sort_bytes)
     return found.selectExpr("doc", f"transform(spans, span -> {in_words}) AS spans")
@@ -87,10 +85,8 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 def _code_words(batches: Batches) -> Iterator[dict]:
     for batch in buffers.in_portions(batches, "text", _CODE_BYTES):
-        words = buffers.split_words(batch["text"])
-        hashes = np.fromiter(map(xxhash.xxh32_intdigest, words.vocabulary.to_pylist()), _WORD)
-        coded = buffers.cut(hashes[words.codes].view(np.uint8), _WORD.itemsize * words.offsets)
-        yield {"doc": batch["doc"], "whole": coded}
+        hashes, offsets = hash_words(*buffers.flat(batch["text"]))
+        yield {"doc": batch["doc"], "whole": buffers.cut(hashes.view(np.uint8), WORD_HASH.itemsize * offsets)}
 
 
 def _repeated(texts: DataFrame, min_bytes: int, sort_bytes: int) -> DataFrame:

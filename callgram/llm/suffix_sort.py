@@ -6,8 +6,13 @@ import numpy as np
 
 from callgram.llm.buffers import ranges
 
+WORD_HASH = np.dtype("<u4")
+
 _DIGIT_BYTES = 8
 
+# An odd 64-bit multiplier: 2**64 divided by the golden ratio.
+_WORD_BASE = 0x9E3779B97F4A7C15
+
 
 class Runs(NamedTuple):
     """Stretches of consecutive windows that share a minimizer, which is their ``bucket``."""
@@ -19,6 +24,22 @@ class Runs(NamedTuple):
     recurs: np.ndarray
 
 
+def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every word of some texts, and where each text's words start. Words end at ASCII white space.
+
+    All bytes are weighted by rising powers in one go, and a word's sum is then divided by the power at its start.
+    """
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    follows_word = np.concatenate([[False], in_word])
+    follows_word[offsets] = False
+    starts = np.flatnonzero(in_word & ~follows_word[:-1])
+    powers = np.cumprod(np.full(len(data), _WORD_BASE, np.uint64))
+    sums = np.add.reduceat(powers * ((data.astype(np.uint16) + 1) * in_word), starts)
+    hashes = sums * powers[::-1][starts] * np.uint64(pow(_WORD_BASE, -len(data), 2**64))
+    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(_WORD_BASE) >> np.uint64(32)
+    return hashes.astype(WORD_HASH), np.searchsorted(starts, offsets)
+
+
 def minimizer_runs(data: np.ndarray, offsets: np.ndarray, window: int, anchor: int, seed: int) -> Runs:
     """Give every window of some texts a bucket that depends on its bytes alone.
 

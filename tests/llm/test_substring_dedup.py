@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from callgram.llm import queries
+from callgram.llm.buffers import offsets_of
 from callgram.llm.substring_dedup import remove_repeats, repeated_passages
-from callgram.llm.suffix_sort import sort_suffixes
+from callgram.llm.suffix_sort import hash_words, sort_suffixes
 from tests import plain
 from tests.comparison import assert_same_rows
 from tests.llm.texts import documents, odd_documents, prose
@@ -51,6 +52,17 @@ def test_suffixes_are_ordered_through_the_depth_and_no_further(values, depth):
     assert (order.tolist(), tied.tolist()) == (expected, [a == b for a, b in zip([None, *windows], windows)])
 
 
+@settings(max_examples=200)
+@given(st.lists(st.lists(st.text("ab\0é \t\r\x0b\x1c", max_size=30).map(str.encode), max_size=5), max_size=3))
+def test_word_hashes_are_equal_exactly_for_equal_words_in_any_batch(batches):
+    pairs = set()
+    for texts in batches:
+        hashes, offsets = hash_words(np.frombuffer(b"".join(texts), np.uint8), offsets_of(list(map(len, texts))))
+        assert np.diff(offsets).tolist() == [len(text.split()) for text in texts]
+        pairs.update(zip((word for text in texts for word in text.split()), hashes.tolist()))
+    assert len(pairs) == len(dict(pairs)) == len({value for _, value in pairs})
+
+
 def test_the_query_equals_brute_force(spark, tiny_dir):
     rows = plain.read(tiny_dir, "documents")
     n_covered = (int(covered.sum()) for covered in passage_words(rows, 51))
