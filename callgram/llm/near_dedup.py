@@ -168,7 +168,9 @@ class NearDuplicates:
         shared = stored(tallies.groupBy("bucket").agg(F.sum("n").alias("size")).where("size > 1"), "shared-shingles")
         informed = hashed.unionByName(attach(tallies.drop("n"), shared, "bucket", "size"), allowMissingColumns=True)
         moved = map_groups(informed, ["block"], self._rarest, f"{place}, bucket BIGINT, leads BOOLEAN")
-        return stored(marked.where("n_blocks IS NULL").drop("n_blocks").unionByName(moved), "bucket-seats")
+        # The new buckets hold every link between two moved texts, so in their other buckets they lead no more.
+        staying = marked.withColumn("leads", F.expr("count(n_blocks) OVER (PARTITION BY node) = 0"))
+        return stored(staying.where("n_blocks IS NULL").drop("n_blocks").unionByName(moved), "bucket-seats")
 
     def _hash(self, batches: Batches) -> Iterator[dict]:
         for batch in buffers.in_portions(batches, "text", _SKETCH_BYTES):

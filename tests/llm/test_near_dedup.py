@@ -106,10 +106,10 @@ def templated(page, n_own_words):
 
 
 @pytest.mark.parametrize("n_own_words", [60, 12])
-def test_pages_that_only_share_a_template_need_less_than_a_seat_each(spark, later_seats, n_own_words):
+def test_pages_that_only_share_a_template_are_hardly_ever_paired(spark, later_seats, n_own_words):
     docs = documents(spark, [templated(page, n_own_words) for page in range(1_000)])
     assert NearDuplicates(3, 85, block_bytes=100_000).groups(docs).where("kept").count() == 1_000
-    assert later_seats[0] < 1_000
+    assert later_seats[0] < 100
 
 
 def test_links_among_pages_with_a_template_survive_the_prefix_filter(spark, later_seats):
