@@ -61,7 +61,7 @@ class Topics:
         )
         product = " + ".join(f"way[{i}] * sketch[{i}]" for i in range(N_BUCKETS))
         directions = constant(self.directions.tolist(), "ARRAY<ARRAY<DOUBLE>>")
-        return argmax(F.call_function("zip_with", directions, offsets, F.expr(f"(way, mean) -> {product} - mean")))
+        return let(F.call_function("zip_with", directions, offsets, F.expr(f"(way, mean) -> {product} - mean")), argmax)
 
 
 def fit_topics(sketches: DataFrame, n_topics: int = 8, n_rounds: int = 3, seed: int = SEED) -> Topics:
