@@ -21,9 +21,9 @@ from callgram.llm import buffers
 from callgram.llm.columns import text_or_empty
 from callgram.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, BacktrackingEncoder, PieceModel
 
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 1 << 19
 _DECODE_ROWS = 1_024
-_CACHE_BYTES = 128 << 20
+_CACHE_BYTES = 64 << 20
 _CACHE_ENTRY_OVERHEAD = 140
 
 # A byte that UTF-8 never uses. While decoding it stands for a control piece, which ends a run of byte pieces.
