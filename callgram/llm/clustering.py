@@ -3,24 +3,30 @@
 A squared distance is ``x·x - 2 x·c + c·c``. Every vector is stored with its dot product with each centroid. When a
 centroid moves, only the components that changed are multiplied, so rounds get cheaper as the centroids settle. All
 numbers are integers, and the updated products never drift from the true ones. No vector is ever shuffled.
+
+A clustering is saved with its products, so a later session can add vectors and run further rounds without computing
+any of them again.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgram.execution import Batches, map_batches
+from callgram.execution import Batches, local_table, map_batches
 from callgram.functions.expressions import constant
 from callgram.functions.scores import all_finite
 from callgram.llm import vectors
 from callgram.llm.tables import stored
 from callgram.models.counts import from_lists, to_lists
+from callgram.sources.outputs import Existing, publish, require_version, write_tables
 
 _STATE = "vec_id BIGINT, point ARRAY<BIGINT>, square BIGINT, dots ARRAY<BIGINT>, cluster INT, distance BIGINT"
+_SUMMARY = "width INT, components ARRAY<BIGINT>, n_changed ARRAY<BIGINT>"
 
 
 @dataclass(frozen=True)
@@ -31,6 +37,20 @@ class Clustering:
     state: DataFrame
     n_changed: tuple[int, ...]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The newest complete clustering that was saved at a path."""
+        folder = require_version(spark, path, "clustering")
+        width, components, n_changed = spark.read.parquet(f"{folder}/summary").first()
+        centroids = np.array(components, np.int64).reshape(-1, width)
+        return cls(centroids, spark.read.parquet(f"{folder}/state"), tuple(n_changed))
+
+    def save(self, path: str) -> None:
+        """Write a new version of the centroids and the state. A stopped write leaves the previous one in force."""
+        spark, width = self.state.sparkSession, self.centroids.shape[1]
+        summary = local_table(spark, [(width, self.centroids.ravel().tolist(), self.n_changed)], _SUMMARY)
+        publish(spark, path, partial(write_tables, state=self.state, summary=summary), Existing.OVERWRITE)
+
     def assignments(self) -> DataFrame:
         """Per vector: ``vec_id``, ``cluster``, the squared ``distance``, and its sums over the cluster and over all."""
         totals = dict(self.state.groupBy("cluster").agg(F.sum("distance")).collect())
@@ -63,14 +83,28 @@ class KMeans:
         ignored. Fewer vectors than clusters give fewer clusters, and none an empty result. Distances that would not
         fit 64 bits are an error.
         """
-        is_usable = (F.size("embedding") == self.width) & all_finite("embedding")
-        state = embeddings.where(is_usable).select(
-            F.col("vec_id").cast("long"), vectors.quantized("embedding", self.scale).alias("point")
-        )
+        points = self._points(embeddings)
         lot = F.sha2(F.concat(F.lit(f"{self.seed}:"), F.col("vec_id").cast("string")), 256)
-        seeds = state.withColumn("lot", lot).orderBy(F.asc_nulls_last("lot"), "point").take(self.n_clusters)
+        seeds = points.withColumn("lot", lot).orderBy(F.asc_nulls_last("lot"), "point").take(self.n_clusters)
         centroids = np.array([seed.point for seed in seeds], np.int64).reshape(-1, self.width)
-        state, n_changed = _updated(state, centroids, centroids), []
+        return self.refine(Clustering(centroids, _updated(points, centroids, centroids), ()))
+
+    def extend(self, clustering: Clustering, embeddings: DataFrame) -> Clustering:
+        """Assign further vectors, cleaned as in ``fit``, to centroids that were found at the same ``scale``.
+
+        Only their own products are computed, and no centroid moves. A clustering without centroids gets its seeds from
+        them. Ids are not compared, so a vector that is given again counts twice.
+        """
+        if not len(clustering.centroids):
+            return replace(self, n_rounds=0).fit(embeddings)
+        if clustering.centroids.shape[1] != self.width:
+            raise ValueError(f"The centroids have {clustering.centroids.shape[1]} components, not {self.width}.")
+        added = _updated(self._points(embeddings), clustering.centroids, clustering.centroids)
+        return replace(clustering, state=clustering.state.union(added))
+
+    def refine(self, clustering: Clustering) -> Clustering:
+        """Run ``n_rounds`` further rounds from the stored products, or fewer if the centroids settle."""
+        centroids, state, n_changed = clustering.centroids, clustering.state, list(clustering.n_changed)
         for _ in range(self.n_rounds):
             change = self._means(state, centroids) - centroids
             n_changed.append(int(np.count_nonzero(change)))
@@ -80,6 +114,10 @@ class KMeans:
             state = _updated(state, centroids, change)
         return Clustering(centroids, state, tuple(n_changed))
 
+    def _points(self, embeddings: DataFrame) -> DataFrame:
+        usable = embeddings.where((F.size("embedding") == self.width) & all_finite("embedding"))
+        return usable.select(F.col("vec_id").cast("long"), vectors.quantized("embedding", self.scale).alias("point"))
+
     def _means(self, state: DataFrame, centroids: np.ndarray) -> np.ndarray:
         cells = state.selectExpr("cluster", "posexplode(point) AS (component, value)")
         sums = cells.groupBy("cluster", "component").agg(F.sum("value"), F.count("*")).toArrow()

@@ -3,6 +3,9 @@
 Every row is filed in the partition that a router finds most probable. A query visits its several most probable
 partitions, whose rows are reranked exactly. How many is not guessed: a sample of the queries is searched by brute
 force over all rows, and the least number that reaches the wanted recall is taken.
+
+An index can be saved, loaded and given new rows without being learnt again. Since each search audits itself, rows that
+the router has never seen cost probes rather than recall.
 """
 
 import math
@@ -13,10 +16,11 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgram.execution import Batches, local_table, map_batches, map_groups, spread
+from callgram.errors import DataQualityError
+from callgram.execution import Batches, collect_bounded, local_table, map_batches, map_groups, spread
 from callgram.functions.draws import SEED, reach, shuffled
 from callgram.functions.expressions import constant
 from callgram.functions.scores import all_finite
@@ -25,6 +29,7 @@ from callgram.llm.routing import Router, balanced_parts
 from callgram.llm.tables import stored
 from callgram.models.counts import from_lists, to_lists
 from callgram.operators.ranking import top_per_group
+from callgram.sources.outputs import Existing, publish, require_version, write_tables
 
 MAX_FIT_ROWS = 8_192
 AUDITED_QUERIES = 256
@@ -36,6 +41,7 @@ MAX_WEIGHTS = 1 << 22
 
 _FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE, shard INT"
 _RESULT = "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE, n_probes INT, audited_recall DOUBLE"
+_PARTITIONS = "shard INT, n_rows BIGINT, bias DOUBLE, weights ARRAY<DOUBLE>"
 _STEP_SCORES = 1 << 20
 
 
@@ -89,13 +95,45 @@ class PartitionIndex:
         return cls._filed(rows, index._refined(n_below, max_fit_rows, seed)) if n_below else index
 
     @classmethod
-    def _filed(cls, rows: DataFrame, router: Router) -> Self:
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The newest complete index that was saved at a path. Only its router is fetched."""
+        folder = require_version(spark, path, "neighbour index")
+        rows, partitions = (spark.read.parquet(f"{folder}/{name}") for name in ("rows", "partitions"))
+        known = collect_bounded(partitions, vectors.MAX_SHARDS, "partitions").sort_by("shard")
+        router = Router(from_lists(known["weights"]).T.copy(), known["bias"].to_numpy()) if len(known) else None
+        return cls(router, rows, known["n_rows"].to_numpy())
+
+    def save(self, path: str) -> None:
+        """Write a new version of the index. The previous one stays readable until this one is complete."""
+        spark, described = self.rows.sparkSession, []
+        if self.router:
+            described = list(zip(range(len(self.sizes)), self.sizes, self.router.bias, self.router.weights.T.tolist()))
+        tables = {"rows": self.rows, "partitions": local_table(spark, described, _PARTITIONS)}
+        publish(spark, path, partial(write_tables, **tables), Existing.OVERWRITE)
+
+    def updated(self, embeddings: DataFrame) -> Self:
+        """The index with these rows filed by its router, in the place of any with the same ids.
+
+        A row that cannot take part, such as one with a null vector, withdraws its id. Only the given rows are routed.
+        An empty index is learnt from them, and a vector that is longer than the router's is an error.
+        """
+        if self.router is None:
+            return self.build(embeddings)
+        added = stored(usable(embeddings), "vectors")
+        if not added.where(F.size("embedding") > self.router.width).isEmpty():
+            raise DataQualityError(f"The index holds vectors of at most {self.router.width} components.")
+        staying = self.rows.join(embeddings.select("vec_id").distinct(), "vec_id", "left_anti")
+        return self._filed(added, self.router, staying)
+
+    @classmethod
+    def _filed(cls, rows: DataFrame, router: Router, staying: DataFrame | None = None) -> Self:
         def file(batches: Batches) -> Iterator[dict]:
             for batch in _in_steps(batches, router):
                 shard = router.home(vectors.matrix(batch["embedding"], router.width))
                 yield {"vec_id": batch["vec_id"], "embedding": batch["embedding"], "shard": shard}
 
-        filed = stored(map_batches(rows, file, f"{_columns(rows)}, shard INT"), "partition-index")
+        filed = map_batches(rows, file, f"{_columns(rows)}, shard INT")
+        filed = stored(filed if staying is None else staying.unionByName(filed), "partition-index")
         shard, size = (column.to_numpy() for column in filed.groupBy("shard").count().toArrow().columns)
         return cls(router, filed, np.bincount(shard, size, len(router.bias)).astype(int))
 
