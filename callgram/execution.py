@@ -36,6 +36,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, as a Parquet table in the shared folder, for loops that join their own results.
+
+    A checkpoint inherits its plan's size estimate, and a join multiplies two of them. After a few rounds the optimizer
+    would compute with numbers of millions of digits. A table has its true size.
+    """
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     """Fetch a small table whole. More than ``limit`` rows are an error, never a truncation."""
     table = rows.limit(limit + 1).toArrow()

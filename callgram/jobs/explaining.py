@@ -26,11 +26,12 @@ from callgram.explain.failures import attempt_each
 from callgram.explain.perturbed_anchors import PERTURBED_ANCHOR_COLUMNS, mine_perturbed_anchors
 from callgram.explain.picks import Selection
 from callgram.explain.rules import THRESHOLDS, Formatter, anchor_report, rule_text
+from callgram.explain.scorer_anchors import mine_scorer_anchors
 from callgram.functions.fingerprints import expression_fingerprint, fingerprint, rows_fingerprint
 from callgram.jobs.stores import SearchStore, log_failures, with_inputs
 from callgram.models.classifier import Classifier
 from callgram.models.counts import CountMatrix
-from callgram.models.scorers import Model, as_scorer, is_black_box
+from callgram.models.scorers import Model, TableScorer, as_scorer, is_black_box
 from callgram.models.scoring import Predictions, score_counts
 from callgram.operators.splits import stratified_sample
 from callgram.operators.vocabulary import counted
@@ -201,6 +202,8 @@ def explain_anchors(
     name, columns, mine = ("anchors", ANCHOR_COLUMNS, mine_anchors)
     if perturbed:
         name, columns, mine = ("perturbed_anchors", PERTURBED_ANCHOR_COLUMNS, mine_perturbed_anchors)
+        if isinstance(predictions.models[0], TableScorer):
+            mine = mine_scorer_anchors
     table = KeyedTable(
         predictions.samples.sparkSession,
         f"{work_dir}/{name}",

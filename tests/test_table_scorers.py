@@ -2,7 +2,6 @@
 
 from collections import Counter
 from dataclasses import replace
-from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
@@ -14,11 +13,15 @@ from pyspark.sql import functions as F
 from callgram.errors import DataQualityError
 from callgram.execution import local_table
 from callgram.explain.coalitions import Coalitions
+from callgram.explain.counterfactuals import Margin
 from callgram.explain.failures import attempt_each
+from callgram.explain.guides import Guides
 from callgram.explain.picks import Selection
 from callgram.jobs import explaining, runs, scorers
 from callgram.ml.learners import examples
 from callgram.models.bundle import SAMPLE_COLUMNS
+from callgram.models.counts import variants
+from callgram.models.network import softmax
 from callgram.models.scorers import TableScorer
 from callgram.operators.vocabulary import Vocabulary
 from callgram.plans import explanations
@@ -224,8 +227,84 @@ def test_lost_rows_fail_and_the_search_for_culprits_is_bounded(spark):
     assert_same_rows(hopeless.failures.groupBy("message").count(), [("RuntimeError: out of order", 500)])
 
 
-def test_methods_that_score_inside_tasks_refuse_a_table_scorer(samples, work_dir):
-    explain = partial(runs.explain, scorers.predict(samples, JOINED, work_dir), work_dir)
-    for method, how in (("perturbed-anchors", runs.Explaining()), ("counterfactuals", runs.Explaining(rerun=True))):
-        with pytest.raises(ValueError, match="dense rows"):
-            explain(method, how)
+def leads(scores, label, margin):
+    scores = scores if margin.raw else softmax(scores)
+    return np.delete(scores, label, axis=1).max(axis=1) - scores[:, label]
+
+
+def assert_needs_all_changes(score, counts, features, new_counts, margin, cf_lead):
+    label, changed = score(counts).argmax(), counts.copy()
+    changed[features] = new_counts
+    assert margin.lead < cf_lead == pytest.approx(leads(score(changed[None]), label, margin)[0])
+    assert (leads(score(variants(changed, features, counts[features])), label, margin) <= margin.lead).all()
+
+
+@pytest.mark.parametrize(("margin", "k"), [(Margin(0.3), 1), (Margin(2.5, raw=True), 30)], ids=["nearest", "spares"])
+def test_a_margin_is_reached_whenever_a_training_row_reaches_it(samples, work_dir, margin, k):
+    predictions = scorers.predict(samples, JOINED, work_dir)
+    rows = scorers.explain_by_prototypes(predictions, work_dir, k=k, margin=margin).collect()
+    assert len(rows) == 12 and any(row.status == "found" and (row.distance is None) == (k > 1) for row in rows)
+    for row in rows:
+        label = CLASSES.index(row["class"])
+        convincing = (leads(logits(COUNTS), label, margin) > margin.lead) & (np.arange(48) % 4 > 0)
+        assert row.status == ("found" if convincing.any() else "not_found")
+        if convincing.any():
+            features, _, _, new_counts = map(list, zip(*row.changes))
+            assert convincing[row.prototype_id] and new_counts == COUNTS[row.prototype_id, features].tolist()
+            assert_needs_all_changes(logits, COUNTS[row.sample_id], features, new_counts, margin, row.cf_lead)
+
+
+def test_a_rerun_judges_stored_changes_by_the_present_margin_without_a_search(spark, samples, work_dir, monkeypatch):
+    predictions, how = scorers.predict(samples, JOINED, work_dir), runs.Explaining(Selection(per_class=None))
+    first = {row.sample_id: row for row in runs.explain(predictions, work_dir, "counterfactuals", how).collect()}
+    margin = Margin(float(np.mean([row.cf_lead for row in first.values()])), raw=True)
+    monkeypatch.setattr(Guides, "build", None)
+    again = runs.explain(predictions, work_dir, "counterfactuals", how._replace(margin=margin, rerun=True)).collect()
+
+    too_close = {sample_id for sample_id, row in first.items() if row.cf_lead <= margin.lead}
+    assert len(again) == 12 > len(too_close) > 0
+    assert {row.sample_id for row in again if row.status == "failed" and "not convincing" in row.message} == too_close
+    assert {row.sample_id for row in spark.read.parquet(f"{work_dir}/counterfactual_errors").collect()} == too_close
+    for row in (row for row in again if row.sample_id not in too_close):
+        assert all(row[name] == first[row.sample_id][name] for name in ("status", "changes", "prototype_id", "report"))
+
+
+def test_every_prediction_of_naive_bayes_is_overturned_by_the_margin(spark, odd_dir):
+    rows, bayes = explanations.explain_scorer_margins(spark, odd_dir).collect(), plain_bayes(odd_dir)
+    assert sorted(row.sample_id for row in rows) == bayes.held_out_ids
+    for row in rows:
+        counts = bayes.row(row.sample_id)
+        assert_needs_all_changes(bayes.score, counts, row.features, row.new_counts, Margin(0.5), row.cf_lead)
+
+
+def perturbed_share(score, training, terms, predicates, label, n_draws=20_000):
+    """A rule's precision on far more perturbed rows than the library draws, and its exact coverage."""
+    random, meets = np.random.default_rng(0), np.ones(training.shape, bool)
+    for term, op, cut in (predicate.rsplit(" ", 2) for predicate in predicates):
+        meets[:, terms.index(term)] &= (training[:, terms.index(term)] > float(cut)) == (op == ">")
+    starts = random.integers(len(training), size=n_draws)
+    rows = training[starts]
+    for feature in np.flatnonzero(~meets.all(axis=0)):
+        broken = ~meets[starts, feature]
+        rows[broken, feature] = random.choice(training[meets[:, feature], feature], broken.sum())
+    return np.mean(score(rows).argmax(axis=1) == label), meets.all(axis=1).mean()
+
+
+def test_perturbed_rules_of_a_table_scorer_hold_on_fresh_draws(samples, work_dir):
+    predictions, how = scorers.predict(samples, JOINED, work_dir), runs.Explaining(Selection(per_class=2))
+    rows = runs.explain(predictions, work_dir, "perturbed-anchors", how).collect()
+    strict = {row.sample_id: row.predicates for row in rows if row.mode == "strict"}
+    assert len(rows) == 2 * len(strict) and any(row.status == "reached" for row in rows)
+    for row in rows:
+        training, label = COUNTS[np.arange(48) % 4 > 0], CLASSES.index(row["class"])
+        share, coverage = perturbed_share(logits, training, VOCABULARY.terms, row.predicates, label)
+        assert row.precision_lower <= share == pytest.approx(row.precision, abs=0.06) and row.coverage == coverage
+        assert (row.status == "missed") == (row.precision_lower < {"strict": 0.9, "general": 0.8}[row.mode])
+        assert row.predicates == strict[row.sample_id][: len(row.predicates)]
+        assert perturbed_share(logits, COUNTS[[row.sample_id]], VOCABULARY.terms, row.predicates, label) == (1, 1)
+
+
+def test_perturbed_rules_fail_without_training_rows(samples, work_dir):
+    predictions = scorers.predict(samples.where("sample_id = 0"), JOINED, work_dir)
+    rules = runs.explain(predictions, work_dir, "perturbed-anchors").select("status", "message", "predicates")
+    assert list(map(tuple, rules.collect())) == 2 * [("failed", "There are no training rows to perturb.", [])]
