@@ -1,6 +1,6 @@
 """A fitted classifier of any of the three kinds, and its form as a table row."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass, field, replace
 from typing import Self
 
@@ -84,11 +84,19 @@ class Classifier:
             return [self]
         return [replace(self, estimator=TreeGroups((group,))) for group in self.estimator.groups]
 
+    def in_turn(self) -> Iterator[Self]:
+        """The ``parts``, of which each leaves memory before the next is loaded. A single part stays."""
+        parts = self.parts()
+        for part in parts:
+            yield part
+            if len(parts) > 1:
+                part.estimator.release()
+
     def outputs(self, rows: np.ndarray | CountMatrix) -> np.ndarray:
-        """One output per class for each dense or sparse row of counts."""
+        """One output per class for each dense or sparse row of counts. Sparse rows meet the parts in turn."""
         if isinstance(rows, np.ndarray):
             return self.estimator.outputs(rows)
-        return rows.apply(self.estimator.outputs, len(self.classes))
+        return sum(rows.apply(part.estimator.outputs, len(self.classes)) for part in self.in_turn())
 
     def to_probabilities(self, outputs: np.ndarray) -> np.ndarray:
         """The class probabilities that belong to ``outputs``."""

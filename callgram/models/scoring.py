@@ -13,7 +13,7 @@ from callgram.execution import arrow_function, materialize, together
 from callgram.functions.expressions import fields_once
 from callgram.functions.fingerprints import rows_fingerprint
 from callgram.models.classifier import Classifier
-from callgram.models.counts import CountMatrix, from_lists, to_lists
+from callgram.models.counts import CountMatrix, to_lists
 from callgram.operators.vocabulary import with_counts
 
 
@@ -24,33 +24,25 @@ def _prediction(model: Classifier, features: str, counts: str) -> Column:
     return arrow_function(predict, "STRING")(features, counts)
 
 
-def _scores(part: Classifier, earlier: Column) -> Column:
-    """The scores that follow from adding a part's outputs to the ``earlier`` ones."""
-
-    def score(features: pa.Array, counts: pa.Array, so_far: pa.Array) -> pa.Array:
-        outputs = part.outputs(CountMatrix.from_arrow(features, counts, part.width))
-        outputs += from_lists(so_far, len(part.classes))
-        probabilities = part.to_probabilities(outputs)
-        predicted = pa.array(part.classes).take(probabilities.argmax(axis=1))
+def _scores(model: Classifier) -> Column:
+    def score(features: pa.Array, counts: pa.Array) -> pa.Array:
+        outputs = model.outputs(CountMatrix.from_arrow(features, counts, model.width))
+        probabilities = model.to_probabilities(outputs)
+        predicted = pa.array(model.classes).take(probabilities.argmax(axis=1))
         return pa.StructArray.from_arrays(
             [to_lists(outputs), to_lists(probabilities), predicted], ["outputs", "probabilities", "predicted"]
         )
 
     scorer = arrow_function(score, "outputs ARRAY<DOUBLE>, probabilities ARRAY<DOUBLE>, predicted STRING")
-    return scorer("features", "counts", earlier)
+    return scorer("features", "counts")
 
 
 def score_counts(rows: DataFrame, model: Classifier) -> DataFrame:
     """Add the model's raw ``outputs``, its ``probabilities`` and the ``predicted`` class to feature counts.
 
-    The groups of a tree model take turns on a table, so a task holds one at a time. A stream meets them all at once.
+    The groups of a tree model take turns on each batch, so a task holds one at a time and the rows are read once.
     """
-    *leading, last = [model] if rows.isStreaming else model.parts()
-    running, earlier = rows, F.lit([0.0] * len(model.classes))
-    for part in leading:
-        running = materialize(running.withColumn("_so_far", _scores(part, earlier)["outputs"]))
-        earlier = F.col("_so_far")
-    return running.select("*", fields_once(_scores(last, earlier))).drop("_so_far")
+    return rows.select("*", fields_once(_scores(model)))
 
 
 def score_sequences(samples: DataFrame, model: Classifier) -> DataFrame:

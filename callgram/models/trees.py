@@ -138,6 +138,11 @@ class TreeGroups:
         tables = (nodes.where(F.col("tree").between(int(own[0]), int(own[-1]))).toArrow() for own in groups)
         return cls.of(nodes.sparkSession, tables, len(trees) if averaged else 1)
 
+    def release(self) -> None:
+        """Drop this process's copies of the groups. A broadcast reads its local file again when it is next used."""
+        for group in self.groups:
+            vars(group).pop("_value", None)
+
     def outputs(self, values: np.ndarray) -> np.ndarray:
         """Like ``TreeEnsemble.outputs``."""
         return sum(group.value.outputs(values) for group in self.groups)
