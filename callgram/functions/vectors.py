@@ -10,7 +10,8 @@ def to_vector(width: int, features: str = "features", counts: str = "counts") ->
     """Sparse counts as a ``SparseVector``. Parsing JSON is the only way that SQL has to build one."""
     indices, values = (F.col(name).cast("string") for name in (features, counts))
     opening = F.lit(f'[{{"type":0,"size":{width},"indices":')
-    document = F.concat(opening, indices, F.lit(',"values":'), values, F.lit("}]"))
+    # Inside ``concat``, the optimizer would print each part of a concatenated list in brackets of its own.
+    document = F.concat_ws("", opening, indices, F.lit(',"values":'), values, F.lit("}]"))
     return F.get(F.from_json(document, ArrayType(VectorUDT())), 0)
 
 
