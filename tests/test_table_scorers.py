@@ -17,6 +17,7 @@ from callgram.explain.counterfactuals import Margin
 from callgram.explain.failures import attempt_each
 from callgram.explain.guides import Guides
 from callgram.explain.picks import Selection
+from callgram.functions.vectors import to_vector
 from callgram.jobs import explaining, runs, scorers
 from callgram.ml.learners import examples
 from callgram.models.bundle import SAMPLE_COLUMNS
@@ -116,6 +117,11 @@ def test_a_spark_ml_forest_is_explained_without_python_workers(spark, samples, w
         assert spark.read.parquet(f"{work_dir}/{store}").where("report LIKE '%explanation for instance%'").count() > 0
 
 
+def test_counts_that_are_put_together_from_several_lists_make_a_vector(spark):
+    lists = ("concat(array(id), array(id + 2)) AS features", "concat(array(id + 5), array(id + 7)) AS counts")
+    assert spark.range(1).selectExpr(*lists).select(to_vector(4)).first()[0] == Vectors.sparse(4, [0, 2], [5, 7])
+
+
 def plain_bayes(data_dir):
     """The labelled rows, scored by multinomial naive Bayes, with the attributes of ``plain.Scored``."""
     rows = [row for row in plain.read(data_dir, "corpus") if None not in (row["api"], row["class"])]
@@ -304,6 +310,15 @@ def test_perturbed_rules_of_a_table_scorer_hold_on_fresh_draws(samples, work_dir
         assert perturbed_share(logits, COUNTS[[row.sample_id]], VOCABULARY.terms, row.predicates, label) == (1, 1)
 
 
+def test_the_rules_of_naive_bayes_hold_on_fresh_draws(spark, tiny_dir):
+    rows, bayes = explanations.explain_scorer_anchors(spark, tiny_dir).collect(), plain_bayes(tiny_dir)
+    assert len(rows) == 2 * sum(min(n, 5) for n in Counter(bayes.correct.values()).values())
+    for row in rows:
+        rule = bayes.model["terms"], row.predicates, bayes.names.index(row["class"])
+        share, coverage = perturbed_share(bayes.score, bayes.training, *rule, n_draws=4_000)
+        assert share == pytest.approx(row.precision, abs=0.07) and row.coverage == coverage
+
+
 def test_perturbed_rules_fail_without_training_rows(samples, work_dir):
     predictions = scorers.predict(samples.where("sample_id = 0"), JOINED, work_dir)
     rules = runs.explain(predictions, work_dir, "perturbed-anchors").select("status", "message", "predicates")
