@@ -26,9 +26,10 @@ from callgram.models.network import softmax
 from callgram.models.scorers import TableScorer
 from callgram.operators.vocabulary import Vocabulary
 from callgram.plans import explanations
+from callgram.plans.inputs import stored_model
 from tests import plain
 from tests.comparison import assert_same_rows
-from tests.test_explanations import greedy_anchor
+from tests.test_explanations import greedy_anchor, scored_by
 
 CLASSES, VOCABULARY = ("a", "b", "c"), Vocabulary(tuple("pqrstuv"))
 WEIGHTS = np.random.default_rng(4).normal(size=(7, 3))
@@ -310,13 +311,14 @@ def test_perturbed_rules_of_a_table_scorer_hold_on_fresh_draws(samples, work_dir
         assert perturbed_share(logits, COUNTS[[row.sample_id]], VOCABULARY.terms, row.predicates, label) == (1, 1)
 
 
-def test_the_rules_of_naive_bayes_hold_on_fresh_draws(spark, tiny_dir):
-    rows, bayes = explanations.explain_scorer_anchors(spark, tiny_dir).collect(), plain_bayes(tiny_dir)
-    assert len(rows) == 2 * sum(min(n, 5) for n in Counter(bayes.correct.values()).values())
+def test_the_rules_of_boosted_trees_behind_a_scorer_hold_on_fresh_draws(spark, tiny_dir):
+    rows, scored = explanations.explain_scorer_anchors(spark, tiny_dir).collect(), scored_by(tiny_dir, "boosted")
+    model = stored_model(spark, tiny_dir, "boosted")
     for row in rows:
-        rule = bayes.model["terms"], row.predicates, bayes.names.index(row["class"])
-        share, coverage = perturbed_share(bayes.score, bayes.training, *rule, n_draws=4_000)
+        rule = model.vocabulary.terms, row.predicates, model.classes.index(row["class"])
+        share, coverage = perturbed_share(model.outputs, scored.training, *rule, n_draws=4_000)
         assert share == pytest.approx(row.precision, abs=0.07) and row.coverage == coverage
+    assert any(row.status == "reached" for row in rows)
 
 
 def test_perturbed_rules_fail_without_training_rows(samples, work_dir):
