@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from callgram.errors import DataQualityError
 from callgram.execution import materialize
 from callgram.functions.draws import SEED
-from callgram.functions.expressions import constant, fields_once, let, once
+from callgram.functions.expressions import constant, fields_once, let
 from callgram.llm.columns import text_or_empty, words
 from callgram.llm.joins import attach
 from callgram.llm.tables import stored
@@ -199,7 +199,7 @@ class Mixture:
 def _with_cell(measures: DataFrame, topics: Topics | None) -> DataFrame:
     if topics is None:
         return measures.withColumn("cell", F.col("categories"))
-    placed = measures.select("*", once(F.concat(F.lit("topic "), topics.topic().cast("string"))).alias("topic"))
+    placed = topics.assign(measures).withColumn("topic", F.expr("concat('topic ', topic)"))
     return placed.withColumn("cell", F.transform("categories", lambda category: F.coalesce(category, "topic")))
 
 

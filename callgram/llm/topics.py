@@ -52,16 +52,19 @@ class Topics:
         """The mean sketch that is taken off a text in this language."""
         return self.languages.get(language, self.corpus_mean)
 
-    def topic(self) -> Column:
-        """The number of the direction nearest to a row's ``sketch``, given its ``language``; the lowest on ties."""
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the ``topic`` whose direction is nearest to a row's ``sketch`` in its ``language``; the first on ties."""
         own = {name: (self.directions @ mean).tolist() for name, mean in self.languages.items()}
         offsets = F.coalesce(
             F.try_element_at(constant(own, "MAP<STRING, ARRAY<DOUBLE>>"), "language"),
             constant((self.directions @ self.corpus_mean).tolist(), "ARRAY<DOUBLE>"),
         )
-        product = " + ".join(f"way[{i}] * sketch[{i}]" for i in range(N_BUCKETS))
-        directions = constant(self.directions.tolist(), "ARRAY<ARRAY<DOUBLE>>")
-        return let(F.call_function("zip_with", directions, offsets, F.expr(f"(way, mean) -> {product} - mean")), argmax)
+        products = (" + ".join(f"{x}D * sketch[{i}]" for i, x in enumerate(way)) for way in self.directions.tolist())
+        # Spark interprets what lies under a lambda, so the products get a column of their own, which it compiles. The
+        # lambda beside them makes it do so in many small methods, rather than in one that is too large for the JIT.
+        parts = {"_products": F.array(*map(F.expr, products)), "_shifts": F.transform(offsets, lambda mean: -mean)}
+        nearest = let(F.zip_with(*parts, lambda product, shift: product + shift), argmax)
+        return rows.withColumns(parts).select(*rows.columns, once(nearest).alias("topic"))
 
 
 def fit_topics(sketches: DataFrame, n_topics: int = 8, n_rounds: int = 3, seed: int = SEED) -> Topics:
@@ -85,7 +88,7 @@ def fit_topics(sketches: DataFrame, n_topics: int = 8, n_rounds: int = 3, seed:
 
     known = F.when(F.col("language").isin(*languages), F.col("language")).alias("language")
     for _ in range(n_rounds):
-        assigned = sketches.select(known, "sketch", once(topics.topic()).alias("topic"))
+        assigned = topics.assign(sketches).select(known, "sketch", "topic")
         groups = assigned.groupBy("topic", "language").agg(F.count("*").alias("n"), sums).collect()
         moved = np.zeros_like(topics.directions)
         for row in sorted(groups, key=repr):
