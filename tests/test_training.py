@@ -1,6 +1,8 @@
 """The three learners: against direct definitions, across training and cross-validation, and by accuracy."""
 
+import pickle
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -13,12 +15,14 @@ from callgram.jobs.training import cross_validate, in_folds, in_holdout, load_ev
 from callgram.models.bundle import load_bundle
 from callgram.models.counts import CountMatrix
 from callgram.models.network import ACTIVATIONS, softmax
+from callgram.models.trees import TreeEnsemble
 from callgram.operators import metrics
 from callgram.operators.features import Featurizer, labelled
 from callgram.operators.splits import Bagging
 from callgram.plans import training as queries
 from callgram.plans.inputs import sequences
-from callgram.training.boosting import BoostedTrees
+from callgram.training.boosting import BoostedTrees, _NewtonRule
+from callgram.training.data import FitSample
 from callgram.training.forest import BalancedForest, _GiniRule
 from callgram.training.histograms import Level
 from callgram.training.learner import Step, confusion, predict_left_out, scores_of, stop_early
@@ -259,3 +263,12 @@ def test_cross_validation_learns_the_corpus_even_with_short_fits(spark, small_di
     predictions = cross_validate(sequences(spark, small_dir), learner, work_dir)
     scores = predictions.select("fold", "fold_f1").distinct().collect()
     assert len(scores) == 10 and np.mean([row.fold_f1 for row in scores]) >= 0.5
+
+
+def test_a_boosted_tree_sends_back_about_one_byte_per_row():
+    counts, ids = np.random.default_rng(0).poisson(1, size=(20_000, 4)).astype(np.int32), np.arange(20_000)
+    rows = CountMatrix.from_cells(np.flatnonzero(counts), counts[counts > 0], counts.shape)
+    sample = SimpleNamespace(value=FitSample(ids, (counts[:, 0] > counts[:, 1]).astype(int), ids % 5, rows))
+    tree = _NewtonRule(BoostedTrees(max_depth=4, colsample_bytree=1), 4, 2, 0).grow(sample, 0, np.full(20_000, 0.5))
+    assert len(pickle.dumps(tree)) < 1.5 * 20_000
+    assert (tree.scores[tree.reached] == TreeEnsemble.from_nodes(tree.nodes).outputs(counts)[:, 0]).all()
