@@ -1,6 +1,9 @@
 """Column expressions against their plain Python definitions. The odd texts are made up for the tests."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,7 +13,7 @@ from callgram.execution import local_table
 from callgram.functions import scores, text
 from callgram.operators.cleaning import clean_sequences
 from callgram.operators.quantiles import quantile, truncated_quantile, with_cumulative
-from callgram.operators.vocabulary import fit_vocabulary, with_counts
+from callgram.operators.vocabulary import Vocabulary, fit_vocabulary, with_counts
 from tests.comparison import assert_same_rows
 
 
@@ -69,3 +72,17 @@ def test_numbers_are_printed_half_to_even_without_grouping(spark):
 def test_white_space_is_exactly_the_unicode_property():
     separators = {"\x1c", "\x1d", "\x1e", "\x1f"}
     assert set(text.WHITE_SPACE) == {chr(point) for point in range(0x10000) if chr(point).isspace()} - separators
+
+
+def test_counting_a_large_batch_needs_little_memory():
+    calls = pa.array([["a", "b"] * 100, None, [], ["b", "c"]] * 5_000)
+    vocabulary = Vocabulary(("a", "a b", "b a", "c"))
+    tracemalloc.start()
+    try:
+        counted = vocabulary._count_tokens(calls)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 << 20
+    assert counted.field("features").to_pylist() == [[0, 1, 2], [], [], [3]] * 5_000
+    assert counted.field("counts").to_pylist() == [[100, 100, 99], [], [], [1]] * 5_000
