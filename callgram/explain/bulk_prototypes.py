@@ -4,10 +4,13 @@ The rows are sorted several times by weighted min-hashes, which bring together r
 terms. Each sorted list is cut into blocks, and a block is searched by brute force. In every order the classes
 are split into two camps, and a held-out row is sorted in with the camp opposite to its own, so that its block
 is not filled by its own class.
+
+Every order shuffles every row once. So rows travel packed, and a more thorough search has larger blocks rather than
+more orders, and keeps what the searches before it found.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callgram.errors import DataQualityError
-from callgram.execution import Batches, lookup, map_batches, map_groups, materialize, spread, together
-from callgram.explain.prototypes import PROTOTYPE_RANK, neighbours, squared_distances
+from callgram.execution import Batches, arrow_function, lookup, map_batches, map_groups, materialize, spread, together
+from callgram.explain.prototypes import PROTOTYPE_RANK, neighbours
 from callgram.functions.draws import SEED
+from callgram.functions.expressions import fields_once
 from callgram.models.classifier import Classifier
-from callgram.models.counts import CountMatrix
+from callgram.models.counts import COUNT_COLUMNS, CountMatrix
 from callgram.operators.features import encode_class
 from callgram.operators.joins import salted_join
 from callgram.operators.ranking import with_position
 from callgram.operators.splits import uniform_sample
+from callgram.session import use_small_batches
 
-# Ever more thorough searches, as (sort orders, rows per block).
-EFFORTS = ((6, 512), (24, 1_024), (96, 4_096))
+# Ever more thorough searches, as (new sort orders, rows per block). The last is a last resort.
+EFFORTS = ((6, 512), (6, 4_096), (6, 16_384), (96, 4_096))
 
 # So many random rows are also searched exactly, and so many of them may miss. A search that misses for 5% of
 # all rows passes this about once in five thousand times.
@@ -34,8 +39,9 @@ AUDITED_ROWS, ALLOWED_MISSES = 300, 3
 
 _HASHES_PER_KEY = 4
 _HASH_BITS = 12
+_STRIP_ROWS = 1_024
 
-_VECTOR = ["predicted", "features", "counts"]
+_VECTOR = ["predicted", "packed"]
 
 
 def approx_prototypes(predictions: DataFrame, model: Classifier, slack: float = 1.1, seed: int = SEED) -> DataFrame:
@@ -45,15 +51,21 @@ def approx_prototypes(predictions: DataFrame, model: Classifier, slack: float =
     That is checked on every run against an exact search for a sample, and the effort is raised until it holds.
     Equal rows are merged under a ``delegate`` first, so a common sequence cannot flood the blocks.
     """
-    rows = materialize(predictions)
-    merged = rows.groupBy("held_out", *_VECTOR).agg(F.expr("min(sample_id) AS delegate"), F.expr("count(*) AS n"))
+    rows = materialize(_packed(predictions, model.width))
+    merged = rows.groupBy("held_out", *_VECTOR).agg(
+        F.expr("min(sample_id) AS delegate"), F.expr("count(*) AS n"), F.expr("min(squares) AS squares")
+    )
     distinct, exact = together(
         rows.sparkSession, lambda: materialize(spread(merged, "delegate")), lambda: _exact_sample(rows, model, seed)
     )
     fallbacks = _shortest_rows(distinct.where("NOT held_out"))
     distinct = distinct.where(F.col("held_out") | F.col("predicted").isin(fallbacks["predicted"].to_pylist()))
+    random, searches = np.random.default_rng(seed), []
     for n_orders, block_rows in EFFORTS:
-        found = _search(distinct, _sort_keys(distinct, model, n_orders, seed), block_rows, fallbacks, model.width)
+        keys = _sort_keys(distinct, model, n_orders, random)
+        searches.append(materialize(_search(distinct, keys, block_rows, fallbacks, model.width)))
+        best = reduce(DataFrame.union, searches).groupBy("delegate").agg(F.expr("min(best) AS best"))
+        found = best.join(distinct.where("held_out").select("delegate", *_VECTOR), "delegate")
         answered = salted_join(rows.where("held_out"), found, _VECTOR, "sample_id", "left")
         answers = materialize(
             answered.select("sample_id", "predicted", "best.prototype_id", "best.prototype_class", "best.distance")
@@ -65,23 +77,46 @@ def approx_prototypes(predictions: DataFrame, model: Classifier, slack: float =
     raise DataQualityError(f"{n_missed} of {n_audited} audited prototypes are too far; allow more slack.")
 
 
+def _packed(rows: DataFrame, width: int) -> DataFrame:
+    """Replace ``features`` and ``counts`` by their ``packed`` form and the sum of the counts' ``squares``."""
+
+    def pack(features: pa.Array, counts: pa.Array) -> pa.Array:
+        matrix = CountMatrix.from_arrow(features, counts, width)
+        owner = np.repeat(np.arange(len(matrix)), np.diff(matrix.offsets))
+        squares = np.bincount(owner, matrix.counts.astype(np.float64) ** 2, len(matrix)).astype(np.float64)
+        return pa.StructArray.from_arrays([matrix.pack(), squares], ["packed", "squares"])
+
+    use_small_batches(rows.sparkSession)
+    packed = arrow_function(pack, "packed BINARY, squares DOUBLE")("features", "counts")
+    return rows.select("model", "sample_id", "held_out", "predicted", fields_once(packed))
+
+
+def _unpacked(rows: DataFrame, width: int) -> DataFrame:
+    def unpack(packed: pa.Array) -> pa.Array:
+        matrix = CountMatrix.unpack(packed, width)
+        lists = [matrix.per_row(matrix.features), matrix.per_row(matrix.counts)]
+        return pa.StructArray.from_arrays(lists, ["features", "counts"])
+
+    return rows.select("*", fields_once(arrow_function(unpack, COUNT_COLUMNS)("packed"))).drop("packed", "squares")
+
+
 def _exact_sample(rows: DataFrame, model: Classifier, seed: int) -> DataFrame:
     """The ``least`` distance to an exact prototype, for the rows of the audit."""
-    audited = uniform_sample(rows.where("held_out"), AUDITED_ROWS, seed).withColumn("class", F.col("predicted"))
-    near = neighbours(audited, rows.where("NOT held_out"), [model], PROTOTYPE_RANK).where(f"rank = {PROTOTYPE_RANK}")
+    drawn = uniform_sample(rows.where("held_out"), AUDITED_ROWS, seed).withColumn("class", F.col("predicted"))
+    audited, training = (_unpacked(own, model.width) for own in (drawn, rows.where("NOT held_out")))
+    near = neighbours(audited, training, [model], PROTOTYPE_RANK).where(f"rank = {PROTOTYPE_RANK}")
     return lookup(near.groupBy("sample_id").agg(F.expr("min(distance) AS least")))
 
 
 def _search(distinct: DataFrame, keys: DataFrame, block_rows: int, fallbacks: pa.Table, width: int) -> DataFrame:
-    """The distinct held-out rows with the ``best`` prototype of all their blocks."""
+    """The held-out delegates with the ``best`` prototype of all their blocks."""
     placed = with_position(keys, [], ["key", "delegate"]).selectExpr("delegate", f"position DIV {block_rows} AS block")
-    blocks = spread(distinct.join(placed, "delegate"), "block")
+    blocks = spread(distinct.drop("n").join(placed, "delegate"), "block")
     ddl = "delegate BIGINT, distance DOUBLE, prototype_id BIGINT, prototype_class STRING"
     return (
         map_groups(blocks, ["block"], partial(_search_block, fallbacks, width), ddl)
         .groupBy("delegate")
         .agg(F.expr("min(struct(distance, prototype_id, prototype_class)) AS best"))
-        .join(distinct.select("delegate", *_VECTOR), "delegate")
     )
 
 
@@ -89,33 +124,53 @@ def _search_block(fallbacks: pa.Table, width: int, block: pa.Table) -> dict:
     held_out = block["held_out"].to_numpy()
     asking, nearby = block.filter(held_out), block.filter(~held_out).select(fallbacks.column_names)
     offered = pa.concat_tables([nearby.cast(fallbacks.schema), fallbacks]).sort_by("delegate")
-    distances = squared_distances(CountMatrix.of(asking, width).dense(), CountMatrix.of(offered, width).dense())
-    distances[asking["predicted"].to_numpy()[:, None] == offered["predicted"].to_numpy()] = np.inf
-    row = np.flatnonzero(np.isfinite(distances).any(axis=1))
-    best = distances[row].argmin(axis=1) if len(row) else row
+    least, best = _nearest_strangers(asking, offered, width)
+    row = np.flatnonzero(np.isfinite(least))
+    best = best[row]
     return {
         "delegate": asking["delegate"].take(row),
-        "distance": np.sqrt(distances[row, best]),
+        "distance": np.sqrt(least[row]),
         "prototype_id": offered["delegate"].take(best),
         "prototype_class": offered["predicted"].take(best),
     }
 
 
+def _nearest_strangers(asking: pa.Table, offered: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The squared distance to each row's nearest offer of another class, and the first offer that is so near."""
+    least, best = np.full(len(asking), np.inf), np.zeros(len(asking), np.int64)
+    if not len(asking):
+        return least, best
+    squares, offered_squares = asking["squares"].to_numpy(), offered["squares"].to_numpy()
+    # Single precision is twice as fast, and exact for whole numbers up to 2 ** 24.
+    precision = np.float32 if squares.max() * offered_squares.max(initial=0) < 2.0**48 else np.float64
+    own = CountMatrix.unpack(asking["packed"], width).dense(dtype=precision)
+    names = pa.concat_arrays([*asking["predicted"].chunks, *offered["predicted"].chunks])
+    label, offered_label = np.split(names.dictionary_encode().indices.to_numpy(), [len(asking)])
+    for start in range(0, len(offered), _STRIP_ROWS):
+        strip = slice(start, start + _STRIP_ROWS)
+        products = own @ CountMatrix.unpack(offered["packed"][strip], width).dense(dtype=precision).T
+        excess = offered_squares[strip] - 2 * products
+        np.putmask(excess, label[:, None] == offered_label[strip], np.inf)
+        nearest = excess.argmin(axis=1)
+        reached = squares + excess[np.arange(len(own)), nearest]
+        least, best = np.minimum(least, reached), np.where(reached < least, start + nearest, best)
+    return least, best
+
+
 def _shortest_rows(training: DataFrame) -> pa.Table:
     """The row nearest to the origin of each class that is large enough; it is near to any sparse row."""
-    length = "aggregate(counts, 0D, (so_far, n) -> so_far + double(n) * n)"
     return (
         training.groupBy("predicted")
-        .agg(F.expr("sum(n) AS n"), F.expr(f"min(struct({length}, delegate, features, counts)) AS shortest"))
+        .agg(F.expr("sum(n) AS n"), F.expr("min(struct(squares, delegate, packed)) AS shortest"))
         .where(f"n >= {PROTOTYPE_RANK}")
-        .select("predicted", "shortest.delegate", "shortest.features", "shortest.counts")
+        .select("predicted", "shortest.delegate", "shortest.packed", "shortest.squares")
         .toArrow()
     )
 
 
-def _sort_keys(rows: DataFrame, model: Classifier, n_orders: int, seed: int) -> DataFrame:
+def _sort_keys(rows: DataFrame, model: Classifier, n_orders: int, random: np.random.Generator) -> DataFrame:
     """One ``key`` per row and order, made of the order, the camp and the min-hashes."""
-    random, width = np.random.default_rng(seed), model.width
+    width = model.width
     camps = random.permuted(np.tile(np.arange(len(model.classes)) % 2, (n_orders, 1)), axis=1)
     delays = random.exponential(size=(n_orders, _HASHES_PER_KEY, width))
 
@@ -129,7 +184,8 @@ def _sort_keys(rows: DataFrame, model: Classifier, n_orders: int, seed: int) ->
 
     def keys(batches: Batches) -> Iterator[dict]:
         for batch in batches:
-            matrix, held_out = CountMatrix.of(batch, width), batch["held_out"].to_numpy(zero_copy_only=False)
+            matrix = CountMatrix.unpack(batch["packed"], width)
+            held_out = batch["held_out"].to_numpy(zero_copy_only=False)
             for order in range(n_orders):
                 key = 2 * order + (camps[order, batch["label"].to_numpy()] ^ held_out)
                 for delay in delays[order]:
