@@ -13,11 +13,12 @@ from callgram.explain.counterfactuals import CHANGES_TYPE, list_changes
 from callgram.explain.picks import of_model
 from callgram.functions import scores
 from callgram.functions.documents import parse_document
-from callgram.functions.expressions import constant, fields_once, once
+from callgram.functions.expressions import constant, once
 from callgram.models.classifier import Classifier
-from callgram.models.counts import CountMatrix, from_lists, to_lists
+from callgram.models.counts import from_lists, to_lists
 from callgram.operators.joins import salted_join
 from callgram.operators.ranking import latest_per_key
+from callgram.session import use_small_batches
 
 COUNTERFACTUAL_DOCUMENT = "data STRUCT<cf STRUCT<X ARRAY<ARRAY<DOUBLE>>, class BIGINT, proba ARRAY<ARRAY<DOUBLE>>>>"
 
@@ -100,7 +101,7 @@ def _replay(proposals: DataFrame, models: Sequence[Classifier]) -> DataFrame:
             yield {name: unusable[name] for name in carried} | nothing
             for model in models:
                 own, classes = of_model(batch.filter(batch["has_vector"]), model.kind), pa.array(model.classes)
-                for block, old in CountMatrix.of(own, model.width).blocks():
+                for block, old in model.vocabulary.matrix(own["tokens"]).blocks():
                     new = _whole_counts(model, old, from_lists(own["vector"].take(block)))
                     before, after = model.probabilities(old), model.probabilities(new)
                     yield {name: own[name].take(block) for name in carried} | {
@@ -111,9 +112,9 @@ def _replay(proposals: DataFrame, models: Sequence[Classifier]) -> DataFrame:
                         "cf_probabilities": to_lists(after),
                     }
 
-    counted = {vocabulary: vocabulary.count("api") for vocabulary in {model.vocabulary for model in models}}
-    own_counts = F.coalesce(*(F.when(F.col("model") == one.kind, counted[one.vocabulary]) for one in models))
-    prepared = proposals.select(*carried, "vector", fields_once(own_counts))
+    use_small_batches(proposals.sparkSession)
+    own_tokens = F.coalesce(*(F.when(F.col("model") == one.kind, one.vocabulary.tokens("api")) for one in models))
+    prepared = proposals.select(*carried, "vector", F.when(F.col("has_vector"), own_tokens).alias("tokens"))
     return map_batches(prepared, replay, f"{_CARRIED_COLUMNS}, {_REPLAYED_COLUMNS}")
 
 
