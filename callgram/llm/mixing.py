@@ -10,6 +10,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +23,9 @@ from callgram.llm.columns import text_or_empty, words
 from callgram.llm.joins import attach
 from callgram.llm.tables import stored
 from callgram.llm.topics import Topics, fit_topics, term_sketch
+from callgram.models.counts import from_lists, whole
 
-# Cells of this many bytes in all are raked in one task and broadcast. More are joined, with the same result.
+# Cells of this many bytes in all are raked as arrays and broadcast. More are joined, with the same result.
 SMALL_CELLS_BYTES = 8 << 20
 
 _SWEEPS_PER_JOB = 8
@@ -154,16 +157,7 @@ class Mixture:
         is_small = (n_bytes or 0) <= SMALL_CELLS_BYTES
 
         cells = self._with_targets(cells.repartition(1) if is_small else cells, self.budget * (n_tokens or 0), is_small)
-        cells = cells.withColumn("weight", F.lit(self.budget))
-        for _ in range(0, max(self.max_sweeps, 1), _SWEEPS_PER_JOB):
-            cells = cells.repartition(1) if is_small else cells
-            for _ in range(_SWEEPS_PER_JOB):
-                cells = self._sweep(cells, is_small)
-            cells = materialize(cells)
-            miss = "abs(try_divide(expected_tokens, target_tokens) - 1)"
-            error, movement = (x or 0.0 for x in _categories(cells).selectExpr(f"max({miss})", "max(movement)").first())
-            if error <= self.tolerance or movement <= self.tolerance**2:
-                break
+        cells, error = self._rake_arrays(cells) if is_small else self._rake_table(cells)
         shares = (margin.relative_share(F.col("cell")[axis], F.lit(1)) for axis, margin in enumerate(self.margins))
         fallback = F.when(F.least(F.lit(n_tokens or 0), *shares) > 0, self.budget).otherwise(0.0)
         return _Fit(measures, topics, cells, is_small, error, fallback)
@@ -187,15 +181,56 @@ class Mixture:
         targets = (share * (wanted_tokens / total if total else 0.0) for share, total in zip(shares, totals))
         return cells.select("cell", "n_tokens", F.array(*targets).alias("targets"))
 
-    def _sweep(self, cells: DataFrame, is_small: bool) -> DataFrame:
+    def _rake_table(self, cells: DataFrame) -> tuple[DataFrame, float]:
+        """Add each cell's raked ``weight`` and its ``earlier`` probability, and tell the error that remains."""
+        cells = cells.withColumn("weight", F.lit(self.budget))
+        for _ in range(0, max(self.max_sweeps, 1), _SWEEPS_PER_JOB):
+            for _ in range(_SWEEPS_PER_JOB):
+                cells = self._sweep(cells)
+            cells = materialize(cells)
+            miss = "abs(try_divide(expected_tokens, target_tokens) - 1)"
+            error, movement = (x or 0.0 for x in _categories(cells).selectExpr(f"max({miss})", "max(movement)").first())
+            if self._is_settled(error, movement):
+                break
+        return cells, error
+
+    def _rake_arrays(self, cells: DataFrame) -> tuple[DataFrame, float]:
+        """``_rake_table`` for few cells. Planning a query per sweep would take far more memory than they do."""
+        table, n_margins = cells.sortWithinPartitions("cell").toArrow(), len(self.margins)
+        n_tokens, targets = table["n_tokens"].to_numpy(), from_lists(table["targets"], n_margins).T
+        categories = whole(table["cell"]).flatten().dictionary_encode().indices.to_numpy().reshape(-1, n_margins).T
+        weight = np.full(len(table), float(self.budget))
+
+        def expected(category: np.ndarray) -> np.ndarray:
+            return np.bincount(category, n_tokens * np.minimum(weight, 1))[category]
+
+        for _ in range(0, max(self.max_sweeps, 1), _SWEEPS_PER_JOB):
+            for _ in range(_SWEEPS_PER_JOB):
+                earlier = np.minimum(weight, 1)
+                for category, target in zip(categories, targets):
+                    weight = np.minimum(weight * _ratio(target, expected(category), 0), _MAX_WEIGHT)
+            error = float(np.abs(_ratio(np.array([*map(expected, categories)]), targets, 1) - 1).max(initial=0))
+            if self._is_settled(error, np.abs(np.minimum(weight, 1) - earlier).max(initial=0)):
+                break
+        raked = table.append_column("weight", pa.array(weight)).append_column("earlier", pa.array(earlier))
+        return cells.sparkSession.createDataFrame(raked), error
+
+    def _is_settled(self, error: float, movement: float) -> bool:
+        return error <= self.tolerance or movement <= self.tolerance**2
+
+    def _sweep(self, cells: DataFrame) -> DataFrame:
         """Scale the weights to every margin once, noting the ``earlier`` probability."""
         cells = cells.withColumn("earlier", F.expr("least(weight, 1)"))
         for axis in range(len(self.margins)):
             scaled = F.expr(f"least(weight * coalesce(try_divide(targets[{axis}], total), 0), {_MAX_WEIGHT}D)")
-            cells = _with_total(cells, axis, "n_tokens * least(weight, 1)", is_small).withColumn("weight", scaled)
+            cells = _with_total(cells, axis, "n_tokens * least(weight, 1)", is_small=False).withColumn("weight", scaled)
         return cells
 
 
+def _ratio(dividends: np.ndarray, divisors: np.ndarray, otherwise: float) -> np.ndarray:
+    return np.divide(dividends, divisors, out=np.full(divisors.shape, float(otherwise)), where=divisors != 0)
+
+
 def _with_cell(measures: DataFrame, topics: Topics | None) -> DataFrame:
     if topics is None:
         return measures.withColumn("cell", F.col("categories"))

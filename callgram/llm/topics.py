@@ -22,6 +22,9 @@ MAX_LANGUAGES = 256
 
 _SEED_CANDIDATES = 256
 
+# Fewer rows do not repay the time and memory that it takes to plan and compile every product on its own.
+_FEW_ROWS = 20_000
+
 
 def term_sketch(terms: Column) -> Column:
     """By how much each bucket's distinct terms exceed an even share, as integers with a joint length of about 1,000."""
@@ -42,11 +45,15 @@ def term_sketch(terms: Column) -> Column:
 
 @dataclass(frozen=True)
 class Topics:
-    """The topics' unit ``directions``, and the mean sketches of the corpus and of its ``languages``."""
+    """The topics' unit ``directions``, and the mean sketches of the corpus and of its ``languages``.
+
+    For ``few_rows``, the same topics are assigned by a much smaller plan that takes longer per row.
+    """
 
     directions: np.ndarray
     corpus_mean: np.ndarray
     languages: dict[str, np.ndarray]
+    few_rows: bool = False
 
     def centre(self, language: str) -> np.ndarray:
         """The mean sketch that is taken off a text in this language."""
@@ -59,6 +66,11 @@ class Topics:
             F.try_element_at(constant(own, "MAP<STRING, ARRAY<DOUBLE>>"), "language"),
             constant((self.directions @ self.corpus_mean).tolist(), "ARRAY<DOUBLE>"),
         )
+        if self.few_rows:
+            product = " + ".join(f"way[{i}] * sketch[{i}]" for i in range(N_BUCKETS))
+            parts = {"_ways": constant(self.directions.tolist(), "ARRAY<ARRAY<DOUBLE>>"), "_offsets": offsets}
+            nearest = let(F.expr(f"zip_with(_ways, _offsets, (way, mean) -> {product} - mean)"), argmax)
+            return rows.withColumns(parts).select(*rows.columns, once(nearest).alias("topic"))
         products = (" + ".join(f"{x}D * sketch[{i}]" for i, x in enumerate(way)) for way in self.directions.tolist())
         # Spark interprets what lies under a lambda, so the products get a column of their own, which it compiles. The
         # lambda beside them makes it do so in many small methods, rather than in one that is too large for the JIT.
@@ -72,13 +84,14 @@ def fit_topics(sketches: DataFrame, n_topics: int = 8, n_rounds: int = 3, seed:
 
     Few distinct texts give fewer topics, and an empty table a single one. Repeated rows each count.
     """
-    sums = F.array(*(F.sum(F.col("sketch")[i]) for i in range(N_BUCKETS))).alias("sums")
-    n_rows, everything = sketches.agg(F.count("*"), sums).first()
-    if not n_rows:
+    largest = sketches.groupBy("language").count().orderBy(F.desc("count"), "language").take(MAX_LANGUAGES)
+    if not largest:
         return Topics(np.zeros((1, N_BUCKETS)), np.zeros(N_BUCKETS), {})
-    largest = sketches.groupBy("language").agg(F.count("*").alias("n"), sums).orderBy(F.desc("n"), "language")
-    languages = {row.language: np.array(row.sums) / row.n for row in largest.take(MAX_LANGUAGES)}
-    topics = Topics(np.zeros((1, N_BUCKETS)), np.array(everything) / n_rows, languages)
+    known = F.when(F.col("language").isin([row.language for row in largest]), F.col("language")).alias("language")
+    totals = _totals(sketches.select(known, "sketch"), "language")
+    n_rows, everything = (sum(parts) for parts in zip(*totals.values()))
+    languages = {language: sums / n for (language,), (n, sums) in totals.items() if language is not None}
+    topics = Topics(np.zeros((1, N_BUCKETS)), everything / n_rows, languages, n_rows < _FEW_ROWS)
 
     lot = F.xxhash64(F.lit(seed), *sketches.columns)
     drawn = sketches.where(lot <= reach(_SEED_CANDIDATES, n_rows)).orderBy(lot).take(_SEED_CANDIDATES)
@@ -86,17 +99,27 @@ def fit_topics(sketches: DataFrame, n_topics: int = 8, n_rounds: int = 3, seed:
         candidates = _unit(np.array([row.sketch - topics.centre(row.language) for row in drawn]))
         topics = replace(topics, directions=_far_apart(candidates, n_topics))
 
-    known = F.when(F.col("language").isin(*languages), F.col("language")).alias("language")
     for _ in range(n_rounds):
-        assigned = topics.assign(sketches).select(known, "sketch", "topic")
-        groups = assigned.groupBy("topic", "language").agg(F.count("*").alias("n"), sums).collect()
+        groups = _totals(topics.assign(sketches).select(known, "sketch", "topic"), "topic", "language")
         moved = np.zeros_like(topics.directions)
-        for row in sorted(groups, key=repr):
-            moved[row.topic] += row.sums - row.n * topics.centre(row.language)
+        for (topic, language), (n, sums) in sorted(groups.items(), key=lambda group: repr(group[0])):
+            moved[topic] += sums - n * topics.centre(language)
         topics = replace(topics, directions=_unit(moved))
     return topics
 
 
+def _totals(rows: DataFrame, *keys: str) -> dict[tuple, tuple[int, np.ndarray]]:
+    """The number of rows and their summed ``sketch`` for each of a few groups.
+
+    Buckets are summed as rows. A column for each would make a plan that takes much memory to compile.
+    """
+    buckets = rows.select(*keys, F.posexplode("sketch").alias("bucket", "value"))
+    totals = {}
+    for *key, bucket, n_rows, summed in buckets.groupBy(*keys, "bucket").agg(F.count("*"), F.sum("value")).collect():
+        totals.setdefault(tuple(key), (n_rows, np.zeros(N_BUCKETS, np.int64)))[1][bucket] = summed
+    return totals
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-6)
 
