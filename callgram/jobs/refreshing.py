@@ -37,17 +37,27 @@ def refresh_explanations(
     return Refreshed(attributions, *(runs.explain(predictions, folder, method, how) for method in runs.SEARCHES))
 
 
+def _page_totals(values: DataFrame) -> DataFrame:
+    """The ``row_totals`` of some pages. Every snapshot gets the very same plan, so Spark runs its shuffle only once."""
+    rows = row_totals(values, "origin").where("sample_id IS NOT NULL AND origin IS NOT NULL")
+    return rows.selectExpr(
+        "sample_id",
+        "origin",
+        "predicted",
+        "if(class = predicted, base, NULL) AS base",
+        "if(class = predicted, base + total, NULL) AS output",
+        "magnitude",
+    ).repartition("sample_id", "origin")
+
+
 def sample_totals(snapshot: Snapshot) -> DataFrame:
     """Read a store back as one row per sample, with the ``run`` that left it so and the one it was ``computed_in``.
 
     ``base`` and ``output``, which is the base plus all attributions, are those of the ``predicted`` class.
     ``total_abs`` adds up the magnitudes of the attributions of all classes.
     """
-    own = "FILTER (WHERE class = predicted)"
-    totals = row_totals(snapshot.values()).groupBy("sample_id", "predicted").agg(
-        F.expr(f"max(base) {own} AS base"),
-        F.expr(f"max(base + total) {own} AS output"),
-        F.expr("sum(magnitude) AS total_abs"),
+    totals = snapshot.values(_page_totals).groupBy("sample_id", "predicted").agg(
+        F.expr("max(base) AS base"), F.expr("max(output) AS output"), F.expr("sum(magnitude) AS total_abs")
     )
     entries = snapshot.manifest.select("sample_id", "computed_in").join(totals, "sample_id")
     return entries.select(F.lit(snapshot.report.run).alias("run"), "*")
