Set picks aside during the summary in explain_shapley_forest

Symptom: explain_shapley_forest decoded all stored attributions once more, only to find the few rows that get a decision path.
Evidence: In the profiler's event log for the large input that scan read 266,024 rows to write 40 paths; the query read 1,472,661 rows in 12 Parquet scans.
Fix: The pass that sums the attributions now also hands on the picked rows, and the paths are made from those. Selections of more than 2,500 samples keep a scan of their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1942 -> 1627 s, shuffle 0.14 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 18.32 -> 12.43 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 77 -> 67 MB; at 6 GB of input CPU 7907 -> 8647 s, shuffle 1.41 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 110.39 -> 75.21 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 1678 -> 1863 s, shuffle 0.14 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 18.32 -> 12.43 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 77 -> 67 MB.

@@ -155,12 +155,14 @@ def explain_shapley(
     ``top_terms``, their ``swarm_points``, and the ``decision_paths`` of the picks.
     """
     values = cached_attributions(predictions, model, work_dir, existing, coalitions)
-    summary, picks = together(
-        values.sparkSession,
-        lambda: materialize(reports.summarize(values, model.vocabulary)),
-        lambda: choose_picks(predictions, work_dir, selection).where(F.col("model") == model.kind),
-    )
-    top_terms, picked = reports.leading_terms(summary), values.join(lookup(picks.select("sample_id")), "sample_id")
+    picks = choose_picks(predictions, work_dir, selection).where(F.col("model") == model.kind)
+    sample_ids, summed, candidates = lookup(picks.select("sample_id")), values, values
+    # A few picks are set aside while the values are summed. Many are worth a scan of their own.
+    if len(few := sample_ids.take(picking.PICKS_PER_PAGE + 1)) <= picking.PICKS_PER_PAGE:
+        wanted = F.col("sample_id").isin([row.sample_id for row in few]) & F.expr("class = predicted")
+        summed, candidates = reports.tally_and_select(values, model.vocabulary, wanted)
+    summary = materialize(reports.summarize(summed, model.vocabulary))
+    top_terms, picked = reports.leading_terms(summary), candidates.join(sample_ids, "sample_id")
     return _publish_tables(
         f"{work_dir}/{model.kind}/attribution_reports",
         summary=summary.drop("feature"),
